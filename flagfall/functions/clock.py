@@ -13,6 +13,8 @@ HOURS_PER_DAY = 24
 SECONDS_PER_HOUR = 3600
 MICROS_PER_SECOND = 1_000_000
 
+TRIP_SECONDS = "cast(dropoff_at - pickup_at AS bigint)"
+
 # Earlier than any trip of a four-digit year, so that offsets from it are positive.
 _ORIGIN = "-0001-01-01"
 
@@ -24,7 +26,7 @@ def wall_clock(moment: date | str) -> Column:
 
 def trip_seconds() -> Column:
     """Complete seconds from pickup to dropoff."""
-    return (F.col("dropoff_at") - F.col("pickup_at")).cast("bigint")
+    return F.expr(TRIP_SECONDS)
 
 
 def second_number(moment: str) -> Column:

@@ -1,12 +1,9 @@
 """The eleven rules that a staged row must pass to count as a trip."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flagfall.functions.clock import trip_seconds
+from flagfall.functions.clock import TRIP_SECONDS
 
 # The limits of a plausible trip, all inclusive.
 MAX_TRIP_SECONDS = 21600
@@ -14,34 +11,27 @@ MAX_TRIP_MILES = 100
 MAX_PASSENGERS = 8
 MAX_ZONE_ID = 265
 
+# In reporting order. A null condition is a failure. NaN sorts above all numbers, so it needs a
+# word of its own only against a lower limit.
+RULES = {
+    "time_order": "pickup_at < dropoff_at",
+    "max_duration": f"{TRIP_SECONDS} <= {MAX_TRIP_SECONDS}",
+    "positive_distance": "trip_distance > 0 AND NOT isnan(trip_distance)",
+    "max_distance": f"trip_distance <= {MAX_TRIP_MILES}",
+    "fare": "fare_amount >= 0 AND NOT isnan(fare_amount)",
+    "total": "total_amount >= 0 AND NOT isnan(total_amount)",
+    "passengers": f"coalesce(passenger_count, 1) BETWEEN 1 AND {MAX_PASSENGERS}",
+    "pickup_zone": f"pickup_location_id BETWEEN 1 AND {MAX_ZONE_ID}",
+    "dropoff_zone": f"dropoff_location_id BETWEEN 1 AND {MAX_ZONE_ID}",
+    "period_year": "year(pickup_at) = partition_year",
+    "period_month": "month(pickup_at) = partition_month",
+}
 PERIOD_RULES = ("period_year", "period_month")
 
 
-def validity_rules() -> dict[str, Column]:
-    """Each rule's condition by name, in reporting order. A null condition is a failure."""
-
-    def not_negative(amount: str) -> Column:
-        return (F.col(amount) >= 0) & ~F.isnan(amount)
-
-    miles, passengers = F.col("trip_distance"), F.col("passenger_count")
-    return {
-        "time_order": F.col("pickup_at") < F.col("dropoff_at"),
-        "max_duration": trip_seconds() <= MAX_TRIP_SECONDS,
-        "positive_distance": (miles > 0) & ~F.isnan(miles),
-        "max_distance": miles <= MAX_TRIP_MILES,
-        "fare": not_negative("fare_amount"),
-        "total": not_negative("total_amount"),
-        "passengers": passengers.isNull() | passengers.between(1, MAX_PASSENGERS),
-        "pickup_zone": F.col("pickup_location_id").between(1, MAX_ZONE_ID),
-        "dropoff_zone": F.col("dropoff_location_id").between(1, MAX_ZONE_ID),
-        "period_year": F.year("pickup_at") == F.col("partition_year"),
-        "period_month": F.month("pickup_at") == F.col("partition_month"),
-    }
-
-
 def passes_all_rules() -> Column:
     """The bare conjunction, whose simple terms reach the Parquet scan. May be null."""
-    return reduce(and_, validity_rules().values())
+    return F.expr(" AND ".join(f"({condition})" for condition in RULES.values()))
 
 
 def is_valid() -> Column:
@@ -51,4 +41,4 @@ def is_valid() -> Column:
 
 def rule_failures() -> dict[str, Column]:
     """Whether a row fails each rule, by name. Never null."""
-    return {name: ~passes.eqNullSafe(True) for name, passes in validity_rules().items()}
+    return {name: F.expr(f"({condition}) IS NOT TRUE") for name, condition in RULES.items()}

@@ -43,6 +43,11 @@ class TripModel(Protocol):
         """Measures of how good the predictions are, given the training rows."""
 
 
+def ridge_penalty(prior_weight: float, total_weight: float) -> float:
+    """A penalty that fades as evidence grows, but always keeps the equations solvable."""
+    return max(prior_weight / total_weight, 1e-9)
+
+
 def quality_log(warehouse: Warehouse) -> Table:
     """The held-out quality of every stored model, one row per measure."""
     return warehouse.table(ANALYTICS, "model_quality")

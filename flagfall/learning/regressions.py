@@ -12,6 +12,7 @@ from flagfall.functions.identity import NATURAL_KEY
 from flagfall.functions.numbers import is_finite
 from flagfall.functions.validity import MAX_TRIP_SECONDS
 from flagfall.learning.features import Category, Features, code, zone
+from flagfall.learning.holdout import ridge_penalty
 
 STANDARD_RATE = 1
 # Higher fares count as this much in training, so that one mistyped amount cannot tilt the model.
@@ -49,7 +50,7 @@ class Regression:
         regression = LinearRegression(
             solver="normal",
             weightCol="weight",
-            regParam=max(self.prior_weight / total_weight, 1e-9),
+            regParam=ridge_penalty(self.prior_weight, total_weight),
             standardization=False,
         )
         regression.fit(self.features.vectorize(rows)).save(location)

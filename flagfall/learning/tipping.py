@@ -2,9 +2,8 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +11,10 @@ from flagfall.functions.clock import HOURS_PER_DAY
 from flagfall.functions.identity import NATURAL_KEY
 from flagfall.functions.numbers import is_finite
 from flagfall.learning.features import Category, Features, code, log_band, zone
+from flagfall.learning.holdout import ridge_penalty
 from flagfall.operators.marts import CARD_PAYMENT
 
-_PRIOR_WEIGHT = 3.0
+_PRIOR_WEIGHT = 15.0
 _PROBABILITY_DIGITS = 4
 
 
@@ -53,23 +53,23 @@ class TipClassifier:
         return combinations.agg(F.count("*").cast("double").alias("weight"))
 
     def train(self, rows: DataFrame, total_weight: float, location: str) -> None:
-        regression = LogisticRegression(
+        regression = GeneralizedLinearRegression(
             family="binomial",
             weightCol="weight",
-            regParam=_PRIOR_WEIGHT / total_weight,
-            standardization=False,
-            tol=1e-4,
+            predictionCol="probability",
+            regParam=ridge_penalty(_PRIOR_WEIGHT, total_weight),
+            tol=0.01,
         )
         regression.fit(self.features.vectorize(rows)).save(location)
 
     def score(self, trips: DataFrame, location: str | None) -> DataFrame:
         rows = self._card_trips(trips)
         if location is None:
-            rows, probability = rows.where(F.lit(False)), F.lit(0.0)
+            rows = rows.where(F.lit(False)).withColumn("probability", F.lit(0.0))
         else:
-            rows = LogisticRegressionModel.load(location).transform(self.features.vectorize(rows))
-            probability = vector_to_array("probability")[1]
-        return rows.select(*NATURAL_KEY, "generous", probability.alias("probability"))
+            model = GeneralizedLinearRegressionModel.load(location)
+            rows = model.transform(self.features.vectorize(rows))
+        return rows.select(*NATURAL_KEY, "generous", "probability")
 
     def quality(self, rows: DataFrame, scored: DataFrame) -> Mapping[str, float | None]:
         if scored.isEmpty():

@@ -1,6 +1,7 @@
 """Bring files whose columns have drifted to the declared schema, and report the drift."""
 
 import string
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +10,13 @@ from pyspark.sql.types import StructField, TimestampType
 from flagfall.functions.clock import wall_clock
 from flagfall.functions.flags import all_that_hold, first_that_holds
 from flagfall.functions.numbers import exact_integer
-from flagfall.schemas import INTEGER_COLUMNS, TRIP_FILE, quoted
+from flagfall.schemas import INTEGER_COLUMNS, TRIP_FILE
 
 
 def _as_declared(found: StructField | None, declared: str) -> Column:
     if found is None:
         return F.lit(None).cast(declared)
-    value = F.col(quoted(found.name))
+    value = F.col(found.name)
     if declared in ("int", "bigint"):
         return exact_integer(value, found.dataType, declared)
     if declared == "timestamp_ntz" and isinstance(found.dataType, TimestampType):
@@ -30,9 +31,13 @@ def conform(file_rows: DataFrame) -> DataFrame:
     A column that the file lacks is null, and so is a value that the declared type cannot hold.
     """
     found = {field.name.lower(): field for field in file_rows.schema}
-    return file_rows.select(
-        *(_as_declared(found.get(name), kind).alias(name) for name, kind in TRIP_FILE.items())
-    )
+
+    def source_of(name: str, declared: str) -> Column | str:
+        field = found.get(name)
+        is_as_declared = field is not None and field.dataType.simpleString() == declared
+        return field.name if is_as_declared else _as_declared(field, declared)
+
+    return file_rows.select(*starmap(source_of, TRIP_FILE.items())).toDF(*TRIP_FILE)
 
 
 def _unfit_flags(rows: DataFrame) -> dict[str, Column]:

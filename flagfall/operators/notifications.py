@@ -1,44 +1,53 @@
 """Ingest decisions from object-store notifications, and comparisons of bucket inventories."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions import object_keys as keys
 from flagfall.functions.flags import first_that_holds
 
-# Records are kept as text at first, so that a malformed one cannot hide its neighbours.
-_BODIES = "array<struct<Records: array<string>>>"
 _RECORD = "s3 struct<bucket: struct<name: string>, object: struct<key: string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _HTTP_OK = 200
 
 
+def _records_as(element_type: str) -> Column:
+    """The list of records in a body, or null if the body is not JSON with such a list."""
+    # The parser ignores whatever follows the first value. Inside an array it has to read on, and
+    # only a body that is one complete value leaves the array with two elements.
+    wrapped = F.concat(F.lit("["), "body", F.lit(",{}]"))
+    parsed = F.from_json(wrapped, f"array<struct<Records: array<{element_type}>>>", _STRICT_JSON)
+    complete = F.filter(F.array(parsed), lambda values: F.array_size(values) == 2)
+    return F.get(F.flatten(complete), 0)["Records"]
+
+
+def _record_texts() -> Column:
+    """Each record as JSON text of its own, so that a malformed one cannot hide its neighbours."""
+    # Read as text, a quoted string would lose its quotes and could pass for a record. That takes
+    # escapes, so only bodies with a backslash need the slower, typed reading.
+    typed = F.transform(_records_as("variant"), lambda record: F.to_json(record))
+    return F.coalesce(F.when(F.col("body").contains("\\"), typed), _records_as("string"))
+
+
 def announced_files(messages: DataFrame) -> DataFrame:
     """One row per record of each message, with its bucket and decoded key; repeats stay.
 
     A message that cannot be read gives one row with `record_no` 0.
     """
-    # The parser ignores whatever follows the first value. Inside an array it has to read on, and
-    # only a body that is one complete value leaves the array with two elements.
-    parsed = F.from_json(F.concat(F.lit("["), "body", F.lit(",{}]")), _BODIES, _STRICT_JSON)
-    records = F.when(F.array_size("parsed") == 2, F.get("parsed", 0)["Records"])
+
+    def numbered(text: Column, index: Column) -> Column:
+        return F.struct((index + 1).alias("record_no"), text.alias("record"))
+
+    unreadable = F.array(numbered(F.lit(None), F.lit(-1)))
+    records = F.coalesce(F.transform(_record_texts(), numbered), unreadable)
     return (
-        messages.withColumn("parsed", parsed)
-        .select("message_id", "sent_at", records.alias("records"))
-        .select(
-            "message_id",
-            "sent_at",
-            F.isnotnull("records").alias("readable"),
-            F.coalesce("records", F.array(F.lit(None).cast("string"))).alias("records"),
-        )
-        .select("*", F.posexplode_outer("records").alias("position", "record"))
-        .where(F.isnotnull("position"))
+        messages.select("message_id", "sent_at", F.inline(records))
         .withColumn("file", F.from_json("record", _RECORD)["s3"])
         .select(
             "message_id",
             "sent_at",
-            F.when(F.col("readable"), F.col("position") + 1).otherwise(0).alias("record_no"),
+            "record_no",
             F.col("file.bucket.name").alias("bucket_name"),
             keys.decode_key(F.col("file.object.key")).alias("object_key"),
         )

@@ -81,11 +81,12 @@ class Bronze:
     def replace_month(self, period: Period, edition: DataFrame) -> None:
         """Replace or add one partition. Unlike with `promote`, the edition may be empty."""
         year, month = map(catalog.sql_text, period)
-        self.spark.sql(
+        edition.sparkSession.sql(
             f"INSERT OVERWRITE {self.name} PARTITION (year = {year}, month = {month}) "
             "SELECT * FROM {edition}",
             edition=edition.select(*self._declared(edition)),
         )
+        self.spark.catalog.refreshTable(self.name)
 
     def _declared(self, rows: DataFrame) -> list[Column]:
         """The declared columns of `rows`. Others are left out, and missing ones are null."""

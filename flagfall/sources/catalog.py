@@ -1,6 +1,7 @@
 """Statements that make stored folders queryable by name. All tables are external."""
 
 from collections.abc import Mapping, Sequence
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -47,10 +48,14 @@ def repoint_table(
     partitioned_by: Sequence[str] = (),
     folders: Sequence[str] = (),
 ) -> None:
-    """Declare a table aside and swap it in, so that nobody sees it half registered."""
-    draft = f"{name}__next"
-    spark.sql(f"DROP TABLE IF EXISTS {draft}")
+    """Make a name stand for other folders, such that nobody sees it half registered."""
+    is_taken = spark.catalog.tableExists(name)
+    if not is_taken and not folders:
+        declare_table(spark, name, location, columns, partitioned_by)
+        return
+    draft = f"{name}__draft_{uuid4().hex[:8]}"
     declare_table(spark, draft, location, columns, partitioned_by)
     add_partitions(spark, draft, folders)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if is_taken:
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")

@@ -15,7 +15,7 @@ from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import month_label
@@ -23,10 +23,7 @@ from flagfall.schemas import ddl
 from flagfall.session import local_rows
 from flagfall.sources import catalog, files
 
-FOLDER = "_folder"
-
 _LOAD, _MONTH = "load_id", "month"
-_FOLDER_OF_FILE = rf"({_LOAD}=[^/]+(/{_MONTH}=[^/]+)?)/[^/]+$"
 
 
 @dataclass(frozen=True)
@@ -72,27 +69,25 @@ class Table:
 
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The table's rows. With `months`, no other month is even listed."""
-        return self.read_folders(self.folders(months)).drop(FOLDER)
+        return self.read_folders(self.folders(months))
 
     def read_since(self, version: int) -> DataFrame:
         """The rows written after a version, which in an append-only table are the new ones."""
-        newer = [folder for folder in self.folders() if _version_in(folder) > version]
-        return self.read_folders(newer).drop(FOLDER)
+        return self.read_folders(f for f in self.folders() if _version_in(f) > version)
 
     def folders(self, months: Collection[str] | None = None) -> list[str]:
         """The folders that hold the table, or those months of it."""
         return [f for f in self.state().folders if months is None or _month_in(f) in months]
 
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
-        """The rows of some folders, each with its folder in column `FOLDER`."""
+        """The rows of some of the table's folders."""
         state = self.state()
         if not state.version:
             raise FileNotFoundError(f"no table is stored at {self.location}")
         paths = [f"{self.location}/{folder}" for folder in folders]
         if not paths:
-            return local_rows(self.spark, [], state.columns | {FOLDER: "string"})
-        rows = self.spark.read.schema(ddl(state.columns)).parquet(*paths)
-        return rows.withColumn(FOLDER, F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1))
+            return local_rows(self.spark, [], state.columns)
+        return self.spark.read.schema(ddl(state.columns)).parquet(*paths)
 
     def replace(self, rows: DataFrame, source_version: int = 0) -> None:
         """Make `rows`, with their schema, the whole table."""
@@ -155,6 +150,11 @@ class Table:
             self.register()
 
 
+def folder_of_row() -> Column:
+    """The folder that a row just read from a table came from."""
+    return F.regexp_extract("_metadata.file_path", rf"({_LOAD}=[^/]+(/{_MONTH}=[^/]+)?)/[^/]+$", 1)
+
+
 def _month_in(folder: str) -> str:
     return folder.partition(f"/{_MONTH}=")[2]
 

@@ -1,4 +1,7 @@
-"""Keyed writes to a stored table. Keys are never null, and unique among the incoming rows."""
+"""Keyed writes to a stored table.
+
+Keys are never null. In a table that is split by month, a row's key must determine its month.
+"""
 
 from collections.abc import Sequence
 
@@ -6,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.session import cached
-from flagfall.sources.tables import FOLDER, Table
+from flagfall.sources.tables import Table, folder_of_row
 
-_STORED_RANK = "_stored_rank"
+_FOLDER, _STORED_RANK = "_folder", "_stored_rank"
 
 
 def absent_from(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -32,37 +35,37 @@ def upsert(
     rank: Column | None = None,
     action_column: str | None = None,
 ) -> None:
-    """Replace stored rows by key and insert the others, in one commit.
+    """Replace stored rows by the `rows` with their key and insert the others, in one commit.
 
-    Only the folders that hold a replaced row are rewritten, so pure inserts rewrite nothing. In a
-    table split by month, the key must determine the month.
+    Only the folders that hold a replaced row are rewritten, so pure inserts rewrite nothing.
 
     With `rank`, a row replaces the stored one only if its rank is lower. With `action_column`,
     each incoming row records there whether it was `updated` or `inserted`.
     """
+    key, matched = list(key), F.isnotnull(_FOLDER)
+    with cached(rows):
+        changes = _beside_stored(table, rows, key, rank)
+        if action_column:
+            action = F.when(matched, "updated").otherwise("inserted")
+            changes = changes.withColumn(action_column, action)
+        with cached(changes.where(matched).select(*key, _FOLDER)) as replaced:
+            stale = [folder for (folder,) in replaced.select(_FOLDER).distinct().collect()]
+            if stale:
+                kept = table.read_folders(stale).join(replaced, key, "left_anti")
+                changes = changes.unionByName(kept, allowMissingColumns=True)
+            table.append(changes.drop(_FOLDER), dropping=stale)
 
-    def labelled(changes: DataFrame, matched: Column) -> DataFrame:
-        action = F.when(matched, "updated").otherwise("inserted")
-        return changes.withColumn(action_column, action) if action_column else changes
 
-    if not table.exists():
-        table.replace(labelled(rows, F.lit(False)))
-        return
-
-    key, matched = list(key), F.col(FOLDER).isNotNull()
-    with cached(rows):
-        stored = table.read_folders(table.folders(table.months_of(rows)))
-        if rank is None:
-            changes = rows.join(stored.select(*key, FOLDER), key, "left")
-        else:
-            changes = (
-                rows.join(stored.select(*key, FOLDER, rank.alias(_STORED_RANK)), key, "left")
-                .where(~matched | (rank < F.col(_STORED_RANK)))
-                .drop(_STORED_RANK)
-            )
-        replaced = changes.where(matched).select(*key, FOLDER)
-        with cached(replaced):
-            stale = [folder for (folder,) in replaced.select(FOLDER).distinct().collect()]
-            kept = table.read_folders(stale).join(replaced, key, "left_anti")
-            merged = kept.unionByName(labelled(changes, matched), allowMissingColumns=True)
-            table.append(merged.drop(FOLDER), dropping=stale)
+def _beside_stored(table: Table, rows: DataFrame, key: list[str], rank: Column | None) -> DataFrame:
+    """The rows to write, each with the folder of the stored row that it replaces, if any."""
+    folders = table.folders(table.months_of(rows)) if table.exists() else []
+    if not folders:
+        return rows.withColumn(_FOLDER, F.lit(None).cast("string"))
+    stored = table.read_folders(folders).withColumn(_FOLDER, folder_of_row())
+    if rank is None:
+        return rows.join(stored.select(*key, _FOLDER), key, "left")
+    return (
+        rows.join(stored.select(*key, _FOLDER, rank.alias(_STORED_RANK)), key, "left")
+        .where(F.isnull(_FOLDER) | (rank < F.col(_STORED_RANK)))
+        .drop(_STORED_RANK)
+    )
