@@ -1,6 +1,7 @@
 """Bring files whose columns have drifted to the declared schema, and report the drift."""
 
 import string
+from collections.abc import Mapping
 from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +26,8 @@ def _as_declared(found: StructField | None, declared: str) -> Column:
     return value.try_cast(declared)
 
 
-def conform(file_rows: DataFrame) -> DataFrame:
-    """Exactly the declared trip columns, matched by name in any case.
+def conform(file_rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Exactly the declared `columns`, matched by name in any case.
 
     A column that the file lacks is null, and so is a value that the declared type cannot hold.
     """
@@ -37,7 +38,7 @@ def conform(file_rows: DataFrame) -> DataFrame:
         is_as_declared = field is not None and field.dataType.simpleString() == declared
         return field.name if is_as_declared else _as_declared(field, declared)
 
-    return file_rows.select(*starmap(source_of, TRIP_FILE.items())).toDF(*TRIP_FILE)
+    return file_rows.select(*starmap(source_of, columns.items())).toDF(*columns)
 
 
 def _unfit_flags(rows: DataFrame) -> dict[str, Column]:

@@ -75,7 +75,7 @@ def load_upload_by_upload(uploads: DataFrame, bronze: Bronze, fact: Table, log:
     pending = pending.withColumns(file_period(F.col("object_key"))).orderBy(*UPLOAD_ORDER)
     entry = _last_entry(log)
     for upload in pending.collect():
-        rows = read_upload(spark, upload["path"])
+        rows = read_upload(spark, upload["path"], bronze.columns())
         if rows is None:
             continue
         period = (upload["year"], upload["month"])

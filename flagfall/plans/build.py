@@ -92,10 +92,13 @@ def build_warehouse(
 
 
 def ingest_and_build(
-    landing: str, warehouse: Warehouse, lookups: Mapping[str, DataFrame]
+    landing: str,
+    warehouse: Warehouse,
+    lookups: Mapping[str, DataFrame],
+    bronze_location: str | None = None,
 ) -> BuildReport:
     """Everything from uploaded files to checked marts."""
-    bronze = warehouse.bronze()
+    bronze = warehouse.bronze(bronze_location)
     ingest_landing(landing, bronze, ingest_log(warehouse))
     return build_warehouse(warehouse, bronze, lookups)
 

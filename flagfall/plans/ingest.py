@@ -36,7 +36,7 @@ def ingest(uploads: DataFrame, bronze: Bronze, log: Table) -> None:
     promoted again, which changes nothing.
     """
     pending = absent_from(log, uploads.distinct(), ["upload_id"])
-    contents = _open_admissible(pending)
+    contents = _open_admissible(pending, bronze)
     row_counts = _count_rows(contents)
     entries = _log_entries(pending, row_counts, log)
 
@@ -71,11 +71,11 @@ def ingested_months(bronze: Bronze, log: Table) -> DataFrame:
     )
 
 
-def _open_admissible(pending: DataFrame) -> dict[int, DataFrame]:
+def _open_admissible(pending: DataFrame, bronze: Bronze) -> dict[int, DataFrame]:
     """The rows of each readable upload. Every file has a schema of its own, so each is opened."""
-    spark = pending.sparkSession
+    spark, columns = bronze.spark, bronze.columns()
     paths = dict(admissible(pending).select("upload_id", "path").collect())
-    opened = concurrently(spark, lambda path: read_upload(spark, path), paths.values())
+    opened = concurrently(spark, lambda path: read_upload(spark, path, columns), paths.values())
     return {key: rows for key, rows in zip(paths, opened, strict=True) if rows is not None}
 
 

@@ -43,10 +43,22 @@ def publish_staged_trips(warehouse: Warehouse, bronze_table: str) -> DataFrame:
 
 def publish_staged_zones(warehouse: Warehouse, taxi_zones: DataFrame) -> DataFrame:
     """Store the zone lookup as it came, and define its staging view."""
-    seed = warehouse.table(RAW, "taxi_zones")
-    seed.replace(taxi_zones)
+    warehouse.table(RAW, "taxi_zones").replace(taxi_zones)
+    return _zones_view(warehouse)
+
+
+def attach(warehouse: Warehouse, bronze: Bronze) -> None:
+    """Declare all stored tables and the staging views, for a catalog that does not know them."""
+    for table in warehouse.stored_tables():
+        table.register()
+    publish_staged_trips(warehouse, bronze.name)
+    if warehouse.table(RAW, "taxi_zones").exists():
+        _zones_view(warehouse)
+
+
+def _zones_view(warehouse: Warehouse) -> DataFrame:
     columns = staging.select_list(staging.STAGED_ZONES)
-    return warehouse.publish_view("stg_taxi_zones", seed.name, columns)
+    return warehouse.publish_view("stg_taxi_zones", warehouse.sql_name(RAW, "taxi_zones"), columns)
 
 
 def _load_fact(run: BuildInputs) -> DataFrame:

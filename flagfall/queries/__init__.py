@@ -3,3 +3,17 @@
 A query that stores something does so in a new warehouse under `spark.checkpoint.dir`, so queries
 never affect each other. The `sql` folder states the same results independently, for the tests.
 """
+
+TOPICS = (
+    "ingestion",
+    "bronze",
+    "cleaning",
+    "fact",
+    "marts",
+    "quality",
+    "runs",
+    "reports",
+    "estimates",
+    "graphs",
+    "predictions",
+)

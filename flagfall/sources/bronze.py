@@ -12,6 +12,9 @@ from flagfall.sources import catalog, files
 
 Period = tuple[str, str]
 
+# Holds the declared columns once Bronze has gained some, so that they outlive the catalog.
+_SCHEMAS = "_schemas"
+
 
 def periods_in(rows: DataFrame) -> list[Period]:
     """The (year, month) partitions that raw rows belong to, in ascending text order."""
@@ -37,7 +40,10 @@ class Bronze:
         self.location = files.qualified(spark, location)
         self.name = name
         files.make_folder(spark, self.location)
-        catalog.declare_table(spark, name, self.location, schemas.TRIP_FILE, [*schemas.PARTITION])
+        catalog.declare_table(spark, name, self.location, self.columns(), [*schemas.PARTITION])
+        declared_at = catalog.table_location(spark, name)
+        if files.qualified(spark, declared_at) != self.location:
+            raise ValueError(f"{name} is already declared at {declared_at}")
         self.register_partitions()
 
     def register_partitions(self) -> None:
@@ -52,7 +58,8 @@ class Bronze:
 
     def columns(self) -> dict[str, str]:
         """The declared columns and their types, without the partition columns."""
-        return dict(self.spark.table(self.name).drop(*schemas.PARTITION).dtypes)
+        _, widened = files.read_latest(self.spark, f"{self.location}/{_SCHEMAS}")
+        return widened or schemas.TRIP_FILE
 
     def is_present(self) -> bool:
         """Whether at least one registered partition holds a row."""
@@ -60,8 +67,11 @@ class Bronze:
 
     def add_columns(self, columns: Mapping[str, str]) -> None:
         """Declare those of `columns` that are new. Older partitions read null there."""
-        declared = self.read().columns
-        if new := {name: kind for name, kind in columns.items() if name not in declared}:
+        known = self.read().columns
+        if new := {name.lower(): kind for name, kind in columns.items() if name.lower() not in known}:
+            folder = f"{self.location}/{_SCHEMAS}"
+            version, _ = files.read_latest(self.spark, folder)
+            files.write_version(self.spark, folder, version + 1, self.columns() | new)
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({schemas.ddl(new)})")
 
     def promote(self, delivery: DataFrame) -> None:
@@ -88,9 +98,10 @@ class Bronze:
         )
         self.spark.catalog.refreshTable(self.name)
 
-    def _declared(self, rows: DataFrame) -> list[Column]:
+    def _declared(self, rows: DataFrame) -> list[Column | str]:
         """The declared columns of `rows`. Others are left out, and missing ones are null."""
+        present = {name.lower() for name in rows.columns}
         return [
-            F.col(name) if name in rows.columns else F.lit(None).cast(kind).alias(name)
+            schemas.quoted(name) if name in present else F.lit(None).cast(kind).alias(name)
             for name, kind in self.columns().items()
         ]

@@ -1,5 +1,6 @@
 """Statements that make stored folders queryable by name. All tables are external."""
 
+import json
 from collections.abc import Mapping, Sequence
 from uuid import uuid4
 
@@ -29,6 +30,12 @@ def declare_table(
     )
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Where the catalog believes a table to be."""
+    [(description,)] = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()
+    return json.loads(description)["location"]
+
+
 def add_partitions(spark: SparkSession, name: str, folders: Sequence[str]) -> None:
     """Register `column=value/...` folders of a table. One that is known is no error."""
 

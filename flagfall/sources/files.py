@@ -1,7 +1,10 @@
 """File metadata through Hadoop, so that every location Spark can read works. Nothing is deleted."""
 
+import json
 from collections.abc import Iterator
+from contextlib import closing
 from typing import NamedTuple
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -43,13 +46,6 @@ def child_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]
     return [status.getPath().getName() for status in system.globStatus(pattern) or ()]
 
 
-def last_child_name(spark: SparkSession, folder: str) -> str | None:
-    """The name in a folder that sorts last, without fetching the others."""
-    system, pattern = _locate(spark, f"{folder}/*")
-    found = system.globStatus(pattern)
-    return found[len(found) - 1].getPath().getName() if found else None
-
-
 def walk(spark: SparkSession, folder: str, parent: str = "") -> Iterator[FileInfo]:
     """Every file below a folder, including the empty ones that Spark's own listing hides."""
     system, path = _locate(spark, folder)
@@ -61,29 +57,29 @@ def walk(spark: SparkSession, folder: str, parent: str = "") -> Iterator[FileInf
             yield FileInfo(location, name, status.getLen(), status.getModificationTime())
 
 
-def read_text(spark: SparkSession, location: str) -> str:
-    """The content of a small text file."""
-    system, path = _locate(spark, location)
-    stream = system.open(path)
-    try:
-        return stream.readAllBytes().decode()
-    finally:
-        stream.close()
-
-
-def write_text(spark: SparkSession, location: str, text: str) -> None:
-    """Create a small text file; an existing one is an error."""
-    system, path = _locate(spark, location)
-    stream = system.create(path, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-
-
 def publish(spark: SparkSession, draft: str, location: str) -> None:
     """Give a finished file or folder its final name in one step, unless that name is taken."""
     system, target = _locate(spark, location)
     system.mkdirs(target.getParent())
     if system.exists(target) or not system.rename(_locate(spark, draft)[1], target):
         raise FileExistsError(f"could not publish {location}; is another job writing there?")
+
+
+def read_latest(spark: SparkSession, folder: str) -> tuple[int, dict]:
+    """The number and content of the latest version of a small document; 0 if there is none."""
+    system, pattern = _locate(spark, f"{folder}/[0-9]*.json")
+    versions = system.globStatus(pattern)
+    if not versions:
+        return 0, {}
+    path = versions[len(versions) - 1].getPath()
+    with closing(system.open(path)) as stream:
+        return int(path.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
+
+
+def write_version(spark: SparkSession, folder: str, version: int, content: dict) -> None:
+    """Add a version of a small document, which appears whole or not at all."""
+    draft = f"{folder}/draft-{uuid4().hex}"
+    system, path = _locate(spark, draft)
+    with closing(system.create(path, False)) as stream:
+        stream.write(json.dumps(content).encode())
+    publish(spark, draft, f"{folder}/{version:012d}.json")

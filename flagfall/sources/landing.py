@@ -6,6 +6,7 @@ one that keeps every upload and lists them in `journal`, as the inventory of a v
 
 import hashlib
 import logging
+from collections.abc import Mapping
 from datetime import datetime, timedelta
 
 from py4j.protocol import Py4JJavaError
@@ -48,13 +49,13 @@ def _as_upload(file: files.FileInfo) -> dict[str, object]:
     }
 
 
-def read_upload(spark: SparkSession, path: str) -> DataFrame | None:
-    """An upload's rows in the declared schema, or None if it is gone or is no usable Parquet.
+def read_upload(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame | None:
+    """An upload's rows in the declared `columns`, or None if it is gone or is no usable Parquet.
 
     Trouble with the storage itself is raised, so that the next run tries the upload again.
     """
     try:
-        return conform(spark.read.parquet(path))
+        return conform(spark.read.parquet(path), columns)
     except AnalysisException as error:
         log.warning("cannot use %s: %s", path, error.getCondition())
     except Py4JJavaError as error:

@@ -3,14 +3,14 @@
 Overwriting Parquet in place can leave half a table behind. Here each write goes to a new folder,
 and then one small file names the folders that make up the table:
 
-    <location>/load_id=<id>/[month=YYYY-MM/]part-*.parquet
+    <location>/load_id=<version>-<id>/[month=YYYY-MM/]part-*.parquet
     <location>/_commits/<version>.json
 
 A job that stops before that file exists has changed nothing, and a DataFrame that was read earlier
 stays valid. A table takes one writer at a time.
 """
 
-import json
+from collections import Counter
 from collections.abc import Collection, Iterable
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -28,10 +28,11 @@ _LOAD, _MONTH = "load_id", "month"
 
 @dataclass(frozen=True)
 class Commit:
-    """A table's state. A table that sums up a log notes in `source_version` how far it has got."""
+    """A table's state. One that sums up a log notes in `source_version` how far it has got."""
 
     version: int = 0
     columns: dict[str, str] = field(default_factory=dict)
+    month_of: str | None = None
     folders: list[str] = field(default_factory=list)
     source_version: int = 0
 
@@ -47,19 +48,19 @@ class Table:
 
     def state(self) -> Commit:
         """The latest commit; version 0 if nothing was ever written."""
-        commits = f"{self.location}/_commits"
-        latest = files.last_child_name(self.spark, commits)
-        if latest is None:
-            return Commit()
-        return Commit(**json.loads(files.read_text(self.spark, f"{commits}/{latest}")))
+        return Commit(**files.read_latest(self.spark, f"{self.location}/_commits")[1])
 
     def exists(self) -> bool:
         """Whether the table was ever written, even without rows."""
         return self.state().version > 0
 
+    def folders(self, months: Collection[str] | None = None) -> list[str]:
+        """The folders that hold the table, or those months of it."""
+        return [f for f in self.state().folders if months is None or _month_in(f) in months]
+
     def months(self) -> list[str]:
         """The months that hold rows, as ascending YYYY-MM."""
-        return sorted({_month_in(folder) for folder in self.state().folders})
+        return sorted(set(map(_month_in, self.folders())))
 
     def months_of(self, rows: DataFrame) -> list[str] | None:
         """The months that `rows` would go to, or None if the table is not split by month."""
@@ -75,10 +76,6 @@ class Table:
         """The rows written after a version, which in an append-only table are the new ones."""
         return self.read_folders(f for f in self.folders() if _version_in(f) > version)
 
-    def folders(self, months: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the table, or those months of it."""
-        return [f for f in self.state().folders if months is None or _month_in(f) in months]
-
     def read_folders(self, folders: Iterable[str]) -> DataFrame:
         """The rows of some of the table's folders."""
         state = self.state()
@@ -92,7 +89,8 @@ class Table:
     def replace(self, rows: DataFrame, source_version: int = 0) -> None:
         """Make `rows`, with their schema, the whole table."""
         version = self.state().version + 1
-        self._commit(Commit(version, dict(rows.dtypes), self._write(rows, version), source_version))
+        folders = self._write(rows, version)
+        self._commit(Commit(version, dict(rows.dtypes), self.month_of, folders, source_version))
 
     def append(self, rows: DataFrame, dropping: Collection[str] = ()) -> None:
         """Add rows and drop some folders in one step.
@@ -100,17 +98,20 @@ class Table:
         Columns that the table lacks are appended to its schema, and read as null in older rows.
         """
         state = self.state()
+        if state.version and state.month_of != self.month_of:
+            raise ValueError(f"{self.location} is split by {state.month_of}, not {self.month_of}")
         for name, kind in rows.dtypes:
             if state.columns.get(name, kind) != kind:
                 raise ValueError(f"{name} is stored as {state.columns[name]}, not as {kind}")
-        version = state.version + 1
+        version, columns = state.version + 1, state.columns | dict(rows.dtypes)
         folders = sorted(set(state.folders) - set(dropping)) + self._write(rows, version)
-        columns = state.columns | dict(rows.dtypes)
-        self._commit(Commit(version, columns, folders, state.source_version))
+        self._commit(Commit(version, columns, self.month_of, folders, state.source_version))
 
-    def compact(self, months: Collection[str] | None = None) -> None:
-        """Rewrite the many small loads that a stream leaves behind as one."""
-        self.append(self.read(months), dropping=self.folders(months))
+    def compact(self) -> None:
+        """Rewrite each month that lies in several folders, as streams leave them, into one."""
+        per_month = Counter(map(_month_in, self.folders()))
+        if scattered := self.folders([month for month, count in per_month.items() if count > 1]):
+            self.append(self.read_folders(scattered), dropping=scattered)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, for the storage's retention rules to expire."""
@@ -143,9 +144,7 @@ class Table:
         return [f"{load}/{name}" for name in names]
 
     def _commit(self, commit: Commit) -> None:
-        draft = f"{self.location}/_draft-{uuid4().hex}.json"
-        files.write_text(self.spark, draft, json.dumps(asdict(commit)))
-        files.publish(self.spark, draft, f"{self.location}/_commits/{commit.version:012d}.json")
+        files.write_version(self.spark, f"{self.location}/_commits", commit.version, asdict(commit))
         if self.name:
             self.register()
 

@@ -15,6 +15,7 @@ STAGING = "staging"
 MARTS = "marts"
 AUDIT = "audit"
 ANALYTICS = "analytics"
+LAYERS = (RAW, STAGING, MARTS, AUDIT, ANALYTICS)
 
 
 def layer_namespace(target: str, layer: str | None) -> str:
@@ -64,6 +65,15 @@ class Warehouse:
             return table.read()
         return self.spark.table(table.name) if self.spark.catalog.tableExists(table.name) else None
 
+    def stored_tables(self) -> list[Table]:
+        """Every table that has been written, whether or not this session's catalog knows it."""
+        return [
+            self.table(layer, name, state.month_of)
+            for layer in LAYERS
+            for name in files.child_names(self.spark, self.folder(layer, ""))
+            if (state := Table(self.spark, self.folder(layer, name)).state()).version
+        ]
+
     def fact(self) -> Table:
         """The trip fact, split by pickup month."""
         return self.table(MARTS, "fct_trips", month_of="pickup_date")
