@@ -48,8 +48,8 @@ def _ingest(spark: SparkSession, options: Options) -> None:
     """Promote new uploads from the landing folder to Bronze."""
     warehouse = _warehouse(spark, options)
     bronze, log = warehouse.bronze(options.bronze), ingest.ingest_log(warehouse)
-    ingest.ingest_landing(options.landing, bronze, log)
-    log.read_since(log.state().version - 1).groupBy("outcome").count().show(truncate=False)
+    entries = ingest.ingest_landing(options.landing, bronze, log)
+    entries.groupBy("outcome").count().show(truncate=False)
 
 
 def _build(spark: SparkSession, options: Options) -> int:

@@ -1,7 +1,7 @@
 """Wall-clock arithmetic on timestamps without a zone.
 
-`timestampdiff`, `date_trunc` and `unix_timestamp` first convert to the session's time zone, which
-moves times that fall into a daylight-saving gap. Nothing here does.
+`timestampdiff`, `date_trunc` and a cast to `timestamp` first convert to the session's time zone,
+which moves times that fall into a daylight-saving gap. Nothing here does.
 """
 
 from datetime import date
@@ -13,10 +13,18 @@ HOURS_PER_DAY = 24
 SECONDS_PER_HOUR = 3600
 MICROS_PER_SECOND = 1_000_000
 
-TRIP_SECONDS = "cast(dropoff_at - pickup_at AS bigint)"
+# Whole days that reach from 1970 to before the year 1.
+_MICROS_BEFORE_1970 = 720_000 * HOURS_PER_DAY * SECONDS_PER_HOUR * MICROS_PER_SECOND
 
-# Earlier than any trip of a four-digit year, so that offsets from it are positive.
-_ORIGIN = "-0001-01-01"
+
+def epoch_micros(moment: str) -> str:
+    """SQL for the microseconds on the wall clock since the start of 1970."""
+    # Given any format, `to_timestamp_ltz` keeps a timestamp's number and applies no zone.
+    return f"unix_micros(to_timestamp_ltz({moment}, 'yyyy'))"
+
+
+TRIP_MICROS = f"({epoch_micros('dropoff_at')} - {epoch_micros('pickup_at')})"
+TRIP_SECONDS = f"({TRIP_MICROS} DIV {MICROS_PER_SECOND})"
 
 
 def wall_clock(moment: date | str) -> Column:
@@ -29,15 +37,14 @@ def trip_seconds() -> Column:
     return F.expr(TRIP_SECONDS)
 
 
-def second_number(moment: str) -> Column:
-    """A positive count of complete seconds since a fixed midnight."""
-    return (F.col(moment) - wall_clock(_ORIGIN)).cast("bigint")
+def micro_number(moment: str) -> Column:
+    """Microseconds since a midnight so early that the count is always positive."""
+    return F.expr(f"{epoch_micros(moment)} + {_MICROS_BEFORE_1970}")
 
 
-def micro_number(moment: str) -> Column:
-    """Like `second_number`, in microseconds."""
-    seconds = (F.col(moment) - wall_clock(_ORIGIN)).cast("decimal(18, 6)")
-    return (seconds * MICROS_PER_SECOND).cast("bigint")
+def second_number(moment: str) -> Column:
+    """Like `micro_number`, in complete seconds."""
+    return F.expr(f"({epoch_micros(moment)} + {_MICROS_BEFORE_1970}) DIV {MICROS_PER_SECOND}")
 
 
 def iso_weekday(day: Column | str) -> Column:
@@ -52,11 +59,16 @@ def is_weekend(day: Column | str) -> Column:
 
 def month_start(moment: str) -> Column:
     """The first day of the month of a date or timestamp."""
-    return F.trunc(F.col(moment).cast("date"), "month")
+    return F.expr(f"trunc(date({moment}), 'month')")
+
+
+def month_number(moment: str) -> Column:
+    """The month of a date or timestamp as the integer YYYYMM."""
+    return F.expr(f"year({moment}) * 100 + month({moment})")
 
 
 def month_label(moment: str) -> Column:
-    """The month of a date or timestamp as YYYY-MM."""
+    """The month of a date or timestamp as the text YYYY-MM."""
     day = F.col(moment).cast("date").cast("string")
     return F.left(day, F.length(day) - len("-DD"))
 

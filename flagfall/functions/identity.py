@@ -1,10 +1,12 @@
 """What makes two rows the same trip, and which of its copies is kept."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from flagfall.functions.clock import TRIP_MICROS, epoch_micros
+
 # The feed has no trip id; these columns stand in for one.
 NATURAL_KEY = (
     "vendor_id",
@@ -15,6 +17,9 @@ NATURAL_KEY = (
     "total_amount",
 )
 
+# The same columns for sorting. Spark compares a prefix of the first, so the most selective leads.
+SORT_KEY = ("pickup_at", *(name for name in NATURAL_KEY if name != "pickup_at"))
+
 ROUTE = ("pickup_location_id", "dropoff_location_id")
 
 # The columns in which copies of a trip can differ. The copy that is lowest in this order wins.
@@ -34,22 +39,24 @@ DETAILS = (
 )
 
 
-def natural_key_text() -> Column:
-    """The natural key of a valid trip as text that differs between keys."""
-    parts = {name: F.col(name) for name in NATURAL_KEY}
-    parts["vendor_id"] = F.coalesce(parts["vendor_id"].cast("string"), F.lit(""))
-    # Adding zero turns -0.0 into 0.0: they are one key but print differently.
-    parts["total_amount"] += 0.0
-    return F.concat_ws("|", *parts.values())
-
-
 def trip_key() -> Column:
-    """The surrogate key: 32 hex digits that depend on the natural key alone."""
-    return F.md5(natural_key_text())
+    """The surrogate key of a valid trip: 32 hex digits that depend on its natural key alone."""
+    parts = (
+        "coalesce(string(vendor_id), '')",
+        # Printing the times as numbers takes a fraction of the work of formatting them.
+        epoch_micros("pickup_at"),
+        TRIP_MICROS,
+        *ROUTE,
+        # -0.0 and 0.0 are one key but print differently.
+        "abs(total_amount)",
+    )
+    return F.expr(f"md5(concat_ws('|', {', '.join(parts)}))")
 
 
-def copy_rank(details: Sequence[str] = DETAILS) -> Column:
-    """A struct of the details that sorts the winning copy first; nulls sort last."""
-    return F.struct(
-        *(part for name in details for part in (F.isnull(name).alias(f"no_{name}"), F.col(name)))
-    )
+def nulls_last(columns: Iterable[str]) -> Column:
+    """A struct that compares as the columns do one after the other, with nulls after all values.
+
+    The value of the n-th column, counted from 0, is its field `value_<n>`.
+    """
+    fields = (f"isnull({name}) AS null_{n}, {name} AS value_{n}" for n, name in enumerate(columns))
+    return F.expr(f"struct({', '.join(fields)})")

@@ -6,8 +6,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, FloatType, IntegralType
 
-_BIGINT_LIMIT = 2.0**63
-
 
 def is_finite(value: Column | str) -> Column:
     """False for NaN and the infinities, null for null. Spark sorts NaN above infinity."""
@@ -29,13 +27,14 @@ def percent_half_up(part: Column, whole: Column) -> Column:
     return whole_quotient(part * 2000 + whole, whole * 2) / 10
 
 
-def exact_integer(value: Column, found: DataType, declared: str) -> Column:
-    """`value` as the declared integer type, or null where that would change it."""
+def exact_integer(value: str, found: DataType, declared: str) -> str:
+    """SQL for `value` as the declared integer type, or null where that would change it."""
     if isinstance(found, IntegralType):
-        return value.try_cast(declared)
+        return f"try_cast({value} AS {declared})"
     if isinstance(found, (FloatType, DoubleType)):
         # A cast saturates at exactly 2^63 instead of reporting an overflow.
-        fits = (value == F.rint(value)) & (value < _BIGINT_LIMIT)
-        return F.when(fits, value.try_cast(declared))
-    number = value.try_cast("decimal(38, 18)")
-    return F.when(number == F.floor(number), number.try_cast(declared))
+        fits = f"{value} = rint({value}) AND {value} < power(2, 63)"
+    else:
+        value = f"try_cast({value} AS decimal(38, 18))"
+        fits = f"{value} = floor({value})"
+    return f"CASE WHEN {fits} THEN try_cast({value} AS {declared}) END"

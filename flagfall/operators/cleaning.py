@@ -2,16 +2,16 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.amounts import COMPONENTS
-from flagfall.functions.clock import iso_weekday, trip_seconds
+from flagfall.functions.clock import TRIP_SECONDS, iso_weekday
 from flagfall.functions.flags import all_that_hold
-from flagfall.functions.identity import DETAILS, NATURAL_KEY, trip_key
-from flagfall.functions.numbers import whole_quotient
+from flagfall.functions.identity import DETAILS, SORT_KEY, trip_key
 from flagfall.functions.validity import is_valid, passes_all_rules, rule_failures
 from flagfall.operators.staging import STAGED_TRIPS
+from flagfall.schemas import quoted
 
 # The fact's columns: its key, the keys of its dimensions, context, and measures.
 FACT_COLUMNS = (
@@ -50,33 +50,37 @@ def deduplicate(valid: DataFrame, tie_break: Sequence[str]) -> DataFrame:
     Both plans discard losing copies before the shuffle, so a trip that was sent a billion times
     contributes one row per input task.
     """
-    copies = valid.select(*NATURAL_KEY, *tie_break)
+    tie_break = list(map(quoted, tie_break))
+    copies = valid.selectExpr(*SORT_KEY, *tie_break)
     if not tie_break:
         return copies.distinct()
-    # Spark's sort compares a prefix of the first column, so the most selective one leads.
-    key = ["pickup_at", *(name for name in NATURAL_KEY if name != "pickup_at")]
-    best_first = Window.partitionBy(*key).orderBy(*map(F.asc_nulls_last, tie_break))
-    numbered = copies.withColumn("copy_no", F.row_number().over(best_first))
-    return numbered.where(F.col("copy_no") == 1).drop("copy_no")
+    best_first = ", ".join(f"{name} NULLS LAST" for name in tie_break)
+    copy_no = f"row_number() OVER (PARTITION BY {', '.join(SORT_KEY)} ORDER BY {best_first})"
+    return copies.withColumn("copy_no", F.expr(copy_no)).where("copy_no = 1").drop("copy_no")
+
+
+def tie_break_columns(staged: DataFrame) -> list[str]:
+    """The columns that rank the copies of a trip. Those that Bronze has gained come last."""
+    return [*DETAILS, *(name for name in staged.columns if name not in STAGED_TRIPS)]
 
 
 def trip_fact(staged: DataFrame, details: Collection[str] | None = None) -> DataFrame:
-    """The trip fact of some staged rows. Columns that Bronze has gained break ties last.
+    """The trip fact of some staged rows.
 
     A report that reads few of the columns in `DETAILS` can name them in `details`. Columns that
     come later in the tie-break cannot change their values, so these are neither read nor shuffled.
     """
-    gained = [name for name in staged.columns if name not in STAGED_TRIPS]
-    tie_break = [*DETAILS, *gained]
+    tie_break = tie_break_columns(staged)
     if details is not None:
         tie_break = tie_break[: max((tie_break.index(name) + 1 for name in details), default=0)]
     trips = deduplicate(keep_valid(staged), tie_break).withColumns(
         {
             "trip_key": trip_key(),
-            "pickup_date": F.col("pickup_at").cast("date"),
+            "pickup_date": F.expr("date(pickup_at)"),
             "pickup_hour": F.hour("pickup_at"),
             "pickup_dow": iso_weekday("pickup_at"),
-            "trip_duration_min": whole_quotient(trip_seconds(), 60),
+            "trip_duration_min": F.expr(f"{TRIP_SECONDS} DIV 60"),
         }
     )
-    return trips.select(*(name for name in (*FACT_COLUMNS, *gained) if name in trips.columns))
+    in_order = dict.fromkeys([*FACT_COLUMNS, *tie_break])
+    return trips.selectExpr(*(quoted(name) for name in in_order if name in trips.columns))

@@ -2,28 +2,27 @@
 
 import string
 from collections.abc import Mapping
-from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampType
 
-from flagfall.functions.clock import wall_clock
 from flagfall.functions.flags import all_that_hold, first_that_holds
 from flagfall.functions.numbers import exact_integer
-from flagfall.schemas import INTEGER_COLUMNS, TRIP_FILE
+from flagfall.schemas import INTEGER_COLUMNS, TRIP_FILE, quoted
 
 
-def _as_declared(found: StructField | None, declared: str) -> Column:
+def _as_declared(found: StructField | None, declared: str) -> str:
+    """SQL for a file's column in the declared type."""
     if found is None:
-        return F.lit(None).cast(declared)
-    value = F.col(found.name)
+        return f"CAST(NULL AS {declared})"
+    value = quoted(found.name)
     if declared in ("int", "bigint"):
         return exact_integer(value, found.dataType, declared)
     if declared == "timestamp_ntz" and isinstance(found.dataType, TimestampType):
         # Writers without a zone-less type store wall-clock times as if they were UTC.
-        return wall_clock("1970-01-01") + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(value)
-    return value.try_cast(declared)
+        return f"TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros({value})"
+    return f"try_cast({value} AS {declared})"
 
 
 def conform(file_rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -32,26 +31,28 @@ def conform(file_rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     A column that the file lacks is null, and so is a value that the declared type cannot hold.
     """
     found = {field.name.lower(): field for field in file_rows.schema}
+    return file_rows.selectExpr(
+        *(
+            f"{_as_declared(found.get(name), declared)} AS {quoted(name)}"
+            for name, declared in columns.items()
+        )
+    )
 
-    def source_of(name: str, declared: str) -> Column | str:
-        field = found.get(name)
-        is_as_declared = field is not None and field.dataType.simpleString() == declared
-        return field.name if is_as_declared else _as_declared(field, declared)
 
-    return file_rows.select(*starmap(source_of, columns.items())).toDF(*columns)
+def _narrowed(rows: DataFrame) -> dict[str, Column]:
+    return {
+        name: F.expr(_as_declared(rows.schema[name], TRIP_FILE[name])) for name in INTEGER_COLUMNS
+    }
 
 
 def _unfit_flags(rows: DataFrame) -> dict[str, Column]:
-    return {
-        name: F.isnotnull(name) & _as_declared(rows.schema[name], TRIP_FILE[name]).isNull()
-        for name in INTEGER_COLUMNS
-    }
+    return {name: F.isnotnull(name) & F.isnull(value) for name, value in _narrowed(rows).items()}
 
 
 def narrow_integers(rows: DataFrame) -> DataFrame:
     """Convert the integer columns in place, and name in `unfit_columns` those that became null."""
-    narrowed = {name: _as_declared(rows.schema[name], TRIP_FILE[name]) for name in INTEGER_COLUMNS}
-    return rows.withColumn("unfit_columns", all_that_hold(_unfit_flags(rows))).withColumns(narrowed)
+    flagged = rows.withColumn("unfit_columns", all_that_hold(_unfit_flags(rows)))
+    return flagged.withColumns(_narrowed(rows))
 
 
 def _column_pairs(uploads: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.clock import month_start
 from flagfall.functions.flags import all_that_hold, first_that_holds
-from flagfall.functions.identity import DETAILS, NATURAL_KEY, copy_rank
+from flagfall.functions.identity import DETAILS, NATURAL_KEY, SORT_KEY, nulls_last
 from flagfall.operators.joins import join_null_safe
 
 
@@ -19,12 +19,14 @@ def edition_diff(old_valid: DataFrame, new_valid: DataFrame) -> DataFrame:
         new_valid.withColumn("is_new", F.lit(True)), allowMissingColumns=True
     )
     change_type = first_that_holds({"added": old.isNull(), "withdrawn": new.isNull()}, "changed")
-    differing = all_that_hold({name: ~old[name].eqNullSafe(new[name]) for name in DETAILS})
+    differing = all_that_hold(
+        {name: F.expr(f"NOT old.value_{n} <=> new.value_{n}") for n, name in enumerate(DETAILS)}
+    )
     return (
-        editions.groupBy("pickup_at", *(name for name in NATURAL_KEY if name != "pickup_at"))
+        editions.groupBy(*SORT_KEY)
         .agg(
-            F.min(F.when(~is_new, copy_rank())).alias("old"),
-            F.min(F.when(is_new, copy_rank())).alias("new"),
+            F.min(F.when(~is_new, nulls_last(DETAILS))).alias("old"),
+            F.min(F.when(is_new, nulls_last(DETAILS))).alias("new"),
         )
         .where(~old.eqNullSafe(new))
         .select(

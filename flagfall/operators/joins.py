@@ -8,17 +8,21 @@ from pyspark.sql import functions as F
 BROADCAST_LIMIT_BYTES = 8 << 20
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate from the sizes of the files behind some rows; huge if it has none."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Broadcast a lookup whose stored size is within the limit.
 
     A larger one is joined by shuffle, where adaptive execution splits the hot codes.
     """
-    size = int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return F.broadcast(lookup) if size <= BROADCAST_LIMIT_BYTES else lookup
+    return F.broadcast(lookup) if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES else lookup
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An inner or left join on columns in which null equals null."""
     renamed = {name: f"_right_{name}" for name in on}
-    equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
+    equal = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

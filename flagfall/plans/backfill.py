@@ -1,22 +1,27 @@
 """Load the fact in steps, month by month or upload by upload, and log each step."""
 
 from collections.abc import Callable
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from flagfall.functions.clock import month_number
 from flagfall.functions.object_keys import file_period
 from flagfall.operators.cleaning import trip_fact
-from flagfall.operators.staging import stage_trips
-from flagfall.plans.fact_loads import high_water_mark, load_incrementally, restate_months
+from flagfall.operators.staging import period_number, stage_trips
+from flagfall.plans.fact_loads import after_mark, high_water_mark, merge_delivery
 from flagfall.plans.ingest import UPLOAD_ORDER, admissible
 from flagfall.schemas import PARTITION
-from flagfall.session import concurrently, local_rows
+from flagfall.session import JobPool, local_rows
 from flagfall.sources.bronze import Bronze, Period, in_periods
 from flagfall.sources.landing import read_upload
-from flagfall.sources.tables import Table
+from flagfall.sources.tables import Draft, Table
 from flagfall.sources.upserts import absent_from
 
+# How many steps are prepared at a time. They still take effect one by one and in order.
+STEPS_AHEAD = 3
+
 _FACT_STATE = {"fact_rows": "bigint", "high_water_mark": "timestamp_ntz"}
 _MONTH_LOG = {
     **PARTITION,
@@ -33,6 +38,9 @@ _UPLOAD_LOG = {
     **_FACT_STATE,
 }
 
+# By month: its trips and its latest pickup.
+_MonthFigures = dict[int, tuple[int, datetime]]
+
 
 def backfill(
     bronze: DataFrame,
@@ -47,21 +55,31 @@ def backfill(
     A month is restated, not appended, so a load that was written but never logged is simply done
     again. `on_loaded` hears the number of each load, and how many are left, once it is written.
     """
-    if first:
-        bronze = bronze.where(F.array(*PARTITION) >= F.lit(list(first)))
-    if last:
-        bronze = bronze.where(F.array(*PARTITION) <= F.lit(list(last)))
-    sizes = bronze.groupBy(*PARTITION).agg(F.count("*").alias("bronze_rows"))
-    pending = sorted(absent_from(log, sizes, [*PARTITION]).collect())
-    done = _last_entry(log)["load_no"]
-    for load_no, partition in enumerate(pending, start=done + 1):
-        period = (partition["year"], partition["month"])
-        restate_months(fact, stage_trips(bronze.where(in_periods([period]))), [period])
-        if on_loaded:
-            on_loaded(load_no, done + len(pending) - load_no)
-        figures = _fact_state(fact, loaded_trips=fact.read(["-".join(period)]).count)
-        entry = {**partition.asDict(), "load_no": load_no, **figures}
-        log.append(local_rows(log.spark, [entry], _MONTH_LOG))
+    pending = _unlogged_partitions(bronze, log, first, last)
+    done, held = _last_entry(log)["load_no"], _month_figures(fact, fact.state())
+
+    def prepare(period: Period) -> tuple[Period, Draft, _MonthFigures]:
+        draft = fact.draft(trip_fact(stage_trips(bronze.where(in_periods([period])))))
+        return period, draft, _month_figures(fact, draft)
+
+    with JobPool(fact.spark, STEPS_AHEAD) as pool:
+        prepared = pool.map_ahead(prepare, pending)
+        for load_no, (period, draft, loaded) in enumerate(prepared, start=done + 1):
+            month = period_number(period)
+            fact.commit(draft, dropping=fact.state().folders_in([month]))
+            if on_loaded:
+                on_loaded(load_no, done + len(pending) - load_no)
+            held.pop(month, None)
+            held |= loaded
+            entry = {
+                **dict(zip(PARTITION, period, strict=True)),
+                "load_no": load_no,
+                "bronze_rows": pending[period],
+                "loaded_trips": sum(trips for trips, _ in loaded.values()),
+                "fact_rows": sum(trips for trips, _ in held.values()),
+                "high_water_mark": max((latest for _, latest in held.values()), default=None),
+            }
+            log.record([entry], _MONTH_LOG)
     return log.read() if log.exists() else local_rows(log.spark, [], _MONTH_LOG)
 
 
@@ -70,44 +88,67 @@ def load_upload_by_upload(uploads: DataFrame, bronze: Bronze, fact: Table, log:
 
     A month that arrives after a later one inserts nothing; the log shows where that happened.
     """
-    spark = bronze.spark
+    spark, columns = bronze.spark, bronze.columns()
     pending = absent_from(log, admissible(uploads), ["upload_id"])
-    pending = pending.withColumns(file_period(F.col("object_key"))).orderBy(*UPLOAD_ORDER)
+    pending = pending.withColumns(file_period(F.col("object_key"))).collect()
+    pending.sort(key=lambda upload: [upload[name] for name in UPLOAD_ORDER])
+
+    def prepare(upload: Row) -> tuple[Row, DataFrame, int] | None:
+        if (rows := read_upload(spark, upload["path"], columns)) is None:
+            return None
+        rows = rows.withColumns({name: F.lit(upload[name]) for name in PARTITION})
+        return upload, rows, trip_fact(stage_trips(rows), details=()).count()
+
     entry = _last_entry(log)
-    for upload in pending.collect():
-        rows = read_upload(spark, upload["path"], bronze.columns())
-        if rows is None:
-            continue
-        period = (upload["year"], upload["month"])
-        bronze.replace_month(period, rows)
-        staged = stage_trips(bronze.read().where(in_periods([period])))
-        clean_trips = trip_fact(staged, details=()).count()
-        if clean_trips:
-            load_incrementally(fact, staged)
+    with JobPool(spark, STEPS_AHEAD) as pool:
         state = _fact_state(fact)
-        entry = {
-            "upload_id": upload["upload_id"],
-            "load_no": entry["load_no"] + 1,
-            "clean_trips": clean_trips,
-            "inserted": state["fact_rows"] - entry["fact_rows"],
-            **state,
-        }
-        log.append(local_rows(spark, [entry], _UPLOAD_LOG))
+        for upload, rows, clean_trips in filter(None, pool.map_ahead(prepare, pending)):
+            period = (upload["year"], upload["month"])
+            bronze.replace_month(period, rows, is_empty=not clean_trips and rows.isEmpty())
+            if clean_trips:
+                staged, mark = stage_trips(rows), state["high_water_mark"]
+                merge = merge_delivery(fact, after_mark(staged, mark) if fact.exists() else staged)
+                state = _fact_state(fact) if merge.incoming.folders else state
+            entry = {
+                "upload_id": upload["upload_id"],
+                "load_no": entry["load_no"] + 1,
+                "clean_trips": clean_trips,
+                "inserted": state["fact_rows"] - entry["fact_rows"],
+                **state,
+            }
+            log.record([entry], _UPLOAD_LOG)
     return log.read() if log.exists() else local_rows(spark, [], _UPLOAD_LOG)
 
 
+def _unlogged_partitions(
+    bronze: DataFrame, log: Table, first: Period | None, last: Period | None
+) -> dict[Period, int]:
+    """The partitions still to load, in order, with their row counts."""
+    if first:
+        bronze = bronze.where(F.array(*PARTITION) >= F.lit(list(first)))
+    if last:
+        bronze = bronze.where(F.array(*PARTITION) <= F.lit(list(last)))
+    sizes = absent_from(log, bronze.groupBy(*PARTITION).count(), [*PARTITION])
+    return {(year, month): rows for year, month, rows in sorted(sizes.collect())}
+
+
 def _last_entry(log: Table) -> dict:
     if log.exists():
         return log.read().orderBy(F.desc("load_no")).first().asDict()
     return {"load_no": 0, "fact_rows": 0}
 
 
-def _fact_state(fact: Table, **others: Callable[[], object]) -> dict:
-    """The fact's row count and mark, and other figures, measured side by side."""
-    measures = {
-        "fact_rows": lambda: fact.read().count() if fact.exists() else 0,
-        "high_water_mark": lambda: high_water_mark(fact),
-        **others,
-    }
-    values = concurrently(fact.spark, lambda measure: measure(), measures.values())
-    return dict(zip(measures, values, strict=True))
+def _month_figures(fact: Table, trips: Draft) -> _MonthFigures:
+    if not trips.folders:
+        return {}
+    months = fact.read_folders(trips.folders, trips.columns).groupBy(month_number("pickup_date"))
+    figures = months.agg(F.count("*"), F.max("pickup_at")).collect()
+    return {month: (count, latest) for month, count, latest in figures}
+
+
+def _fact_state(fact: Table) -> dict:
+    if not fact.exists():
+        return {"fact_rows": 0, "high_water_mark": None}
+    with JobPool(fact.spark) as pool:
+        mark = pool.submit(high_water_mark, fact)
+        return {"fact_rows": fact.read().count(), "high_water_mark": mark.result()}

@@ -1,7 +1,8 @@
 """The main run: verify Bronze, then store and check each model before anything depends on it."""
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import date
 
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 
 from flagfall.operators.dimensions import FIRST_DAY, LAST_DAY
 from flagfall.plans.ingest import ingest_landing, ingest_log
-from flagfall.plans.models import BUILD_STEPS, MODELS, BuildInputs, Model
+from flagfall.plans.models import MODELS, BuildInputs, Model
 from flagfall.plans.quality import SKIPPED, ModelReport, check_model, verdict
-from flagfall.session import concurrently, local_rows
-from flagfall.sources.bronze import Bronze
+from flagfall.session import JobPool
+from flagfall.sources.bronze import RawTable
 from flagfall.sources.tables import Table
 from flagfall.sources.warehouse import AUDIT, Warehouse
 
@@ -59,7 +60,7 @@ def check_results(warehouse: Warehouse, run_no: int) -> DataFrame:
 
 def build_warehouse(
     warehouse: Warehouse,
-    bronze: Bronze,
+    bronze: RawTable,
     lookups: Mapping[str, DataFrame],
     *,
     full_refresh: bool = False,
@@ -79,16 +80,24 @@ def build_warehouse(
     if not has_input:
         log.error("Bronze at %s has no partition; ingest a month first", bronze.location)
 
-    reports: dict[str, ModelReport] = {}
-    for step in BUILD_STEPS:
-        ready = [
-            model
-            for model in step
-            if keep_going or (has_input and all(reports[d].is_sound for d in model.depends_on))
-        ]
-        reports |= _store_and_check(run, ready, on_stored)
-        reports |= {model.name: _skip(warehouse, model) for model in step if model not in ready}
-    return _record(warehouse, reports)
+    def build(model: Model, earlier: Mapping[str, Future[ModelReport]]) -> ModelReport:
+        needed = [earlier[name].result() for name in model.depends_on]
+        if not keep_going and not (has_input and all(report.is_sound for report in needed)):
+            return _skip(warehouse, model)
+        run.built[model.name] = model.store(run)
+        if on_stored:
+            on_stored(model.name)
+        for name in model.checked_against:
+            earlier[name].result()
+        # If the zone dimension was held back, trips are checked against the staged zones.
+        return check_model(model.name, {"dim_zone": run.built.get("stg_taxi_zones"), **run.built})
+
+    # Models that do not need each other are built side by side.
+    reports: dict[str, Future[ModelReport]] = {}
+    with JobPool(warehouse.spark, len(MODELS)) as pool:
+        for name, model in MODELS.items():
+            reports[name] = pool.submit(build, model, dict(reports))
+    return _record(warehouse, {name: report.result() for name, report in reports.items()})
 
 
 def ingest_and_build(
@@ -103,23 +112,6 @@ def ingest_and_build(
     return build_warehouse(warehouse, bronze, lookups)
 
 
-def _store_and_check(
-    run: BuildInputs, models: Sequence[Model], on_stored: Callable[[str], None] | None
-) -> dict[str, ModelReport]:
-    def store(model: Model) -> None:
-        run.built[model.name] = model.store(run)
-        if on_stored:
-            on_stored(model.name)
-
-    def check(model: Model) -> ModelReport:
-        # If the zone dimension was held back, trips are checked against the staged zones.
-        return check_model(model.name, {"dim_zone": run.built["stg_taxi_zones"], **run.built})
-
-    spark = run.warehouse.spark
-    concurrently(spark, store, models)
-    return {report.model: report for report in concurrently(spark, check, models)}
-
-
 def _skip(warehouse: Warehouse, model: Model) -> ModelReport:
     held = warehouse.find(model.layer, model.name)
     return ModelReport(model.name, SKIPPED, None if held is None else held.count())
@@ -141,6 +133,6 @@ def _record(warehouse: Warehouse, reports: dict[str, ModelReport]) -> BuildRepor
         }
         for name, report in reports.items()
     ]
-    table.append(local_rows(warehouse.spark, entries, _RUN_LOG))
+    table.record(entries, _RUN_LOG)
     log.info("run %d: %s", build.run_no, build.verdict)
     return build

@@ -1,70 +1,91 @@
 """The ways to load the stored trip fact. Each is one commit, and doing it twice changes nothing.
 
 A valid trip lies in the month of its Bronze partition, and its pickup time is part of its key. So
-every load needs to read and write only the months that the delivery covers.
+months are independent, and a load reads and writes only those that its rows cover.
 """
 
 from collections.abc import Iterable
 from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import wall_clock
-from flagfall.functions.identity import copy_rank
-from flagfall.operators.cleaning import trip_fact
+from flagfall.operators.cleaning import tie_break_columns, trip_fact
+from flagfall.operators.joins import estimated_bytes
+from flagfall.operators.staging import partition_number, period_number
+from flagfall.session import concurrently
 from flagfall.sources.bronze import Period
 from flagfall.sources.tables import Table
-from flagfall.sources.upserts import upsert
+from flagfall.sources.upserts import Merge, upsert
 
 KEY = ("trip_key",)
 
+# How much of Bronze one shuffle takes, unless a single month is larger.
+PASS_BYTES = 4 << 30
+
 
 def high_water_mark(fact: Table) -> datetime | None:
     """The latest pickup in the fact, read from its last month alone."""
-    last_month = fact.months()[-1:]
-    return fact.read(last_month).agg(F.max("pickup_at")).first()[0] if last_month else None
+    months = fact.state().months()
+    return fact.read([max(months)]).agg(F.max("pickup_at")).first()[0] if months else None
 
 
 def after_mark(staged: DataFrame, mark: datetime | None) -> DataFrame:
     """The rows that could be valid trips after the mark. Earlier partitions are not opened."""
     if mark is None:
         return staged.where(F.lit(False))
-    period = F.col("partition_year") * 100 + F.col("partition_month")
-    return staged.where(period >= mark.year * 100 + mark.month).where(
-        F.col("pickup_at") > wall_clock(mark)
-    )
+    is_recent = partition_number() >= mark.year * 100 + mark.month
+    return staged.where(is_recent & (F.col("pickup_at") > wall_clock(mark)))
+
+
+def fact_in_passes(staged: DataFrame, pass_bytes: int = PASS_BYTES) -> list[DataFrame]:
+    """The fact of some staged rows, in parts of whole months.
+
+    Trips are written straight from the shuffle that de-duplicates them, where each task holds some
+    of every month. Taking a large input a few months at a time keeps the files large without a
+    second shuffle.
+    """
+    size = estimated_bytes(staged.where(partition_number().isNotNull()))
+    if size <= pass_bytes:
+        return [trip_fact(staged)]
+    found = staged.select(partition_number()).dropna().distinct().collect()
+    months = sorted(month for (month,) in found)
+    groups = list(batched(months, max(1, len(months) * pass_bytes // size))) or [()]
+    return [trip_fact(staged.where(partition_number().isin(*group))) for group in groups]
 
 
 def rebuild(fact: Table, staged: DataFrame) -> None:
     """Build the fact from scratch."""
-    fact.replace(trip_fact(staged))
+    fact.replace(*fact_in_passes(staged))
 
 
 def load_incrementally(fact: Table, staged: DataFrame) -> None:
     """Build an absent fact in full; otherwise merge in the trips strictly after its mark.
 
-    No such trip can share a `trip_key` with a stored one, so the merge only ever inserts. Late
-    trips are not loaded, and a fact without rows has no mark and loads nothing. A column that the
-    fact lacks is appended to it.
+    Late trips are not loaded, and a fact without rows has no mark and loads nothing. A column that
+    the fact lacks is appended to it.
     """
     if fact.exists():
-        fact.append(trip_fact(after_mark(staged, high_water_mark(fact))))
+        merge_delivery(fact, after_mark(staged, high_water_mark(fact)))
     else:
         rebuild(fact, staged)
 
 
-def merge_delivery(fact: Table, staged: DataFrame, action_column: str | None = None) -> None:
+def merge_delivery(fact: Table, staged: DataFrame) -> Merge:
     """Replace the stored trips that a delivery repeats, and insert the others however old."""
-    upsert(fact, trip_fact(staged), KEY, action_column=action_column)
+    return upsert(fact, trip_fact(staged), KEY)
 
 
-def merge_best_copies(fact: Table, staged: DataFrame) -> None:
+def merge_best_copies(fact: Table, staged: DataFrame) -> Merge:
     """Merge so that the tie-break, not the order of arrival, decides which copy is stored."""
-    upsert(fact, trip_fact(staged), KEY, rank=copy_rank())
+    return upsert(fact, trip_fact(staged), KEY, tie_break_columns(staged))
 
 
 def restate_months(fact: Table, staged: DataFrame, periods: Iterable[Period]) -> None:
     """Replace the trips of some partitions by those in `staged`, even if none remains."""
-    months = {f"{year}-{month}" for year, month in periods}
-    fact.append(trip_fact(staged), dropping=fact.folders(months))
+    months = set(map(period_number, periods)) - {None}
+    parts = fact_in_passes(staged.where(partition_number().isin(months)))
+    drafts = concurrently(fact.spark, fact.draft, parts)
+    fact.commit(*drafts, dropping=fact.state().folders_in(months))

@@ -1,8 +1,8 @@
 """Promote uploads from the landing folder to Bronze, and log what became of each."""
 
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions import object_keys as keys
@@ -18,39 +18,42 @@ from flagfall.sources.warehouse import AUDIT, Warehouse
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
 
 
+class _Content(NamedTuple):
+    rows: DataFrame
+    row_count: int
+
+
 def ingest_log(warehouse: Warehouse) -> Table:
     """One row per upload: the run that handled it, its outcome, and what it replaced."""
     return warehouse.table(AUDIT, "ingest_log")
 
 
-def ingest_landing(landing: str, bronze: Bronze, log: Table) -> None:
-    """Ingest whatever is new in a landing folder."""
-    ingest(list_uploads(bronze.spark, landing), bronze, log)
+def ingest_landing(landing: str, bronze: Bronze, log: Table) -> DataFrame:
+    """Ingest whatever is new in a landing folder, and return the new log entries."""
+    return ingest(list_uploads(bronze.spark, landing), bronze, log)
 
 
-def ingest(uploads: DataFrame, bronze: Bronze, log: Table) -> None:
-    """Handle the uploads that the log does not know yet.
+def ingest(uploads: DataFrame, bronze: Bronze, log: Table) -> DataFrame:
+    """Handle the uploads that the log does not know yet, and return the new log entries.
 
     A month holds its latest admitted upload, in whatever order uploads are seen, and a bad upload
-    is logged and replaces nothing. The log is written last: after a stop the same uploads are
+    is logged and replaces nothing. The log is committed last: after a stop the same uploads are
     promoted again, which changes nothing.
     """
-    pending = absent_from(log, uploads.distinct(), ["upload_id"])
+    pending = absent_from(log, uploads, ["upload_id"])
     contents = _open_admissible(pending, bronze)
-    row_counts = _count_rows(contents)
-    entries = _log_entries(pending, row_counts, log)
-
-    winners = entries.where("is_latest").select("upload_id", *PARTITION).collect()
-    editions = []
-    for upload_id, year, month in winners:
-        if row_counts[upload_id]:
-            period = {"year": F.lit(year), "month": F.lit(month)}
-            editions.append(contents[upload_id].withColumns(period))
-        else:
-            bronze.replace_month((year, month), contents[upload_id])
-    if editions:
-        bronze.promote(reduce(DataFrame.unionByName, editions))
-    log.append(entries.drop("is_latest"))
+    draft = log.draft(_log_entries(pending, contents, log))
+    entries = log.read_folders(draft.folders, draft.columns)
+
+    def promote(winner: Row) -> None:
+        rows, row_count = contents[winner["upload_id"]]
+        bronze.replace_month((winner["year"], winner["month"]), rows, is_empty=not row_count)
+
+    if contents:
+        winners = entries.where("promoted").select("upload_id", *PARTITION)
+        concurrently(bronze.spark, promote, winners.collect())
+    log.commit(draft)
+    return entries
 
 
 def admissible(uploads: DataFrame) -> DataFrame:
@@ -63,58 +66,60 @@ def ingested_months(bronze: Bronze, log: Table) -> DataFrame:
     """Each ingested month with the upload that it holds, its rows and their pickup times."""
     return (
         log.read()
-        .where(F.col("outcome") == keys.ADMITTED)
+        .where("promoted")
         .groupBy(*PARTITION)
-        .agg(F.max(F.struct(*UPLOAD_ORDER))["upload_id"].alias("upload_id"))
+        .agg(F.max_by("upload_id", "run_no").alias("upload_id"))
         .join(partition_summary(bronze.read()), [*PARTITION], "left")
         .fillna({"row_count": 0})
     )
 
 
-def _open_admissible(pending: DataFrame, bronze: Bronze) -> dict[int, DataFrame]:
-    """The rows of each readable upload. Every file has a schema of its own, so each is opened."""
+def _open_admissible(pending: DataFrame, bronze: Bronze) -> dict[int, _Content]:
+    """Each readable upload by id. Every file has a schema of its own; only footers are read."""
     spark, columns = bronze.spark, bronze.columns()
-    paths = dict(admissible(pending).select("upload_id", "path").collect())
-    opened = concurrently(spark, lambda path: read_upload(spark, path, columns), paths.values())
-    return {key: rows for key, rows in zip(paths, opened, strict=True) if rows is not None}
 
+    def content_of(path: str) -> _Content | None:
+        rows = read_upload(spark, path, columns)
+        return None if rows is None else _Content(rows, rows.count())
 
-def _count_rows(contents: dict[int, DataFrame]) -> dict[int, int]:
-    """Count all uploads in one job that reads no column."""
-    if not contents:
-        return {}
-    ids = (rows.select(F.lit(key).alias("upload_id")) for key, rows in contents.items())
-    counted = reduce(DataFrame.union, ids).groupBy("upload_id").count().collect()
-    return dict.fromkeys(contents, 0) | dict(counted)
+    paths = dict(admissible(pending).select("upload_id", "path").collect())
+    opened = zip(paths, concurrently(spark, content_of, paths.values()), strict=True)
+    return {upload_id: content for upload_id, content in opened if content}
 
 
-def _log_entries(pending: DataFrame, row_counts: dict[int, int], log: Table) -> DataFrame:
-    """The log rows of this run, and whether each upload `is_latest` in its month."""
+def _log_entries(pending: DataFrame, contents: dict[int, _Content], log: Table) -> DataFrame:
+    """The log rows of this run. An upload is `promoted` unless its month has a later one."""
     state, key = log.state(), F.col("object_key")
     run_no = state.version + 1
     counts = local_rows(
         pending.sparkSession,
-        [{"upload_id": upload_id, "row_count": rows} for upload_id, rows in row_counts.items()],
+        [{"upload_id": upload_id, "row_count": size} for upload_id, (_, size) in contents.items()],
         {"upload_id": "bigint", "row_count": "bigint"},
     )
     admitted, outcome = F.isnotnull("row_count"), keys.admission_outcome(key, F.col("size_bytes"))
     unreadable = (outcome == keys.ADMITTED) & ~admitted
-    entries = pending.join(counts, "upload_id", "left").select(
-        "upload_id",
-        "object_key",
-        "uploaded_at",
-        F.lit(run_no).alias("run_no"),
-        F.when(unreadable, keys.UNREADABLE).otherwise(outcome).alias("outcome"),
-        *(F.when(admitted, digits).alias(name) for name, digits in keys.file_period(key).items()),
-        "row_count",
+    period = (F.when(admitted, digits).alias(name) for name, digits in keys.file_period(key).items())
+    entries = (
+        pending.distinct()
+        .join(counts, "upload_id", "left")
+        .select(
+            "upload_id",
+            "object_key",
+            "uploaded_at",
+            F.lit(run_no).alias("run_no"),
+            F.when(unreadable, keys.UNREADABLE).otherwise(outcome).alias("outcome"),
+            *period,
+            "row_count",
+        )
     )
     if state.version:
         entries = entries.unionByName(log.read().where(admitted).select(*entries.columns))
     # A skipped upload belongs to no month and forms a group of its own.
     group = (*PARTITION, F.when(~admitted, F.col("upload_id")))
     in_order = Window.partitionBy(*group).orderBy(*UPLOAD_ORDER)
-    return (
-        entries.withColumn("replaced_upload_id", F.lag("upload_id").over(in_order))
-        .withColumn("is_latest", admitted & F.lead("upload_id").over(in_order).isNull())
-        .where(F.col("run_no") == run_no)
-    )
+    return entries.withColumns(
+        {
+            "replaced_upload_id": F.lag("upload_id").over(in_order),
+            "promoted": admitted & F.lead("upload_id").over(in_order).isNull(),
+        }
+    ).where(F.col("run_no") == run_no)

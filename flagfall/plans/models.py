@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from flagfall.operators import dimensions, marts, staging
 from flagfall.plans import fact_loads
-from flagfall.sources.bronze import Bronze
+from flagfall.sources.bronze import RawTable
 from flagfall.sources.warehouse import MARTS, RAW, STAGING, Warehouse
 
 
@@ -17,7 +17,7 @@ class BuildInputs:
     """What a build reads. `built` gains each model, as stored, once it is written."""
 
     warehouse: Warehouse
-    bronze: Bronze
+    bronze: RawTable
     lookups: Mapping[str, DataFrame]
     full_refresh: bool
     calendar_days: tuple[date, date]
@@ -26,12 +26,17 @@ class BuildInputs:
 
 @dataclass(frozen=True)
 class Model:
-    """`store` writes the model and returns it as read back."""
+    """`store` writes the model and returns it as read back.
+
+    It is built only if those that it `depends_on` are sound. Its checks also wait for those that it
+    is `checked_against`, however these fare.
+    """
 
     name: str
     layer: str
     depends_on: tuple[str, ...]
     store: Callable[[BuildInputs], DataFrame]
+    checked_against: tuple[str, ...] = ()
 
 
 def publish_staged_trips(warehouse: Warehouse, bronze_table: str) -> DataFrame:
@@ -47,10 +52,10 @@ def publish_staged_zones(warehouse: Warehouse, taxi_zones: DataFrame) -> DataFra
     return _zones_view(warehouse)
 
 
-def attach(warehouse: Warehouse, bronze: Bronze) -> None:
+def attach(warehouse: Warehouse, bronze: RawTable) -> None:
     """Declare all stored tables and the staging views, for a catalog that does not know them."""
     for table in warehouse.stored_tables():
-        table.register()
+        table.register(table.state())
     publish_staged_trips(warehouse, bronze.name)
     if warehouse.table(RAW, "taxi_zones").exists():
         _zones_view(warehouse)
@@ -68,16 +73,22 @@ def _load_fact(run: BuildInputs) -> DataFrame:
     return fact.read()
 
 
-def _view(name: str, publish: Callable[[BuildInputs], DataFrame]) -> Model:
-    return Model(name, STAGING, (), publish)
+def _stage_trips(run: BuildInputs) -> DataFrame:
+    return publish_staged_trips(run.warehouse, run.bronze.name)
+
 
+def _stage_zones(run: BuildInputs) -> DataFrame:
+    return publish_staged_zones(run.warehouse, run.lookups["taxi_zones"])
 
-def _source_table(name: str, rows: Callable[[BuildInputs], DataFrame]) -> Model:
-    return Model(name, MARTS, (), lambda run: run.warehouse.store(MARTS, name, rows(run)))
+
+def _store_calendar(run: BuildInputs) -> DataFrame:
+    days = dimensions.calendar(run.warehouse.spark, *run.calendar_days)
+    return run.warehouse.store(MARTS, "dim_date", days)
 
 
 def _code_table(name: str) -> Model:
-    return _source_table(name, lambda run: run.lookups[dimensions.CODE_LOOKUPS[name]])
+    lookup = dimensions.CODE_LOOKUPS[name]
+    return Model(name, MARTS, (), lambda run: run.warehouse.store(MARTS, name, run.lookups[lookup]))
 
 
 def _derived_table(name: str, transform: Callable[..., DataFrame], *depends_on: str) -> Model:
@@ -87,28 +98,20 @@ def _derived_table(name: str, transform: Callable[..., DataFrame], *depends_on:
     return Model(name, MARTS, depends_on, store)
 
 
-# The models of one step do not depend on each other.
-BUILD_STEPS = (
-    (
-        _view("stg_yellow_trips", lambda run: publish_staged_trips(run.warehouse, run.bronze.name)),
-        _view(
-            "stg_taxi_zones",
-            lambda run: publish_staged_zones(run.warehouse, run.lookups["taxi_zones"]),
-        ),
-        _source_table(
-            "dim_date", lambda run: dimensions.calendar(run.warehouse.spark, *run.calendar_days)
-        ),
-        *map(_code_table, dimensions.CODE_LOOKUPS),
-    ),
-    (
+# Each model comes after those that it needs.
+MODELS = {
+    model.name: model
+    for model in (
+        Model("stg_yellow_trips", STAGING, (), _stage_trips),
+        Model("stg_taxi_zones", STAGING, (), _stage_zones),
+        Model("dim_date", MARTS, (), _store_calendar),
         _derived_table("dim_zone", lambda zones: zones, "stg_taxi_zones"),
-        Model("fct_trips", MARTS, ("stg_yellow_trips",), _load_fact),
-    ),
-    (
+        _code_table("dim_vendor"),
+        _code_table("dim_payment_type"),
+        _code_table("dim_rate_code"),
+        Model("fct_trips", MARTS, ("stg_yellow_trips",), _load_fact, (*dimensions.DIMENSION_KEYS,)),
         _derived_table("agg_daily_kpis", marts.daily_kpis, "fct_trips"),
         _derived_table("agg_pickup_zone", marts.pickups_by_zone, "fct_trips", "dim_zone"),
         _derived_table("agg_hour_of_day", marts.trips_by_hour, "fct_trips"),
-    ),
-)
-
-MODELS = {model.name: model for step in BUILD_STEPS for model in step}
+    )
+}

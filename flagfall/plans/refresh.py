@@ -1,33 +1,44 @@
 """Keep smaller stored tables current without rebuilding them."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.operators.cleaning import keep_valid
 from flagfall.operators.dimensions import all_dimensions
+from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.marts import daily_kpis
 from flagfall.operators.notifications import admission_decisions, announced_partitions
 from flagfall.plans.quality import check_model
 from flagfall.session import concurrently
+from flagfall.sources.scratch import materialize
 from flagfall.sources.tables import Table
-from flagfall.sources.upserts import insert_absent
+from flagfall.sources.upserts import Merge, insert_absent
 from flagfall.sources.warehouse import MARTS, Warehouse
 
 
-def refresh_daily_kpis(mart: Table, fact: Table, staged: DataFrame) -> DataFrame:
-    """Recompute from the stored fact the days on which `staged` has a valid trip.
+def refresh_days(
+    summary: Table, table: Table, days: DataFrame, summarise: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Recompute some days of a daily `summary` from all that `table` holds for them.
 
-    Other days keep their rows, and the fact's other months are not read. Returns those days.
+    `days` has one column, named like the summary's date. Other days keep their rows, and the
+    table's other months are not read.
     """
-    # Valid trips have four-digit years, which bounds the number of days.
-    days = keep_valid(staged).select(F.col("pickup_at").cast("date").alias("pickup_date")).distinct()
-    trips = fact.read(fact.months_of(days)).join(F.broadcast(days), "pickup_date", "left_semi")
-    rows, days = daily_kpis(trips), days.toDF("trip_date")
-    if mart.exists():
-        rows = rows.unionByName(mart.read().join(F.broadcast(days), "trip_date", "left_anti"))
-    mart.replace(rows)
+    [day] = days.columns
+    days = broadcast_if_small(days)
+    held = table.read(table.months_of(days.toDF(table.month_of)))
+    rows = summarise(held.join(days, F.col(table.month_of).cast("date") == F.col(day), "left_semi"))
+    if summary.exists():
+        rows = rows.unionByName(summary.read().join(days, day, "left_anti"))
+    summary.replace(summary.rebalanced(rows))
+
+
+def refresh_daily_kpis(mart: Table, fact: Table, merge: Merge) -> DataFrame:
+    """Recompute the days on which a merge into the fact brought a trip, and return those days."""
+    trips = fact.read_folders(merge.incoming.folders, merge.incoming.columns)
+    days = materialize(trips.select(F.col("pickup_date").alias("trip_date")).distinct(), "days")
+    refresh_days(mart, fact, days, daily_kpis)
     return days
 
 

@@ -4,20 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.operators import audits, cleaning
 from flagfall.plans.models import publish_staged_trips
-from flagfall.queries.inputs import new_warehouse, raw_trips, staged_trips
-from flagfall.schemas import BRONZE
-from flagfall.sources import catalog, files
-from flagfall.sources.dataset import source_location
-from flagfall.sources.warehouse import AUDIT, RAW
+from flagfall.queries.inputs import exported_bronze, new_warehouse, raw_trips, staged_trips
+from flagfall.sources.warehouse import AUDIT
 
 
 def stg_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the raw trips, where they lie, as a view with readable names."""
     warehouse = new_warehouse(spark)
-    source = warehouse.sql_name(RAW, "bronze_trips")
-    location = files.qualified(spark, source_location(data_dir, "bronze_trips"))
-    catalog.declare_table(spark, source, location, BRONZE)
-    return publish_staged_trips(warehouse, source)
+    return publish_staged_trips(warehouse, exported_bronze(warehouse, data_dir).name)
 
 
 def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,24 +7,11 @@ from flagfall.operators.cleaning import keep_valid, trip_fact
 from flagfall.operators.staging import stage_trips
 from flagfall.plans import fact_loads
 from flagfall.plans.quality import check_model
-from flagfall.queries.inputs import (
-    delivery,
-    new_warehouse,
-    raw_trips,
-    stored_bronze,
-    stored_fact,
-    trips,
-)
+from flagfall.queries.inputs import delivery, new_warehouse, raw_trips, stored_fact, trips
 from flagfall.session import concurrently
-from flagfall.sources.bronze import Bronze, in_periods, periods_in
+from flagfall.sources.bronze import after_delivery, in_periods, periods_in
 from flagfall.sources.dataset import read_as_delivered
-from flagfall.sources.tables import Table
-
-
-def _after_first_load(spark: SparkSession, data_dir: str) -> tuple[Bronze, Table]:
-    warehouse = new_warehouse(spark)
-    steps = (stored_bronze, stored_fact)
-    return tuple(concurrently(spark, lambda step: step(warehouse, data_dir), steps))
+from flagfall.sources.upserts import with_merge_actions
 
 
 def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,29 +21,28 @@ def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_trips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a delivery's trips after the high-water mark; a second load adds nothing."""
-    bronze, fact = _after_first_load(spark, data_dir)
-    bronze.promote(delivery(spark, data_dir))
+    fact = stored_fact(new_warehouse(spark), data_dir)
+    staged = stage_trips(after_delivery(raw_trips(spark, data_dir), delivery(spark, data_dir)))
     for _ in range(2):
-        fact_loads.load_incrementally(fact, stage_trips(bronze.read()))
+        fact_loads.load_incrementally(fact, staged)
     return fact.read()
 
 
 def fct_trips_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let Bronze and the fact gain a delivery's new columns without rewriting their history."""
-    bronze, fact = _after_first_load(spark, data_dir)
+    """Let the fact gain a delivery's new columns without rewriting its history."""
+    fact = stored_fact(new_warehouse(spark), data_dir)
     delivered = read_as_delivered(spark, data_dir, "refresh_trips")
-    bronze.add_columns(dict(delivered.dtypes))
-    bronze.promote(delivered)
-    fact_loads.load_incrementally(fact, stage_trips(bronze.read()))
+    staged = stage_trips(after_delivery(raw_trips(spark, data_dir), delivered))
+    fact_loads.load_incrementally(fact, staged)
     return fact.read()
 
 
 def fct_trips_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert a delivery by key, and show whether each trip was updated, inserted or kept."""
     fact = stored_fact(new_warehouse(spark), data_dir)
-    fact_loads.merge_delivery(fact, stage_trips(delivery(spark, data_dir)), "merge_action")
+    merge = fact_loads.merge_delivery(fact, stage_trips(delivery(spark, data_dir)))
     check_model("fct_trips", {"fct_trips": fact.read()}, only=["unique"]).require_sound()
-    return fact.read().fillna({"merge_action": "kept"})
+    return with_merge_actions(fact, merge)
 
 
 def fct_trips_restate_months(spark: SparkSession, data_dir: str) -> DataFrame:

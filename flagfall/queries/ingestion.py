@@ -9,7 +9,7 @@ from flagfall.functions.clock import wall_clock
 from flagfall.operators import conform, notifications, profiling
 from flagfall.plans.refresh import register_announced_partitions
 from flagfall.queries.inputs import new_warehouse
-from flagfall.sources.dataset import read_as_delivered, read_source
+from flagfall.sources.dataset import read_source
 from flagfall.sources.warehouse import AUDIT
 
 
@@ -53,17 +53,17 @@ def changed_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert uploaded rows to the declared integer types, naming the values that do not fit."""
-    return conform.narrow_integers(read_as_delivered(spark, data_dir, "landing_trips"))
+    return conform.narrow_integers(read_source(spark, data_dir, "landing_trips"))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each upload's own columns with the declared ones."""
     return conform.schema_drift(
-        read_as_delivered(spark, data_dir, "landing_files"),
-        read_as_delivered(spark, data_dir, "landing_trips"),
+        read_source(spark, data_dir, "landing_files"),
+        read_source(spark, data_dir, "landing_trips"),
     )
 
 
 def null_column_probe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find columns that are null throughout an upload, the sign of a wrong name or type."""
-    return profiling.null_columns(read_as_delivered(spark, data_dir, "landing_trips"), "upload_id")
+    return profiling.null_columns(read_source(spark, data_dir, "landing_trips"), "upload_id")

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall.operators.cleaning import trip_fact
 from flagfall.operators.staging import stage_trips, stage_zones
 from flagfall.plans.fact_loads import load_incrementally
-from flagfall.sources.bronze import Bronze
-from flagfall.sources.dataset import read_source
+from flagfall.sources.bronze import Bronze, RawTable
+from flagfall.sources.dataset import read_source, source_location
 from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.tables import Table
 from flagfall.sources.warehouse import Warehouse
@@ -44,6 +44,11 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"), f"adhoc_{uuid4().hex[:12]}")
 
 
+def exported_bronze(warehouse: Warehouse, data_dir: str) -> RawTable:
+    """The held trips declared where they lie, for jobs that only read them."""
+    return warehouse.exported_bronze(source_location(data_dir, "bronze_trips"))
+
+
 def stored_bronze(warehouse: Warehouse, data_dir: str) -> Bronze:
     """The warehouse's Bronze, filled with the held trips."""
     bronze = warehouse.bronze()

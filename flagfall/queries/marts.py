@@ -64,9 +64,8 @@ def daily_kpis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     fact, mart = stored_fact(warehouse, data_dir), warehouse.table(MARTS, "agg_daily_kpis")
     mart.replace(marts.daily_kpis(fact.read()))
 
-    staged = stage_trips(delivery(spark, data_dir))
-    merge_delivery(fact, staged)
-    touched = refresh_daily_kpis(mart, fact, staged).withColumn("refreshed", F.lit(True))
+    merge = merge_delivery(fact, stage_trips(delivery(spark, data_dir)))
+    touched = refresh_daily_kpis(mart, fact, merge).withColumn("refreshed", F.lit(True))
     stored = {"agg_daily_kpis": mart.read(), "fct_trips": fact.read()}
     check_model("agg_daily_kpis", stored).require_sound()
     return mart.read().join(touched, "trip_date", "left").fillna({"refreshed": False})

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flagfall.plans.backfill import backfill
 from flagfall.plans.build import build_warehouse, check_results, model_results
 from flagfall.plans.quality import SKIPPED
-from flagfall.queries.inputs import delivery, new_warehouse, stored_bronze
+from flagfall.queries.inputs import delivery, exported_bronze, new_warehouse, stored_bronze
 from flagfall.sources.dataset import read_lookups
 from flagfall.sources.warehouse import AUDIT
 
@@ -20,7 +20,7 @@ class _DrillStop(Exception):
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check all eleven models from nothing, and report on each."""
     warehouse = new_warehouse(spark)
-    bronze = stored_bronze(warehouse, data_dir)
+    bronze = exported_bronze(warehouse, data_dir)
     run = build_warehouse(warehouse, bronze, read_lookups(spark, data_dir))
     return model_results(warehouse, run.run_no)
 
@@ -53,7 +53,7 @@ def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a build once the fact is written; restart it, rerun it, and report on both."""
     warehouse, lookups = new_warehouse(spark), read_lookups(spark, data_dir)
-    bronze, fact = stored_bronze(warehouse, data_dir), warehouse.fact()
+    bronze, fact = exported_bronze(warehouse, data_dir), warehouse.fact()
 
     def stop_after_fact(model: str) -> None:
         if model == "fct_trips":

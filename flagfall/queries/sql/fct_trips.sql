@@ -1,5 +1,6 @@
 -- The key equals Spark's for totals that both print alike: zero, and from 0.001 to below 10^7.
-SELECT md5(concat(vendor_id, '|', pickup_at, '|', dropoff_at, '|', pickup_location_id, '|',
+SELECT md5(concat(vendor_id, '|', epoch_us(pickup_at), '|',
+        epoch_us(dropoff_at) - epoch_us(pickup_at), '|', pickup_location_id, '|',
         dropoff_location_id, '|', replace(abs(total_amount)::varchar, 'inf', 'Infinity')))
         AS trip_key,
     pickup_at::date AS pickup_date,

@@ -55,6 +55,17 @@ UPLOADS = {
     "path": "string",
 }
 
+# Uploads as an archive keeps them: each file's own schema, and its rows in the widest types in use.
+ARCHIVED_FILES = {
+    **{name: kind for name, kind in UPLOADS.items() if name != "path"},
+    "file_columns": "array<struct<column_name:string,column_type:string>>",
+}
+_WIDER = {"int": "bigint", "bigint": "double"}
+ARCHIVED_ROWS = {
+    "upload_id": "bigint",
+    **{name: _WIDER.get(kind, kind) for name, kind in TRIP_FILE.items()},
+}
+
 NOTIFICATIONS = {"message_id": "bigint", "sent_at": "timestamp_ntz", "body": "string"}
 
 BUCKET_OBJECTS = {"object_path": "string", "size_bytes": "bigint", "modified_at": "timestamp_ntz"}

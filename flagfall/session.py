@@ -1,9 +1,10 @@
 """The Spark session, and small helpers for running work in it."""
 
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import Any, TypeVar
+from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -13,17 +14,21 @@ from pyspark.sql.types import StructType
 
 from flagfall.schemas import ddl
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
-
 CONCURRENT_JOBS = 8
 
+DEFAULT_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Without `master`, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("flagfall").config(map=dict(settings or {}))
+    builder = SparkSession.builder.appName("flagfall")
+    builder = builder.config(map={**DEFAULT_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
@@ -38,9 +43,6 @@ def local_rows(
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows for the length of a block. Lineage stays, so lost blocks are recomputed."""
-    if rows.is_cached:
-        yield rows
-        return
     rows.persist()
     try:
         yield rows
@@ -48,10 +50,31 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def concurrently(
+class JobPool(ThreadPoolExecutor):
+    """Threads that submit Spark actions under the caller's job group, tags and scheduler pool."""
+
+    def __init__(self, spark: SparkSession, size: int = CONCURRENT_JOBS) -> None:
+        super().__init__(size)
+        self.spark, self.size = spark, size
+
+    def submit[Result](self, action: Callable[..., Result], /, *arguments: Any) -> Future[Result]:
+        return super().submit(inheritable_thread_target(self.spark)(action), *arguments)
+
+    def map_ahead[Item, Result](
+        self, action: Callable[[Item], Result], items: Iterable[Item]
+    ) -> Iterator[Result]:
+        """Like `map`, but never further ahead of the caller than the pool is large."""
+        started = deque()
+        for item in items:
+            started.append(self.submit(action, item))
+            if len(started) == self.size:
+                yield started.popleft().result()
+        yield from (future.result() for future in started)
+
+
+def concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Submit independent Spark actions side by side, under the caller's job group and tags."""
-    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
-        pending = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in pending]
+    """Run the same Spark action on independent items side by side."""
+    with JobPool(spark) as pool:
+        return list(pool.map(action, items))

@@ -32,76 +32,110 @@ def in_periods(periods: Iterable[Period]) -> Column:
     )
 
 
-class Bronze:
-    """The raw table at `location`, declared in the catalog as `name` with all its partitions."""
+def after_delivery(held: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The rows that promoting a delivery leaves, without writing any. New columns are kept."""
+    others = held.where(~in_periods(periods_in(delivery)))
+    return others.unionByName(delivery, allowMissingColumns=True)
+
+
+class RawTable:
+    """Raw trips at `location`, declared in the catalog as `name`.
+
+    On its own it serves a plain Parquet export, which has `year` and `month` as ordinary columns.
+    """
 
     def __init__(self, spark: SparkSession, location: str, name: str) -> None:
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.name = name
-        files.make_folder(spark, self.location)
-        catalog.declare_table(spark, name, self.location, self.columns(), [*schemas.PARTITION])
-        declared_at = catalog.table_location(spark, name)
-        if files.qualified(spark, declared_at) != self.location:
-            raise ValueError(f"{name} is already declared at {declared_at}")
-        self.register_partitions()
+        if spark.catalog.tableExists(name):
+            declared_at = catalog.table_location(spark, name)
+            if files.qualified(spark, declared_at) != self.location:
+                raise ValueError(f"{name} is already declared at {declared_at}")
+        self._declare()
 
-    def register_partitions(self) -> None:
-        """Make every partition folder known to the catalog. A known one is no error."""
-        self.spark.catalog.recoverPartitions(self.name)
+    def read(self) -> DataFrame:
+        """All rows, in the declared schema."""
+        return self.spark.table(self.name)
+
+    def is_present(self) -> bool:
+        """Whether at least one partition holds a row."""
+        return not self.read().isEmpty()
+
+    def _declare(self) -> None:
+        catalog.declare_table(self.spark, self.name, self.location, schemas.BRONZE)
+
+
+class Bronze(RawTable):
+    """Raw trips in one folder per month, each of which can be replaced on its own."""
 
     def read(self) -> DataFrame:
         """All registered partitions, in the declared schema."""
         # A folder name cannot hold empty text, which therefore reads back as null.
-        restored = {name: F.coalesce(name, F.lit("")) for name in schemas.PARTITION}
-        return self.spark.table(self.name).withColumns(restored)
+        return super().read().fillna("", [*schemas.PARTITION])
 
     def columns(self) -> dict[str, str]:
         """The declared columns and their types, without the partition columns."""
         _, widened = files.read_latest(self.spark, f"{self.location}/{_SCHEMAS}")
         return widened or schemas.TRIP_FILE
 
-    def is_present(self) -> bool:
-        """Whether at least one registered partition holds a row."""
-        return not self.read().isEmpty()
-
     def add_columns(self, columns: Mapping[str, str]) -> None:
         """Declare those of `columns` that are new. Older partitions read null there."""
         known = self.read().columns
-        if new := {name.lower(): kind for name, kind in columns.items() if name.lower() not in known}:
+        new = {name.lower(): kind for name, kind in columns.items() if name.lower() not in known}
+        if new:
             folder = f"{self.location}/{_SCHEMAS}"
             version, _ = files.read_latest(self.spark, folder)
             files.write_version(self.spark, folder, version + 1, self.columns() | new)
             self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({schemas.ddl(new)})")
 
+    def register_partitions(self) -> None:
+        """Make every partition folder known to the catalog. A known one is no error."""
+        self.spark.catalog.recoverPartitions(self.name)
+
     def promote(self, delivery: DataFrame) -> None:
-        """Replace or add the partitions that occur in `delivery`; no other file is touched.
+        """Replace or add the partitions that occur in `delivery`; no other file is touched."""
+        self._overwrite_partitions(delivery)
+        self.register_partitions()
+
+    def replace_month(self, period: Period, edition: DataFrame, is_empty: bool) -> None:
+        """Replace or add one partition. Different months may be replaced at the same time."""
+        partition = dict(zip(schemas.PARTITION, period, strict=True))
+        if is_empty:
+            edition.sparkSession.sql(
+                f"INSERT OVERWRITE {self.name} {catalog.partition_clause(partition)} "
+                "SELECT * FROM {edition}",
+                edition=edition.selectExpr(*self._declared(edition)),
+            )
+        else:
+            labels = {column: F.lit(value) for column, value in partition.items()}
+            self._overwrite_partitions(edition.withColumns(labels))
+            catalog.add_partitions(self.spark, self.name, [partition])
+        self.spark.catalog.refreshTable(self.name)
 
-        Deliveries come month by month, so their rows are written without a shuffle.
+    def _declare(self) -> None:
+        files.make_folder(self.spark, self.location)
+        columns = self.columns()
+        catalog.declare_table(self.spark, self.name, self.location, columns, schemas.PARTITION)
+        self.register_partitions()
+
+    def _overwrite_partitions(self, rows: DataFrame) -> None:
+        """A partition is swapped only once all rows are written, so a failed job loses none.
+
+        Deliveries come month by month, so their rows need no shuffle.
         """
         (
-            delivery.select(*self._declared(delivery), *schemas.PARTITION)
+            rows.selectExpr(*self._declared(rows), *schemas.PARTITION)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*schemas.PARTITION)
             .parquet(self.location)
         )
-        self.register_partitions()
-
-    def replace_month(self, period: Period, edition: DataFrame) -> None:
-        """Replace or add one partition. Unlike with `promote`, the edition may be empty."""
-        year, month = map(catalog.sql_text, period)
-        edition.sparkSession.sql(
-            f"INSERT OVERWRITE {self.name} PARTITION (year = {year}, month = {month}) "
-            "SELECT * FROM {edition}",
-            edition=edition.select(*self._declared(edition)),
-        )
-        self.spark.catalog.refreshTable(self.name)
 
-    def _declared(self, rows: DataFrame) -> list[Column | str]:
-        """The declared columns of `rows`. Others are left out, and missing ones are null."""
+    def _declared(self, rows: DataFrame) -> list[str]:
+        """SQL for the declared columns of `rows`: others are left out, and missing ones null."""
         present = {name.lower() for name in rows.columns}
         return [
-            schemas.quoted(name) if name in present else F.lit(None).cast(kind).alias(name)
+            ("" if name in present else f"CAST(NULL AS {kind}) AS ") + schemas.quoted(name)
             for name, kind in self.columns().items()
         ]

@@ -14,18 +14,23 @@ def sql_text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def partition_clause(partition: Mapping[str, str | int]) -> str:
+    """Name one partition in Spark SQL."""
+    values = (f"{column} = {sql_text(str(value))}" for column, value in partition.items())
+    return f"PARTITION ({', '.join(values)})"
+
+
 def declare_table(
     spark: SparkSession,
     name: str,
     location: str,
     columns: Mapping[str, str],
-    partitioned_by: Sequence[str] = (),
+    partitioned_by: Mapping[str, str] | None = None,
 ) -> None:
-    """Declare a Parquet table with text partition columns, unless the name is taken."""
-    partitioning = f"PARTITIONED BY ({', '.join(partitioned_by)})" if partitioned_by else ""
-    all_columns = {**columns, **dict.fromkeys(partitioned_by, "string")}
+    """Declare a Parquet table, unless the name is taken."""
+    partitioning = f"PARTITIONED BY ({ddl(partitioned_by)})" if partitioned_by else ""
     spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(all_columns)}) USING parquet "
+        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(columns)}) USING parquet "
         f"{partitioning} LOCATION {sql_text(location)}"
     )
 
@@ -36,15 +41,13 @@ def table_location(spark: SparkSession, name: str) -> str:
     return json.loads(description)["location"]
 
 
-def add_partitions(spark: SparkSession, name: str, folders: Sequence[str]) -> None:
-    """Register `column=value/...` folders of a table. One that is known is no error."""
-
-    def clause(folder: str) -> str:
-        pairs = (level.split("=", 1) for level in folder.split("/"))
-        return f"PARTITION ({', '.join(f'{key} = {sql_text(value)}' for key, value in pairs)})"
-
-    if folders:
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(clause, folders))}")
+def add_partitions(
+    spark: SparkSession, name: str, partitions: Sequence[Mapping[str, str | int]]
+) -> None:
+    """Register partitions that lie in their default folders. One that is known is no error."""
+    if partitions:
+        clauses = " ".join(map(partition_clause, partitions))
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
 
 
 def repoint_table(
@@ -52,17 +55,20 @@ def repoint_table(
     name: str,
     location: str,
     columns: Mapping[str, str],
-    partitioned_by: Sequence[str] = (),
-    folders: Sequence[str] = (),
+    partitioned_by: Mapping[str, str],
+    partitions: Sequence[Mapping[str, str | int]],
 ) -> None:
-    """Make a name stand for other folders, such that nobody sees it half registered."""
+    """Make a name stand for other folders, such that nobody sees it half registered.
+
+    Dropping an external table leaves its files alone.
+    """
     is_taken = spark.catalog.tableExists(name)
-    if not is_taken and not folders:
+    if not is_taken and not partitions:
         declare_table(spark, name, location, columns, partitioned_by)
         return
     draft = f"{name}__draft_{uuid4().hex[:8]}"
     declare_table(spark, draft, location, columns, partitioned_by)
-    add_partitions(spark, draft, folders)
+    add_partitions(spark, draft, partitions)
     if is_taken:
         spark.sql(f"DROP TABLE {name}")
     spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")

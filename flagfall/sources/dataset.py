@@ -7,6 +7,8 @@ from flagfall import schemas
 SOURCE_TABLES = {
     "bronze_trips": schemas.BRONZE,
     "refresh_trips": schemas.BRONZE,
+    "landing_files": schemas.ARCHIVED_FILES,
+    "landing_trips": schemas.ARCHIVED_ROWS,
     "bucket_events": schemas.NOTIFICATIONS,
     "bucket_objects": schemas.BUCKET_OBJECTS,
     "source_listing": schemas.SOURCE_LISTING,
@@ -26,7 +28,7 @@ def read_source(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_as_delivered(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A source table in its own schema, for jobs whose purpose is to deal with drift."""
+    """A source table in its own schema, to find the columns that are not declared yet."""
     return spark.read.parquet(source_location(data_dir, name))
 
 

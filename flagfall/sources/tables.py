@@ -3,7 +3,7 @@
 Overwriting Parquet in place can leave half a table behind. Here each write goes to a new folder,
 and then one small file names the folders that make up the table:
 
-    <location>/load_id=<version>-<id>/[month=YYYY-MM/]part-*.parquet
+    <location>/load_id=<id>/[year_month=YYYYMM/]part-*.parquet
     <location>/_commits/<version>.json
 
 A job that stops before that file exists has changed nothing, and a DataFrame that was read earlier
@@ -11,30 +11,57 @@ stays valid. A table takes one writer at a time.
 """
 
 from collections import Counter
-from collections.abc import Collection, Iterable
-from dataclasses import asdict, dataclass, field
-from uuid import uuid4
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from secrets import randbits
+from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.functions.clock import month_label
+from flagfall.functions.clock import month_number
 from flagfall.schemas import ddl
-from flagfall.session import local_rows
+from flagfall.session import concurrently, local_rows
 from flagfall.sources import catalog, files
 
-_LOAD, _MONTH = "load_id", "month"
+FOLDER_COLUMNS = {"load_id": "bigint", "year_month": "int"}
+
+
+class Folder(NamedTuple):
+    """What one write put into one month, or into a table that is not split by month."""
+
+    load_id: int
+    year_month: int | None = None
+
+    def partition(self) -> dict[str, int]:
+        """Its partition columns and their values."""
+        return {name: value for name, value in self._asdict().items() if value is not None}
+
+    def __str__(self) -> str:
+        return "/".join(f"{name}={value}" for name, value in self.partition().items())
+
+
+@dataclass(frozen=True)
+class Draft:
+    """Rows that are written, but that no reader sees until they are committed."""
+
+    columns: dict[str, str]
+    folders: list[Folder]
+
+    def months(self) -> set[int | None]:
+        """The months that hold its rows."""
+        return {folder.year_month for folder in self.folders}
+
+    def folders_in(self, months: Collection[int | None]) -> list[Folder]:
+        """Its folders of some months."""
+        return [folder for folder in self.folders if folder.year_month in months]
 
 
 @dataclass(frozen=True)
-class Commit:
-    """A table's state. One that sums up a log notes in `source_version` how far it has got."""
+class Commit(Draft):
+    """A table's whole content at one version."""
 
     version: int = 0
-    columns: dict[str, str] = field(default_factory=dict)
     month_of: str | None = None
-    folders: list[str] = field(default_factory=list)
-    source_version: int = 0
 
 
 @dataclass(frozen=True)
@@ -48,115 +75,122 @@ class Table:
 
     def state(self) -> Commit:
         """The latest commit; version 0 if nothing was ever written."""
-        return Commit(**files.read_latest(self.spark, f"{self.location}/_commits")[1])
+        version, stored = files.read_latest(self.spark, f"{self.location}/_commits")
+        folders = [Folder(*folder) for folder in stored.get("folders", ())]
+        return Commit(stored.get("columns", {}), folders, version, stored.get("month_of"))
 
     def exists(self) -> bool:
         """Whether the table was ever written, even without rows."""
         return self.state().version > 0
 
-    def folders(self, months: Collection[str] | None = None) -> list[str]:
-        """The folders that hold the table, or those months of it."""
-        return [f for f in self.state().folders if months is None or _month_in(f) in months]
-
-    def months(self) -> list[str]:
-        """The months that hold rows, as ascending YYYY-MM."""
-        return sorted(set(map(_month_in, self.folders())))
-
-    def months_of(self, rows: DataFrame) -> list[str] | None:
+    def months_of(self, rows: DataFrame) -> list[int] | None:
         """The months that `rows` would go to, or None if the table is not split by month."""
         if self.month_of is None:
             return None
-        return [month for (month,) in rows.select(month_label(self.month_of)).distinct().collect()]
+        months = rows.select(month_number(self.month_of)).distinct()
+        return [month for (month,) in months.collect()]
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
+    def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The table's rows. With `months`, no other month is even listed."""
-        return self.read_folders(self.folders(months))
-
-    def read_since(self, version: int) -> DataFrame:
-        """The rows written after a version, which in an append-only table are the new ones."""
-        return self.read_folders(f for f in self.folders() if _version_in(f) > version)
-
-    def read_folders(self, folders: Iterable[str]) -> DataFrame:
-        """The rows of some of the table's folders."""
         state = self.state()
         if not state.version:
             raise FileNotFoundError(f"no table is stored at {self.location}")
+        folders = state.folders if months is None else state.folders_in(months)
+        return self.read_folders(folders, state.columns)
+
+    def read_folders(self, folders: Iterable[Folder], columns: Mapping[str, str]) -> DataFrame:
+        """Some columns of some folders, committed or not. They may include `FOLDER_COLUMNS`."""
         paths = [f"{self.location}/{folder}" for folder in folders]
         if not paths:
-            return local_rows(self.spark, [], state.columns)
-        return self.spark.read.schema(ddl(state.columns)).parquet(*paths)
-
-    def replace(self, rows: DataFrame, source_version: int = 0) -> None:
-        """Make `rows`, with their schema, the whole table."""
-        version = self.state().version + 1
-        folders = self._write(rows, version)
-        self._commit(Commit(version, dict(rows.dtypes), self.month_of, folders, source_version))
+            return local_rows(self.spark, [], columns)
+        reader = self.spark.read.schema(ddl(columns))
+        if FOLDER_COLUMNS.keys() <= columns.keys():
+            reader = reader.option("basePath", self.location)
+        return reader.parquet(*paths)
+
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write rows as they are partitioned: each task makes one file per month that it holds."""
+        load, columns = Folder(randbits(63)), dict(rows.dtypes)
+        if self.month_of is None:
+            rows.write.parquet(f"{self.location}/{load}")
+            return Draft(columns, [load])
+        by_month = rows.withColumn("year_month", month_number(self.month_of))
+        by_month.write.partitionBy("year_month").parquet(f"{self.location}/{load}")
+        return Draft(columns, self._month_folders(load))
 
-    def append(self, rows: DataFrame, dropping: Collection[str] = ()) -> None:
-        """Add rows and drop some folders in one step.
+    def commit(self, *drafts: Draft, dropping: Collection[Folder] = ()) -> None:
+        """Add drafts and drop folders in one step.
 
         Columns that the table lacks are appended to its schema, and read as null in older rows.
         """
         state = self.state()
         if state.version and state.month_of != self.month_of:
             raise ValueError(f"{self.location} is split by {state.month_of}, not {self.month_of}")
-        for name, kind in rows.dtypes:
-            if state.columns.get(name, kind) != kind:
-                raise ValueError(f"{name} is stored as {state.columns[name]}, not as {kind}")
-        version, columns = state.version + 1, state.columns | dict(rows.dtypes)
-        folders = sorted(set(state.folders) - set(dropping)) + self._write(rows, version)
-        self._commit(Commit(version, columns, self.month_of, folders, state.source_version))
+        self._publish(state.version + 1, [state, *drafts], set(dropping))
+
+    def replace(self, *parts: DataFrame) -> None:
+        """Make the rows of all `parts`, with their schema, the whole table."""
+        drafts = concurrently(self.spark, self.draft, parts)
+        self._publish(self.state().version + 1, drafts)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows."""
+        self.commit(self.draft(rows))
+
+    def record(self, entries: Sequence[Mapping[str, Any]], columns: Mapping[str, str]) -> None:
+        """Add a job's few log entries as one file."""
+        self.append(local_rows(self.spark, entries, columns).coalesce(1))
+
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows so that a small month becomes one file and a large one many even files."""
+        if self.month_of is None:
+            return rows.hint("rebalance")
+        by_month = rows.withColumn("year_month", month_number(self.month_of))
+        return by_month.hint("rebalance", "year_month").drop("year_month")
 
     def compact(self) -> None:
         """Rewrite each month that lies in several folders, as streams leave them, into one."""
-        per_month = Counter(map(_month_in, self.folders()))
-        if scattered := self.folders([month for month, count in per_month.items() if count > 1]):
-            self.append(self.read_folders(scattered), dropping=scattered)
+        state = self.state()
+        per_month = Counter(folder.year_month for folder in state.folders)
+        if scattered := [folder for folder in state.folders if per_month[folder.year_month] > 1]:
+            rows = self.rebalanced(self.read_folders(scattered, state.columns))
+            self.commit(self.draft(rows), dropping=scattered)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, for the storage's retention rules to expire."""
-        found = files.child_names(self.spark, self.location, f"{_LOAD}=")
+        found = [Folder(load_id) for load_id in self._partition_values(self.location, "load_id")]
         if self.month_of:
             found = [folder for load in found for folder in self._month_folders(load) or [load]]
-        return [f"{self.location}/{folder}" for folder in sorted(set(found) - set(self.folders()))]
+        unused = set(found) - set(self.state().folders)
+        return sorted(f"{self.location}/{folder}" for folder in unused)
 
-    def register(self) -> None:
-        """Point the table's SQL name at its latest commit."""
-        state, location = self.state(), files.qualified(self.spark, self.location)
+    def register(self, state: Commit) -> None:
+        """Point the table's SQL name at a commit."""
+        location = files.qualified(self.spark, self.location)
         if self.month_of is None and len(state.folders) == 1:
-            location, levels, folders = f"{location}/{state.folders[0]}", [], []
+            location, partitions = f"{location}/{state.folders[0]}", []
         else:
-            levels, folders = [_LOAD, _MONTH] if self.month_of else [_LOAD], state.folders
-        catalog.repoint_table(self.spark, self.name, location, state.columns, levels, folders)
-
-    def _write(self, rows: DataFrame, version: int) -> list[str]:
-        load = f"{_LOAD}={version:06d}-{uuid4().hex[:8]}"
-        if self.month_of is None:
-            rows.write.parquet(f"{self.location}/{load}")
-            return [load]
-        # Rebalancing merges small months into few files and splits a large one over many tasks.
-        by_month = rows.withColumn(_MONTH, month_label(self.month_of)).hint("rebalance", _MONTH)
-        by_month.write.partitionBy(_MONTH).parquet(f"{self.location}/{load}")
-        return self._month_folders(load)
-
-    def _month_folders(self, load: str) -> list[str]:
-        names = files.child_names(self.spark, f"{self.location}/{load}", f"{_MONTH}=")
-        return [f"{load}/{name}" for name in names]
-
-    def _commit(self, commit: Commit) -> None:
-        files.write_version(self.spark, f"{self.location}/_commits", commit.version, asdict(commit))
+            partitions = [folder.partition() for folder in state.folders]
+        levels = {name: FOLDER_COLUMNS[name] for partition in partitions[:1] for name in partition}
+        catalog.repoint_table(self.spark, self.name, location, state.columns, levels, partitions)
+
+    def _publish(
+        self, version: int, drafts: Sequence[Draft], dropping: Collection[Folder] = ()
+    ) -> None:
+        columns = {}
+        for name, kind in (column for draft in drafts for column in draft.columns.items()):
+            if columns.setdefault(name, kind) != kind:
+                raise ValueError(f"{name} is stored as {columns[name]}, not as {kind}")
+        folders = [folder for draft in drafts for folder in draft.folders if folder not in dropping]
+        state = Commit(columns, folders, version, self.month_of)
+        files.write_version(self.spark, f"{self.location}/_commits", version, asdict(state))
         if self.name:
-            self.register()
-
-
-def folder_of_row() -> Column:
-    """The folder that a row just read from a table came from."""
-    return F.regexp_extract("_metadata.file_path", rf"({_LOAD}=[^/]+(/{_MONTH}=[^/]+)?)/[^/]+$", 1)
-
-
-def _month_in(folder: str) -> str:
-    return folder.partition(f"/{_MONTH}=")[2]
+            self.register(state)
 
+    def _month_folders(self, load: Folder) -> list[Folder]:
+        months = self._partition_values(f"{self.location}/{load}", "year_month")
+        return [Folder(load.load_id, month) for month in months]
 
-def _version_in(folder: str) -> int:
-    return int(folder.removeprefix(f"{_LOAD}=").partition("-")[0])
+    def _partition_values(self, location: str, column: str) -> list[int]:
+        names = files.child_names(self.spark, location, f"{column}=")
+        return [int(name.removeprefix(f"{column}=")) for name in names]

@@ -4,14 +4,23 @@ Keys are never null. In a table that is split by month, a row's key must determi
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.session import cached
-from flagfall.sources.tables import Table, folder_of_row
+from flagfall.functions.identity import nulls_last
+from flagfall.operators.joins import broadcast_if_small
+from flagfall.sources.scratch import materialize
+from flagfall.sources.tables import FOLDER_COLUMNS, Draft, Folder, Table
 
-_FOLDER, _STORED_RANK = "_folder", "_stored_rank"
+
+@dataclass(frozen=True)
+class Merge:
+    """What an upsert was given, and the keys among it that were `matched` by a stored row."""
+
+    incoming: Draft
+    matched: DataFrame
 
 
 def absent_from(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -28,44 +37,54 @@ def insert_absent(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
 
 
 def upsert(
-    table: Table,
-    rows: DataFrame,
-    key: Sequence[str],
-    *,
-    rank: Column | None = None,
-    action_column: str | None = None,
-) -> None:
+    table: Table, rows: DataFrame, key: Sequence[str], tie_break: Sequence[str] = ()
+) -> Merge:
     """Replace stored rows by the `rows` with their key and insert the others, in one commit.
 
-    Only the folders that hold a replaced row are rewritten, so pure inserts rewrite nothing.
+    `rows` holds each key once. With `tie_break`, a row replaces the stored one only if it is lower
+    in those columns, nulls last.
 
-    With `rank`, a row replaces the stored one only if its rank is lower. With `action_column`,
-    each incoming row records there whether it was `updated` or `inserted`.
+    The rows are written first. Then their keys are compared with the stored keys of the same
+    months, and only the folders that hold a losing row are written again without it. So inserts
+    rewrite nothing, and no month is read that the rows do not touch.
     """
-    key, matched = list(key), F.isnotnull(_FOLDER)
-    with cached(rows):
-        changes = _beside_stored(table, rows, key, rank)
-        if action_column:
-            action = F.when(matched, "updated").otherwise("inserted")
-            changes = changes.withColumn(action_column, action)
-        with cached(changes.where(matched).select(*key, _FOLDER)) as replaced:
-            stale = [folder for (folder,) in replaced.select(_FOLDER).distinct().collect()]
-            if stale:
-                kept = table.read_folders(stale).join(replaced, key, "left_anti")
-                changes = changes.unionByName(kept, allowMissingColumns=True)
-            table.append(changes.drop(_FOLDER), dropping=stale)
-
-
-def _beside_stored(table: Table, rows: DataFrame, key: list[str], rank: Column | None) -> DataFrame:
-    """The rows to write, each with the folder of the stored row that it replaces, if any."""
-    folders = table.folders(table.months_of(rows)) if table.exists() else []
-    if not folders:
-        return rows.withColumn(_FOLDER, F.lit(None).cast("string"))
-    stored = table.read_folders(folders).withColumn(_FOLDER, folder_of_row())
-    if rank is None:
-        return rows.join(stored.select(*key, _FOLDER), key, "left")
-    return (
-        rows.join(stored.select(*key, _FOLDER, rank.alias(_STORED_RANK)), key, "left")
-        .where(F.isnull(_FOLDER) | (rank < F.col(_STORED_RANK)))
-        .drop(_STORED_RANK)
+    stored, incoming = table.state(), table.draft(rows)
+    losers = _losing_rows(table, stored, incoming, key, tie_break)
+    drafts, stale = [incoming], []
+    if stored.months() & incoming.months():
+        losers = materialize(losers, "replaced-rows")
+        stale = [Folder(*found) for found in losers.select(*FOLDER_COLUMNS).distinct().collect()]
+    if stale:
+        held = table.read_folders(stale, stored.columns | incoming.columns | FOLDER_COLUMNS)
+        kept = held.join(broadcast_if_small(losers), [*key, "load_id"], "left_anti")
+        drafts.append(table.draft(kept.drop(*FOLDER_COLUMNS)))
+    table.commit(*drafts, dropping=stale)
+    return Merge(incoming, losers.select(*key))
+
+
+def with_merge_actions(table: Table, merge: Merge) -> DataFrame:
+    """The table right after an upsert without a tie-break, with each row's `merge_action`."""
+    state, written = table.state(), set(merge.incoming.folders)
+    kept = table.read_folders(set(state.folders) - written, state.columns)
+    updated = broadcast_if_small(merge.matched).withColumn("merge_action", F.lit("updated"))
+    incoming = table.read_folders(written, state.columns).join(updated, merge.matched.columns, "left")
+    return kept.withColumn("merge_action", F.lit("kept")).unionByName(
+        incoming.fillna({"merge_action": "inserted"})
     )
+
+
+def _losing_rows(
+    table: Table, stored: Draft, incoming: Draft, key: Sequence[str], tie_break: Sequence[str]
+) -> DataFrame:
+    """For each key on both sides, the key and the folder of the row that has to go."""
+    months = stored.months() & incoming.months()
+    columns = {name: incoming.columns[name] for name in (*key, *tie_break)} | FOLDER_COLUMNS
+    old = table.read_folders(stored.folders_in(months), columns).alias("old")
+    new = table.read_folders(incoming.folders_in(months), columns).alias("new")
+    loser = F.col("old.load_id")
+    if tie_break:
+        old_rank, new_rank = (
+            nulls_last(f"{side}.{name}" for name in tie_break) for side in ("old", "new")
+        )
+        loser = F.when(new_rank < old_rank, loser).otherwise(F.col("new.load_id"))
+    return old.join(new, list(key)).select(*key, loser.alias("load_id"), "old.year_month")

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.sources import files
-from flagfall.sources.bronze import Bronze
+from flagfall.sources.bronze import Bronze, RawTable
 from flagfall.sources.catalog import sql_text
 from flagfall.sources.tables import Table
 
@@ -83,6 +83,10 @@ class Warehouse:
         name = "bronze_trips"
         return Bronze(self.spark, location or self.folder(RAW, name), self.sql_name(RAW, name))
 
+    def exported_bronze(self, location: str) -> RawTable:
+        """A plain Parquet export of raw trips to build from in place of Bronze, where it lies."""
+        return RawTable(self.spark, location, self.sql_name(RAW, "bronze_export"))
+
     def publish_view(self, name: str, source: str, expressions: Sequence[str]) -> DataFrame:
         """Define a staging view over the catalog table `source`, and read it."""
         view = self.sql_name(STAGING, name)

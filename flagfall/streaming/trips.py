@@ -35,8 +35,7 @@ def maintain_daily_kpis(
     """Keep the fact and the daily mart current. No day is ever closed to late rows."""
 
     def store(staged: DataFrame) -> None:
-        merge_best_copies(fact, staged)
-        refresh_daily_kpis(mart, fact, staged)
+        refresh_daily_kpis(mart, fact, merge_best_copies(fact, staged))
 
     return start(stage_trips(raw), store, progress)
 

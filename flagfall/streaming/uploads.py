@@ -1,12 +1,13 @@
 """Streams of uploads and of their notifications."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flagfall.operators.notifications import admission_decisions, daily_outcomes
 from flagfall.plans.ingest import ingest
+from flagfall.plans.refresh import refresh_days
 from flagfall.sources.bronze import Bronze
+from flagfall.sources.scratch import materialize
 from flagfall.sources.tables import Table
 from flagfall.sources.upserts import absent_from
 from flagfall.streaming.runner import Progress, start
@@ -34,18 +35,8 @@ def count_admissions(
 
     def store(batch: DataFrame) -> None:
         unseen = absent_from(decisions, batch, ["message_id"])
-        decisions.append(admission_decisions(unseen, objects))
-        _catch_up(counts, decisions)
+        decisions.append(decisions.rebalanced(admission_decisions(unseen, objects)))
+        days = materialize(batch.selectExpr("date(sent_at) AS sent_date").distinct(), "days")
+        refresh_days(counts, decisions, days, daily_outcomes)
 
     return start(messages, store, progress)
-
-
-def _catch_up(counts: Table, decisions: Table) -> None:
-    """Add the decisions that the counts do not include yet."""
-    logged_version = decisions.state().version
-    totals = daily_outcomes(decisions.read_since(counts.state().source_version))
-    if counts.exists():
-        key, measures = totals.columns[:2], totals.columns[2:]
-        sums = (F.sum(name).alias(name) for name in measures)
-        totals = totals.unionByName(counts.read()).groupBy(*key).agg(*sums)
-    counts.replace(totals, source_version=logged_version)

@@ -12,7 +12,6 @@ import pyarrow.parquet as pq
 from flagfall.schemas import DOUBLE_COLUMNS
 from flagfall.sources.dataset import SOURCE_TABLES
 
-_TABLES = (*SOURCE_TABLES, "landing_files", "landing_trips")
 _ODD_DOUBLES = (None, math.nan, math.inf, -math.inf, -0.0, 0.0)
 _ODD_CODES = (None, -1, 77, 2**53, 2**53 + 1)
 _ODD_PERIODS = (("2024", "1"), (" 2024", "01"), ("", ""), ("20x4", "a/b=c"), ("2024", "01\n"))
@@ -28,7 +27,7 @@ _ODD_PICKUPS = (
 
 def write_empty(source: str, folder: Path) -> str:
     """Every table of `source`, without a row."""
-    for name in _TABLES:
+    for name in SOURCE_TABLES:
         schema = pq.read_schema(f"{source}/{name}.parquet")
         pq.write_table(schema.empty_table(), folder / f"{name}.parquet")
     return str(folder)
@@ -45,7 +44,7 @@ def write_awkward(source: str, folder: Path) -> str:
         "bucket_objects": _objects,
         "taxi_zones": _zones,
     }
-    for name in _TABLES:
+    for name in SOURCE_TABLES:
         table, chance = pq.read_table(f"{source}/{name}.parquet"), random.Random(name)
         rows = table.to_pylist()
         if name in changes:
