@@ -1,8 +1,8 @@
 """Trips that were resent with a slipping clock, which the exact key takes for different trips.
 
 Two trips of one vendor and route are linked if both their times differ by at most the tolerance.
-No pairs of trips are formed: trips fall into a grid over pickup and dropoff time whose cells are one
-tolerance wide. All trips of a cell are linked, and any other link joins adjacent cells.
+No pairs of trips are formed: trips fall into a grid over pickup and dropoff time whose cells are
+one tolerance wide. All trips of a cell are linked, and any other link joins adjacent cells.
 """
 
 from pyspark.sql import Column, DataFrame, Window

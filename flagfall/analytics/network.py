@@ -83,17 +83,21 @@ def travel_times(fact: DataFrame) -> DataFrame:
     )
     pair = ["from_zone", "to_zone"]
     best = direct.select(*pair, (F.col("direct_seconds") * _LEG_RADIX + 1).alias("cost"))
+    # The chains fit one task, but the join multiplies them.
+    tasks = min(fact.sparkSession.sparkContext.defaultParallelism, MAX_ZONE_ID)
     covered_legs = 1
     while not (longest := best.where(cost % _LEG_RADIX == covered_legs)).isEmpty():
         # At most 265 x 264 rows of three numbers.
         onward = F.broadcast(best.toDF("via", "to_zone", "onward_cost"))
         chains = (
             longest.toDF("from_zone", "via", "cost")
+            .repartition(tasks, "from_zone")
             .join(onward, "via")
             .where(F.col("from_zone") != F.col("to_zone"))
             .select(*pair, cost + F.col("onward_cost"))
         )
-        best = materialize(best.union(chains).groupBy(pair).agg(F.min(cost).alias("cost")), "chains")
+        best = best.union(chains).groupBy(pair).agg(F.min(cost).alias("cost"))
+        best = materialize(best, "chains")
         covered_legs *= 2
     return best.join(direct, pair, "left").select(
         *pair,

@@ -22,6 +22,11 @@ def daily_policies(fact: DataFrame) -> DataFrame:
     )
 
 
+def whole_history(fact: DataFrame) -> DataFrame:
+    """One row per rate code and run of days with the same policy, valid until the next begins."""
+    return _merge_equal_neighbours(daily_policies(fact)).drop("last_seen")
+
+
 def update_history(history: Table, fact: DataFrame) -> None:
     """Extend the history by the whole days in `fact` that are later than any it has seen.
 

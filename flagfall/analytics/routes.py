@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from flagfall.functions.clock import trip_seconds
 from flagfall.functions.flags import first_that_holds
 from flagfall.functions.identity import NATURAL_KEY, ROUTE
-from flagfall.operators.marts import trips_and_revenue
 from flagfall.operators.order_statistics import exact_percentiles
 
 MEDIAN, SLOW = 50, 90
@@ -29,24 +28,25 @@ def route_summary(fact: DataFrame) -> DataFrame:
     """Each route's volume and revenue, its median and slow duration, and median fare and length."""
     seconds, fare, miles = range(3)
     measures = F.array(trip_seconds().cast("double"), "fare_amount", "trip_distance")
-    values = fact.select(*ROUTE, F.posexplode(measures).alias("measure", "value"))
+    values = fact.select(*ROUTE, "total_amount", F.posexplode(measures).alias("measure", "value"))
     percents = F.when(F.col("measure") == seconds, F.lit([MEDIAN, SLOW])).otherwise(F.lit([MEDIAN]))
 
     def percentile(measure: int, percent: int) -> Column:
         wanted = (F.col("measure") == measure) & (F.col("percent") == percent)
         return F.max(F.when(wanted, F.col("value")))
 
-    typical = (
-        exact_percentiles(values, [*ROUTE, "measure"], percents)
+    return (
+        exact_percentiles(values, [*ROUTE, "measure"], percents, totals=["total_amount"])
         .groupBy(*ROUTE)
         .agg(
+            F.max("size").alias("trips"),
+            F.max("total_amount").alias("revenue"),
             percentile(seconds, MEDIAN).cast("bigint").alias("median_seconds"),
             percentile(seconds, SLOW).cast("bigint").alias("p90_seconds"),
             percentile(fare, MEDIAN).alias("median_fare"),
             percentile(miles, MEDIAN).alias("median_distance"),
         )
     )
-    return fact.groupBy(*ROUTE).agg(*trips_and_revenue()).join(typical, list(ROUTE))
 
 
 def fare_outliers(fact: DataFrame) -> DataFrame:

@@ -10,9 +10,17 @@ from flagfall.operators.order_statistics import (
     with_running_counts,
 )
 
+MEASURES = ("trip_distance", "fare_amount")
+SEED = 42
+
 _BAND_BITS = 16
 
 
+def trip_sample(fact: DataFrame, seed: int = SEED) -> DataFrame:
+    """The keys and main measures of one percent of the trips."""
+    return stratified_sample(fact.select(*NATURAL_KEY, *MEASURES), seed)
+
+
 def stratified_sample(fact: DataFrame, seed: int, percent: int = 1) -> DataFrame:
     """`percent` of each zone's trips, rounded up, with a `weight` that restores the zone's size.
 

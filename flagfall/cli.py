@@ -1,163 +1,40 @@
-"""The command line. Cluster settings come from spark-submit or the Spark configuration."""
+"""Run the taxi trip warehouse. Cluster settings come from spark-submit or Spark's configuration."""
 
-import argparse
-import importlib
-import inspect
 import logging
 import re
-from collections.abc import Callable, Sequence
-
-from pyspark.sql import DataFrame, SparkSession
-
-from flagfall import queries, schemas
-from flagfall.operators.checks import PASS
-from flagfall.operators.staging import stage_trips
-from flagfall.plans import build, fact_loads, ingest, models
-from flagfall.plans.backfill import backfill
+from argparse import ArgumentParser, ArgumentTypeError
+from collections.abc import Callable, Iterable, Sequence
+from datetime import date
+
+from flagfall import commands
+from flagfall.functions.periods import Period
+from flagfall.operators.dimensions import FIRST_DAY, LAST_DAY
+from flagfall.plans.reports import LEARNERS, REPORTS
+from flagfall.queries import named_queries
 from flagfall.session import create_session
-from flagfall.sources.bronze import Period, in_periods
-from flagfall.sources.landing import journal_location
-from flagfall.sources.seeds import read_seeds
-from flagfall.sources.warehouse import AUDIT, MARTS, Warehouse
-from flagfall.streaming import trips, uploads
-from flagfall.streaming.runner import Progress, read_folder
-
-Options = argparse.Namespace
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a build's verdict is not a pass."""
+    """Run one command. The exit status is 1 if the verdict of its checks is not a pass."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flagfall").setLevel(logging.INFO)
     return options.command(create_session(), options) or 0
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions of `flagfall.queries` by name."""
-    modules = (importlib.import_module(f"{queries.__name__}.{topic}") for topic in queries.TOPICS)
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
-def _ingest(spark: SparkSession, options: Options) -> None:
-    """Promote new uploads from the landing folder to Bronze."""
-    warehouse = _warehouse(spark, options)
-    bronze, log = warehouse.bronze(options.bronze), ingest.ingest_log(warehouse)
-    entries = ingest.ingest_landing(options.landing, bronze, log)
-    entries.groupBy("outcome").count().show(truncate=False)
-
-
-def _build(spark: SparkSession, options: Options) -> int:
-    """Build or update staging, dimensions, fact and aggregates, checking each."""
-    warehouse = _warehouse(spark, options)
-    report = build.build_warehouse(
-        warehouse,
-        warehouse.bronze(options.bronze),
-        read_seeds(spark, options.seeds),
-        full_refresh=options.full_refresh,
-        keep_going=options.keep_going,
-    )
-    return _show_build(warehouse, report)
-
-
-def _run(spark: SparkSession, options: Options) -> int:
-    """Ingest, then build."""
-    warehouse, lookups = _warehouse(spark, options), read_seeds(spark, options.seeds)
-    report = build.ingest_and_build(options.landing, warehouse, lookups, options.bronze)
-    return _show_build(warehouse, report)
-
-
-def _backfill(spark: SparkSession, options: Options) -> None:
-    """Load the fact month by month, skipping the months that an earlier attempt finished."""
-    warehouse = _warehouse(spark, options)
-    rows, log = warehouse.bronze(options.bronze).read(), warehouse.table(AUDIT, "backfill_log")
-    loads = backfill(rows, warehouse.fact(), log, options.first, options.last)
-    loads.orderBy("load_no", ascending=False).show(truncate=False)
-
-
-def _reload(spark: SparkSession, options: Options) -> None:
-    """Bring late or corrected months into the fact, whatever its high-water mark."""
-    warehouse = _warehouse(spark, options)
-    staged = stage_trips(warehouse.bronze(options.bronze).read().where(in_periods(options.months)))
-    if options.keep_withdrawn:
-        fact_loads.merge_delivery(warehouse.fact(), staged)
-    else:
-        fact_loads.restate_months(warehouse.fact(), staged, options.months)
-
-
-def _stream(spark: SparkSession, options: Options) -> None:
-    """Follow a folder of raw trips, or a journalled landing folder, as a stream."""
-    warehouse = _warehouse(spark, options)
-    progress = Progress(warehouse.folder(AUDIT, f"streams/{options.name}"), options.every)
-    if options.name == "uploads":
-        journal = read_folder(spark, journal_location(options.source), schemas.UPLOADS)
-        bronze, log = warehouse.bronze(options.bronze), ingest.ingest_log(warehouse)
-        uploads.ingest_uploads(journal, bronze, log, progress).awaitTermination()
-        return
-    start, *tables = {
-        "fact": (trips.maintain_fact, warehouse.fact()),
-        "daily-kpis": (
-            trips.maintain_daily_kpis,
-            warehouse.fact(),
-            warehouse.table(MARTS, "agg_daily_kpis"),
-        ),
-        "demand": (
-            trips.maintain_hourly_demand,
-            warehouse.table(MARTS, "zone_hour_demand", month_of="window_start"),
-        ),
-        "quality": (trips.monitor_quality, warehouse.table(AUDIT, "vendor_quality")),
-    }[options.name]
-    start(read_folder(spark, options.source, schemas.BRONZE), *tables, progress).awaitTermination()
-
-
-def _sql(spark: SparkSession, options: Options) -> None:
-    """Run a SQL statement over the warehouse."""
-    warehouse = _warehouse(spark, options)
-    models.attach(warehouse, warehouse.bronze(options.bronze))
-    _deliver(spark.sql(options.statement), options)
-
-
-def _query(spark: SparkSession, options: Options) -> None:
-    """Run a named query over a data folder."""
-    _deliver(named_queries()[options.name](spark, options.data), options)
-
-
-def _tidy(spark: SparkSession, options: Options) -> None:
-    """Compact the fact, and print the folders that no table uses any more. Nothing is deleted."""
-    warehouse = _warehouse(spark, options)
-    warehouse.fact().compact()
-    for table in warehouse.stored_tables():
-        for folder in table.unused_folders():
-            print(folder)
-
-
-def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
-    return Warehouse(spark, options.warehouse, options.target)
-
-
-def _show_build(warehouse: Warehouse, report: build.BuildReport) -> int:
-    build.model_results(warehouse, report.run_no).show(truncate=False)
-    return int(report.verdict != PASS)
-
-
-def _deliver(result: DataFrame, options: Options) -> None:
-    if options.out:
-        result.write.parquet(options.out)
-    else:
-        result.show(truncate=False)
-
-
 def _period(text: str) -> Period:
     if match := re.fullmatch(r"([0-9]{4})-([0-9]{2})", text):
         return match.groups()
-    raise argparse.ArgumentTypeError(f"{text!r} is not YYYY-MM")
+    raise ArgumentTypeError(f"{text!r} is not YYYY-MM")
 
 
+def _one_of(names: Iterable[str]) -> dict[str, object]:
+    return {"choices": sorted(names), "metavar": "name", "help": "%(choices)s"}
+
+
+_DAY = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"}
+_MONTH = {"type": _period, "metavar": "YYYY-MM"}
+
 # The arguments that several commands take.
 _SHARED = {
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
@@ -165,49 +42,72 @@ _SHARED = {
     "--bronze": {"help": "folder of Bronze, if it lies outside the warehouse"},
     "--landing": {"required": True, "help": "folder where monthly files arrive"},
     "--seeds": {"required": True, "help": "folder with the four CSV lookups"},
+    "--full-refresh": {"action": "store_true", "help": "rebuild the fact from scratch"},
+    "--keep-going": {"action": "store_true", "help": "build on despite failed checks"},
+    "--calendar": {
+        **_DAY,
+        "nargs": 2,
+        "default": (FIRST_DAY, LAST_DAY),
+        "help": f"first and last day of the date dimension (default: {FIRST_DAY} {LAST_DAY})",
+    },
     "--out": {"help": "new folder for the whole result; without it, the first rows are shown"},
 }
-_WHERE = ("--warehouse", "--target", "--bronze")
+_WAREHOUSE = ("--warehouse", "--target")
+_WITH_BRONZE = (*_WAREHOUSE, "--bronze")
+_BUILD = (*_WITH_BRONZE, "--seeds", "--full-refresh", "--keep-going", "--calendar")
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="flagfall", description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="flagfall", description=__doc__)
+    parsers = parser.add_subparsers(required=True, metavar="command")
 
-    def command(action: Callable, *shared: str) -> argparse.ArgumentParser:
-        name, text = action.__name__.removeprefix("_"), action.__doc__
-        own = commands.add_parser(name, help=text, description=text)
+    def command(action: Callable, *shared: str) -> ArgumentParser:
+        own = parsers.add_parser(action.__name__, help=action.__doc__, description=action.__doc__)
         own.set_defaults(command=action)
         for flag in shared:
             own.add_argument(flag, **_SHARED[flag])
         return own
 
-    command(_ingest, "--landing", *_WHERE)
+    command(commands.run, "--landing", *_BUILD)
+    command(commands.ingest, "--landing", *_WITH_BRONZE)
+    command(commands.seed, "--seeds", *_WAREHOUSE)
+    command(commands.build, *_BUILD)
+    command(commands.check, *_WITH_BRONZE)
 
-    own = command(_build, "--seeds", *_WHERE)
-    own.add_argument("--full-refresh", action="store_true", help="rebuild the fact from scratch")
-    own.add_argument("--keep-going", action="store_true", help="build on despite failed checks")
+    own = command(commands.promote, *_WITH_BRONZE)
+    own.add_argument("delivery", help="Parquet file or folder")
+    own.add_argument("--add-columns", action="store_true", help="let Bronze gain its new columns")
 
-    command(_run, "--landing", "--seeds", *_WHERE)
+    own = command(commands.admit, *_WAREHOUSE)
+    own.add_argument("--messages", required=True, help="folder where notifications arrive")
+    own.add_argument("--objects", required=True, help="inventory of the buckets, as Parquet")
 
-    own = command(_backfill, *_WHERE)
-    own.add_argument("--first", type=_period, metavar="YYYY-MM")
-    own.add_argument("--last", type=_period, metavar="YYYY-MM")
+    own = command(commands.backfill, *_WITH_BRONZE)
+    own.add_argument("--first", **_MONTH, help="first month (default: the earliest)")
+    own.add_argument("--last", **_MONTH, help="last month (default: the latest)")
 
-    own = command(_reload, *_WHERE)
-    own.add_argument("months", type=_period, nargs="+", metavar="YYYY-MM")
+    own = command(commands.reload, *_WITH_BRONZE)
+    own.add_argument("months", nargs="+", **_MONTH)
     own.add_argument("--keep-withdrawn", action="store_true", help="merge by key; delete nothing")
+    own.add_argument("--months-late", type=int, help="also load rows filed up to so much too late")
 
-    own = command(_stream, *_WHERE)
-    own.add_argument("name", choices=("uploads", "fact", "daily-kpis", "demand", "quality"))
+    own = command(commands.stream, *_WITH_BRONZE)
+    own.add_argument("name", **_one_of(["uploads", *commands.TRIP_STREAMS]))
     own.add_argument("--source", required=True, help="folder to follow")
     own.add_argument("--every", help='keep running, with a batch every "1 minute" or so')
+    own.add_argument("--batch-bytes", type=int, help="take a backlog in batches of about this size")
+
+    command(commands.report, *_WITH_BRONZE).add_argument("names", nargs="+", **_one_of(REPORTS))
+
+    own = command(commands.train, *_WITH_BRONZE)
+    own.add_argument("name", **_one_of(LEARNERS))
+    own.add_argument("--before", required=True, **_DAY, help="first day that is held out")
 
-    command(_sql, *_WHERE, "--out").add_argument("statement")
+    command(commands.sql, *_WITH_BRONZE, "--out").add_argument("statement")
 
-    own = command(_query, "--out")
-    own.add_argument("name", choices=sorted(named_queries()), metavar="name", help="%(choices)s")
+    own = command(commands.query, "--out")
+    own.add_argument("name", **_one_of(named_queries()))
     own.add_argument("--data", required=True, help="folder with the source tables")
 
-    command(_tidy, "--warehouse", "--target")
+    command(commands.tidy, *_WAREHOUSE)
     return parser

@@ -23,7 +23,7 @@ def epoch_micros(moment: str) -> str:
     return f"unix_micros(to_timestamp_ltz({moment}, 'yyyy'))"
 
 
-TRIP_MICROS = f"({epoch_micros('dropoff_at')} - {epoch_micros('pickup_at')})"
+TRIP_MICROS = f"try_subtract({epoch_micros('dropoff_at')}, {epoch_micros('pickup_at')})"
 TRIP_SECONDS = f"({TRIP_MICROS} DIV {MICROS_PER_SECOND})"
 
 

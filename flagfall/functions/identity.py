@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import TRIP_MICROS, epoch_micros
+from flagfall.schemas import quoted
 
 # The feed has no trip id; these columns stand in for one.
 NATURAL_KEY = (
@@ -38,25 +39,21 @@ DETAILS = (
     "airport_fee",
 )
 
+_KEY_PARTS = (
+    "coalesce(string(vendor_id), '')",
+    # Printing the times as numbers takes a fraction of the work of formatting them.
+    epoch_micros("pickup_at"),
+    TRIP_MICROS,
+    *ROUTE,
+    # -0.0 and 0.0 are one key but print differently.
+    "abs(total_amount)",
+)
 
-def trip_key() -> Column:
-    """The surrogate key of a valid trip: 32 hex digits that depend on its natural key alone."""
-    parts = (
-        "coalesce(string(vendor_id), '')",
-        # Printing the times as numbers takes a fraction of the work of formatting them.
-        epoch_micros("pickup_at"),
-        TRIP_MICROS,
-        *ROUTE,
-        # -0.0 and 0.0 are one key but print differently.
-        "abs(total_amount)",
-    )
-    return F.expr(f"md5(concat_ws('|', {', '.join(parts)}))")
+# SQL for the surrogate key of a valid trip: 32 hex digits that depend on its natural key alone.
+TRIP_KEY = f"md5(concat_ws('|', {', '.join(_KEY_PARTS)}))"
 
 
 def nulls_last(columns: Iterable[str]) -> Column:
-    """A struct that compares as the columns do one after the other, with nulls after all values.
-
-    The value of the n-th column, counted from 0, is its field `value_<n>`.
-    """
-    fields = (f"isnull({name}) AS null_{n}, {name} AS value_{n}" for n, name in enumerate(columns))
+    """A struct that holds the columns and compares as they do in turn, with nulls last."""
+    fields = (f"isnull({name}), {name}" for name in map(quoted, columns))
     return F.expr(f"struct({', '.join(fields)})")

@@ -1,19 +1,20 @@
 """How unusual each trip is, compared with trips like it.
 
 Four measures are each set against their median and spread among comparable trips. Medians are used
-because the faults being looked for would drag a mean towards themselves.
+because the faults being looked for would drag a mean towards themselves. Peers share two traits;
+where too few do, the wider family of trips that share the first one stands in.
 """
 
 from functools import reduce
 from operator import add
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import trip_seconds
-from flagfall.functions.identity import NATURAL_KEY
+from flagfall.functions.identity import NATURAL_KEY, ROUTE
 from flagfall.functions.numbers import is_finite
-from flagfall.functions.validity import MAX_ZONE_ID
 from flagfall.learning.features import Category, code, log_band, zone
 from flagfall.operators.order_statistics import exact_percentiles
 from flagfall.sources.scratch import materialize
@@ -29,33 +30,35 @@ _MIN_SPREAD = 0.1
 _LOW, _MEDIAN, _HIGH = 16, 50, 84
 
 
-def _comparisons() -> dict[str, tuple[Column, Column]]:
-    """By factor: the measure, and a number for the group of trips that it is compared within."""
+class _Comparison(NamedTuple):
+    """A measure, and the two traits of the trips that it is compared with."""
 
-    def peers(first: Category, second: Category) -> Column:
-        first_value, second_value = (F.coalesce(v, F.lit(size)) for v, size in (first, second))
-        return (first_value * (second.size + 1) + second_value).cast("int")
+    value: Column
+    family: Column
+    kind: Column
 
-    def log_of(amount: Column) -> Column:
-        return F.when(is_finite(amount) & (amount >= 0), F.rint(F.log1p(amount) * 100) / 100)
+
+def _comparisons() -> dict[str, _Comparison]:
+    def compare(amount: Column, *traits: Category) -> _Comparison:
+        value = F.when(is_finite(amount) & (amount >= 0), F.rint(F.log1p(amount) * 100) / 100)
+        return _Comparison(value, *(trait.number() for trait in traits))
 
     length = log_band("trip_distance", per_doubling=4, bands=27)
     part_of_day = Category(F.floor(F.col("pickup_hour") / 3), 8)
-    route = peers(zone("pickup_location_id"), zone("dropoff_location_id"))
     price = log_band("fare_amount", per_doubling=2, bands=20)
     return {
-        "distance": (log_of(F.col("trip_distance")), route),
-        "duration": (log_of(trip_seconds()), peers(length, part_of_day)),
-        "fare": (log_of(F.col("fare_amount")), peers(length, code("rate_code_id"))),
-        "tip": (log_of(F.zeroifnull("tip_amount")), peers(price, code("payment_type_id"))),
+        "distance": compare(F.col("trip_distance"), *map(zone, ROUTE)),
+        "duration": compare(trip_seconds(), length, part_of_day),
+        "fare": compare(F.col("fare_amount"), length, code("rate_code_id")),
+        "tip": compare(F.zeroifnull("tip_amount"), price, code("payment_type_id")),
     }
 
 
 def _norms(fact: DataFrame) -> DataFrame:
     """Per factor and group of peers: `size`, `median` and `spread`. Fewer than 80,000 rows."""
     measured = (
-        F.struct(group.alias("peers"), value.alias("value"))
-        for value, group in _comparisons().values()
+        F.struct(*(column.alias(name) for name, column in comparison._asdict().items()))
+        for comparison in _comparisons().values()
     )
     values = fact.select(F.posexplode(F.array(*measured)).alias("factor", "measured"))
     values = values.select("factor", "measured.*").where(F.isnotnull("value"))
@@ -65,27 +68,47 @@ def _norms(fact: DataFrame) -> DataFrame:
 
     spread = F.greatest((at(_HIGH) - at(_LOW)) / 2, F.lit(_MIN_SPREAD))
     return (
-        exact_percentiles(values, ["factor", "peers"], F.lit([_LOW, _MEDIAN, _HIGH]))
-        .groupBy("factor", "peers", "size")
+        exact_percentiles(values, ["factor", "family", "kind"], F.lit([_LOW, _MEDIAN, _HIGH]))
+        .groupBy("factor", "family", "kind", "size")
         .agg(at(_MEDIAN).alias("median"), spread.alias("spread"))
     )
 
 
+def _within_families(norms: DataFrame) -> DataFrame:
+    """Give each group its `rarity` in its family, and thin groups the family's pooled norm."""
+    family = Window.partitionBy("factor", "family")
+    size, median, spread = F.col("size"), F.col("median"), F.col("spread")
+    family_size = F.sum(size).over(family)
+
+    def mean(value: Column) -> Column:
+        return F.sum(value * size).over(family) / family_size
+
+    pooled = {
+        "size": family_size,
+        "median": mean(median),
+        "spread": F.sqrt(mean(spread**2 + median**2) - mean(median) ** 2),
+    }
+    chosen = {
+        name: F.when(size < MIN_PEERS, of_family).otherwise(F.col(name))
+        for name, of_family in pooled.items()
+    }
+    return norms.withColumns({"rarity": F.sqrt(F.ln(F.max(size).over(family) / size)), **chosen})
+
+
 def anomaly_scores(fact: DataFrame) -> DataFrame:
     """Each trip's signed deviations, their combined `anomaly_score`, and its `main_factor`.
 
     Deviations are in units of the peers' spread. The route's own deviation grows as the route gets
     rarer than the favourite destination from the same zone.
     """
-    origin = Window.partitionBy("factor", F.floor(F.col("peers") / (MAX_ZONE_ID + 2)))
-    rarity = F.sqrt(F.ln(F.max("size").over(origin) / F.col("size")))
-    norms = materialize(_norms(fact).withColumn("rarity", rarity), "trip-norms")
+    norms = materialize(_within_families(_norms(fact)), "trip-norms")
 
     deviations = {}
-    for index, (factor, (value, group)) in enumerate(_comparisons().items()):
+    for index, (factor, (value, family, kind)) in enumerate(_comparisons().items()):
         own = norms.where(F.col("factor") == index).select(F.struct("*").alias(factor))
         norm = F.col(factor)
-        fact = fact.join(F.broadcast(own), group == norm["peers"], "left")
+        are_peers = (family == norm["family"]) & (kind == norm["kind"])
+        fact = fact.join(F.broadcast(own), are_peers, "left")
         deviation = (value - norm["median"]) / norm["spread"]
         deviations[factor] = (
             F.when(value.isNull(), MAX_DEVIATION)
@@ -96,8 +119,9 @@ def anomaly_scores(fact: DataFrame) -> DataFrame:
 
     names = {factor: f"{factor}_deviation" for factor in deviations}
     score = F.sqrt(reduce(add, (F.col(name) ** 2 for name in names.values())))
-    strongest = F.greatest(
-        *(F.struct(F.abs(name).alias("size"), F.lit(f).alias("factor")) for f, name in names.items())
+    sizes = (
+        F.struct(F.abs(name).alias("size"), F.lit(factor).alias("factor"))
+        for factor, name in names.items()
     )
     return fact.withColumns({names[factor]: value for factor, value in deviations.items()}).select(
         *NATURAL_KEY,
@@ -107,5 +131,5 @@ def anomaly_scores(fact: DataFrame) -> DataFrame:
         "tip_amount",
         *names.values(),
         score.alias("anomaly_score"),
-        strongest["factor"].alias("main_factor"),
+        F.greatest(*sizes)["factor"].alias("main_factor"),
     )

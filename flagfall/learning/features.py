@@ -19,6 +19,10 @@ class Category(NamedTuple):
     value: Column
     size: int
 
+    def number(self) -> Column:
+        """The value as an integer, with `size` in place of null."""
+        return F.coalesce(self.value, F.lit(self.size)).cast("int")
+
 
 def zone(column: str) -> Category:
     """The zone of a valid trip."""
@@ -52,12 +56,11 @@ class Features:
 
     def columns(self) -> list[Column]:
         """The inputs as plain columns, which are far smaller to cache or group than vectors."""
-        return [value.cast("double").alias(name) for name, value in self.numbers.items()] + [
-            F.coalesce(value, F.lit(size))
-            .cast("int")
-            .alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size + 1}})
-            for name, (value, size) in self.categories.items()
-        ]
+        columns = [value.cast("double").alias(name) for name, value in self.numbers.items()]
+        for name, category in self.categories.items():
+            nominal = {"type": "nominal", "num_vals": category.size + 1}
+            columns.append(category.number().alias(name, metadata={"ml_attr": nominal}))
+        return columns
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
         """Add the sparse vector `features` to rows that have the `columns`."""

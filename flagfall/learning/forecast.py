@@ -48,7 +48,9 @@ def forecast_demand(daily: DataFrame, start: date, days: int) -> DataFrame:
     )
 
 
-def backtest_demand(warehouse: Warehouse, fact: DataFrame, start: date, days: int) -> DataFrame:
+def backtest_demand(
+    warehouse: Warehouse, fact: DataFrame, start: date, days: int = 2 * WEEK
+) -> DataFrame:
     """Store the forecast beside what happened, and beside a repeat of the last known week."""
     daily = fact.groupBy("pickup_location_id", "pickup_date").count()
     daily = materialize(daily.toDF("zone_id", "day", "trips"), "zone-days")

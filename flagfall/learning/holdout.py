@@ -1,7 +1,7 @@
 """Train a model on earlier trips, store it, and judge it on the later ones."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 from typing import Protocol
 from uuid import uuid4
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import wall_clock
-from flagfall.session import cached, local_rows
+from flagfall.session import cached
 from flagfall.sources.tables import Table
 from flagfall.sources.warehouse import ANALYTICS, Warehouse
 
@@ -60,14 +60,14 @@ def report_quality(
     log.info("%s on trips from %s: %s", model, cutoff, dict(found))
     about = {"model": model, "location": location, "trained_before": cutoff}
     entries = [{**about, "metric": metric, "value": value} for metric, value in found.items()]
-    quality_log(warehouse).append(local_rows(warehouse.spark, entries, _QUALITY_LOG))
+    quality_log(warehouse).record(entries, _QUALITY_LOG)
 
 
 def train_and_score(
-    warehouse: Warehouse, model: TripModel, fact: DataFrame, cutoff: date
+    warehouse: Warehouse, fact: DataFrame, cutoff: date, make_model: Callable[[], TripModel]
 ) -> DataFrame:
     """Learn from the trips before `cutoff`; store and return the predictions for all others."""
-    is_earlier = F.col("pickup_at") < wall_clock(cutoff)
+    model, is_earlier = make_model(), F.col("pickup_at") < wall_clock(cutoff)
     location = warehouse.folder(ANALYTICS, f"{model.name}/{uuid4().hex}")
     with cached(model.training_rows(fact.where(is_earlier))) as rows:
         [(total_weight,)] = rows.agg(F.sum("weight")).collect()

@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.concurrency import concurrently
 from flagfall.functions.clock import HOURS_PER_DAY
-from flagfall.session import concurrently
 from flagfall.sources.scratch import materialize
 from flagfall.sources.warehouse import ANALYTICS, Warehouse
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.amounts import COMPONENTS
-from flagfall.functions.clock import TRIP_SECONDS, iso_weekday
+from flagfall.functions.clock import TRIP_SECONDS
 from flagfall.functions.flags import all_that_hold
-from flagfall.functions.identity import DETAILS, SORT_KEY, trip_key
+from flagfall.functions.identity import DETAILS, SORT_KEY, TRIP_KEY, nulls_last
 from flagfall.functions.validity import is_valid, passes_all_rules, rule_failures
 from flagfall.operators.staging import STAGED_TRIPS
 from flagfall.schemas import quoted
@@ -33,6 +33,15 @@ FACT_COLUMNS = (
     "total_amount",
 )
 
+# What the fact derives from a trip's natural key. Monday is day 1.
+_DERIVED = {
+    "trip_key": TRIP_KEY,
+    "pickup_date": "date(pickup_at)",
+    "pickup_hour": "hour(pickup_at)",
+    "pickup_dow": "weekday(pickup_at) + 1",
+    "trip_duration_min": f"{TRIP_SECONDS} DIV 60",
+}
+
 
 def keep_valid(staged: DataFrame) -> DataFrame:
     """The rows that pass every validity rule, repeats included."""
@@ -44,43 +53,53 @@ def rejected_rows(staged: DataFrame) -> DataFrame:
     return staged.where(~is_valid()).withColumn("failed_rules", all_that_hold(rule_failures()))
 
 
+def refile_late_rows(staged: DataFrame, months_late: int) -> DataFrame:
+    """The rows filed up to so many months after their pickup, moved to their own month.
+
+    Rows that lie further back, or ahead of their file, more likely show a wrong clock.
+    """
+    own = {"partition_year": F.year("pickup_at"), "partition_month": F.month("pickup_at")}
+    years, months = (F.col(name) - value for name, value in own.items())
+    is_real_month = F.col("partition_month").between(1, 12)
+    is_late = is_real_month & (years * 12 + months).between(1, months_late)
+    return staged.where(is_late).withColumns(own)
+
+
 def deduplicate(valid: DataFrame, tie_break: Sequence[str]) -> DataFrame:
     """One row per natural key: the key, and the `tie_break` columns of its lowest copy.
 
-    Both plans discard losing copies before the shuffle, so a trip that was sent a billion times
-    contributes one row per input task.
+    As an aggregation this discards losing copies before the shuffle, so a trip that was sent a
+    billion times contributes one row per input task.
     """
-    tie_break = list(map(quoted, tie_break))
-    copies = valid.selectExpr(*SORT_KEY, *tie_break)
     if not tie_break:
-        return copies.distinct()
-    best_first = ", ".join(f"{name} NULLS LAST" for name in tie_break)
-    copy_no = f"row_number() OVER (PARTITION BY {', '.join(SORT_KEY)} ORDER BY {best_first})"
-    return copies.withColumn("copy_no", F.expr(copy_no)).where("copy_no = 1").drop("copy_no")
+        return valid.selectExpr(*SORT_KEY).distinct()
+    winners = valid.groupBy(*SORT_KEY).agg(F.min(nulls_last(tie_break)).alias("best"))
+    return winners.selectExpr(*SORT_KEY, *(f"best.{quoted(name)}" for name in tie_break))
+
+
+def tie_break_columns(staged: DataFrame, details: Collection[str] | None = None) -> list[str]:
+    """The columns that rank the copies of a trip. Those that Bronze has gained come last.
+
+    With `details`, the list ends at the last of those: later columns cannot change their values.
+    """
+    columns = [*DETAILS, *(name for name in staged.columns if name not in STAGED_TRIPS)]
+    if details is None:
+        return columns
+    return columns[: max((columns.index(name) + 1 for name in details), default=0)]
 
 
-def tie_break_columns(staged: DataFrame) -> list[str]:
-    """The columns that rank the copies of a trip. Those that Bronze has gained come last."""
-    return [*DETAILS, *(name for name in staged.columns if name not in STAGED_TRIPS)]
+def as_fact(trips: DataFrame) -> DataFrame:
+    """De-duplicated trips with their key and time columns, in the fact's column order."""
+    kept = {name: quoted(name) for name in trips.columns}
+    columns = kept | {name: f"{source} AS {name}" for name, source in _DERIVED.items()}
+    in_order = dict.fromkeys([*FACT_COLUMNS, *kept])
+    return trips.selectExpr(*(columns[name] for name in in_order if name in columns))
 
 
 def trip_fact(staged: DataFrame, details: Collection[str] | None = None) -> DataFrame:
-    """The trip fact of some staged rows.
+    """The trip fact of some staged rows: one row per valid trip.
 
-    A report that reads few of the columns in `DETAILS` can name them in `details`. Columns that
-    come later in the tie-break cannot change their values, so these are neither read nor shuffled.
+    A report that reads few of the columns in `DETAILS` can name them in `details`, so that the
+    others are neither read nor shuffled.
     """
-    tie_break = tie_break_columns(staged)
-    if details is not None:
-        tie_break = tie_break[: max((tie_break.index(name) + 1 for name in details), default=0)]
-    trips = deduplicate(keep_valid(staged), tie_break).withColumns(
-        {
-            "trip_key": trip_key(),
-            "pickup_date": F.expr("date(pickup_at)"),
-            "pickup_hour": F.hour("pickup_at"),
-            "pickup_dow": iso_weekday("pickup_at"),
-            "trip_duration_min": F.expr(f"{TRIP_SECONDS} DIV 60"),
-        }
-    )
-    in_order = dict.fromkeys([*FACT_COLUMNS, *tie_break])
-    return trips.selectExpr(*(quoted(name) for name in in_order if name in trips.columns))
+    return as_fact(deduplicate(keep_valid(staged), tie_break_columns(staged, details)))

@@ -1,32 +1,44 @@
 """What a new delivery would change, and what an incremental load would miss of it."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import month_start
 from flagfall.functions.flags import all_that_hold, first_that_holds
 from flagfall.functions.identity import DETAILS, NATURAL_KEY, SORT_KEY, nulls_last
-from flagfall.operators.joins import join_null_safe
+from flagfall.operators.cleaning import as_fact, deduplicate, keep_valid, tie_break_columns
+from flagfall.sources.scratch import materialize
+
+
+def _both_editions(held: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The valid ones among the staged rows of both sides, told apart by `is_held`."""
+    old = held.withColumn("is_held", F.lit(True))
+    new = delivered.withColumn("is_held", F.lit(False))
+    return keep_valid(old.unionByName(new, allowMissingColumns=True))
+
 
+def fact_after_merge(held: DataFrame, delivered: DataFrame, details: Collection[str]) -> DataFrame:
+    """The fact that merging a delivery would leave, from staged rows and in one shuffle."""
+    delivered_first = ["is_held", *tie_break_columns(held, details)]
+    return as_fact(deduplicate(_both_editions(held, delivered), delivered_first).drop("is_held"))
 
-def edition_diff(old_valid: DataFrame, new_valid: DataFrame) -> DataFrame:
-    """The trips that a new edition adds, withdraws or changes, given the valid rows of both.
+
+def edition_diff(held: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The trips that a new edition adds, withdraws or changes, given the staged rows of both.
 
     One aggregation picks each side's winning copy and pairs them, so rows are shuffled once.
     """
-    is_new, old, new = F.col("is_new"), F.col("old"), F.col("new")
-    editions = old_valid.withColumn("is_new", F.lit(False)).unionByName(
-        new_valid.withColumn("is_new", F.lit(True)), allowMissingColumns=True
-    )
+    is_held, old, new = F.col("is_held"), F.col("old"), F.col("new")
     change_type = first_that_holds({"added": old.isNull(), "withdrawn": new.isNull()}, "changed")
-    differing = all_that_hold(
-        {name: F.expr(f"NOT old.value_{n} <=> new.value_{n}") for n, name in enumerate(DETAILS)}
-    )
+    differing = all_that_hold({name: F.expr(f"NOT old.{name} <=> new.{name}") for name in DETAILS})
     return (
-        editions.groupBy(*SORT_KEY)
+        _both_editions(held, delivered)
+        .groupBy(*SORT_KEY)
         .agg(
-            F.min(F.when(~is_new, nulls_last(DETAILS))).alias("old"),
-            F.min(F.when(is_new, nulls_last(DETAILS))).alias("new"),
+            F.min(F.when(is_held, nulls_last(DETAILS))).alias("old"),
+            F.min(F.when(~is_held, nulls_last(DETAILS))).alias("new"),
         )
         .where(~old.eqNullSafe(new))
         .select(
@@ -37,23 +49,22 @@ def edition_diff(old_valid: DataFrame, new_valid: DataFrame) -> DataFrame:
     )
 
 
-def missed_by_mark(loaded: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Incoming trips that are not loaded and never will be, as they are not after the mark."""
+def new_trips(held: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The natural keys of the delivered trips that are not held, from staged rows."""
+    sides = _both_editions(held, delivered).groupBy(*NATURAL_KEY)
+    return sides.agg(F.bool_or("is_held").alias("is_held")).where("NOT is_held").drop("is_held")
+
+
+def missed_by_mark(new: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The `new` trips that are not after the latest `loaded` pickup, each with a `reason`."""
     month, pickup, mark = month_start("pickup_at"), F.col("pickup_at"), F.col("mark")
-    # Valid trips have four-digit years, which bounds both lists of months.
-    loaded_months = loaded.groupBy(month.alias("month")).agg(F.max(pickup).alias("last_pickup"))
-    delivered_months = incoming.select(month.alias("month")).distinct()
-    comparable = loaded.select(*NATURAL_KEY).join(
-        F.broadcast(delivered_months), month == F.col("month"), "left_semi"
-    )
-    behind = (
-        incoming.select(*NATURAL_KEY)
-        .withColumn("mark", loaded_months.agg(F.max("last_pickup")).scalar())
-        .where(~(pickup > mark).eqNullSafe(True))
-    )
+    # Valid trips have four-digit years, so there are at most 120,000 months.
+    months = loaded.groupBy(month.alias("month")).agg(F.max(pickup).alias("last_pickup"))
+    months = materialize(months, "loaded-months")
     reasons = {"at_mark": pickup == mark, "month_not_loaded": F.isnull("last_pickup")}
     return (
-        join_null_safe(behind, comparable, NATURAL_KEY, "left_anti")
-        .join(F.broadcast(loaded_months), month == F.col("month"), "left")
+        new.withColumn("mark", months.agg(F.max("last_pickup")).scalar())
+        .where(~(pickup > mark).eqNullSafe(True))
+        .join(F.broadcast(months), month == F.col("month"), "left")
         .select(*NATURAL_KEY, first_that_holds(reasons, otherwise="late").alias("reason"))
     )

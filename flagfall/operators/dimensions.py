@@ -40,6 +40,8 @@ FOREIGN_KEYS = {
     "dropoff_location_id": "dim_zone",
 }
 
+EXPORTED_MEASURES = ("trip_distance", "fare_amount", "tip_amount")
+
 
 def calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """The date dimension: one row per day from `first` to `last`."""
@@ -57,6 +59,13 @@ def calendar(spark: SparkSession, first: date = FIRST_DAY, last: date = LAST_DAY
     )
 
 
+def calendar_coverage(fact: DataFrame, days: DataFrame) -> DataFrame:
+    """Every day of the calendar or the fact, with its `trips` and whether it is `in_calendar`."""
+    daily = fact.groupBy(F.col("pickup_date").alias("date_key")).agg(F.count("*").alias("trips"))
+    listed = days.withColumn("in_calendar", F.lit(True))
+    return listed.join(daily, "date_key", "full").fillna({"in_calendar": False, "trips": 0})
+
+
 def all_dimensions(spark: SparkSession, lookups: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The five dimensions by name."""
     return {
@@ -82,4 +91,4 @@ def labelled_trips(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> Data
         lookup = dimensions[dimension].select(*names).withColumnsRenamed(names)
         fact = fact.join(broadcast_if_small(lookup), column, "left")
     label_columns = [name for wanted in labels.values() for name in wanted.values()]
-    return fact.select(*NATURAL_KEY, *label_columns, "trip_distance", "fare_amount", "tip_amount")
+    return fact.select(*NATURAL_KEY, *label_columns, *EXPORTED_MEASURES)

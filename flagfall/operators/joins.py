@@ -1,6 +1,4 @@
-"""Join helpers."""
-
-from collections.abc import Sequence
+"""Broadcasting behind a check of size."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,10 +17,3 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     A larger one is joined by shuffle, where adaptive execution splits the hot codes.
     """
     return F.broadcast(lookup) if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES else lookup
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """An inner or left join on columns in which null equals null."""
-    renamed = {name: f"_right_{name}" for name in on}
-    equal = F.expr(" AND ".join(f"{name} <=> {other}" for name, other in renamed.items()))
-    return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())

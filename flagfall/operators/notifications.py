@@ -1,16 +1,13 @@
-"""Ingest decisions from object-store notifications, and comparisons of bucket inventories."""
+"""Ingest decisions from object-store notifications, which may be repeated or broken."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions import object_keys as keys
-from flagfall.functions.flags import first_that_holds
 
 _RECORD = "s3 struct<bucket: struct<name: string>, object: struct<key: string>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_HTTP_OK = 200
-
 
 def _records_as(element_type: str) -> Column:
     """The list of records in a body, or null if the body is not JSON with such a list."""
@@ -109,37 +106,3 @@ def daily_outcomes(decisions: DataFrame) -> DataFrame:
         F.count_distinct("message_id").alias("messages"),
         F.sum(admitted_size).alias("admitted_bytes"),
     )
-
-
-def sound_landing_files(objects: DataFrame) -> DataFrame:
-    """The objects that ingest would admit, with their path split into bucket and key."""
-    parts = F.split("object_path", "/", 2)
-    return objects.select(
-        F.get(parts, 0).alias("bucket_name"),
-        F.get(parts, 1).alias("object_key"),
-        "size_bytes",
-        "modified_at",
-    ).where(keys.is_monthly_file(F.col("object_key")) & (F.col("size_bytes") > 0))
-
-
-def unannounced_files(objects: DataFrame, messages: DataFrame) -> DataFrame:
-    """Sound landing files that no message mentions."""
-    announced = announced_files(messages).select("bucket_name", "object_key").distinct()
-    return sound_landing_files(objects).join(announced, announced.columns, "left_anti")
-
-
-def files_to_fetch(listing: DataFrame, objects: DataFrame) -> DataFrame:
-    """Published files that are not held, or not at the size of their latest successful check."""
-    published = (
-        listing.where((F.col("http_status") == _HTTP_OK) & F.isnotnull("content_length"))
-        .groupBy("bucket_name", "file_name")
-        .agg(F.max(F.struct("checked_at", "content_length"))["content_length"].alias("remote_size"))
-    )
-    held = objects.select("object_path", F.col("size_bytes").alias("held_size"))
-    held_path = F.concat("bucket_name", F.lit(f"/{keys.LANDING_PREFIX}"), "file_name")
-    reason = first_that_holds({"missing": F.isnull("object_path")}, otherwise="size_differs")
-    return (
-        published.join(held, held_path == F.col("object_path"), "left")
-        .where(~F.col("held_size").eqNullSafe(F.col("remote_size")))
-        .select("bucket_name", "file_name", reason.alias("reason"), "remote_size", "held_size")
-    )

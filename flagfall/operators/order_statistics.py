@@ -22,14 +22,23 @@ def percentile_position(percent: Column | int, size: Column) -> Column:
     return whole_quotient(size * percent + 99, 100)
 
 
-def with_running_counts(bands: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """To each `band` and its `count`, add the rows `before` it and the `size` of its group."""
+def with_running_counts(
+    bands: DataFrame, keys: Sequence[str], totals: Sequence[str] = ()
+) -> DataFrame:
+    """To each `band` and its `count`, add the rows `before` it and the `size` of its group.
+
+    The columns in `totals` are replaced by their sums over the group.
+    """
     in_order = Window.partitionBy(*keys).orderBy("band")
     through = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     rows = F.col("count")
     return bands.withColumns(
-        {"before": F.sum(rows).over(through) - rows, "size": F.sum(rows).over(whole)}
+        {
+            "before": F.sum(rows).over(through) - rows,
+            "size": F.sum(rows).over(whole),
+            **{name: F.sum(name).over(whole) for name in totals},
+        }
     )
 
 
@@ -39,31 +48,43 @@ def band_holding(bands: DataFrame, position: Column) -> DataFrame:
     return within.where(F.col("position").between(1, F.col("count")))
 
 
-def exact_percentiles(rows: DataFrame, keys: Sequence[str], percents: Column) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, keys: Sequence[str], percents: Column, totals: Sequence[str] = ()
+) -> DataFrame:
     """Per group and `percent` in the array `percents`: the group's `size` and that `value`.
 
-    `rows` has the keys, which are never null, and a double `value` that is at least 0.
+    `rows` has the keys, which are never null, and a double `value` that is at least 0. The columns
+    in `totals` are summed per group on the way, which spares a caller another pass.
     """
     value, low, high = F.col("value"), F.col("low"), F.col("high")
-    target = [*keys, "percent", "group_size"]
-
-    def count_bands(values: DataFrame, group: Sequence[str], band: Column) -> DataFrame:
-        bands = values.groupBy(*group, F.floor(band * _BANDS).alias("band")).agg(
-            F.count("*").alias("count"), F.min(value).alias("low"), F.max(value).alias("high")
-        )
-        return with_running_counts(bands, group)
+    target = [*keys, "percent", "group_size", *totals]
 
     def narrowed(bands: DataFrame, position: Column) -> DataFrame:
         return band_holding(bands, position).select(*target, "position", "low", "high")
 
-    first = count_bands(rows, keys, F.log1p(value)).select(
+    first = _count_bands(rows, keys, F.log1p(value), totals).select(
         "*", F.col("size").alias("group_size"), F.explode(percents).alias("percent")
     )
     position = percentile_position(F.col("percent"), F.col("size"))
     found = materialize(narrowed(first, position), "percentiles")
     while not (unsettled := found.where(low < high)).isEmpty():
-        inside = rows.join(broadcast_if_small(unsettled), list(keys)).where(value.between(low, high))
-        finer = count_bands(inside, [*target, "position"], (value - low) / (high - low))
+        candidates = rows.select(*keys, value).join(broadcast_if_small(unsettled), list(keys))
+        inside = candidates.where(value.between(low, high))
+        finer = _count_bands(inside, [*target, "position"], (value - low) / (high - low))
         settled = found.where(low == high)
         found = materialize(settled.union(narrowed(finer, F.col("position"))), "percentiles")
-    return found.select(*keys, "percent", F.col("group_size").alias("size"), low.alias("value"))
+    size = F.col("group_size").alias("size")
+    return found.select(*keys, "percent", size, *totals, low.alias("value"))
+
+
+def _count_bands(
+    rows: DataFrame, keys: Sequence[str], scale: Column, totals: Sequence[str] = ()
+) -> DataFrame:
+    """The `count` and the `low` and `high` value in each of the bands that divide `scale`."""
+    bands = rows.groupBy(*keys, F.floor(scale * _BANDS).alias("band")).agg(
+        F.count("*").alias("count"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
+        *(F.sum(name).alias(name) for name in totals),
+    )
+    return with_running_counts(bands, keys, totals)

@@ -3,21 +3,19 @@
 The projections are SQL text because they also define the catalog's staging views.
 """
 
-import re
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from flagfall.functions.amounts import COMPONENTS
 from flagfall.schemas import BRONZE, quoted
 
 
 def _digits_as_int(column: str, digits: int) -> str:
-    number = f"try_cast({column} AS int)"
-    # A number that fills the width leaves no room for a sign or a space, which spares the trim.
-    only_digits = f"{number} >= {10 ** (digits - 1)} OR btrim({column}, '0123456789') = ''"
-    return f"CASE WHEN octet_length({column}) = {digits} AND ({only_digits}) THEN {number} END"
+    """SQL for a text of exactly so many ASCII digits as an integer, and null for any other."""
+    # A cast accepts a sign or white space only at the ends, which the zeros take up.
+    number = f"try_cast(concat('0', {column}, '0') AS int) DIV 10"
+    return f"CASE WHEN octet_length({column}) = {digits} THEN int({number}) END"
 
 
 # Each staged column and what it is in the raw table.
@@ -43,16 +41,6 @@ STAGED_ZONES = {
 }
 
 
-def partition_number() -> Column:
-    """A staged row's partition as the integer YYYYMM. A filter on it prunes partitions."""
-    return F.expr("partition_year * 100 + partition_month")
-
-
-def period_number(period: tuple[str, str]) -> int | None:
-    """The `partition_number` of the rows of a (year, month) partition."""
-    return int("".join(period)) if re.fullmatch("[0-9]{4}/[0-9]{2}", "/".join(period)) else None
-
-
 def select_list(staged: Mapping[str, str], carried: Iterable[str] = ()) -> list[str]:
     """The SQL expressions of a staging model, followed by raw columns carried along."""
     return [f"{source} AS {name}" for name, source in staged.items()] + list(map(quoted, carried))

@@ -2,19 +2,29 @@
 
 from collections.abc import Callable
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from flagfall.concurrency import JobPool
 from flagfall.functions.clock import month_number
 from flagfall.functions.object_keys import file_period
-from flagfall.operators.cleaning import trip_fact
-from flagfall.operators.staging import period_number, stage_trips
-from flagfall.plans.fact_loads import after_mark, high_water_mark, merge_delivery
+from flagfall.functions.periods import (
+    Period,
+    filed_under,
+    from_period,
+    in_periods,
+    period_number,
+    through_period,
+)
+from flagfall.operators.cleaning import deduplicate, keep_valid, trip_fact
+from flagfall.operators.staging import stage_trips
+from flagfall.plans.fact_loads import after_mark, merge_delivery
 from flagfall.plans.ingest import UPLOAD_ORDER, admissible
 from flagfall.schemas import PARTITION
-from flagfall.session import JobPool, local_rows
-from flagfall.sources.bronze import Bronze, Period, in_periods
+from flagfall.session import local_rows
+from flagfall.sources.bronze import Bronze
 from flagfall.sources.landing import read_upload
 from flagfall.sources.tables import Draft, Table
 from flagfall.sources.upserts import absent_from
@@ -38,12 +48,23 @@ _UPLOAD_LOG = {
     **_FACT_STATE,
 }
 
-# By month: its trips and its latest pickup.
-_MonthFigures = dict[int, tuple[int, datetime]]
+
+class _Extent(NamedTuple):
+    """How many trips there are, and the latest pickup among them."""
+
+    trips: int = 0
+    latest: datetime | None = None
+
+    def __add__(self, other: "_Extent") -> "_Extent":
+        pickups = filter(None, (self.latest, other.latest))
+        return _Extent(self.trips + other.trips, max(pickups, default=None))
+
+    def as_fact_state(self) -> dict[str, object]:
+        return {"fact_rows": self.trips, "high_water_mark": self.latest}
 
 
 def backfill(
-    bronze: DataFrame,
+    raw: DataFrame,
     fact: Table,
     log: Table,
     first: Period | None = None,
@@ -55,29 +76,27 @@ def backfill(
     A month is restated, not appended, so a load that was written but never logged is simply done
     again. `on_loaded` hears the number of each load, and how many are left, once it is written.
     """
-    pending = _unlogged_partitions(bronze, log, first, last)
-    done, held = _last_entry(log)["load_no"], _month_figures(fact, fact.state())
+    pending = _unlogged_partitions(raw, log, first, last)
+    done, held = _last_entry(log)["load_no"], _extent_by_month(fact, fact.state())
 
-    def prepare(period: Period) -> tuple[Period, Draft, _MonthFigures]:
-        draft = fact.draft(trip_fact(stage_trips(bronze.where(in_periods([period])))))
-        return period, draft, _month_figures(fact, draft)
+    def prepare(period: Period) -> tuple[Period, Draft, _Extent]:
+        draft = fact.draft(trip_fact(stage_trips(raw.where(in_periods([period])))))
+        return period, draft, _extent(fact.read_draft(draft))
 
     with JobPool(fact.spark, STEPS_AHEAD) as pool:
         prepared = pool.map_ahead(prepare, pending)
         for load_no, (period, draft, loaded) in enumerate(prepared, start=done + 1):
-            month = period_number(period)
-            fact.commit(draft, dropping=fact.state().folders_in([month]))
+            month, state = period_number(period), fact.state()
+            fact.commit(draft, dropping=state.folders_in([month]), onto=state)
             if on_loaded:
                 on_loaded(load_no, done + len(pending) - load_no)
-            held.pop(month, None)
-            held |= loaded
+            held[month] = loaded
             entry = {
                 **dict(zip(PARTITION, period, strict=True)),
                 "load_no": load_no,
                 "bronze_rows": pending[period],
-                "loaded_trips": sum(trips for trips, _ in loaded.values()),
-                "fact_rows": sum(trips for trips, _ in held.values()),
-                "high_water_mark": max((latest for _, latest in held.values()), default=None),
+                "loaded_trips": loaded.trips,
+                **sum(held.values(), _Extent()).as_fact_state(),
             }
             log.record([entry], _MONTH_LOG)
     return log.read() if log.exists() else local_rows(log.spark, [], _MONTH_LOG)
@@ -86,49 +105,53 @@ def backfill(
 def load_upload_by_upload(uploads: DataFrame, bronze: Bronze, fact: Table, log: Table) -> DataFrame:
     """Promote each new admitted upload in turn, load the fact behind its mark, and return the log.
 
-    A month that arrives after a later one inserts nothing; the log shows where that happened.
+    This is how the feed runs day to day, and the log shows what that costs: a repeated upload, or
+    a month that arrives after a later one, has `clean_trips` but none `inserted`.
     """
     spark, columns = bronze.spark, bronze.columns()
     pending = absent_from(log, admissible(uploads), ["upload_id"])
     pending = pending.withColumns(file_period(F.col("object_key"))).collect()
     pending.sort(key=lambda upload: [upload[name] for name in UPLOAD_ORDER])
 
-    def prepare(upload: Row) -> tuple[Row, DataFrame, int] | None:
+    def prepare(upload: Row) -> tuple[int, Period, DataFrame, _Extent] | None:
         if (rows := read_upload(spark, upload["path"], columns)) is None:
             return None
-        rows = rows.withColumns({name: F.lit(upload[name]) for name in PARTITION})
-        return upload, rows, trip_fact(stage_trips(rows), details=()).count()
-
-    entry = _last_entry(log)
-    with JobPool(spark, STEPS_AHEAD) as pool:
-        state = _fact_state(fact)
-        for upload, rows, clean_trips in filter(None, pool.map_ahead(prepare, pending)):
-            period = (upload["year"], upload["month"])
-            bronze.replace_month(period, rows, is_empty=not clean_trips and rows.isEmpty())
-            if clean_trips:
-                staged, mark = stage_trips(rows), state["high_water_mark"]
-                merge = merge_delivery(fact, after_mark(staged, mark) if fact.exists() else staged)
-                state = _fact_state(fact) if merge.incoming.folders else state
+        period = (upload["year"], upload["month"])
+        raw = filed_under(rows, period)
+        trips = deduplicate(keep_valid(stage_trips(raw)), tie_break=())
+        return upload["upload_id"], period, raw, _extent(trips)
+
+    entry, held = _last_entry(log), _extent(fact.read()) if fact.exists() else _Extent()
+    with JobPool(spark, STEPS_AHEAD) as pool, JobPool(spark, 1) as promoter:
+        for upload_id, period, raw, clean in filter(None, pool.map_ahead(prepare, pending)):
+            is_empty = not clean.trips and raw.isEmpty()
+            promotion = promoter.submit(bronze.replace_month, period, raw, is_empty)
+            if clean.trips and (held.latest is None or clean.latest > held.latest):
+                merge = merge_delivery(fact, after_mark(raw, held.latest) if fact.exists() else raw)
+                # The next mark lies in what was just stored, so the rest is not read again.
+                held += _extent(fact.read_draft(merge.incoming))
+            promotion.result()
             entry = {
-                "upload_id": upload["upload_id"],
+                "upload_id": upload_id,
                 "load_no": entry["load_no"] + 1,
-                "clean_trips": clean_trips,
-                "inserted": state["fact_rows"] - entry["fact_rows"],
-                **state,
+                "clean_trips": clean.trips,
+                # Measured against the log, this is right even if the load ran before a stop.
+                "inserted": held.trips - entry["fact_rows"],
+                **held.as_fact_state(),
             }
             log.record([entry], _UPLOAD_LOG)
     return log.read() if log.exists() else local_rows(spark, [], _UPLOAD_LOG)
 
 
 def _unlogged_partitions(
-    bronze: DataFrame, log: Table, first: Period | None, last: Period | None
+    raw: DataFrame, log: Table, first: Period | None, last: Period | None
 ) -> dict[Period, int]:
     """The partitions still to load, in order, with their row counts."""
     if first:
-        bronze = bronze.where(F.array(*PARTITION) >= F.lit(list(first)))
+        raw = raw.where(from_period(first))
     if last:
-        bronze = bronze.where(F.array(*PARTITION) <= F.lit(list(last)))
-    sizes = absent_from(log, bronze.groupBy(*PARTITION).count(), [*PARTITION])
+        raw = raw.where(through_period(last))
+    sizes = absent_from(log, raw.groupBy(*PARTITION).count(), [*PARTITION])
     return {(year, month): rows for year, month, rows in sorted(sizes.collect())}
 
 
@@ -138,17 +161,14 @@ def _last_entry(log: Table) -> dict:
     return {"load_no": 0, "fact_rows": 0}
 
 
-def _month_figures(fact: Table, trips: Draft) -> _MonthFigures:
-    if not trips.folders:
-        return {}
-    months = fact.read_folders(trips.folders, trips.columns).groupBy(month_number("pickup_date"))
-    figures = months.agg(F.count("*"), F.max("pickup_at")).collect()
-    return {month: (count, latest) for month, count, latest in figures}
+def _extent(trips: DataFrame) -> _Extent:
+    [found] = trips.selectExpr("count(*)", "max(pickup_at)").collect()
+    return _Extent(*found)
 
 
-def _fact_state(fact: Table) -> dict:
-    if not fact.exists():
-        return {"fact_rows": 0, "high_water_mark": None}
-    with JobPool(fact.spark) as pool:
-        mark = pool.submit(high_water_mark, fact)
-        return {"fact_rows": fact.read().count(), "high_water_mark": mark.result()}
+def _extent_by_month(fact: Table, stored: Draft) -> dict[int | None, _Extent]:
+    if not stored.folders:
+        return {}
+    months = fact.read_draft(stored).groupBy(month_number("pickup_at"))
+    found = months.agg(F.count("*"), F.max("pickup_at")).collect()
+    return {month: _Extent(trips, latest) for month, trips, latest in found}

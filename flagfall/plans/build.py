@@ -5,16 +5,17 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import Future
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.concurrency import JobPool
 from flagfall.operators.dimensions import FIRST_DAY, LAST_DAY
 from flagfall.plans.ingest import ingest_landing, ingest_log
 from flagfall.plans.models import MODELS, BuildInputs, Model
 from flagfall.plans.quality import SKIPPED, ModelReport, check_model, verdict
-from flagfall.session import JobPool
-from flagfall.sources.bronze import RawTable
+from flagfall.sources.bronze import Bronze, RawTable
 from flagfall.sources.tables import Table
 from flagfall.sources.warehouse import AUDIT, Warehouse
 
@@ -78,7 +79,7 @@ def build_warehouse(
     run = BuildInputs(warehouse, bronze, lookups, full_refresh, calendar_days)
     has_input = bronze.is_present()
     if not has_input:
-        log.error("Bronze at %s has no partition; ingest a month first", bronze.location)
+        log.error("%s has no partition; ingest a month first", bronze.name)
 
     def build(model: Model, earlier: Mapping[str, Future[ModelReport]]) -> ModelReport:
         needed = [earlier[name].result() for name in model.depends_on]
@@ -104,12 +105,13 @@ def ingest_and_build(
     landing: str,
     warehouse: Warehouse,
     lookups: Mapping[str, DataFrame],
-    bronze_location: str | None = None,
+    bronze: Bronze | None = None,
+    **options: Any,
 ) -> BuildReport:
-    """Everything from uploaded files to checked marts."""
-    bronze = warehouse.bronze(bronze_location)
+    """Everything from uploaded files to checked marts. `options` are those of `build_warehouse`."""
+    bronze = bronze or warehouse.bronze()
     ingest_landing(landing, bronze, ingest_log(warehouse))
-    return build_warehouse(warehouse, bronze, lookups)
+    return build_warehouse(warehouse, bronze, lookups, **options)
 
 
 def _skip(warehouse: Warehouse, model: Model) -> ModelReport:

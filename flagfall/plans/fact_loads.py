@@ -1,24 +1,33 @@
-"""The ways to load the stored trip fact. Each is one commit, and doing it twice changes nothing.
+"""The ways to load the stored trip fact from raw Bronze rows.
 
-A valid trip lies in the month of its Bronze partition, and its pickup time is part of its key. So
-months are independent, and a load reads and writes only those that its rows cover.
+Each load is one commit, and doing it twice changes nothing. A valid trip lies in the month of its
+Bronze partition, and its pickup time is part of its key. So months are independent, and a load
+reads and writes only those that its rows cover.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import datetime
 from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.concurrency import concurrently
 from flagfall.functions.clock import wall_clock
-from flagfall.operators.cleaning import tie_break_columns, trip_fact
-from flagfall.operators.joins import estimated_bytes
-from flagfall.operators.staging import partition_number, period_number
-from flagfall.session import concurrently
-from flagfall.sources.bronze import Period
+from flagfall.functions.periods import (
+    Period,
+    from_period,
+    in_periods,
+    period_number,
+    period_of,
+    periods_in,
+)
+from flagfall.operators.cleaning import refile_late_rows, tie_break_columns, trip_fact
+from flagfall.operators.staging import stage_trips
+from flagfall.sources.bronze import stored_bytes
+from flagfall.sources.scratch import materialize
 from flagfall.sources.tables import Table
-from flagfall.sources.upserts import Merge, upsert
+from flagfall.sources.upserts import Merge, insert_absent, upsert
 
 KEY = ("trip_key",)
 
@@ -32,60 +41,67 @@ def high_water_mark(fact: Table) -> datetime | None:
     return fact.read([max(months)]).agg(F.max("pickup_at")).first()[0] if months else None
 
 
-def after_mark(staged: DataFrame, mark: datetime | None) -> DataFrame:
+def after_mark(raw: DataFrame, mark: datetime | None) -> DataFrame:
     """The rows that could be valid trips after the mark. Earlier partitions are not opened."""
     if mark is None:
-        return staged.where(F.lit(False))
-    is_recent = partition_number() >= mark.year * 100 + mark.month
-    return staged.where(is_recent & (F.col("pickup_at") > wall_clock(mark)))
+        return raw.where(F.lit(False))
+    is_later = F.col("tpep_pickup_datetime") > wall_clock(mark)
+    return raw.where(from_period(period_of(mark))).where(is_later)
 
 
-def fact_in_passes(staged: DataFrame, pass_bytes: int = PASS_BYTES) -> list[DataFrame]:
-    """The fact of some staged rows, in parts of whole months.
+def fact_in_passes(raw: DataFrame, pass_bytes: int = PASS_BYTES) -> list[DataFrame]:
+    """The fact of some raw rows, in parts of whole months.
 
     Trips are written straight from the shuffle that de-duplicates them, where each task holds some
     of every month. Taking a large input a few months at a time keeps the files large without a
     second shuffle.
     """
-    size = estimated_bytes(staged.where(partition_number().isNotNull()))
-    if size <= pass_bytes:
-        return [trip_fact(staged)]
-    found = staged.select(partition_number()).dropna().distinct().collect()
-    months = sorted(month for (month,) in found)
-    groups = list(batched(months, max(1, len(months) * pass_bytes // size))) or [()]
-    return [trip_fact(staged.where(partition_number().isin(*group))) for group in groups]
+    parts = [raw]
+    if (size := stored_bytes(raw)) > pass_bytes and (periods := periods_in(raw)):
+        months_per_pass = max(1, len(periods) * pass_bytes // size)
+        parts = [raw.where(in_periods(group)) for group in batched(periods, months_per_pass)]
+    return [trip_fact(stage_trips(part)) for part in parts]
 
 
-def rebuild(fact: Table, staged: DataFrame) -> None:
+def rebuild(fact: Table, raw: DataFrame) -> None:
     """Build the fact from scratch."""
-    fact.replace(*fact_in_passes(staged))
+    fact.replace(*fact_in_passes(raw))
 
 
-def load_incrementally(fact: Table, staged: DataFrame) -> None:
+def load_incrementally(fact: Table, raw: DataFrame) -> None:
     """Build an absent fact in full; otherwise merge in the trips strictly after its mark.
 
     Late trips are not loaded, and a fact without rows has no mark and loads nothing. A column that
     the fact lacks is appended to it.
     """
     if fact.exists():
-        merge_delivery(fact, after_mark(staged, high_water_mark(fact)))
+        merge_delivery(fact, after_mark(raw, high_water_mark(fact)))
     else:
-        rebuild(fact, staged)
+        rebuild(fact, raw)
 
 
-def merge_delivery(fact: Table, staged: DataFrame) -> Merge:
+def merge_delivery(fact: Table, raw: DataFrame) -> Merge:
     """Replace the stored trips that a delivery repeats, and insert the others however old."""
-    return upsert(fact, trip_fact(staged), KEY)
+    return upsert(fact, trip_fact(stage_trips(raw)), KEY)
 
 
-def merge_best_copies(fact: Table, staged: DataFrame) -> Merge:
+def merge_best_copies(fact: Table, raw: DataFrame) -> Merge:
     """Merge so that the tie-break, not the order of arrival, decides which copy is stored."""
+    staged = stage_trips(raw)
     return upsert(fact, trip_fact(staged), KEY, tie_break_columns(staged))
 
 
-def restate_months(fact: Table, staged: DataFrame, periods: Iterable[Period]) -> None:
-    """Replace the trips of some partitions by those in `staged`, even if none remains."""
-    months = set(map(period_number, periods)) - {None}
-    parts = fact_in_passes(staged.where(partition_number().isin(months)))
-    drafts = concurrently(fact.spark, fact.draft, parts)
-    fact.commit(*drafts, dropping=fact.state().folders_in(months))
+def restate_months(fact: Table, raw: DataFrame, periods: Collection[Period]) -> None:
+    """Replace the trips of some partitions by those in `raw`, even if none remains."""
+    drafts = concurrently(fact.spark, fact.draft, fact_in_passes(raw.where(in_periods(periods))))
+    state = fact.state()
+    fact.commit(*drafts, dropping=state.folders_in(set(map(period_number, periods))), onto=state)
+
+
+def recover_late_trips(fact: Table, raw: DataFrame, months_late: int) -> DataFrame:
+    """Insert the sound trips that came in a later month's file, and return those that were new.
+
+    A trip that its own month delivered keeps the values that it has there.
+    """
+    late = materialize(trip_fact(refile_late_rows(stage_trips(raw), months_late)), "late-trips")
+    return insert_absent(fact, late, KEY)

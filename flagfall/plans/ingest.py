@@ -5,10 +5,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+from flagfall.concurrency import concurrently
 from flagfall.functions import object_keys as keys
 from flagfall.operators.profiling import partition_summary
 from flagfall.schemas import PARTITION
-from flagfall.session import concurrently, local_rows
+from flagfall.session import local_rows
 from flagfall.sources.bronze import Bronze
 from flagfall.sources.landing import list_uploads, read_upload
 from flagfall.sources.tables import Table
@@ -43,7 +44,7 @@ def ingest(uploads: DataFrame, bronze: Bronze, log: Table) -> DataFrame:
     pending = absent_from(log, uploads, ["upload_id"])
     contents = _open_admissible(pending, bronze)
     draft = log.draft(_log_entries(pending, contents, log))
-    entries = log.read_folders(draft.folders, draft.columns)
+    entries = log.read_draft(draft)
 
     def promote(winner: Row) -> None:
         rows, row_count = contents[winner["upload_id"]]
@@ -98,7 +99,7 @@ def _log_entries(pending: DataFrame, contents: dict[int, _Content], log: Table)
     )
     admitted, outcome = F.isnotnull("row_count"), keys.admission_outcome(key, F.col("size_bytes"))
     unreadable = (outcome == keys.ADMITTED) & ~admitted
-    period = (F.when(admitted, digits).alias(name) for name, digits in keys.file_period(key).items())
+    period = (F.when(admitted, text).alias(name) for name, text in keys.file_period(key).items())
     entries = (
         pending.distinct()
         .join(counts, "upload_id", "left")

@@ -1,6 +1,6 @@
 """The eleven models of the warehouse: what each depends on, and how it is stored."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -61,6 +61,18 @@ def attach(warehouse: Warehouse, bronze: RawTable) -> None:
         _zones_view(warehouse)
 
 
+def stored_models(warehouse: Warehouse, bronze: RawTable) -> dict[str, DataFrame]:
+    """The models that exist, by name."""
+    attach(warehouse, bronze)
+    found = {name: warehouse.find(model.layer, name) for name, model in MODELS.items()}
+    return {name: rows for name, rows in found.items() if rows is not None}
+
+
+def checkable(stored: Collection[str]) -> list[str]:
+    """Those of the stored models whose checks read no model that is absent."""
+    return [name for name in stored if {*MODELS[name].checked_against} <= {*stored}]
+
+
 def _zones_view(warehouse: Warehouse) -> DataFrame:
     columns = staging.select_list(staging.STAGED_ZONES)
     return warehouse.publish_view("stg_taxi_zones", warehouse.sql_name(RAW, "taxi_zones"), columns)
@@ -69,7 +81,8 @@ def _zones_view(warehouse: Warehouse) -> DataFrame:
 def _load_fact(run: BuildInputs) -> DataFrame:
     fact = run.warehouse.fact()
     load = fact_loads.rebuild if run.full_refresh else fact_loads.load_incrementally
-    load(fact, run.built["stg_yellow_trips"])
+    # The load stages rows as the view does, but first picks the partitions that it needs.
+    load(fact, run.bronze.read())
     return fact.read()
 
 

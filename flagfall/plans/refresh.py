@@ -2,18 +2,17 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from flagfall.concurrency import concurrently
 from flagfall.operators.dimensions import all_dimensions
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.marts import daily_kpis
-from flagfall.operators.notifications import admission_decisions, announced_partitions
 from flagfall.plans.quality import check_model
-from flagfall.session import concurrently
 from flagfall.sources.scratch import materialize
 from flagfall.sources.tables import Table
-from flagfall.sources.upserts import Merge, insert_absent
+from flagfall.sources.upserts import Merge
 from flagfall.sources.warehouse import MARTS, Warehouse
 
 
@@ -36,16 +35,27 @@ def refresh_days(
 
 def refresh_daily_kpis(mart: Table, fact: Table, merge: Merge) -> DataFrame:
     """Recompute the days on which a merge into the fact brought a trip, and return those days."""
-    trips = fact.read_folders(merge.incoming.folders, merge.incoming.columns)
+    trips = fact.read_draft(merge.incoming)
     days = materialize(trips.select(F.col("pickup_date").alias("trip_date")).distinct(), "days")
     refresh_days(mart, fact, days, daily_kpis)
     return days
 
 
-def register_announced_partitions(catalog: Table, messages: DataFrame, objects: DataFrame) -> None:
-    """Add each bucket's newly announced months to the catalog; known entries stay as they are."""
-    announced = announced_partitions(admission_decisions(messages, objects))
-    insert_absent(catalog, announced, ["bucket_name", "year", "month"])
+def publish_aggregate(
+    warehouse: Warehouse, name: str, fact: DataFrame, aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Replace one aggregate from a fact that is not stored, and check that it holds every trip.
+
+    The fact's rows are counted as they pass, so it is derived once. A stage that is run again
+    after a failure may be counted twice, which is why only a recount can fail the check.
+    """
+    passing = Observation()
+    counted = fact.observe(passing, F.count("*").alias("rows"))
+    mart = warehouse.store(MARTS, name, aggregate(counted))
+    [(trips,)] = mart.agg(F.sum("trips")).collect()
+    if trips is not None and trips != passing.get["rows"]:
+        check_model(name, {name: mart, "fct_trips": fact})
+    return mart
 
 
 def publish_lookups(warehouse: Warehouse, lookups: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -1,19 +1,50 @@
 """Every job as a function of a session and a data folder that returns its result.
 
 A query that stores something does so in a new warehouse under `spark.checkpoint.dir`, so queries
-never affect each other. The `sql` folder states the same results independently, for the tests.
+never affect each other or a warehouse in use. The `sql` folder states the same results
+independently, for the tests.
 """
 
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from flagfall.queries import (
+    bronze,
+    cleaning,
+    estimates,
+    fact,
+    graphs,
+    ingestion,
+    marts,
+    predictions,
+    quality,
+    reports,
+    runs,
+)
+
 TOPICS = (
-    "ingestion",
-    "bronze",
-    "cleaning",
-    "fact",
-    "marts",
-    "quality",
-    "runs",
-    "reports",
-    "estimates",
-    "graphs",
-    "predictions",
+    ingestion,
+    bronze,
+    cleaning,
+    fact,
+    marts,
+    quality,
+    runs,
+    reports,
+    estimates,
+    graphs,
+    predictions,
 )
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of all topics by name."""
+    return {
+        name: member
+        for topic in TOPICS
+        for name, member in vars(topic).items()
+        if inspect.isfunction(member) and member.__module__ == topic.__name__
+        if not name.startswith("_")
+    }

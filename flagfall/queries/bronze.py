@@ -5,41 +5,60 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.functions.periods import in_periods
 from flagfall.operators import profiling
 from flagfall.queries.inputs import delivery, new_warehouse, raw_trips, stored_bronze
-from flagfall.sources.bronze import in_periods
 
 log = logging.getLogger(__name__)
 
 
 def bronze_month_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Promote a delivery into Bronze: its months are replaced or added, the rest untouched."""
+    """Promote a delivery into Bronze, and read Bronze back.
+
+    The publisher corrects a month by sending all of it again, so a delivered month replaces its
+    partition whole, and rows that the new edition lacks are gone. Other months' files are not
+    touched. Columns that Bronze does not declare are left out; nothing else is filtered.
+    """
     bronze = stored_bronze(new_warehouse(spark), data_dir)
     bronze.promote(delivery(spark, data_dir))
     return bronze.read()
 
 
 def bronze_partition_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Verify that Bronze is present and queryable, and count each partition's rows."""
+    """Verify that Bronze is present and queryable, and count each partition's rows.
+
+    One row per partition, read through the catalog, with its first and last pickup and the size of
+    the whole table. Pickups far outside the month point to wrong clocks or a misnamed file. An
+    empty Bronze is logged as an error.
+    """
     bronze = stored_bronze(new_warehouse(spark), data_dir)
     if not bronze.is_present():
         log.error("Bronze at %s has no partition", bronze.location)
     rows = bronze.read()
-    return profiling.partition_summary(rows).withColumn("table_rows", rows.agg(F.count("*")).scalar())
+    table_rows = rows.agg(F.count("*")).scalar()
+    return profiling.partition_summary(rows).withColumn("table_rows", table_rows)
 
 
 def bronze_month_scan(
     spark: SparkSession, data_dir: str, year: str = "2024", month: str = "01"
 ) -> DataFrame:
-    """Read the raw rows filed under one month, whatever their own dates."""
+    """Read the raw rows filed under one month, for ad hoc analysis.
+
+    `year` and `month` are compared as text. The file decides, not the trips' own dates, and
+    invalid and repeated rows are shown as they came.
+    """
     return raw_trips(spark, data_dir).where(in_periods([(year, month)]))
 
 
 def bronze_preview(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
-    """Show a few raw rows, to see that the declared names and types read correctly."""
+    """Show any few raw rows, to see that the declared names and types read correctly."""
     return raw_trips(spark, data_dir).limit(rows)
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every numeric column of every month."""
+    """Profile every numeric column of every month, to spot a broken delivery early.
+
+    One row per partition and column: how many values are missing (null, NaN or infinite), and of
+    the others how many are negative, zero and different, with their extremes. All counts are exact.
+    """
     return profiling.numeric_profile(raw_trips(spark, data_dir))

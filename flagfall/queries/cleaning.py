@@ -4,42 +4,70 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.operators import audits, cleaning
 from flagfall.plans.models import publish_staged_trips
-from flagfall.queries.inputs import exported_bronze, new_warehouse, raw_trips, staged_trips
+from flagfall.queries.inputs import declared_source, new_warehouse, raw_trips, staged_trips
 from flagfall.sources.warehouse import AUDIT
 
 
 def stg_yellow_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the raw trips, where they lie, as a view with readable names."""
+    """Publish the raw trips, where they lie, as a view with readable names.
+
+    Every row and value stays. The partition's digits become the integers `partition_year` and
+    `partition_month`, which are null for a malformed name.
+    """
     warehouse = new_warehouse(spark)
-    return publish_staged_trips(warehouse, exported_bronze(warehouse, data_dir).name)
+    return publish_staged_trips(warehouse, declared_source(warehouse, data_dir).name)
 
 
 def valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the rows that are plausible trips of the month they were filed under."""
+    """Keep the staged rows that are plausible trips of the month they were filed under.
+
+    A trip lasts up to six hours and 100 miles, costs nothing negative, has 1 to 8 passengers if it
+    says, and runs between known zones; `flagfall.functions.validity` has the rules. Repeats stay.
+    """
     return cleaning.keep_valid(staged_trips(spark, data_dir))
 
 
 def rejected_trips_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the rows that cleaning drops, each with the rules it failed."""
+    """Store the rows that cleaning drops, so that they can be inspected and replayed.
+
+    These are exactly the staged rows that `valid_trips` lacks, each with the names of all the
+    rules that it breaks in `failed_rules`. The table is replaced whole, so a rerun doubles nothing.
+    """
     rejected = cleaning.rejected_rows(staged_trips(spark, data_dir))
-    return new_warehouse(spark).store(AUDIT, "rejected_trips", rejected)
+    return new_warehouse(spark).store(AUDIT, "rejected_trips_quarantine", rejected)
 
 
 def rejects_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per month what each rule rejects, and what it alone rejects."""
+    """Count per month the rows that each validity rule rejects.
+
+    A row counts under every rule that it fails. `sole_cause_rows` fail no other, so that many rows
+    would come back if the rule were dropped.
+    """
     return audits.rule_rejections(raw_trips(spark, data_dir))
 
 
 def out_of_period_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the months that misfiled rows belong to, and how many sound trips are lost that way."""
+    """Show the months that each file's late and misdated rows really belong to.
+
+    One row per partition and pickup month. `otherwise_valid` counts the rows that are lost only
+    because they came in the wrong file; `fct_trips_late_recovery` brings the late ones back.
+    """
     return audits.out_of_period(raw_trips(spark, data_dir))
 
 
 def duplicate_trip_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List trips that were delivered more than once, and whether their copies disagree."""
+    """List the valid trips that were delivered more than once.
+
+    `copies` counts a trip's rows, and `versions` how many different sets of details they show.
+    With more than one version, the fact's tie-break has had to choose.
+    """
     return audits.duplicate_groups(staged_trips(spark, data_dir))
 
 
 def silver_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for each month's rows as rejected, duplicate or kept."""
+    """Account for each month's raw rows as rejected, duplicate or kept.
+
+    The three add up to the partition's size, and `retention` is the share that reaches the fact.
+    A month far below the others deserves a look at `rejects_by_rule`.
+    """
     return audits.retention(raw_trips(spark, data_dir))

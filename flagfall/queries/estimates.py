@@ -3,30 +3,43 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.analytics import sampling, sketches
-from flagfall.functions.identity import NATURAL_KEY
 from flagfall.queries.inputs import new_warehouse, trips
 from flagfall.sources.warehouse import ANALYTICS
 
 
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and high fares of every pickup zone and of the city."""
+    """Estimate the median, 90th and 99th percentile of fares in every pickup zone.
+
+    The row with a null zone is the whole city. An estimate is off by at most 0.05 percent in rank.
+    """
     return sketches.fare_quantiles(trips(spark, data_dir, "fare_amount"))
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the different routes per day, month and overall from stored daily sketches."""
+    """Estimate how many different routes are driven per day, per month and in `all`.
+
+    Distinct counts cannot be added up, so a mergeable sketch is stored for each day, and longer
+    periods are answered from those without reading a trip. The standard error is 0.8 percent.
+    """
     daily = sketches.daily_route_sketches(trips(spark, data_dir))
     return sketches.distinct_routes(new_warehouse(spark).store(ANALYTICS, "route_sketches", daily))
 
 
 def approx_frequent_route_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the combinations of route and hour that carry a notable share of all trips."""
+    """Find the combinations of route and hour that carry at least one trip in 2,000.
+
+    There are few enough combinations to count them all, so `estimated_trips` has no error.
+    """
     return sketches.frequent_route_hours(trips(spark, data_dir))
 
 
-def stratified_trip_sample(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Store a repeatable, weighted one percent sample that covers every pickup zone."""
-    measures = ("trip_distance", "fare_amount")
-    fact = trips(spark, data_dir, *measures).select(*NATURAL_KEY, *measures)
-    sample = sampling.stratified_sample(fact, seed)
-    return new_warehouse(spark).store(ANALYTICS, "trip_sample", sample)
+def stratified_trip_sample(
+    spark: SparkSession, data_dir: str, seed: int = sampling.SEED
+) -> DataFrame:
+    """Store a one percent sample that covers every pickup zone, for cheap exploration.
+
+    Each row's `weight` is the number of trips that it stands for. The same `seed` and the same
+    trips give the same sample, in whatever order they are read.
+    """
+    sample = sampling.trip_sample(trips(spark, data_dir, *sampling.MEASURES), seed)
+    return new_warehouse(spark).store(ANALYTICS, "stratified_trip_sample", sample)

@@ -2,65 +2,108 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.concurrency import concurrently
+from flagfall.functions.periods import in_periods, periods_in
 from flagfall.operators import deliveries
-from flagfall.operators.cleaning import keep_valid, trip_fact
+from flagfall.operators.cleaning import keep_valid
 from flagfall.operators.staging import stage_trips
 from flagfall.plans import fact_loads
 from flagfall.plans.quality import check_model
-from flagfall.queries.inputs import delivery, new_warehouse, raw_trips, stored_fact, trips
-from flagfall.session import concurrently
-from flagfall.sources.bronze import after_delivery, in_periods, periods_in
+from flagfall.queries.inputs import delivery, new_warehouse, raw_trips, stored_fact
+from flagfall.sources.bronze import after_delivery
 from flagfall.sources.dataset import read_as_delivered
 from flagfall.sources.upserts import with_merge_actions
 
 
 def fct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the fact: one keyed row per valid trip."""
+    """Build and store the fact: one row per valid trip, with its key and time columns.
+
+    The feed has no trip id, so vendor, times, zones and total stand in for one. Of the rows that
+    share them, the lowest by payment type and then by the other details is kept whole, which makes
+    the result independent of input order.
+    """
     return stored_fact(new_warehouse(spark), data_dir).read()
 
 
 def fct_trips_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a delivery's trips after the high-water mark; a second load adds nothing."""
+    """Load a delivery the routine way: only trips after the fact's latest pickup.
+
+    That is cheap, since earlier months are not even read, but corrections and late trips stay out.
+    The load runs twice here, as after a retry; the second finds nothing to add.
+    """
     fact = stored_fact(new_warehouse(spark), data_dir)
-    staged = stage_trips(after_delivery(raw_trips(spark, data_dir), delivery(spark, data_dir)))
+    bronze = after_delivery(raw_trips(spark, data_dir), delivery(spark, data_dir))
     for _ in range(2):
-        fact_loads.load_incrementally(fact, staged)
+        fact_loads.load_incrementally(fact, bronze)
     return fact.read()
 
 
 def fct_trips_new_column(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Let the fact gain a delivery's new columns without rewriting its history."""
+    """Load a delivery that has new columns, and let the fact gain them.
+
+    They are found by comparing schemas and appended to the fact's. No stored file is rewritten:
+    earlier trips simply read null there.
+    """
     fact = stored_fact(new_warehouse(spark), data_dir)
     delivered = read_as_delivered(spark, data_dir, "refresh_trips")
-    staged = stage_trips(after_delivery(raw_trips(spark, data_dir), delivered))
-    fact_loads.load_incrementally(fact, staged)
+    fact_loads.load_incrementally(fact, after_delivery(raw_trips(spark, data_dir), delivered))
     return fact.read()
 
 
 def fct_trips_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert a delivery by key, and show whether each trip was updated, inserted or kept."""
+    """Upsert a delivery by key, so that corrections apply and months may come in any order.
+
+    Returns the whole fact with `merge_action`: updated, inserted or kept. Nothing is deleted, so a
+    trip whose total was corrected, and which thereby has a new key, is there twice.
+    """
     fact = stored_fact(new_warehouse(spark), data_dir)
-    merge = fact_loads.merge_delivery(fact, stage_trips(delivery(spark, data_dir)))
-    check_model("fct_trips", {"fct_trips": fact.read()}, only=["unique"]).require_sound()
+    merge = fact_loads.merge_delivery(fact, delivery(spark, data_dir))
+    # A key determines its month, so only the merged months can have gained a duplicate.
+    merged = fact.read(merge.incoming.months())
+    check_model("fct_trips", {"fct_trips": merged}, only=["unique"]).require_sound()
     return with_merge_actions(fact, merge)
 
 
 def fct_trips_restate_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the delivered months of the fact, so that it equals a full rebuild."""
+    """Replace the delivered months of the stored fact, and leave the others alone.
+
+    Unlike a merge this also drops withdrawn trips, so the result equals a full rebuild at the cost
+    of the delivered months only.
+    """
     fact, delivered = stored_fact(new_warehouse(spark), data_dir), delivery(spark, data_dir)
-    fact_loads.restate_months(fact, stage_trips(delivered), periods_in(delivered))
+    fact_loads.restate_months(fact, delivered, periods_in(delivered))
     return fact.read()
 
 
+def fct_trips_late_recovery(spark: SparkSession, data_dir: str, months_late: int = 3) -> DataFrame:
+    """Add to the stored fact the sound trips that came in a later month's file, and list them.
+
+    Cleaning drops such rows along with those from wrong clocks. Here they count for their own
+    month if they are at most `months_late` behind, unless that month delivered the trip too.
+    """
+    fact = stored_fact(new_warehouse(spark), data_dir)
+    return fact_loads.recover_late_trips(fact, raw_trips(spark, data_dir), months_late)
+
+
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which trips the new editions of known months add, withdraw or change."""
+    """Show what the new editions of known months would change, before they replace the old.
+
+    One row per trip that is added, withdrawn or changed, the last with its `changed_columns`. The
+    total is part of a trip's key, so a corrected total shows as one trip withdrawn and one added.
+    """
     editions = raw_trips(spark, data_dir), delivery(spark, data_dir)
     held, delivered = concurrently(spark, periods_in, editions)
     redelivered = in_periods(set(held) & set(delivered))
-    return deliveries.edition_diff(*(keep_valid(stage_trips(e.where(redelivered))) for e in editions))
+    return deliveries.edition_diff(*(stage_trips(rows.where(redelivered)) for rows in editions))
 
 
 def watermark_missed_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the delivered trips that an incremental load would silently leave out."""
-    incoming = trip_fact(stage_trips(delivery(spark, data_dir)), details=())
-    return deliveries.missed_by_mark(trips(spark, data_dir), incoming)
+    """List the new trips of a delivery that an incremental load would silently leave out.
+
+    The `reason` is `at_mark` for a pickup at the very time of the fact's latest, `month_not_loaded`
+    where the fact lacks the whole month, and otherwise `late`. A merge or a restatement loads them.
+    """
+    held, delivered = raw_trips(spark, data_dir), delivery(spark, data_dir)
+    same_months = held.where(in_periods(periods_in(delivered)))
+    new = deliveries.new_trips(stage_trips(same_months), stage_trips(delivered))
+    return deliveries.missed_by_mark(new, loaded=keep_valid(stage_trips(held)))

@@ -7,20 +7,37 @@ from flagfall.queries.inputs import trips, zones
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank zones by where a cab ends up if it keeps taking the trips that riders take."""
+    """Rank zones by where a cab ends up if it keeps taking the trips that riders take.
+
+    `score` is the zone's PageRank with a damping of 0.85, so scores sum to 1. Unlike a count of
+    dropoffs, it also weighs where those trips come from.
+    """
     return network.flow_rank(trips(spark, data_dir))
 
 
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete the travel time matrix by chaining observed routes."""
+    """Complete the travel time matrix, including pairs that nobody drove, by chaining routes.
+
+    A route with at least three trips is a leg that takes its median time. For each connected pair
+    this gives the quickest chain, its number of `legs`, and the direct time if there is one.
+    """
     return network.travel_times(trips(spark, data_dir))
 
 
 def zone_service_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Divide the zones into areas with dense traffic inside, as an alternative to boroughs."""
+    """Divide the zones into areas with dense traffic inside, as an alternative to boroughs.
+
+    Areas are named by their lowest zone. The division is at least as modular as the boroughs, and
+    neither moving a zone nor joining two areas improves it.
+    """
     return service_areas.service_areas(trips(spark, data_dir), zones(spark, data_dir))
 
 
 def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group trips that are probably one trip resent with a slipping clock."""
+    """Group trips that are probably one trip resent with a slipping clock.
+
+    The fact's key takes them for different trips. Here trips of one vendor and route are linked if
+    both their times lie within five seconds, and links chain. Each member is listed with the size
+    of its cluster and the earliest trip in it, the lead.
+    """
     return near_duplicates.resend_clusters(trips(spark, data_dir))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import wall_clock
-from flagfall.operators import conform, notifications, profiling
-from flagfall.plans.refresh import register_announced_partitions
+from flagfall.operators import conform, inventory, notifications, profiling
+from flagfall.plans.admission import partition_catalog, register_partitions
 from flagfall.queries.inputs import new_warehouse
 from flagfall.sources.dataset import read_source
 from flagfall.sources.warehouse import AUDIT
@@ -21,8 +21,18 @@ def _objects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_source(spark, data_dir, "bucket_objects")
 
 
+def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_source(spark, data_dir, "source_listing")
+
+
 def event_admission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Log for each announced file where in Bronze it goes, or why it is skipped."""
+    """Turn upload notifications into a log of ingest decisions.
+
+    One row per announced file, with its decoded key and either its place in Bronze or the reason
+    to skip it: a wrong name, no readable object, or an empty one. The size is taken from the
+    bucket, since the one in a message may be outdated. A redelivered message counts once, and an
+    unreadable one is logged as `bad_message`.
+    """
     messages, objects = _messages(spark, data_dir), _objects(spark, data_dir)
     decisions = notifications.admission_decisions(messages, objects)
     logged = new_warehouse(spark).store(AUDIT, "admission_log", decisions)
@@ -32,32 +42,59 @@ def event_admission(spark: SparkSession, data_dir: str) -> DataFrame:
 def partition_registration(
     spark: SparkSession, data_dir: str, first_run_until: date = date(2024, 1, 1)
 ) -> DataFrame:
-    """Register each bucket's announced months once, over two runs that overlap."""
+    """Keep a catalog of each bucket's Bronze partitions, from its notifications.
+
+    A month is entered once, with its location and the first message that announced it. Two runs
+    that overlap, the second over all messages, show that repeats and re-uploads add nothing.
+    """
     messages, objects = _messages(spark, data_dir), _objects(spark, data_dir)
-    catalog = new_warehouse(spark).table(AUDIT, "bucket_partitions")
+    catalog = partition_catalog(new_warehouse(spark))
     for seen in (messages.where(F.col("sent_at") < wall_clock(first_run_until)), messages):
-        register_announced_partitions(catalog, seen, objects)
+        register_partitions(catalog, notifications.admission_decisions(seen, objects))
     return catalog.read()
 
 
 def unannounced_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sound landing files whose notification never came, so that they can be replayed."""
-    return notifications.unannounced_files(_objects(spark, data_dir), _messages(spark, data_dir))
+    """Find sound landing files that no readable notification mentions.
+
+    An ingest that is driven by events never hears of them, so they have to be replayed.
+    """
+    return inventory.unannounced_files(_objects(spark, data_dir), _messages(spark, data_dir))
 
 
 def changed_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the published files to fetch: those not held, or held at another size."""
-    listing = read_source(spark, data_dir, "source_listing")
-    return notifications.files_to_fetch(listing, _objects(spark, data_dir))
+    """List the published files to fetch: those that are `missing`, or whose size differs.
+
+    Only the publisher's latest successful answer counts, as a failed check carries the length of an
+    error page. A held copy of the same size is taken to be up to date.
+    """
+    return inventory.files_to_fetch(_listing(spark, data_dir), _objects(spark, data_dir))
+
+
+def feed_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each bucket whether its months are complete and current.
+
+    `months_missing` counts the holes between its first and last sound file. They matter because an
+    incremental load passes them by for good. `months_behind` is its lag behind the publisher.
+    """
+    return inventory.feed_completeness(_listing(spark, data_dir), _objects(spark, data_dir))
 
 
 def schema_conform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert uploaded rows to the declared integer types, naming the values that do not fit."""
+    """Convert uploaded rows to the declared integer types, which drift from file to file.
+
+    A value that is fractional, not finite or too large becomes null instead of being rounded or
+    failing the job, and its column is named in the row's `unfit_columns`.
+    """
     return conform.narrow_integers(read_source(spark, data_dir, "landing_trips"))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each upload's own columns with the declared ones."""
+    """Compare each upload's own columns with the declared ones.
+
+    One row per column that is missing, extra, of another type or in another case. For another
+    type, `unfit_values` says whether that is harmless or how many values conversion would lose.
+    """
     return conform.schema_drift(
         read_source(spark, data_dir, "landing_files"),
         read_source(spark, data_dir, "landing_trips"),
@@ -65,5 +102,8 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def null_column_probe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find columns that are null throughout an upload, the sign of a wrong name or type."""
+    """Count the nulls in each column of each upload.
+
+    A column with a wrong name reads as null without any error, so `all_null` is the only sign.
+    """
     return profiling.null_columns(read_source(spark, data_dir, "landing_trips"), "upload_id")

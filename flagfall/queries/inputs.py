@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall.operators.cleaning import trip_fact
 from flagfall.operators.staging import stage_trips, stage_zones
 from flagfall.plans.fact_loads import load_incrementally
-from flagfall.sources.bronze import Bronze, RawTable
+from flagfall.sources.bronze import Bronze, RawTable, declare_export
 from flagfall.sources.dataset import read_source, source_location
 from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.tables import Table
-from flagfall.sources.warehouse import Warehouse
+from flagfall.sources.warehouse import RAW, Warehouse
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +44,10 @@ def new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_folder(spark, "warehouse"), f"adhoc_{uuid4().hex[:12]}")
 
 
-def exported_bronze(warehouse: Warehouse, data_dir: str) -> RawTable:
-    """The held trips declared where they lie, for jobs that only read them."""
-    return warehouse.exported_bronze(source_location(data_dir, "bronze_trips"))
+def declared_source(warehouse: Warehouse, data_dir: str, name: str = "bronze_trips") -> RawTable:
+    """Raw trips declared where they lie, for jobs that only read them."""
+    location = source_location(data_dir, name)
+    return declare_export(warehouse.spark, warehouse.sql_name(RAW, name), location)
 
 
 def stored_bronze(warehouse: Warehouse, data_dir: str) -> Bronze:
@@ -59,5 +60,5 @@ def stored_bronze(warehouse: Warehouse, data_dir: str) -> Bronze:
 def stored_fact(warehouse: Warehouse, data_dir: str) -> Table:
     """The warehouse's fact after its first load."""
     fact = warehouse.fact()
-    load_incrementally(fact, staged_trips(warehouse.spark, data_dir))
+    load_incrementally(fact, raw_trips(warehouse.spark, data_dir))
     return fact

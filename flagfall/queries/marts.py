@@ -1,56 +1,65 @@
 """The dimensions and aggregates that are served, each built on its own."""
 
-from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.operators import dimensions, marts
-from flagfall.operators.staging import stage_trips
 from flagfall.plans.fact_loads import merge_delivery
 from flagfall.plans.models import publish_staged_zones
 from flagfall.plans.quality import check_model
-from flagfall.plans.refresh import refresh_daily_kpis
+from flagfall.plans.refresh import publish_aggregate, refresh_daily_kpis
 from flagfall.queries.inputs import delivery, new_warehouse, stored_fact, trips, zones
-from flagfall.session import cached
 from flagfall.sources.dataset import read_lookups, read_source
 from flagfall.sources.warehouse import MARTS
 
 
-def _stored_and_checked(
-    name: str, fact: DataFrame, aggregate: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    with cached(fact):
-        mart = new_warehouse(fact.sparkSession).store(MARTS, name, aggregate(fact))
-        check_model(name, {name: mart, "fct_trips": fact})
-    return mart
-
-
 def dim_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage the zone lookup and store it as the zone dimension."""
+    """Publish the zone lookup as a staging view, and store it as the zone dimension.
+
+    Only column names change. Zone names repeat, so `zone_id` is the only safe key to group by.
+    """
     warehouse = new_warehouse(spark)
     staged = publish_staged_zones(warehouse, read_source(spark, data_dir, "taxi_zones"))
     return warehouse.store(MARTS, "dim_zone", staged)
 
 
+def calendar_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the date dimension, and set it against the days on which there were trips.
+
+    One row per day of either. A calendar day with no trips may be a hole in the feed; trips on a
+    day that is not `in_calendar` will fail the next build until the calendar is widened.
+    """
+    days = new_warehouse(spark).store(MARTS, "dim_date", dimensions.calendar(spark))
+    return dimensions.calendar_coverage(trips(spark, data_dir), days)
+
+
 def agg_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each day's trips, revenue, average fare and share paid by card."""
+    """Store the daily mart: trips, revenue, average fare and the percentage paid by card.
+
+    One row per pickup date that has trips. Only the percentage is rounded, half up to one decimal;
+    an unknown payment type counts as not by card.
+    """
     fact = trips(spark, data_dir, "payment_type_id", "fare_amount")
     fact = fact.select("pickup_date", "payment_type_id", "fare_amount", "total_amount")
-    return _stored_and_checked("agg_daily_kpis", fact, marts.daily_kpis)
+    return publish_aggregate(new_warehouse(spark), "agg_daily_kpis", fact, marts.daily_kpis)
 
 
 def agg_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store each pickup zone's trips and revenue, with its names."""
+    """Store the zone mart: trips and revenue per pickup zone, with its borough and name.
+
+    Trips from a zone that the lookup lacks are left out, which the mart's check reports.
+    """
     fact = trips(spark, data_dir).select("pickup_location_id", "total_amount")
-    names = zones(spark, data_dir)
-    return _stored_and_checked("agg_pickup_zone", fact, lambda f: marts.pickups_by_zone(f, names))
+    by_zone = partial(marts.pickups_by_zone, zones=zones(spark, data_dir))
+    return publish_aggregate(new_warehouse(spark), "agg_pickup_zone", fact, by_zone)
 
 
 def agg_hour_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the trips of each hour of the day and day of the week."""
+    """Store the hour mart: trips per wall-clock hour and day of the week, Monday being 1."""
     fact = trips(spark, data_dir).select("pickup_hour", "pickup_dow")
-    return _stored_and_checked("agg_hour_of_day", fact, marts.trips_by_hour)
+    return publish_aggregate(new_warehouse(spark), "agg_hour_of_day", fact, marts.trips_by_hour)
 
 
 def first_days_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,20 +68,30 @@ def first_days_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_kpis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge a delivery, and recompute only the days of the daily mart that it touches."""
+    """Merge a delivery, and recompute only the days of the daily mart that it touches.
+
+    Those days, marked `refreshed`, are computed anew from the merged fact, so an updated trip
+    counts once and the mart equals a full rebuild.
+    """
     warehouse = new_warehouse(spark)
     fact, mart = stored_fact(warehouse, data_dir), warehouse.table(MARTS, "agg_daily_kpis")
     mart.replace(marts.daily_kpis(fact.read()))
 
-    merge = merge_delivery(fact, stage_trips(delivery(spark, data_dir)))
+    merge = merge_delivery(fact, delivery(spark, data_dir))
     touched = refresh_daily_kpis(mart, fact, merge).withColumn("refreshed", F.lit(True))
-    stored = {"agg_daily_kpis": mart.read(), "fct_trips": fact.read()}
+    days = mart.read()
+    stored = {"agg_daily_kpis": days, "fct_trips": fact.read()}
     check_model("agg_daily_kpis", stored).require_sound()
-    return mart.read().join(touched, "trip_date", "left").fillna({"refreshed": False})
+    return days.join(touched, "trip_date", "left").fillna({"refreshed": False})
 
 
 def trip_star_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the trips with the labels of all their dimensions, for reporting tools."""
+    """Export the trips with the labels of all their dimensions, for tools that cannot join.
+
+    One wide row per trip, replacing any earlier export. A code or date that its dimension lacks
+    gives null labels and never costs the trip.
+    """
     labels = dimensions.all_dimensions(spark, read_lookups(spark, data_dir))
-    wide = dimensions.labelled_trips(trips(spark, data_dir, "tip_amount"), labels)
-    return new_warehouse(spark).store(MARTS, "trip_star", wide)
+    fact = trips(spark, data_dir, "payment_type_id", "rate_code_id", *dimensions.EXPORTED_MEASURES)
+    wide = dimensions.labelled_trips(fact, labels)
+    return new_warehouse(spark).store(MARTS, "trip_star_export", wide)

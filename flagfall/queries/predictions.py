@@ -12,35 +12,60 @@ HOLDOUT_FROM = date(2024, 10, 1)
 
 
 def fare_model(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_FROM) -> DataFrame:
-    """Learn a trip's expected fare, so that the fares of new months can be audited."""
+    """Learn a trip's expected fare, so that the fares of new months can be audited.
+
+    A tariff per rate code is fitted to distance and time on the trips before `cutoff` and stored.
+    Every later trip comes back with its actual and its `predicted_fare`.
+    """
     fact = trips(spark, data_dir, "trip_distance", "rate_code_id", "fare_amount")
-    return train_and_score(new_warehouse(spark), regressions.fare_regression(), fact, cutoff)
+    return train_and_score(new_warehouse(spark), fact, cutoff, regressions.fare_regression)
 
 
 def duration_model(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_FROM) -> DataFrame:
-    """Predict how long a trip takes from its route, distance and start time."""
+    """Predict how long a trip takes from what is known at its start.
+
+    The model sees route, distance, weekday and hour of the trips before `cutoff`. Every later trip
+    comes back with its actual and its `predicted_seconds`.
+    """
     fact = trips(spark, data_dir, "trip_distance")
-    return train_and_score(new_warehouse(spark), regressions.duration_regression(), fact, cutoff)
+    return train_and_score(new_warehouse(spark), fact, cutoff, regressions.duration_regression)
 
 
 def tip_model(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_FROM) -> DataFrame:
-    """Estimate the chance that a rider who pays by card tips at least a fifth of the fare."""
+    """Estimate the chance that a rider who pays by card tips at least a fifth of the fare.
+
+    Trained on the card trips before `cutoff`. Every later one comes back with its `probability`,
+    and with whether the rider really was `generous`.
+    """
     fact = trips(spark, data_dir, "payment_type_id", "fare_amount", "tip_amount")
-    return train_and_score(new_warehouse(spark), tipping.TipClassifier(), fact, cutoff)
+    return train_and_score(new_warehouse(spark), fact, cutoff, tipping.TipClassifier)
 
 
 def zone_demand_forecast(
     spark: SparkSession, data_dir: str, start: date = date(2024, 12, 1), days: int = 14
 ) -> DataFrame:
-    """Forecast each zone's daily pickups for two weeks."""
+    """Forecast each zone's daily pickups for some `days` from `start`, from earlier trips only.
+
+    Beside each forecast stand the actual trips, and as a yardstick those of the same weekday in the
+    last week before `start`.
+    """
     return forecast.backtest_demand(new_warehouse(spark), trips(spark, data_dir), start, days)
 
 
 def zone_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sort zones into four types by the hours of their pickups."""
+    """Sort zones into four types, such as office or nightlife zones, by their hours of pickup.
+
+    Zones with at least 30 trips are clustered by k-means on their 24 hourly shares. The centres are
+    stored; `distance` says how untypical a zone is of its own.
+    """
     return zone_profiles.cluster_zones(new_warehouse(spark), trips(spark, data_dir))
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every trip by how unusual its distance, duration, fare, tip and route are."""
+    """Score every trip by how unusual it is, to find faults that fixed rules miss.
+
+    Distance, duration, fare and tip are each compared with those of similar trips, and the route
+    with the others from its zone. `anomaly_score` combines the five deviations, and `main_factor`
+    names the largest.
+    """
     return anomalies.anomaly_scores(trips(spark, data_dir, "fare_amount", "tip_amount"))

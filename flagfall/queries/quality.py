@@ -6,14 +6,15 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.concurrency import concurrently
 from flagfall.functions.amounts import COMPONENTS
 from flagfall.operators import audits, checks, marts
+from flagfall.operators.deliveries import fact_after_merge
 from flagfall.operators.dimensions import all_dimensions
 from flagfall.operators.staging import stage_trips
-from flagfall.plans import fact_loads
+from flagfall.plans.fact_loads import load_incrementally
 from flagfall.plans.quality import ACCEPTED_PAYMENT_TYPES
-from flagfall.queries.inputs import delivery, new_warehouse, stored_fact, trips, zones
-from flagfall.session import concurrently
+from flagfall.queries.inputs import delivery, new_warehouse, staged_trips, stored_fact, trips, zones
 from flagfall.sources.dataset import read_lookups, read_source
 from flagfall.sources.warehouse import AUDIT, MARTS
 
@@ -21,7 +22,11 @@ log = logging.getLogger(__name__)
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report unknown payment codes in the lookup, in Bronze and in the waiting delivery."""
+    """Report payment codes other than 0 to 6 in the lookup, in Bronze and in the next delivery.
+
+    One row per table and unknown code, with the rows that hold it, so that a new code is noticed
+    before it fails a build. Null is no violation, and clean tables give no rows.
+    """
     columns = {
         "payment_types": "payment_type_id",
         "bronze_trips": "payment_type",
@@ -37,14 +42,22 @@ def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge a delivery, and list the trips that point to something their dimensions lack."""
-    fact = stored_fact(new_warehouse(spark), data_dir)
-    fact_loads.merge_delivery(fact, stage_trips(delivery(spark, data_dir)))
-    return audits.orphaned_keys(fact.read(), all_dimensions(spark, read_lookups(spark, data_dir)))
+    """List the trips that point to something their dimensions lack once the delivery is merged.
+
+    One row per trip and foreign key (date, vendor, payment type, rate code and both zones), with
+    the `missing_value` that would have to be added. Null is no violation.
+    """
+    held, delivered = staged_trips(spark, data_dir), stage_trips(delivery(spark, data_dir))
+    fact = fact_after_merge(held, delivered, details=("payment_type_id", "rate_code_id"))
+    return audits.orphaned_keys(fact, all_dimensions(spark, read_lookups(spark, data_dir)))
 
 
 def check_rollup_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile the stored aggregates with the fact as built, and again once it has moved on."""
+    """Reconcile the three stored aggregates with the stored fact, at two stages.
+
+    At `built` each must hold as many trips as the fact. At `stale` the fact has taken an
+    incremental load and the aggregates have not, which is the fault that this check is there for.
+    """
     warehouse = new_warehouse(spark)
     fact = stored_fact(warehouse, data_dir)
     built = fact.read()
@@ -54,7 +67,7 @@ def check_rollup_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         "agg_hour_of_day": marts.trips_by_hour(built),
     }
     stored = concurrently(spark, lambda item: warehouse.store(MARTS, *item), aggregates.items())
-    fact_loads.load_incrementally(fact, stage_trips(delivery(spark, data_dir)))
+    load_incrementally(fact, delivery(spark, data_dir))
     comparisons = (
         checks.compare_rollup(mart, rows).select(
             F.lit(stage).alias("stage"), F.lit(name).alias("mart"), "*"
@@ -66,19 +79,31 @@ def check_rollup_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the trips whose total differs from its components, and warn of their number."""
+    """Store the trips whose total is more than a cent from the sum of its eight components.
+
+    Vendors leave surcharges out of many totals. That cannot be fixed here, so the number is logged
+    as a warning and never fails a run. A trip with a null or NaN component cannot be judged.
+    """
     mismatched = audits.mismatched_amounts(trips(spark, data_dir, *COMPONENTS))
-    stored = new_warehouse(spark).store(AUDIT, "mismatched_amounts", mismatched)
+    stored = new_warehouse(spark).store(AUDIT, "amount_reconciliation", mismatched)
     if found := stored.count():
         log.warning("the totals of %d trips differ from the sum of their components", found)
     return stored
 
 
 def amount_mismatch_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the share of trips whose amounts do not add up, by month and overall."""
+    """Follow the share of trips whose amounts do not add up, per month and in `all`.
+
+    The level is a known trait of the feed; a change in it is the signal. Trips that lack a
+    component are counted as `unchecked`, and stay in the divisor.
+    """
     return audits.mismatch_rates(trips(spark, data_dir, *COMPONENTS))
 
 
 def amount_gap_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain per vendor which component the mismatched totals leave out."""
+    """Explain per vendor which component the mismatched totals leave out.
+
+    A gap's `cause` is the first surcharge, tip, toll or tax that equals it to within half a cent,
+    or else `other`. That tells whom to ask for which fix.
+    """
     return audits.gap_causes(trips(spark, data_dir, *COMPONENTS))

@@ -14,34 +14,59 @@ from flagfall.sources.warehouse import ANALYTICS
 
 
 def monthly_kpi_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each month's trips and revenue with a month and a year before."""
+    """Compare each month's trips and revenue with a month and a year before.
+
+    The ratios go by the calendar, so they are null where the other month has no trips.
+    `active_days` shows a month that is incomplete; its figures are not scaled up.
+    """
     return trends.monthly_growth(trips(spark, data_dir))
 
 
 def rolling_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give a gap-free daily series with 7-day, 28-day and month-to-date totals."""
+    """Give a gap-free daily series with 7-day, 28-day and month-to-date totals, for trend charts.
+
+    Days without trips are there as zeros, so that the windows span calendar days and not rows.
+    """
     return trends.rolling_totals(trips(spark, data_dir))
 
 
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag days whose trip count is far from what that weekday usually brings."""
+    """Flag days whose trip count is far from what that weekday usually brings.
+
+    The `baseline` is the median of the same weekday in the eight weeks before. A day is `low` below
+    half of it and `high` above one and a half times it, and `unknown` with under four weeks of
+    history.
+    """
     return trends.volume_anomalies(trips(spark, data_dir))
 
 
 def vendor_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stretches of days on which a vendor reported nothing."""
+    """Find the stretches of days on which a vendor reported nothing, a sign of incomplete files.
+
+    Only silences between two active days count. The trips on those two days tell a busy vendor's
+    outage from a small vendor's quiet spell.
+    """
     return trends.reporting_gaps(trips(spark, data_dir))
 
 
 def monthly_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far distances, fares and durations shift from month to month."""
+    """Measure how far distances, fares and durations shift from one month to the next.
+
+    `drift` is the population stability index over 20 bins: 0 for equal distributions, and large
+    after a change of tariff or of units that no validity rule would notice.
+    """
     return trends.distribution_drift(trips(spark, data_dir, "trip_distance", "fare_amount"))
 
 
 def rate_policy_history(
     spark: SparkSession, data_dir: str, first_run_until: date = date(2024, 7, 1)
 ) -> DataFrame:
-    """Build the history of each rate code's usual tax and surcharge, then update it."""
+    """Keep the history of the tax and surcharge that each rate code usually charged.
+
+    One row per code and period in which the day's most frequent pair stayed the same, so that old
+    trips can be judged by the policy of their time. It is built from the days before
+    `first_run_until`, then updated with the rest, which gives the same as a single pass.
+    """
     fact = trips(spark, data_dir, *rate_policy.POLICY)
     history = new_warehouse(spark).table(ANALYTICS, "rate_policy_history")
     in_first_run = F.col("pickup_at") < wall_clock(first_run_until)
@@ -51,53 +76,91 @@ def rate_policy_history(
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total trips and revenue by month, borough, vendor and rate code, with all subtotals."""
+    """Total trips and revenue by month, borough, vendor and rate code, with all subtotals.
+
+    The bits of `totalled` say which of the four were summed over, which tells a subtotal from a
+    value that is really null. Dashboards can drill down without touching the fact.
+    """
     fact = trips(spark, data_dir, "rate_code_id", "fare_amount")
     return revenue.cube(fact, zones(spark, data_dir))
 
 
 def payment_mix_and_tips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how riders pay each month, and how much they tip."""
+    """Show how riders pay each month, and how much they tip with each payment type.
+
+    `tip_rate` is tips over fares, among the trips whose tip is a finite amount of at least 0.
+    """
     fact = trips(spark, data_dir, "payment_type_id", "fare_amount", "tip_amount")
     return revenue.payment_mix(fact, read_source(spark, data_dir, "payment_types"))
 
 
 def revenue_net_of_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far daily revenue is overstated by trips that were refunded."""
+    """Measure how far daily revenue is overstated by trips that were refunded.
+
+    A refund comes as the same trip with its total negated. Cleaning drops that row but keeps the
+    trip, so the daily mart shows the gross revenue; this gives the refunded and the net part too.
+    """
     return revenue.net_of_refunds(staged_trips(spark, data_dir))
 
 
 def top_zones_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the three busiest pickup zones of every borough and month."""
+    """Rank the three busiest pickup zones of every borough and month.
+
+    Ties go to the lower zone id. `borough_share` is the zone's part of all its borough's trips.
+    """
     return geography.busiest_zones(trips(spark, data_dir), zones(spark, data_dir))
 
 
 def borough_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate trips, revenue and distance between boroughs."""
+    """Tabulate trips, revenue and average distance from each borough to each other.
+
+    `origin_share` says where a borough's trips go. Unlisted zones count under a null borough, so
+    every trip is there.
+    """
     return geography.borough_flows(trips(spark, data_dir, "trip_distance"), zones(spark, data_dir))
 
 
 def zone_net_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where cabs pile up or run short through the day."""
+    """Show where cabs pile up or run short through the day.
+
+    Each zone has 24 rows, over all dates: dropoffs, pickups, their difference, and its running sum
+    since midnight.
+    """
     return geography.net_flow(trips(spark, data_dir))
 
 
 def weekend_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare demand and speed by hour between weekdays and weekends."""
+    """Compare demand and traffic speed by hour between weekdays and weekends.
+
+    Trips are divided by the calendar's number of such days, since there are more of one kind.
+    `avg_mph` is total miles over total time, so that very short trips do not distort it.
+    """
     fact = trips(spark, data_dir, "trip_distance", "fare_amount")
     return hours.weekend_profile(fact, calendar(spark))
 
 
 def peak_concurrent_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the most trips under way at once on each day, a floor for the fleet's size."""
+    """Find the most trips under way at once on each day, a floor for the fleet's size.
+
+    A trip that ends as another starts does not overlap it, and trips from the evening before count
+    after midnight. `peak_at` is the first instant of the peak.
+    """
     return hours.peak_concurrency(trips(spark, data_dir))
 
 
 def route_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every route's volume, revenue and exact typical and slow travel times."""
+    """Give every zone-to-zone route's volume, revenue, and typical and slow travel times.
+
+    The medians and the 90th percentile are exact, and are values of real trips: none is
+    interpolated.
+    """
     return routes.route_summary(trips(spark, data_dir, "trip_distance", "fare_amount"))
 
 
 def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find trips whose fare is far from the usual one on their route."""
+    """Find trips whose fare is far from the usual one on their route, for a billing review.
+
+    A fare is `high` above twice the route's median and `low` below half of it. Routes with fewer
+    than five trips are not judged.
+    """
     return routes.fare_outliers(trips(spark, data_dir, "fare_amount"))

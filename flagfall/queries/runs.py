@@ -8,25 +8,40 @@ from pyspark.sql import functions as F
 from flagfall.plans.backfill import backfill
 from flagfall.plans.build import build_warehouse, check_results, model_results
 from flagfall.plans.quality import SKIPPED
-from flagfall.queries.inputs import delivery, exported_bronze, new_warehouse, stored_bronze
+from flagfall.queries.inputs import (
+    declared_source,
+    delivery,
+    new_warehouse,
+    raw_trips,
+    stored_bronze,
+)
+from flagfall.sources.bronze import declare_preview
 from flagfall.sources.dataset import read_lookups
-from flagfall.sources.warehouse import AUDIT
+from flagfall.sources.warehouse import AUDIT, RAW
 
 
-class _DrillStop(Exception):
+class DrillStop(Exception):
     """Ends a job on the spot, as a lost machine would."""
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and check all eleven models from nothing, and report on each."""
+    """Build and check all eleven models from nothing, and report on each.
+
+    A model is `ok`, `warn` or `failed` by its own checks, or `skipped` because one that it is
+    built from is not sound. So bad data stops where it is found and never reaches a dashboard.
+    """
     warehouse = new_warehouse(spark)
-    bronze = exported_bronze(warehouse, data_dir)
+    bronze = declared_source(warehouse, data_dir)
     run = build_warehouse(warehouse, bronze, read_lookups(spark, data_dir))
     return model_results(warehouse, run.run_no)
 
 
 def warehouse_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the build again after a delivery, and show each model's rows before and after."""
+    """Build, promote a delivery, and build again; show each model's rows before and after.
+
+    The second run loads the fact behind its high-water mark and replaces the rest. If the new trips
+    fail the fact's checks they stay loaded, but the aggregates keep their last sound rows.
+    """
     warehouse, lookups = new_warehouse(spark), read_lookups(spark, data_dir)
     bronze = stored_bronze(warehouse, data_dir)
     first = build_warehouse(warehouse, bronze, lookups)
@@ -42,22 +57,33 @@ def warehouse_incremental_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild everything after a delivery and report all 27 checks, whatever fails."""
+    """Rebuild everything as if the delivery were promoted, and report all 27 checks.
+
+    No failure holds anything back here, so one run shows all that is wrong with a delivery. The
+    report and its verdict, which warnings do not spoil, are kept in the run log.
+    """
     warehouse, lookups = new_warehouse(spark), read_lookups(spark, data_dir)
-    bronze = stored_bronze(warehouse, data_dir)
-    bronze.promote(delivery(spark, data_dir))
+    bronze = declare_preview(
+        warehouse.sql_name(RAW, "bronze_preview"),
+        held=declared_source(warehouse, data_dir),
+        delivery=declared_source(warehouse, data_dir, "refresh_trips"),
+    )
     run = build_warehouse(warehouse, bronze, lookups, full_refresh=True, keep_going=True)
     return check_results(warehouse, run.run_no)
 
 
 def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a build once the fact is written; restart it, rerun it, and report on both."""
+    """Stop a build once the fact is written; restart it, run it once more, and report on both.
+
+    The attempts share nothing but what is stored. Both must match an undisturbed build, and
+    `new_fact_rows` must be 0: no trip is lost or doubled, and nothing needs cleaning up by hand.
+    """
     warehouse, lookups = new_warehouse(spark), read_lookups(spark, data_dir)
-    bronze, fact = exported_bronze(warehouse, data_dir), warehouse.fact()
+    bronze, fact = declared_source(warehouse, data_dir), warehouse.fact()
 
     def stop_after_fact(model: str) -> None:
         if model == "fct_trips":
-            raise _DrillStop
+            raise DrillStop
 
     def attempt(number: int) -> DataFrame:
         rows_before = fact.read().count() if fact.exists() else 0
@@ -72,21 +98,24 @@ def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
             F.when(is_loaded_fact, F.col("row_count") - rows_before).alias("new_fact_rows"),
         )
 
-    with suppress(_DrillStop):
+    with suppress(DrillStop):
         build_warehouse(warehouse, bronze, lookups, on_stored=stop_after_fact)
     return attempt(2).union(attempt(3))
 
 
 def fct_trips_backfill(spark: SparkSession, data_dir: str, stop_at_load: int = 3) -> DataFrame:
-    """Backfill the fact month by month, stop between a load and its log entry, and restart."""
-    warehouse = new_warehouse(spark)
-    bronze = stored_bronze(warehouse, data_dir).read()
+    """Backfill the fact month by month, stop between a load and its log entry, and restart.
+
+    Returns the load log: one row per partition with its raw rows, its trips, and the size and
+    high-water mark of the fact afterwards. The stop must leave no trace in it.
+    """
+    warehouse, bronze = new_warehouse(spark), raw_trips(spark, data_dir)
     fact, log = warehouse.fact(), warehouse.table(AUDIT, "backfill_log")
 
     def stop(load_no: int, loads_left: int) -> None:
         if load_no == stop_at_load or not loads_left:
-            raise _DrillStop
+            raise DrillStop
 
-    with suppress(_DrillStop):
+    with suppress(DrillStop):
         backfill(bronze, fact, log, on_loaded=stop)
     return backfill(bronze, fact, log)

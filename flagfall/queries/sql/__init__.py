@@ -11,8 +11,11 @@ FOLDER = Path(__file__).parent
 
 def statement(name: str, *other_folders: Path) -> str:
     """A self-contained statement, found here or in one of `other_folders`."""
+
+    def subquery(placeholder: re.Match) -> str:
+        return f"(\n{statement(placeholder[1], *other_folders)})"
+
     for folder in (FOLDER, *other_folders):
         if (path := folder / f"{name}.sql").exists():
-            text = path.read_text(encoding="utf-8")
-            return re.sub(r"\{([a-z_]+)\}", lambda m: f"(\n{statement(m[1], *other_folders)})", text)
+            return re.sub(r"\{([a-z_]+)\}", subquery, path.read_text(encoding="utf-8"))
     raise FileNotFoundError(f"there is no statement named {name}")

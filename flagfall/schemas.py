@@ -1,5 +1,6 @@
 """Declared schemas of the feed, as mappings from column name to Spark SQL type."""
 
+import re
 from collections.abc import Mapping
 
 # The columns of a published monthly trip file, in file order.
@@ -84,6 +85,11 @@ def quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
+def sql_text(value: str) -> str:
+    """Quote a string literal for use in Spark SQL, which would also expand `${name}` in it."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
+
+
 def ddl(columns: Mapping[str, str]) -> str:
     """Render columns the way `spark.read.schema` and `CREATE TABLE` take them."""
     return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())

@@ -1,27 +1,33 @@
-"""The Spark session, and small helpers for running work in it."""
+"""The Spark session, and small helpers for working in it."""
 
-from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from flagfall.schemas import ddl
 
-CONCURRENT_JOBS = 8
-
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A task that writes a few months keeps a file open for each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # The demand board remembers a month of trips, which need not fit on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
+_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Parquet bytes of trips that become about 250 MB of rows in a task's memory.
+_INPUT_BYTES_PER_PARTITION = 32 << 20
+_MAX_PARTITIONS = 100_000
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -32,6 +38,17 @@ def create_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Start shuffles with enough partitions for an input of this size, unless that is set already.
+
+    Adaptive execution merges the partitions of the shuffles that turn out small.
+    """
+    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
+    is_unset = spark.conf.get(_INITIAL_PARTITIONS, None) is None
+    if is_unset and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        spark.conf.set(_INITIAL_PARTITIONS, needed)
+
+
 def local_rows(
     spark: SparkSession, rows: Sequence[Mapping[str, Any]], columns: Mapping[str, str]
 ) -> DataFrame:
@@ -48,33 +65,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-class JobPool(ThreadPoolExecutor):
-    """Threads that submit Spark actions under the caller's job group, tags and scheduler pool."""
-
-    def __init__(self, spark: SparkSession, size: int = CONCURRENT_JOBS) -> None:
-        super().__init__(size)
-        self.spark, self.size = spark, size
-
-    def submit[Result](self, action: Callable[..., Result], /, *arguments: Any) -> Future[Result]:
-        return super().submit(inheritable_thread_target(self.spark)(action), *arguments)
-
-    def map_ahead[Item, Result](
-        self, action: Callable[[Item], Result], items: Iterable[Item]
-    ) -> Iterator[Result]:
-        """Like `map`, but never further ahead of the caller than the pool is large."""
-        started = deque()
-        for item in items:
-            started.append(self.submit(action, item))
-            if len(started) == self.size:
-                yield started.popleft().result()
-        yield from (future.result() for future in started)
-
-
-def concurrently[Item, Result](
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Run the same Spark action on independent items side by side."""
-    with JobPool(spark) as pool:
-        return list(pool.map(action, items))

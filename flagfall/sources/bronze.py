@@ -1,58 +1,28 @@
-"""Bronze: the raw trips as Parquet in `year=YYYY/month=MM` folders, behind a declared table."""
+"""Bronze: the raw trips as Parquet in `year=YYYY/month=MM` folders, behind a declared table.
 
-from collections import defaultdict
-from collections.abc import Iterable, Mapping
+The schema is always declared and never inferred, so that one drifted file cannot change what
+readers see, and partition values keep their zero padding.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
 
 from flagfall import schemas
-from flagfall.functions.flags import any_of
+from flagfall.functions.periods import Period, filed_under, from_period, in_periods, periods_in
+from flagfall.operators.joins import estimated_bytes
 from flagfall.sources import catalog, files
 
-Period = tuple[str, str]
-
 # Holds the declared columns once Bronze has gained some, so that they outlive the catalog.
 _SCHEMAS = "_schemas"
 
 
-def periods_in(rows: DataFrame) -> list[Period]:
-    """The (year, month) partitions that raw rows belong to, in ascending text order."""
-    return sorted(map(tuple, rows.select(*schemas.PARTITION).distinct().collect()))
-
-
-def in_periods(periods: Iterable[Period]) -> Column:
-    """A filter on partition columns alone, so that other partitions are not opened."""
-    months_by_year = defaultdict(list)
-    for year, month in sorted(periods):
-        months_by_year[year].append(month)
-    return any_of(
-        (F.col("year") == year) & F.col("month").isin(months)
-        for year, months in months_by_year.items()
-    )
-
-
-def after_delivery(held: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The rows that promoting a delivery leaves, without writing any. New columns are kept."""
-    others = held.where(~in_periods(periods_in(delivery)))
-    return others.unionByName(delivery, allowMissingColumns=True)
-
-
 class RawTable:
-    """Raw trips at `location`, declared in the catalog as `name`.
-
-    On its own it serves a plain Parquet export, which has `year` and `month` as ordinary columns.
-    """
+    """Any table or view of raw trips that the catalog knows as `name`."""
 
-    def __init__(self, spark: SparkSession, location: str, name: str) -> None:
+    def __init__(self, spark: SparkSession, name: str) -> None:
         self.spark = spark
-        self.location = files.qualified(spark, location)
         self.name = name
-        if spark.catalog.tableExists(name):
-            declared_at = catalog.table_location(spark, name)
-            if files.qualified(spark, declared_at) != self.location:
-                raise ValueError(f"{name} is already declared at {declared_at}")
-        self._declare()
 
     def read(self) -> DataFrame:
         """All rows, in the declared schema."""
@@ -62,12 +32,16 @@ class RawTable:
         """Whether at least one partition holds a row."""
         return not self.read().isEmpty()
 
-    def _declare(self) -> None:
-        catalog.declare_table(self.spark, self.name, self.location, schemas.BRONZE)
-
 
 class Bronze(RawTable):
-    """Raw trips in one folder per month, each of which can be replaced on its own."""
+    """Raw trips under `location`, in one folder per month that can be replaced on its own."""
+
+    def __init__(self, spark: SparkSession, name: str, location: str) -> None:
+        super().__init__(spark, name)
+        self.location = files.qualified(spark, location)
+        files.make_folder(spark, self.location)
+        catalog.declare_table(spark, name, self.location, self.columns(), schemas.PARTITION)
+        self.register_partitions()
 
     def read(self) -> DataFrame:
         """All registered partitions, in the declared schema."""
@@ -102,23 +76,17 @@ class Bronze(RawTable):
         """Replace or add one partition. Different months may be replaced at the same time."""
         partition = dict(zip(schemas.PARTITION, period, strict=True))
         if is_empty:
+            # A dynamic overwrite only replaces partitions for which it gets a row.
             edition.sparkSession.sql(
                 f"INSERT OVERWRITE {self.name} {catalog.partition_clause(partition)} "
                 "SELECT * FROM {edition}",
                 edition=edition.selectExpr(*self._declared(edition)),
             )
         else:
-            labels = {column: F.lit(value) for column, value in partition.items()}
-            self._overwrite_partitions(edition.withColumns(labels))
+            self._overwrite_partitions(filed_under(edition, period))
             catalog.add_partitions(self.spark, self.name, [partition])
         self.spark.catalog.refreshTable(self.name)
 
-    def _declare(self) -> None:
-        files.make_folder(self.spark, self.location)
-        columns = self.columns()
-        catalog.declare_table(self.spark, self.name, self.location, columns, schemas.PARTITION)
-        self.register_partitions()
-
     def _overwrite_partitions(self, rows: DataFrame) -> None:
         """A partition is swapped only once all rows are written, so a failed job loses none.
 
@@ -139,3 +107,29 @@ class Bronze(RawTable):
             ("" if name in present else f"CAST(NULL AS {kind}) AS ") + schemas.quoted(name)
             for name, kind in self.columns().items()
         ]
+
+
+def declare_export(spark: SparkSession, name: str, location: str) -> RawTable:
+    """Declare plain Parquet files that have `year` and `month` as columns, where they lie."""
+    catalog.declare_table(spark, name, files.qualified(spark, location), schemas.BRONZE)
+    return RawTable(spark, name)
+
+
+def after_delivery(held: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The rows that promoting a delivery leaves, without writing any. New columns are kept."""
+    others = held.where(f"NOT {in_periods(periods_in(delivery))}")
+    return others.unionByName(delivery, allowMissingColumns=True)
+
+
+def declare_preview(name: str, held: RawTable, delivery: RawTable) -> RawTable:
+    """Define `after_delivery` as a view, so that a trial build can run before any promotion."""
+    replaced = in_periods(periods_in(delivery.read()))
+    rows = f"SELECT * FROM {held.name} WHERE NOT {replaced} UNION ALL TABLE {delivery.name}"
+    catalog.define_view(held.spark, name, rows)
+    return RawTable(held.spark, name)
+
+
+def stored_bytes(raw: DataFrame) -> int:
+    """The size of the files behind some raw rows."""
+    # Spark lists a catalog table's files only for a filter on its partitions; this one keeps all.
+    return estimated_bytes(raw.where(from_period(("", ""))))

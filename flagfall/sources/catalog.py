@@ -6,12 +6,8 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
-from flagfall.schemas import ddl
-
-
-def sql_text(value: str) -> str:
-    """Quote a string literal for use in Spark SQL."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+from flagfall.schemas import ddl, sql_text
+from flagfall.sources import files
 
 
 def partition_clause(partition: Mapping[str, str | int]) -> str:
@@ -27,18 +23,19 @@ def declare_table(
     columns: Mapping[str, str],
     partitioned_by: Mapping[str, str] | None = None,
 ) -> None:
-    """Declare a Parquet table, unless the name is taken."""
-    partitioning = f"PARTITIONED BY ({ddl(partitioned_by)})" if partitioned_by else ""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(columns)}) USING parquet "
-        f"{partitioning} LOCATION {sql_text(location)}"
-    )
+    """Declare a Parquet table. That it is declared already is an error only at another location."""
+    if not spark.catalog.tableExists(name):
+        _create_table(spark, name, location, columns, partitioned_by)
+        return
+    [(description,)] = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()
+    declared_at = json.loads(description)["location"]
+    if files.qualified(spark, declared_at) != location:
+        raise ValueError(f"{name} is already declared at {declared_at}")
 
 
-def table_location(spark: SparkSession, name: str) -> str:
-    """Where the catalog believes a table to be."""
-    [(description,)] = spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").collect()
-    return json.loads(description)["location"]
+def define_view(spark: SparkSession, name: str, query: str) -> None:
+    """Create a view, or replace the one of that name."""
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
 
 
 def add_partitions(
@@ -64,11 +61,25 @@ def repoint_table(
     """
     is_taken = spark.catalog.tableExists(name)
     if not is_taken and not partitions:
-        declare_table(spark, name, location, columns, partitioned_by)
+        _create_table(spark, name, location, columns, partitioned_by)
         return
     draft = f"{name}__draft_{uuid4().hex[:8]}"
-    declare_table(spark, draft, location, columns, partitioned_by)
+    _create_table(spark, draft, location, columns, partitioned_by)
     add_partitions(spark, draft, partitions)
     if is_taken:
         spark.sql(f"DROP TABLE {name}")
     spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
+
+
+def _create_table(
+    spark: SparkSession,
+    name: str,
+    location: str,
+    columns: Mapping[str, str],
+    partitioned_by: Mapping[str, str] | None,
+) -> None:
+    partitioning = f"PARTITIONED BY ({ddl(partitioned_by)})" if partitioned_by else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({ddl(columns)}) USING parquet "
+        f"{partitioning} LOCATION {sql_text(location)}"
+    )

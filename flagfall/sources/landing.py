@@ -1,7 +1,7 @@
 """The landing folder, where monthly files arrive.
 
 It is either a plain drop folder, in which a re-upload overwrites its predecessor, or a journalled
-one that keeps every upload and lists them in `journal`, as the inventory of a versioned bucket does.
+one that keeps every upload and lists them in `journal`, like the inventory of a versioned bucket.
 """
 
 import hashlib
@@ -59,7 +59,17 @@ def read_upload(spark: SparkSession, path: str, columns: Mapping[str, str]) -> D
     except AnalysisException as error:
         log.warning("cannot use %s: %s", path, error.getCondition())
     except Py4JJavaError as error:
-        if "is not a Parquet file" not in str(error):
+        if not _is_about_content(error):
             raise
-        log.warning("cannot use %s: it is not a Parquet file", path)
+        log.warning("cannot use %s: it is damaged, or not a Parquet file", path)
     return None
+
+
+def _is_about_content(error: Py4JJavaError) -> bool:
+    """Whether a failure began in the Parquet decoder, and not in the file system or in Spark."""
+    cause = error.java_exception
+    while cause.getCause() is not None:
+        cause = cause.getCause()
+    classes = (frame.getClassName() for frame in cause.getStackTrace())
+    origin = next((name for name in classes if not name.startswith(("java.", "jdk."))), "")
+    return origin.startswith(("org.apache.parquet.", "shaded.parquet."))

@@ -7,8 +7,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.concurrency import concurrently
 from flagfall.schemas import LOOKUPS, ddl
-from flagfall.session import concurrently
 
 _NOT_A_CHARACTER = chr(0xFFFF)
 _DIALECT = {

@@ -7,7 +7,8 @@ and then one small file names the folders that make up the table:
     <location>/_commits/<version>.json
 
 A job that stops before that file exists has changed nothing, and a DataFrame that was read earlier
-stays valid. A table takes one writer at a time.
+stays valid. A table takes one writer at a time; a write whose version is already taken is refused.
+Spark reads and writes all the data. Nothing is ever deleted here: see `Table.unused_folders`.
 """
 
 from collections import Counter
@@ -18,9 +19,10 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.concurrency import concurrently
 from flagfall.functions.clock import month_number
 from flagfall.schemas import ddl
-from flagfall.session import concurrently, local_rows
+from flagfall.session import local_rows
 from flagfall.sources import catalog, files
 
 FOLDER_COLUMNS = {"load_id": "bigint", "year_month": "int"}
@@ -98,6 +100,10 @@ class Table:
         folders = state.folders if months is None else state.folders_in(months)
         return self.read_folders(folders, state.columns)
 
+    def read_draft(self, draft: Draft) -> DataFrame:
+        """The rows of a draft, as they were written."""
+        return self.read_folders(draft.folders, draft.columns)
+
     def read_folders(self, folders: Iterable[Folder], columns: Mapping[str, str]) -> DataFrame:
         """Some columns of some folders, committed or not. They may include `FOLDER_COLUMNS`."""
         paths = [f"{self.location}/{folder}" for folder in folders]
@@ -118,12 +124,16 @@ class Table:
         by_month.write.partitionBy("year_month").parquet(f"{self.location}/{load}")
         return Draft(columns, self._month_folders(load))
 
-    def commit(self, *drafts: Draft, dropping: Collection[Folder] = ()) -> None:
+    def commit(
+        self, *drafts: Draft, dropping: Collection[Folder] = (), onto: Commit | None = None
+    ) -> None:
         """Add drafts and drop folders in one step.
 
-        Columns that the table lacks are appended to its schema, and read as null in older rows.
+        Columns that the table lacks are appended to its schema, and read as null in older rows. A
+        change that was worked out from the table's content names that commit in `onto`, and fails
+        if another has followed it.
         """
-        state = self.state()
+        state = onto or self.state()
         if state.version and state.month_of != self.month_of:
             raise ValueError(f"{self.location} is split by {state.month_of}, not {self.month_of}")
         self._publish(state.version + 1, [state, *drafts], set(dropping))
@@ -167,11 +177,13 @@ class Table:
     def register(self, state: Commit) -> None:
         """Point the table's SQL name at a commit."""
         location = files.qualified(self.spark, self.location)
-        if self.month_of is None and len(state.folders) == 1:
-            location, partitions = f"{location}/{state.folders[0]}", []
+        partitions = [folder.partition() for folder in state.folders]
+        if self.month_of:
+            levels = FOLDER_COLUMNS
+        elif len(state.folders) == 1:
+            location, levels, partitions = f"{location}/{state.folders[0]}", {}, []
         else:
-            partitions = [folder.partition() for folder in state.folders]
-        levels = {name: FOLDER_COLUMNS[name] for partition in partitions[:1] for name in partition}
+            levels = {"load_id": FOLDER_COLUMNS["load_id"]}
         catalog.repoint_table(self.spark, self.name, location, state.columns, levels, partitions)
 
     def _publish(

@@ -31,9 +31,11 @@ def absent_from(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows.join(stored, list(key), "left_anti").select(*rows.columns)
 
 
-def insert_absent(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
-    """Add the rows with a new key; stored rows stay as they are."""
-    table.append(absent_from(table, rows, key))
+def insert_absent(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add the rows with a new key, and return them. Stored rows stay as they are."""
+    stored, new = table.state(), table.draft(absent_from(table, rows, key))
+    table.commit(new, onto=stored)
+    return table.read_draft(new)
 
 
 def upsert(
@@ -49,16 +51,18 @@ def upsert(
     rewrite nothing, and no month is read that the rows do not touch.
     """
     stored, incoming = table.state(), table.draft(rows)
-    losers = _losing_rows(table, stored, incoming, key, tie_break)
-    drafts, stale = [incoming], []
-    if stored.months() & incoming.months():
-        losers = materialize(losers, "replaced-rows")
-        stale = [Folder(*found) for found in losers.select(*FOLDER_COLUMNS).distinct().collect()]
+    if stored.months().isdisjoint(incoming.months()):
+        table.commit(incoming, onto=stored)
+        return Merge(incoming, rows.select(*key).where(F.lit(False)))
+
+    losers = materialize(_losing_rows(table, stored, incoming, key, tie_break), "replaced-rows")
+    stale = [Folder(*found) for found in losers.select(*FOLDER_COLUMNS).distinct().collect()]
+    drafts = [incoming]
     if stale:
         held = table.read_folders(stale, stored.columns | incoming.columns | FOLDER_COLUMNS)
         kept = held.join(broadcast_if_small(losers), [*key, "load_id"], "left_anti")
         drafts.append(table.draft(kept.drop(*FOLDER_COLUMNS)))
-    table.commit(*drafts, dropping=stale)
+    table.commit(*drafts, dropping=stale, onto=stored)
     return Merge(incoming, losers.select(*key))
 
 
@@ -66,10 +70,10 @@ def with_merge_actions(table: Table, merge: Merge) -> DataFrame:
     """The table right after an upsert without a tie-break, with each row's `merge_action`."""
     state, written = table.state(), set(merge.incoming.folders)
     kept = table.read_folders(set(state.folders) - written, state.columns)
+    incoming = table.read_folders(written, state.columns)
     updated = broadcast_if_small(merge.matched).withColumn("merge_action", F.lit("updated"))
-    incoming = table.read_folders(written, state.columns).join(updated, merge.matched.columns, "left")
     return kept.withColumn("merge_action", F.lit("kept")).unionByName(
-        incoming.fillna({"merge_action": "inserted"})
+        incoming.join(updated, merge.matched.columns, "left").fillna({"merge_action": "inserted"})
     )
 
 
@@ -79,12 +83,11 @@ def _losing_rows(
     """For each key on both sides, the key and the folder of the row that has to go."""
     months = stored.months() & incoming.months()
     columns = {name: incoming.columns[name] for name in (*key, *tie_break)} | FOLDER_COLUMNS
-    old = table.read_folders(stored.folders_in(months), columns).alias("old")
-    new = table.read_folders(incoming.folders_in(months), columns).alias("new")
+    old = table.read_folders(stored.folders_in(months), columns)
+    new = table.read_folders(incoming.folders_in(months), columns)
     loser = F.col("old.load_id")
     if tie_break:
-        old_rank, new_rank = (
-            nulls_last(f"{side}.{name}" for name in tie_break) for side in ("old", "new")
-        )
-        loser = F.when(new_rank < old_rank, loser).otherwise(F.col("new.load_id"))
-    return old.join(new, list(key)).select(*key, loser.alias("load_id"), "old.year_month")
+        old, new = (side.withColumn("rank", nulls_last(tie_break)) for side in (old, new))
+        loser = F.when(F.col("new.rank") < F.col("old.rank"), loser).otherwise(F.col("new.load_id"))
+    pairs = old.alias("old").join(new.alias("new"), list(key))
+    return pairs.select(*key, loser.alias("load_id"), "old.year_month")

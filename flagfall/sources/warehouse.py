@@ -5,9 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.sources import files
-from flagfall.sources.bronze import Bronze, RawTable
-from flagfall.sources.catalog import sql_text
+from flagfall.schemas import sql_text
+from flagfall.sources import catalog, files
+from flagfall.sources.bronze import Bronze
 from flagfall.sources.tables import Table
 
 RAW = None
@@ -81,16 +81,10 @@ class Warehouse:
     def bronze(self, location: str | None = None) -> Bronze:
         """Bronze, inside the warehouse unless it is kept at another `location`."""
         name = "bronze_trips"
-        return Bronze(self.spark, location or self.folder(RAW, name), self.sql_name(RAW, name))
-
-    def exported_bronze(self, location: str) -> RawTable:
-        """A plain Parquet export of raw trips to build from in place of Bronze, where it lies."""
-        return RawTable(self.spark, location, self.sql_name(RAW, "bronze_export"))
+        return Bronze(self.spark, self.sql_name(RAW, name), location or self.folder(RAW, name))
 
     def publish_view(self, name: str, source: str, expressions: Sequence[str]) -> DataFrame:
         """Define a staging view over the catalog table `source`, and read it."""
         view = self.sql_name(STAGING, name)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {view} AS SELECT {', '.join(expressions)} FROM {source}"
-        )
+        catalog.define_view(self.spark, view, f"SELECT {', '.join(expressions)} FROM {source}")
         return self.spark.table(view)

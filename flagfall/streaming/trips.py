@@ -1,5 +1,8 @@
 """Streams of raw Bronze rows that keep the fact, the daily mart and live figures current."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,6 +17,7 @@ from flagfall.plans.fact_loads import merge_best_copies
 from flagfall.plans.refresh import refresh_daily_kpis
 from flagfall.sources.tables import Table
 from flagfall.sources.upserts import upsert
+from flagfall.sources.warehouse import AUDIT, MARTS, Warehouse
 from flagfall.streaming.runner import Progress, start
 
 # Partitions arrive in order, and a valid trip lies in its partition's month. So none is ever more
@@ -21,37 +25,53 @@ from flagfall.streaming.runner import Progress, start
 _LATENESS = "32 days"
 
 
+def demand_board(warehouse: Warehouse) -> Table:
+    """One row per pickup zone and clock hour that has trips."""
+    return warehouse.table(MARTS, "zone_hour_demand", month_of="window_start")
+
+
+def quality_figures(warehouse: Warehouse) -> Table:
+    """One row per partition and vendor that has sent rows."""
+    return warehouse.table(AUDIT, "vendor_quality")
+
+
 def maintain_fact(raw: DataFrame, fact: Table, progress: Progress) -> StreamingQuery:
-    """Keep one row per trip, however late and in whatever order its copies arrive.
+    """Keep the fact equal to a full build from all rows so far, however late these arrive.
 
-    The stored fact is the only memory, so no state grows in the stream.
+    When copies of a trip come in different batches, the tie-break decides which stays. The stored
+    fact is the only memory, so no state grows in the stream.
     """
-    return start(stage_trips(raw), lambda staged: merge_best_copies(fact, staged), progress)
+    return start(raw, lambda batch: merge_best_copies(fact, batch), progress)
 
 
 def maintain_daily_kpis(
     raw: DataFrame, fact: Table, mart: Table, progress: Progress
 ) -> StreamingQuery:
-    """Keep the fact and the daily mart current. No day is ever closed to late rows."""
+    """Keep the fact and the daily mart current. No day is ever closed to late rows.
+
+    A better copy takes back what the earlier one contributed, which a running sum cannot do. So
+    the days that a batch touches are recomputed from the fact.
+    """
 
-    def store(staged: DataFrame) -> None:
-        refresh_daily_kpis(mart, fact, merge_best_copies(fact, staged))
+    def store(batch: DataFrame) -> None:
+        refresh_daily_kpis(mart, fact, merge_best_copies(fact, batch))
 
-    return start(stage_trips(raw), store, progress)
+    return start(raw, store, progress)
 
 
 def maintain_hourly_demand(raw: DataFrame, board: Table, progress: Progress) -> StreamingQuery:
     """Keep trips and revenue per pickup zone and clock hour, counting each trip once.
 
-    Only valid rows move the watermark, so a wrong clock cannot close hours early, and state is
-    dropped a month after its hour.
+    Months must arrive in order. Only valid rows move the watermark, so a wrong clock cannot close
+    hours early, and state is dropped a month after its hour.
     """
     # A watermark needs an instant. Counting wall-clock seconds gives one that no time zone shifts.
     event_time = F.timestamp_seconds(second_number("pickup_at"))
+    # The state store would tell -0.0 from 0.0.
+    keys = keep_valid(stage_trips(raw)).withColumn("total_amount", F.abs("total_amount"))
     hours = (
-        keep_valid(stage_trips(raw))
-        .select(*NATURAL_KEY, event_time.alias("event_time"))
-        .withColumn("total_amount", F.abs("total_amount"))
+        _without_nearby_repeats(keys.select(*NATURAL_KEY))
+        .withColumn("event_time", event_time)
         .withWatermark("event_time", _LATENESS)
         .dropDuplicates()
         .groupBy(
@@ -68,5 +88,19 @@ def maintain_hourly_demand(raw: DataFrame, board: Table, progress: Progress) ->
 
 
 def monitor_quality(raw: DataFrame, figures: Table, progress: Progress) -> StreamingQuery:
-    """Keep each vendor's running reject and mismatch rates per partition."""
+    """Keep each vendor's running reject and mismatch rates per partition, ahead of any build."""
     return start(vendor_quality(raw), figures.replace, progress, mode="complete")
+
+
+def _without_nearby_repeats(rows: DataFrame) -> DataFrame:
+    """Drop repeats within each task's batches of rows.
+
+    In a stream, `dropDuplicates` shuffles every copy, so a flood of one trip would hit one task.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thinned, rows.schema)

@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from flagfall.operators.notifications import admission_decisions, daily_outcomes
+from flagfall.plans.admission import record_admissions
 from flagfall.plans.ingest import ingest
-from flagfall.plans.refresh import refresh_days
 from flagfall.sources.bronze import Bronze
-from flagfall.sources.scratch import materialize
 from flagfall.sources.tables import Table
-from flagfall.sources.upserts import absent_from
 from flagfall.streaming.runner import Progress, start
 
 
@@ -18,25 +15,19 @@ def ingest_uploads(
 ) -> StreamingQuery:
     """Promote uploads to Bronze as their journal entries arrive, in any order.
 
-    The stream follows the journal and not the files, because a file stream would ignore a
-    re-upload under a name that it has seen.
+    A month ends up with its latest sound upload even if an older one arrives after it, and a bad
+    upload is logged without stopping the stream. The stream follows the journal and not the files,
+    because a file stream would ignore a re-upload under a name that it has seen.
     """
     return start(uploads, lambda batch: ingest(batch, bronze, log), progress)
 
 
 def count_admissions(
-    messages: DataFrame, objects: DataFrame, decisions: Table, counts: Table, progress: Progress
+    messages: DataFrame, objects: DataFrame, log: Table, counts: Table, progress: Progress
 ) -> StreamingQuery:
     """Judge each message once, log the decisions, and keep daily counts per outcome.
 
     A redelivery may come at any time, so no watermark could bound a state of message ids. The log
-    remembers them instead; copies share their time of sending, which limits the months to look in.
+    remembers them instead, and no late message is ever dropped.
     """
-
-    def store(batch: DataFrame) -> None:
-        unseen = absent_from(decisions, batch, ["message_id"])
-        decisions.append(decisions.rebalanced(admission_decisions(unseen, objects)))
-        days = materialize(batch.selectExpr("date(sent_at) AS sent_date").distinct(), "days")
-        refresh_days(counts, decisions, days, daily_outcomes)
-
-    return start(messages, store, progress)
+    return start(messages, lambda batch: record_admissions(batch, objects, log, counts), progress)

@@ -14,7 +14,14 @@ from flagfall.sources.dataset import SOURCE_TABLES
 
 _ODD_DOUBLES = (None, math.nan, math.inf, -math.inf, -0.0, 0.0)
 _ODD_CODES = (None, -1, 77, 2**53, 2**53 + 1)
-_ODD_PERIODS = (("2024", "1"), (" 2024", "01"), ("", ""), ("20x4", "a/b=c"), ("2024", "01\n"))
+_ODD_PERIODS = (
+    ("2024", "1"),
+    (" 2024", "01"),
+    ("", ""),
+    ("20x4", "a/b=c"),
+    ("2024", "01\n"),
+    ("it's\\", "${spark.app.name}"),
+)
 _ODD_PICKUPS = (
     datetime(2024, 3, 10, 1, 55),
     datetime(2024, 3, 10, 2, 30),

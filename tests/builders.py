@@ -96,6 +96,11 @@ def upload(landing: Path, month: str, content: pa.Table) -> Path:
     return path
 
 
+def unavailable(*_: object, **__: object) -> None:
+    """Stands in for a storage operation, to stop a job at that point."""
+    raise OSError("the storage is unavailable")
+
+
 def values(rows: DataFrame, *columns: str) -> list:
     """Some columns of all rows in ascending order; a single column comes without tuples."""
     found = rows.select(*columns).orderBy(*columns).collect()

@@ -1,9 +1,12 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future
+from functools import partial
 
 import pytest
 from pyspark.sql import SparkSession
 
+from flagfall.concurrency import JobPool
 from flagfall.queries.inputs import new_warehouse
 from flagfall.session import create_session
 from flagfall.sources.scratch import CHECKPOINT_SETTING
@@ -22,8 +25,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/New_York",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.driver.memory": "6g",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.ui.enabled": "false",
+            # The tests run thousands of small queries, many of them more than once.
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -39,6 +43,25 @@ def warehouse(spark: SparkSession) -> Warehouse:
     return new_warehouse(spark)
 
 
+@pytest.fixture(scope="module")
+def side_by_side(spark: SparkSession) -> Iterator[Callable]:
+    """Run a check with the parameters of a test case.
+
+    The first case starts all selected cases of its test, because one alone leaves most cores idle.
+    """
+    started: dict[pytest.Item, Future] = {}
+
+    def run(request: pytest.FixtureRequest, check: Callable[..., None]) -> None:
+        for case in request.session.items:
+            if case.function is request.function and case not in started:
+                started[case] = pool.submit(partial(check, **case.callspec.params))
+        started[request.node].result()
+
+    with JobPool(spark, 5) as pool:
+        yield run
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Data folders by name: two given ones, and two that the tests derive from the smaller."""

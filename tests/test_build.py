@@ -1,14 +1,20 @@
 """Checks, and how their results steer a build."""
 
 from datetime import date
+from functools import partial
+
+import pytest
 
 from flagfall.operators import checks
+from flagfall.operators.marts import pickups_by_zone
+from flagfall.operators.staging import stage_zones
 from flagfall.plans.build import build_warehouse, check_results
-from flagfall.plans.models import BUILD_STEPS, MODELS
+from flagfall.plans.models import MODELS
 from flagfall.plans.quality import CHECKS
+from flagfall.plans.refresh import publish_aggregate
 from flagfall.session import local_rows
 from flagfall.sources.warehouse import MARTS, STAGING
-from tests.builders import lookups, raw, trip, values
+from tests.builders import fact_of, lookups, raw, trip
 
 
 def build(spark, warehouse, rows, keys=None, **options):
@@ -24,10 +30,8 @@ def not_ok(report):
 def test_every_model_has_checks_and_comes_after_what_it_depends_on():
     assert CHECKS.keys() == MODELS.keys()
     assert sum(map(len, CHECKS.values())) == 27
-    earlier = set()
-    for step in BUILD_STEPS:
-        assert all(set(model.depends_on) <= earlier for model in step)
-        earlier |= {model.name for model in step}
+    for position, model in enumerate(MODELS.values()):
+        assert {*model.depends_on, *model.checked_against} <= set(list(MODELS)[:position])
 
 
 def test_each_kind_of_check_counts_the_violations_that_it_lists(spark):
@@ -91,3 +95,11 @@ def test_full_refresh_takes_in_old_months_given_a_calendar_that_covers_them(spar
     report = build(spark, warehouse, [trip("2019-05-01")], full_refresh=True, calendar_days=days)
     assert report.verdict == "pass"
     assert warehouse.find(MARTS, "agg_daily_kpis").count() == 2
+
+
+@pytest.mark.parametrize(("zone", "is_lost"), [(2, False), (3, True)])
+def test_an_aggregate_built_on_its_own_reports_lost_trips(spark, warehouse, caplog, zone, is_lost):
+    by_zone = partial(pickups_by_zone, zones=stage_zones(lookups(spark)["taxi_zones"]))
+    fact = fact_of(spark, [trip(), trip(pulocationid=zone)])
+    publish_aggregate(warehouse, "agg_pickup_zone", fact, by_zone)
+    assert ("rollup_total has 1 violations" in caplog.text) == is_lost

@@ -1,52 +1,108 @@
 """The command line, from a first upload to a corrected month."""
 
+import json
+from datetime import datetime
 from uuid import uuid4
 
 import pyarrow.parquet as pq
+import pytest
 
 from flagfall.cli import main
+from flagfall.schemas import BRONZE, BUCKET_OBJECTS, NOTIFICATIONS
+from flagfall.session import local_rows
 from flagfall.sources.seeds import write_seeds
 from flagfall.sources.warehouse import LAYERS, layer_namespace
 from tests.builders import lookups, raw, trip, trip_file, upload
 
 
-def test_a_feed_is_operated_from_the_command_line(spark, tmp_path, capsys):
-    target, landing = f"cli_{uuid4().hex}", tmp_path / "landing"
-    seeds, arrivals = f"--seeds={tmp_path}/seeds", f"--landing={landing}"
-    write_seeds(spark, lookups(spark), f"{tmp_path}/seeds")
+class Shell:
+    """Runs commands on one warehouse, each with an empty catalog as in a new process."""
 
-    def run(*arguments):
-        """Each command starts with an empty catalog, as in a new process."""
+    def __init__(self, spark, folder):
+        self.spark, self.folder, self.target = spark, folder, f"cli_{uuid4().hex}"
+        self.landing = folder / "landing"
+        self.seeds, self.arrivals = f"--seeds={folder}/seeds", f"--landing={self.landing}"
+        write_seeds(spark, lookups(spark), f"{folder}/seeds")
+
+    def __call__(self, *arguments):
         for layer in LAYERS:
-            namespace = layer_namespace(target, layer)
-            if spark.catalog.databaseExists(namespace):
-                for table in spark.catalog.listTables(namespace):
+            namespace = layer_namespace(self.target, layer)
+            if self.spark.catalog.databaseExists(namespace):
+                for table in self.spark.catalog.listTables(namespace):
                     kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
-                    spark.sql(f"DROP {kind} {namespace}.{table.name}")
-        return main([*arguments, f"--warehouse={tmp_path}/warehouse", f"--target={target}"])
+                    self.spark.sql(f"DROP {kind} {namespace}.{table.name}")
+        return main([*arguments, f"--warehouse={self.folder}/warehouse", f"--target={self.target}"])
+
+    def select(self, column, table):
+        out = self.folder / uuid4().hex
+        self("sql", f"SELECT {column} AS value FROM {self.target}_{table}", f"--out={out}")
+        return sorted(pq.read_table(out)["value"].to_pylist())
+
 
-    def vendors():
-        out = tmp_path / uuid4().hex
-        run("sql", f"SELECT vendor_id FROM {target}_marts.fct_trips", f"--out={out}")
-        return sorted(pq.read_table(out)["vendor_id"].to_pylist())
+@pytest.fixture
+def shell(spark, tmp_path):
+    return Shell(spark, tmp_path)
 
-    upload(landing, "2024-02", trip_file([trip("2024-02-01", vendorid=77)]))
-    assert run("run", arrivals, seeds) == 1
 
-    upload(landing, "2024-02", trip_file([trip("2024-02-01", vendorid=2)] * 2))
-    upload(landing, "2024-01", trip_file([trip()]))
-    run("ingest", arrivals)
-    run("reload", "2024-02")
-    run("backfill", "--last=2024-01")
-    assert run("build", seeds) == 0
-    assert vendors() == [1, 2]
+def test_a_feed_is_operated_from_the_command_line(spark, shell, tmp_path, capsys):
+    upload(shell.landing, "2024-02", trip_file([trip("2024-02-01", vendorid=77)]))
+    assert shell("run", shell.arrivals, shell.seeds) == 1
+    assert shell("check") == 1
+    assert shell.select("vendor_id", "audit.fct_trips_vendor_id_relationships") == [77]
+
+    upload(shell.landing, "2024-02", trip_file([trip("2024-02-01", vendorid=2)] * 2))
+    upload(shell.landing, "2024-01", trip_file([trip()]))
+    shell("ingest", shell.arrivals)
+    shell("reload", "2024-02")
+    shell("backfill", "--last=2024-01")
+    assert shell("build", shell.seeds) == shell("check") == 0
+    assert shell.select("vendor_id", "marts.fct_trips") == [1, 2]
+    assert shell.select("vendor_id", "audit.fct_trips_vendor_id_relationships") == []
 
     raw(spark, [trip(vendorid=3)]).write.parquet(f"{tmp_path}/live")
-    run("stream", "daily-kpis", f"--source={tmp_path}/live")
+    shell("stream", "daily-kpis", f"--source={tmp_path}/live")
     capsys.readouterr()
-    run("tidy")
-    assert "fct_trips/load_id=000001" in capsys.readouterr().out
-    assert vendors() == [1, 2, 3]
+    shell("tidy")
+    unused = [line for line in capsys.readouterr().out.splitlines() if "/fct_trips/" in line]
+    assert sorted(folder[-6:] for folder in unused if "year_month" in folder) == [
+        "202401",
+        "202401",
+        "202402",
+    ]
+    assert shell.select("vendor_id", "marts.fct_trips") == [1, 2, 3]
+
+
+def test_a_delivery_with_a_new_column_reaches_reports_and_models(spark, shell, tmp_path):
+    rows = [trip("2030-01-15", night_fee=1.5), trip("2029-12-31", year="2030", month="01")]
+    local_rows(spark, rows, BRONZE | {"night_fee": "double"}).write.parquet(f"{tmp_path}/delivery")
+    shell("promote", f"{tmp_path}/delivery", "--add-columns")
+    shell("reload", "2030-01", "--months-late=1")
+    assert shell("build", shell.seeds, "--calendar", "2029-01-01", "2030-12-31") == 0
+    assert shell.select("nvl(night_fee, 0)", "marts.fct_trips") == [0, 1.5]
+
+    shell("report", "monthly_kpi_growth")
+    assert shell.select("trips", "analytics.monthly_kpi_growth") == [1, 1]
+    shell("train", "fare_model", "--before=2030-01-01")
+    assert shell.select("round(predicted_fare)", "analytics.fare_model_scores") == [10]
+
+
+def test_notifications_are_admitted_once(spark, shell, tmp_path):
+    # A made-up notification.
+    key = "landing/yellow_tripdata_2024-01.parquet"
+    body = json.dumps({"Records": [{"s3": {"bucket": {"name": "b"}, "object": {"key": key}}}]})
+    message = {"message_id": 1, "sent_at": datetime(2024, 2, 1), "body": body}
+    held = {"object_path": f"b/{key}", "size_bytes": 10}
+    local_rows(spark, [held], BUCKET_OBJECTS).write.parquet(f"{tmp_path}/objects")
+    for arrival in range(2):
+        local_rows(spark, [message], NOTIFICATIONS).write.parquet(f"{tmp_path}/inbox/{arrival}")
+        shell("admit", f"--messages={tmp_path}/inbox", f"--objects={tmp_path}/objects")
+    assert shell.select("admitted_bytes", "audit.daily_admissions") == [10]
+    assert shell.select("month", "audit.bucket_partitions") == ["01"]
+
+
+def test_lookups_are_published_on_their_own(shell):
+    shell("seed", shell.seeds)
+    assert shell.select("zone_id", "marts.dim_zone") == [1, 2]
 
 
 def test_a_named_query_writes_its_result(spark, data_dirs, tmp_path):

@@ -1,16 +1,18 @@
 """The ways to load the stored fact."""
 
 from datetime import datetime
+from functools import partial
 
 import pytest
 
-from flagfall.operators.staging import stage_trips
 from flagfall.plans import fact_loads
 from flagfall.plans.backfill import backfill, load_upload_by_upload
 from flagfall.schemas import BRONZE, UPLOADS
 from flagfall.session import local_rows
+from flagfall.sources import files
 from flagfall.sources.warehouse import AUDIT
-from tests.builders import raw, staged, trip, trip_file, upload, values
+from tests.builders import raw, trip, trip_file, unavailable, upload, values
+from tests.compare import assert_same_rows, rows_of
 
 MARK = "2024-02-10 12:00"
 
@@ -18,29 +20,29 @@ MARK = "2024-02-10 12:00"
 @pytest.fixture
 def fact(spark, warehouse):
     table = warehouse.fact()
-    fact_loads.load_incrementally(table, staged(spark, [trip(), trip(MARK, vendorid=2)]))
+    fact_loads.load_incrementally(table, raw(spark, [trip(), trip(MARK, vendorid=2)]))
     return table
 
 
 def test_only_trips_strictly_after_the_mark_are_loaded_and_only_once(spark, fact):
     late = [trip("2023-12-01", vendorid=3), trip(MARK, vendorid=4)]
-    delivery = staged(spark, [*late, trip(f"{MARK}:00.000001", vendorid=5)])
-    history = fact.folders()
+    delivery = raw(spark, [*late, trip(f"{MARK}:00.000001", vendorid=5)])
+    history = fact.state().folders
     for _ in range(2):
         fact_loads.load_incrementally(fact, delivery)
         assert values(fact.read(), "vendor_id") == [1, 2, 5]
-    assert set(history) < set(fact.folders())
+    assert set(history) < set(fact.state().folders)
 
 
 def test_a_fact_without_rows_has_no_mark_and_loads_nothing(spark, warehouse):
     fact = warehouse.fact()
     for rows in ([], [trip()]):
-        fact_loads.load_incrementally(fact, staged(spark, rows))
+        fact_loads.load_incrementally(fact, raw(spark, rows))
     assert fact.read().isEmpty() and fact_loads.high_water_mark(fact) is None
 
 
 def test_merge_replaces_whole_rows_and_deletes_nothing(spark, fact):
-    delivery = staged(spark, [trip(payment_type=None), trip(MARK, vendorid=2, total_amount=17.0)])
+    delivery = raw(spark, [trip(payment_type=None), trip(MARK, vendorid=2, total_amount=17.0)])
     for _ in range(2):
         fact_loads.merge_delivery(fact, delivery)
         assert values(fact.read(), "vendor_id", "total_amount", "payment_type_id") == [
@@ -51,7 +53,7 @@ def test_merge_replaces_whole_rows_and_deletes_nothing(spark, fact):
 
 
 def test_a_restated_month_may_end_up_empty(spark, fact):
-    fact_loads.restate_months(fact, staged(spark, [trip(MARK, seconds=0)]), [("2024", "02")])
+    fact_loads.restate_months(fact, raw(spark, [trip(MARK, seconds=0)]), [("2024", "02")])
     assert values(fact.read(), "vendor_id") == [1]
     assert fact_loads.high_water_mark(fact) == datetime(2024, 1, 15, 8)
 
@@ -59,13 +61,60 @@ def test_a_restated_month_may_end_up_empty(spark, fact):
 def test_a_new_column_is_null_in_old_rows_and_breaks_ties_last(spark, fact):
     rows = [trip(night_fee=9.0), *(trip("2024-03-01", night_fee=fee) for fee in (None, 2.0, 1.0))]
     delivery = local_rows(spark, rows, BRONZE | {"night_fee": "double"})
-    fact_loads.load_incrementally(fact, stage_trips(delivery))
-    fact_loads.load_incrementally(fact, staged(spark, [trip("2024-04-01")]))
+    fact_loads.load_incrementally(fact, delivery)
+    fact_loads.load_incrementally(fact, raw(spark, [trip("2024-04-01")]))
     for reader in (fact.read(), spark.table(fact.name)):
         fees = [fee for _, fee in values(reader, "pickup_at", "night_fee")]
         assert fees == [None, None, 1.0, None]
 
 
+@pytest.mark.parametrize(
+    "load",
+    [
+        fact_loads.rebuild,
+        fact_loads.load_incrementally,
+        fact_loads.merge_delivery,
+        partial(fact_loads.restate_months, periods=[("2024", "01"), ("2024", "03")]),
+    ],
+)
+def test_a_load_that_stops_leaves_the_old_fact_and_can_be_repeated(spark, fact, monkeypatch, load):
+    old, delivery = rows_of(fact.read()), raw(spark, [trip(extra=1.0), trip("2024-03-01")])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "publish", unavailable)
+        load(fact, delivery)
+    assert_same_rows(rows_of(fact.read()), old)
+    load(fact, delivery)
+    assert values(fact.read(), "vendor_id").count(1) == 2
+
+
+def test_a_large_bronze_is_built_a_few_months_at_a_time(spark, warehouse):
+    bronze, fact = warehouse.bronze(), warehouse.fact()
+    bronze.promote(raw(spark, [trip(), trip(), trip(MARK), trip(month="13"), trip(year="")]))
+    [whole] = fact_loads.fact_in_passes(bronze.read())
+    passes = fact_loads.fact_in_passes(bronze.read(), pass_bytes=1)
+    fact.replace(*passes)
+    assert len(passes) == 4 and fact.state().version == 1
+    assert_same_rows(rows_of(fact.read()), rows_of(whole))
+
+
+def test_late_trips_are_recovered_once_and_wrong_clocks_never(spark, fact):
+    filed_in_march = {
+        "2024-01-15 08:00": 1,
+        "2023-12-01": 3,
+        "2023-11-30": 4,
+        "2024-03-01": 5,
+        "2024-04-01": 6,
+    }
+    rows = [
+        trip(at, vendorid=vendor, extra=1.0, year="2024", month="03")
+        for at, vendor in filed_in_march.items()
+    ]
+    for expected in ([3], []):
+        recovered = fact_loads.recover_late_trips(fact, raw(spark, rows * 2), months_late=3)
+        assert values(recovered, "vendor_id") == expected
+    assert values(fact.read(), "vendor_id", "extra") == [(1, 0.0), (2, 0.0), (3, 1.0)]
+
+
 def test_backfill_takes_a_range_and_skips_logged_months(spark, warehouse):
     bronze = raw(spark, [trip(day) for day in ("2023-11-05", "2023-12-05", "2024-01-05")])
     fact, log = warehouse.fact(), warehouse.table(AUDIT, "backfill_log")

@@ -99,7 +99,7 @@ def test_resent_trips_cluster_as_comparing_all_pairs_says(spark):
         )
         for _ in range(220)
     }
-    rows = [trip(pickup, tpep_dropoff_datetime=dropoff, vendorid=None) for pickup, dropoff in points]
+    rows = [trip(pickup, tpep_dropoff_datetime=end, vendorid=None) for pickup, end in points]
     close = [
         (a, b)
         for a, b in combinations(points, 2)
@@ -116,7 +116,8 @@ def test_resent_trips_cluster_as_comparing_all_pairs_says(spark):
 
 def test_flow_rank_with_a_dead_end_a_loop_and_an_unreached_zone(spark):
     counts = {(1, 2): 3, (2, 1): 1, (2, 2): 2, (2, 265): 1, (7, 1): 1}
-    assert_same_rows(rows_of(flow_rank(fact_of(spark, route_trips(counts)))), expected_ranks(counts))
+    ranks = flow_rank(fact_of(spark, route_trips(counts)))
+    assert_same_rows(rows_of(ranks), expected_ranks(counts))
 
 
 def test_flow_rank_of_the_city(spark, data_dirs):

@@ -90,7 +90,7 @@ def test_bronze_lies_in_padded_partition_folders(spark, warehouse, tmp_path):
     bronze.promote(raw(spark, [trip()]))
     assert bronze.is_present()
     assert pq.read_table(tmp_path / "year=2024" / "month=01").num_rows == 1
-    assert values(spark.sql(f"SHOW PARTITIONS {bronze.name}"), "partition") == ["year=2024/month=01"]
+    assert spark.sql(f"SHOW PARTITIONS {bronze.name}").collect() == [("year=2024/month=01",)]
     with pytest.raises(ValueError, match="already declared"):
         warehouse.bronze()
 

@@ -69,7 +69,7 @@ def test_odd_trips_are_scored_and_their_outcomes_do_not_leak(spark, warehouse, m
 
     def predict(**outcome):
         later = [trip("2024-10-01", **outcome), trip("2024-11-01", **odd, **outcome)]
-        scored = train_and_score(warehouse, model(), fact_of(spark, training + later), CUTOFF)
+        scored = train_and_score(warehouse, fact_of(spark, training + later), CUTOFF, model)
         return [value for _, value in values(scored, "pickup_at", scored.columns[-1])]
 
     first = predict()
@@ -81,7 +81,7 @@ def test_odd_trips_are_scored_and_their_outcomes_do_not_leak(spark, warehouse, m
 @pytest.mark.parametrize("model", [fare_regression, TipClassifier])
 def test_a_single_training_trip_is_enough(spark, warehouse, model):
     fact = fact_of(spark, [trip(), trip("2024-12-01")])
-    [row] = rows_of(train_and_score(warehouse, model(), fact, CUTOFF))
+    [row] = rows_of(train_and_score(warehouse, fact, CUTOFF, model))
     assert row[-1] == pytest.approx(float(row[-2]), abs=0.01)
 
 
@@ -117,7 +117,7 @@ def test_every_zone_is_nearest_to_its_own_centre(spark, data_dirs, city):
     assert found.trips.to_dict() == counts.sum(axis=1).to_dict()
     profiles = counts.div(counts.sum(axis=1), axis=0)
     centres = profiles.groupby(found.cluster_id).mean()
-    assert [zones.min() for zones in found.groupby("cluster_id").groups.values()] == [*centres.index]
+    assert all(zones.min() == name for name, zones in found.groupby("cluster_id").groups.items())
     distances = np.linalg.norm(profiles.values[:, None] - centres.values, axis=2)
     assert len(centres) == 4 and found.distance.values == pytest.approx(distances.min(axis=1))
     assert (found.distance**2).sum() < 0.6 * ((profiles - profiles.mean()) ** 2).values.sum()

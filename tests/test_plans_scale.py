@@ -1,0 +1,72 @@
+"""Properties of the physical plans that decide whether the jobs hold up on a large feed."""
+
+import re
+
+import pytest
+from pyspark.sql import functions as F
+
+from flagfall.operators.cleaning import trip_fact
+from flagfall.operators.joins import broadcast_if_small
+from flagfall.operators.staging import stage_trips
+from flagfall.plans import fact_loads
+from flagfall.queries.inputs import trips
+from flagfall.session import size_shuffles
+from flagfall.sources.scratch import CHECKPOINT_SETTING, materialize
+from tests.builders import raw, trip, values
+
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(rows, mode="simple"):
+        rows.explain(mode)
+        return capsys.readouterr().out
+
+    return explain
+
+
+def test_the_fact_takes_one_shuffle_and_copies_collapse_before_it(spark, data_dirs, plan_of):
+    after, before = plan_of(trips(spark, data_dirs["small"], "airport_fee")).split("Exchange")
+    assert "partial_min" in before and "Python" not in before + after
+
+
+def test_a_narrow_report_reads_few_columns_and_filters_in_the_scan(spark, data_dirs, plan_of):
+    plan = plan_of(trips(spark, data_dirs["small"]).groupBy("pickup_hour").count(), "formatted")
+    [columns], [filters] = re.findall("ReadSchema.*", plan), re.findall("PushedFilters.*", plan)
+    assert "tip_amount" not in columns and "store_and_fwd_flag" not in columns
+    assert "LessThanOrEqual(trip_distance,100.0)" in filters and "md5" not in plan
+
+
+def test_an_incremental_load_opens_no_earlier_month(spark, warehouse, tmp_path):
+    bronze, fact = warehouse.bronze(str(tmp_path)), warehouse.fact()
+    bronze.promote(raw(spark, [trip("2023-12-01"), trip("2024-01-15")]))
+    fact_loads.load_incrementally(fact, bronze.read())
+    # Made up for the test: a damaged file, which would fail any job that opened it.
+    (tmp_path / "year=2023" / "month=12" / "damaged.parquet").write_text("not Parquet")
+    bronze.promote(raw(spark, [trip("2024-02-01")]))
+    fact_loads.load_incrementally(fact, bronze.read())
+    assert fact.read().count() == 3
+    with pytest.raises(Exception, match="damaged.parquet"):
+        trip_fact(stage_trips(bronze.read())).count()
+
+
+def test_only_a_side_of_known_small_size_is_broadcast(spark, plan_of):
+    def is_hinted(rows):
+        return "strategy=broadcast" in plan_of(broadcast_if_small(rows), "extended")
+
+    assert is_hinted(spark.range(265)) and not is_hinted(spark.range(10**9))
+
+
+def test_shuffles_grow_with_the_input_unless_their_size_is_set(spark):
+    session = spark.newSession()
+    for input_bytes, expected in ((1 << 20, None), (1 << 40, "32768"), (1 << 50, "32768")):
+        size_shuffles(session, input_bytes)
+        assert session.conf.get(INITIAL_PARTITIONS, None) == expected
+
+
+def test_lineage_is_cut_in_the_shared_folder(spark):
+    rows = materialize(spark.range(3).select(F.col("id") * 2).toDF("twice"), "doubles")
+    assert values(rows, "twice") == [0, 2, 4]
+    shared = spark.conf.get(CHECKPOINT_SETTING).removeprefix("file:").strip("/")
+    assert all(shared in path for path in rows.inputFiles())

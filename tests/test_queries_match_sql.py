@@ -2,9 +2,8 @@
 
 import pytest
 
-from flagfall.cli import named_queries
 from flagfall.operators.dimensions import calendar
-from flagfall.queries import sql
+from flagfall.queries import named_queries, sql
 from tests.compare import assert_matches_sql
 
 QUERIES = named_queries()
@@ -13,9 +12,12 @@ STATED = sorted(name for name in QUERIES if (sql.FOLDER / f"{name}.sql").exists(
 
 @pytest.mark.parametrize("data", ["medium", "awkward", "empty"])
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_statement(spark, data_dirs, name, data):
-    folder = data_dirs[data]
-    assert_matches_sql(QUERIES[name](spark, folder), sql.statement(name), folder)
+def test_query_matches_its_statement(spark, data_dirs, side_by_side, request, name, data):
+    def check(name, data):
+        folder = data_dirs[data]
+        assert_matches_sql(QUERIES[name](spark, folder), sql.statement(name), folder)
+
+    side_by_side(request, check)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATED))

@@ -15,7 +15,7 @@ from flagfall.sources.tables import Table
 from flagfall.sources.warehouse import AUDIT, MARTS
 from flagfall.streaming import trips, uploads
 from flagfall.streaming.runner import Progress, read_folder
-from tests.builders import fact_of, raw, trip, trip_file, upload, values
+from tests.builders import fact_of, raw, trip, trip_file, unavailable, upload, values
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -38,8 +38,7 @@ def feed(spark, tmp_path):
 class Unavailable(Table):
     """A table whose storage is down, which stops a batch halfway."""
 
-    def replace(self, *_, **__):
-        raise OSError("unavailable")
+    replace = unavailable
 
 
 def test_the_best_copy_wins_whenever_it_arrives(spark, warehouse, feed):
@@ -88,7 +87,10 @@ def test_hourly_demand_drops_no_valid_trip_and_forgets_old_months(warehouse, fee
 
 
 def test_running_quality_equals_the_batch_figures(spark, warehouse, feed):
-    batches = [[trip(), trip(vendorid=None, seconds=0)], [trip(extra=1.0), trip(month="13"), trip()]]
+    batches = [
+        [trip(), trip(vendorid=None, seconds=0)],
+        [trip(extra=1.0), trip(month="13"), trip()],
+    ]
     figures = warehouse.table(AUDIT, "vendor_quality")
     for batch in batches:
         feed(batch, BRONZE, trips.monitor_quality, figures)

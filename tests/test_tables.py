@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from flagfall.session import local_rows
 from flagfall.sources import files
-from flagfall.sources.upserts import insert_absent, upsert
+from flagfall.sources.upserts import insert_absent, upsert, with_merge_actions
 from flagfall.sources.warehouse import MARTS, layer_namespace
-from tests.builders import values
+from tests.builders import unavailable, values
 
 
 @pytest.fixture
@@ -26,16 +26,16 @@ def days(spark, *entries):
 def test_a_write_that_fails_halfway_changes_nothing(spark, table):
     table.replace(days(spark, (1, 1, 1), (2, 1, 2)))
     failing = F.when(F.col("id") == 3, F.raise_error("stopped")).otherwise(F.col("id").cast("int"))
-    rows = spark.range(0, 4, 1, 4).select(F.lit(date(2024, 1, 1)).alias("day"), failing.alias("value"))
+    rows = spark.range(0, 4, 1, 4).select(F.lit(date(2024, 1, 1)), failing).toDF("day", "value")
     with pytest.raises(PySparkException):
-        table.append(rows, dropping=table.folders())
+        table.replace(rows)
     assert values(table.read(), "value") == values(spark.table(table.name), "value") == [1, 2]
 
 
 def test_rows_written_but_not_committed_are_never_read(spark, table, monkeypatch):
     table.replace(days(spark, (1, 1, 1)))
-    with monkeypatch.context() as patch, pytest.raises(TypeError):
-        patch.setattr(files, "publish", None)
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(files, "publish", unavailable)
         table.replace(days(spark, (1, 1, 7)))
     table.append(days(spark, (1, 2, 2)))
     assert values(table.read(), "value") == values(spark.table(table.name), "value") == [1, 2]
@@ -57,26 +57,37 @@ def test_an_earlier_read_keeps_its_rows(spark, table):
     assert table.exists() and table.read().isEmpty() and spark.table(table.name).isEmpty()
 
 
+def test_a_change_worked_out_from_an_outdated_state_is_refused(spark, table):
+    table.replace(days(spark, (1, 1, 1)))
+    outdated = table.state()
+    table.append(days(spark, (1, 2, 2)))
+    with pytest.raises(FileExistsError):
+        table.commit(table.draft(days(spark, (1, 2, 3))), onto=outdated)
+    assert values(table.read(), "value") == [1, 2]
+
+
 def test_upsert_rewrites_only_folders_with_a_replaced_row(spark, table):
     table.replace(days(spark, (1, 1, 1), (2, 1, 2), (2, 2, 3), (3, 1, 4)))
-    untouched = table.folders(["2024-01", "2024-03"])
-    upsert(table, days(spark, (2, 1, None), (3, 2, 5)), ["day"], action_column="action")
-    assert set(untouched) <= set(table.folders())
-    assert [row[1:] for row in values(table.read(), "day", "value", "action")] == [
-        (1, None),
+    untouched = table.state().folders_in([202401, 202403])
+    merge = upsert(table, days(spark, (2, 1, None), (3, 2, 5)), ["day"])
+    assert set(untouched) <= set(table.state().folders)
+    merged = values(with_merge_actions(table, merge), "day", "value", "merge_action")
+    assert [row[1:] for row in merged] == [
+        (1, "kept"),
         (None, "updated"),
-        (3, None),
-        (4, None),
+        (3, "kept"),
+        (4, "kept"),
         (5, "inserted"),
     ]
 
 
 def test_ranked_upsert_keeps_the_lower_row_and_skips_replays(spark, table):
-    table.replace(days(spark, (1, 1, 5), (2, 1, 5), (3, 1, 5)))
-    untouched = table.folders(["2024-01", "2024-02"])
-    upsert(table, days(spark, (1, 1, 5), (2, 1, 6), (3, 1, 4)), ["day"], rank=F.col("value"))
-    assert values(table.read(), "value") == [4, 5, 5]
-    assert table.folders(["2024-01", "2024-02"]) == untouched
+    table.replace(days(spark, (1, 1, 5), (2, 1, 5), (3, 1, 5), (4, 1, None)))
+    untouched = table.state().folders_in([202401, 202402])
+    incoming = days(spark, (1, 1, 5), (2, 1, 6), (3, 1, 4), (4, 1, 9))
+    upsert(table, incoming, ["day"], tie_break=["value"])
+    assert values(table.read(), "value") == [4, 5, 5, 9]
+    assert table.state().folders_in([202401, 202402]) == untouched
 
 
 def test_insert_absent_leaves_stored_rows_alone(spark, table):
@@ -94,10 +105,10 @@ def test_a_column_cannot_change_its_type(spark, table):
 def test_compaction_keeps_the_rows_in_one_folder_per_month(spark, table):
     table.replace(days(spark, (1, 1, 1), (2, 1, 2)))
     table.append(days(spark, (2, 2, 3)))
-    january = table.folders(["2024-01"])
+    january = table.state().folders_in([202401])
     table.compact()
     assert values(table.read(), "value") == [1, 2, 3]
-    assert len(table.folders()) == 2 and table.folders(["2024-01"]) == january
+    assert len(table.state().folders) == 2 and table.state().folders_in([202401]) == january
     assert len(table.unused_folders()) == 2
 
 
