@@ -9,6 +9,7 @@ from flagfall.operators.order_statistics import (
     percentile_position,
     with_running_counts,
 )
+from flagfall.sources.scratch import materialize
 
 MEASURES = ("trip_distance", "fare_amount")
 SEED = 42
@@ -36,13 +37,16 @@ def stratified_sample(fact: DataFrame, seed: int, percent: int = 1) -> DataFrame
     )
     quota = percentile_position(percent, F.col("size"))
     bands = with_running_counts(tickets.groupBy(zone, "band").count(), [zone])
-    cut_offs = band_holding(bands, quota).select(
-        zone, band.alias("cut_band"), "position", (F.col("size") / quota).alias("weight")
-    )
+    cut_offs = band_holding(bands, quota).select(zone, band, "position", F.col("size") / quota)
+    cut_offs = cut_offs.toDF("cut_zone", "cut_band", "position", "weight")
+    # One row per zone.
+    cut_offs = F.broadcast(materialize(cut_offs, "cut-offs"))
+    in_zone = F.col(zone) == F.col("cut_zone")
     place = F.row_number().over(Window.partitionBy(zone, band).orderBy("ticket", *NATURAL_KEY))
     return (
-        tickets.join(F.broadcast(cut_offs), zone)
-        .where(band <= F.col("cut_band"))
+        # Unlike the inner join, a semi-join is pushed below the de-duplication of a derived fact.
+        tickets.join(cut_offs, in_zone & (band <= F.col("cut_band")), "left_semi")
+        .join(cut_offs, in_zone)
         .withColumn("place", place)
         .where((band < F.col("cut_band")) | (F.col("place") <= F.col("position")))
         .select(*fact.columns, "weight")

@@ -7,14 +7,14 @@ where too few do, the wider family of trips that share the first one stands in.
 
 from functools import reduce
 from operator import add
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import trip_seconds
+from flagfall.functions.flags import first_that_holds
 from flagfall.functions.identity import NATURAL_KEY, ROUTE
-from flagfall.functions.numbers import is_finite
+from flagfall.functions.numbers import is_finite, whole_quotient
 from flagfall.learning.features import Category, code, log_band, zone
 from flagfall.operators.order_statistics import exact_percentiles
 from flagfall.sources.scratch import materialize
@@ -29,54 +29,51 @@ _MIN_SPREAD = 0.1
 # In a normal distribution these percentiles lie one standard deviation around the median.
 _LOW, _MEDIAN, _HIGH = 16, 50, 84
 
+_MEASURED = ("distance", "duration", "fare", "tip")
+_SHOWN = (*NATURAL_KEY, "trip_distance", "duration_seconds", "fare_amount", "tip_amount")
+# More than the values of any second trait, so that both traits fit in one number.
+_KINDS = 512
 
-class _Comparison(NamedTuple):
-    """A measure, and the two traits of the trips that it is compared with."""
-
-    value: Column
-    family: Column
-    kind: Column
-
-
-def _comparisons() -> dict[str, _Comparison]:
-    def compare(amount: Column, *traits: Category) -> _Comparison:
-        value = F.when(is_finite(amount) & (amount >= 0), F.rint(F.log1p(amount) * 100) / 100)
-        return _Comparison(value, *(trait.number() for trait in traits))
 
+def _with_measures(fact: DataFrame) -> DataFrame:
+    """Add for each factor its measure as `<factor>_value`, and its group as `<factor>_peers`."""
     length = log_band("trip_distance", per_doubling=4, bands=27)
     part_of_day = Category(F.floor(F.col("pickup_hour") / 3), 8)
     price = log_band("fare_amount", per_doubling=2, bands=20)
-    return {
-        "distance": compare(F.col("trip_distance"), *map(zone, ROUTE)),
-        "duration": compare(trip_seconds(), length, part_of_day),
-        "fare": compare(F.col("fare_amount"), length, code("rate_code_id")),
-        "tip": compare(F.zeroifnull("tip_amount"), price, code("payment_type_id")),
+    compared = {
+        "distance": (F.col("trip_distance"), *map(zone, ROUTE)),
+        "duration": (F.col("duration_seconds"), length, part_of_day),
+        "fare": (F.col("fare_amount"), length, code("rate_code_id")),
+        "tip": (F.zeroifnull("tip_amount"), price, code("payment_type_id")),
     }
+    columns = {}
+    for factor, (amount, family, kind) in compared.items():
+        is_real = is_finite(amount) & (amount >= 0)
+        columns[f"{factor}_value"] = F.when(is_real, F.rint(F.log1p(amount) * 100) / 100)
+        columns[f"{factor}_peers"] = family.number() * _KINDS + kind.number()
+    return fact.withColumn("duration_seconds", trip_seconds()).withColumns(columns)
 
 
-def _norms(fact: DataFrame) -> DataFrame:
-    """Per factor and group of peers: `size`, `median` and `spread`. Fewer than 80,000 rows."""
-    measured = (
-        F.struct(*(column.alias(name) for name, column in comparison._asdict().items()))
-        for comparison in _comparisons().values()
-    )
-    values = fact.select(F.posexplode(F.array(*measured)).alias("factor", "measured"))
-    values = values.select("factor", "measured.*").where(F.isnotnull("value"))
+def _norms(trips: DataFrame) -> DataFrame:
+    """Per factor and group of `peers`: `size`, `median` and `spread`. Fewer than 80,000 rows."""
+    cells = (f"{n}, {factor}_peers, {factor}_value" for n, factor in enumerate(_MEASURED))
+    stacked = f"stack({len(_MEASURED)}, {', '.join(cells)}) AS (factor, peers, value)"
+    values = trips.selectExpr(stacked).where(F.isnotnull("value"))
 
     def at(percent: int) -> Column:
         return F.max(F.when(F.col("percent") == percent, F.col("value")))
 
     spread = F.greatest((at(_HIGH) - at(_LOW)) / 2, F.lit(_MIN_SPREAD))
     return (
-        exact_percentiles(values, ["factor", "family", "kind"], F.lit([_LOW, _MEDIAN, _HIGH]))
-        .groupBy("factor", "family", "kind", "size")
+        exact_percentiles(values, ["factor", "peers"], F.lit([_LOW, _MEDIAN, _HIGH]))
+        .groupBy("factor", "peers", "size")
         .agg(at(_MEDIAN).alias("median"), spread.alias("spread"))
     )
 
 
 def _within_families(norms: DataFrame) -> DataFrame:
     """Give each group its `rarity` in its family, and thin groups the family's pooled norm."""
-    family = Window.partitionBy("factor", "family")
+    family = Window.partitionBy("factor", whole_quotient(F.col("peers"), _KINDS))
     size, median, spread = F.col("size"), F.col("median"), F.col("spread")
     family_size = F.sum(size).over(family)
 
@@ -101,35 +98,39 @@ def anomaly_scores(fact: DataFrame) -> DataFrame:
     Deviations are in units of the peers' spread. The route's own deviation grows as the route gets
     rarer than the favourite destination from the same zone.
     """
-    norms = materialize(_within_families(_norms(fact)), "trip-norms")
-
-    deviations = {}
-    for index, (factor, (value, family, kind)) in enumerate(_comparisons().items()):
-        own = norms.where(F.col("factor") == index).select(F.struct("*").alias(factor))
-        norm = F.col(factor)
-        are_peers = (family == norm["family"]) & (kind == norm["kind"])
-        fact = fact.join(F.broadcast(own), are_peers, "left")
-        deviation = (value - norm["median"]) / norm["spread"]
-        deviations[factor] = (
-            F.when(value.isNull(), MAX_DEVIATION)
-            .when(norm["size"] < MIN_PEERS, 0.0)
-            .otherwise(F.greatest(F.least(deviation, F.lit(MAX_DEVIATION)), F.lit(-MAX_DEVIATION)))
+    trips = _with_measures(fact)
+    measures = [name for name in trips.columns if name.endswith(("_value", "_peers"))]
+    trips = materialize(trips.select(*_SHOWN, *measures), "measured-trips")
+    norms = materialize(_within_families(_norms(trips)), "trip-norms")
+
+    for index, factor in enumerate(_MEASURED):
+        own = norms.where(F.col("factor") == index).withColumnRenamed("rarity", f"{factor}_rarity")
+        trips = (
+            trips.join(F.broadcast(own), F.col(f"{factor}_peers") == F.col("peers"), "left")
+            .withColumn(f"{factor}_deviation", _deviation(F.col(f"{factor}_value")))
+            .drop(*norms.columns)
         )
-    deviations["route"] = F.col("distance.rarity")
 
-    names = {factor: f"{factor}_deviation" for factor in deviations}
-    score = F.sqrt(reduce(add, (F.col(name) ** 2 for name in names.values())))
-    sizes = (
-        F.struct(F.abs(name).alias("size"), F.lit(factor).alias("factor"))
-        for factor, name in names.items()
+    names = {factor: f"{factor}_deviation" for factor in (*_MEASURED, "route")}
+    score = F.sqrt(reduce(add, (F.col(name) * F.col(name) for name in names.values())))
+    is_main = {factor: F.abs(name) == F.col("largest") for factor, name in names.items()}
+    return (
+        trips.withColumnRenamed("distance_rarity", "route_deviation")
+        .withColumn("largest", F.greatest(*map(F.abs, names.values())))
+        .select(
+            *_SHOWN,
+            *names.values(),
+            score.alias("anomaly_score"),
+            first_that_holds(is_main).alias("main_factor"),
+        )
     )
-    return fact.withColumns({names[factor]: value for factor, value in deviations.items()}).select(
-        *NATURAL_KEY,
-        "trip_distance",
-        trip_seconds().alias("duration_seconds"),
-        "fare_amount",
-        "tip_amount",
-        *names.values(),
-        score.alias("anomaly_score"),
-        F.greatest(*sizes)["factor"].alias("main_factor"),
+
+
+def _deviation(value: Column) -> Column:
+    """How far a value lies from the norm that is joined to it."""
+    spreads = (value - F.col("median")) / F.col("spread")
+    return (
+        F.when(value.isNull(), MAX_DEVIATION)
+        .when(F.col("size") < MIN_PEERS, 0.0)
+        .otherwise(F.greatest(F.least(spreads, F.lit(MAX_DEVIATION)), F.lit(-MAX_DEVIATION)))
     )

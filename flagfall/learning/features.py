@@ -1,6 +1,6 @@
 """Feature vectors from columns. Encodings are fixed in advance, so they cost no pass over data."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -36,34 +36,52 @@ def code(column: str, usual: int = -1) -> Category:
     return Category(F.when(value.isNull(), _CODES).when(distinct, value), _CODES + 1)
 
 
-def log_band(column: str, per_doubling: int, bands: int) -> Category:
+def log_band(amount: Column | str, per_doubling: int, bands: int) -> Category:
     """A number that is at least 0, in bands that widen as it grows; the last band is open."""
-    band = F.floor(F.log2(F.col(column) + 1) * per_doubling)
-    return Category(F.least(band, F.lit(bands - 1)), bands)
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    return Category(F.least(F.floor(F.log2(amount + 1) * per_doubling), F.lit(bands - 1)), bands)
 
 
 @dataclass(frozen=True)
 class Features:
-    """A model's inputs. Each value of category `slopes_by` gets its own slope for every number."""
+    """A linear model's inputs.
+
+    Each value of the category `slopes_by` gets its own slope for every number. `bands` divide the
+    numbers for `cells`, and must be fine enough to show those slopes.
+    """
 
     numbers: Mapping[str, Column]
     categories: Mapping[str, Category]
+    bands: Sequence[Category] = ()
     slopes_by: str | None = None
 
-    def names(self) -> list[str]:
-        """The names of `columns`."""
-        return [*self.numbers, *self.categories]
-
     def columns(self) -> list[Column]:
-        """The inputs as plain columns, which are far smaller to cache or group than vectors."""
-        columns = [value.cast("double").alias(name) for name, value in self.numbers.items()]
-        for name, category in self.categories.items():
-            nominal = {"type": "nominal", "num_vals": category.size + 1}
-            columns.append(category.number().alias(name, metadata={"ml_attr": nominal}))
-        return columns
+        """The inputs as plain columns."""
+        numbers = [value.cast("double").alias(name) for name, value in self.numbers.items()]
+        return [*numbers, *self._category_columns()]
+
+    def cells(self, trips: DataFrame, label: Column, weight: Column) -> DataFrame:
+        """Trips collapsed by category and band into mean inputs, a mean `label` and a `weight`.
+
+        A linear model learns nearly the same from these as from the trips. Their number is
+        bounded, so the solver's passes cost no more however many trips there are.
+        """
+        bands = (band.number().alias(f"band_{n}") for n, band in enumerate(self.bands))
+        means = (
+            (F.sum(value * F.col("weight")) / F.sum("weight")).alias(name)
+            for name, value in {**self.numbers, "label": label}.items()
+        )
+        return (
+            trips.withColumn("weight", weight)
+            .groupBy(*self._category_columns(), *bands)
+            .agg(*means, F.sum("weight").alias("weight"))
+        )
 
     def vectorize(self, rows: DataFrame) -> DataFrame:
-        """Add the sparse vector `features` to rows that have the `columns`."""
+        """Add the sparse vector `features` to cells, or to rows that have the `columns`."""
+        for name, category in self.categories.items():
+            nominal = {"type": "nominal", "num_vals": category.size + 1}
+            rows = rows.withMetadata(name, {"ml_attr": nominal})
         parts = [f"{name}_indicators" for name in self.categories]
         encoder = OneHotEncoder(inputCols=list(self.categories), outputCols=list(parts))
         rows = encoder.fit(rows).transform(rows)
@@ -73,3 +91,6 @@ class Features:
             rows = Interaction(inputCols=factors, outputCol=parts[-1]).transform(rows)
         assembler = VectorAssembler(inputCols=[*self.numbers, *parts], outputCol="features")
         return assembler.transform(rows)
+
+    def _category_columns(self) -> list[Column]:
+        return [category.number().alias(name) for name, category in self.categories.items()]

@@ -1,16 +1,18 @@
 """Train a model on earlier trips, store it, and judge it on the later ones."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import date
 from typing import Protocol
 from uuid import uuid4
 
+from pyspark.ml import Estimator, Pipeline
+from pyspark.ml.feature import VarianceThresholdSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.functions.clock import wall_clock
 from flagfall.session import cached
+from flagfall.sources.scratch import materialize
 from flagfall.sources.tables import Table
 from flagfall.sources.warehouse import ANALYTICS, Warehouse
 
@@ -30,22 +32,39 @@ class TripModel(Protocol):
 
     name: str
 
-    def training_rows(self, trips: DataFrame) -> DataFrame:
+    def training_cells(self, trips: DataFrame) -> DataFrame:
         """The inputs, `label` and `weight` to learn from."""
 
-    def train(self, rows: DataFrame, total_weight: float, location: str) -> None:
+    def train(self, cells: DataFrame, total_weight: float, location: str) -> None:
         """Fit the model and store it."""
 
     def score(self, trips: DataFrame, location: str | None) -> DataFrame:
         """Each trip's key, actual value and prediction; no rows without a stored model."""
 
-    def quality(self, rows: DataFrame, scored: DataFrame) -> Mapping[str, float | None]:
-        """Measures of how good the predictions are, given the training rows."""
+    def quality(self, scored: DataFrame) -> Mapping[str, float | None]:
+        """Measures of how good the predictions are."""
+
+
+def split_at(fact: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
+    """The trips before a day, and the others."""
+    is_earlier = F.col("pickup_date") < cutoff
+    return fact.where(is_earlier), fact.where(~is_earlier)
 
 
 def ridge_penalty(prior_weight: float, total_weight: float) -> float:
     """A penalty that fades as evidence grows, but always keeps the equations solvable."""
-    return max(prior_weight / total_weight, 1e-9)
+    return max(prior_weight / total_weight, 1e-7)
+
+
+def fit_and_store(estimator: Estimator, vectors: DataFrame, location: str) -> None:
+    """Fit an estimator to those `features` that vary, and store it as a `PipelineModel`.
+
+    The indicators of values that never occur would make the equations singular.
+    """
+    varying = VarianceThresholdSelector(featuresCol="features", outputCol="varying_features")
+    pipeline = Pipeline(stages=[varying, estimator.setFeaturesCol(varying.getOutputCol())])
+    with cached(vectors.select("features", "label", "weight")) as rows:
+        pipeline.fit(rows).save(location)
 
 
 def quality_log(warehouse: Warehouse) -> Table:
@@ -64,17 +83,18 @@ def report_quality(
 
 
 def train_and_score(
-    warehouse: Warehouse, fact: DataFrame, cutoff: date, make_model: Callable[[], TripModel]
+    warehouse: Warehouse, model: TripModel, earlier: DataFrame, later: DataFrame, cutoff: date
 ) -> DataFrame:
-    """Learn from the trips before `cutoff`; store and return the predictions for all others."""
-    model, is_earlier = make_model(), F.col("pickup_at") < wall_clock(cutoff)
+    """Learn from the trips `earlier` than `cutoff`; store and return predictions for the `later`.
+
+    Without a trip to learn from there is no model, and no prediction.
+    """
+    cells = materialize(model.training_cells(earlier), "training-cells")
+    [(total_weight,)] = cells.agg(F.sum("weight")).collect()
+    if not total_weight:
+        return model.score(later, None)
     location = warehouse.folder(ANALYTICS, f"{model.name}/{uuid4().hex}")
-    with cached(model.training_rows(fact.where(is_earlier))) as rows:
-        [(total_weight,)] = rows.agg(F.sum("weight")).collect()
-        if not total_weight:
-            return model.score(fact, None)
-        model.train(rows, total_weight, location)
-        scored = model.score(fact.where(~is_earlier), location)
-        scored = warehouse.store(ANALYTICS, f"{model.name}_scores", scored)
-        report_quality(warehouse, model.name, location, cutoff, model.quality(rows, scored))
+    model.train(cells, total_weight, location)
+    scored = warehouse.store(ANALYTICS, f"{model.name}_scores", model.score(later, location))
+    report_quality(warehouse, model.name, location, cutoff, model.quality(scored))
     return scored

@@ -3,7 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +12,8 @@ from flagfall.functions.clock import HOURS_PER_DAY, is_weekend, trip_seconds
 from flagfall.functions.identity import NATURAL_KEY
 from flagfall.functions.numbers import is_finite
 from flagfall.functions.validity import MAX_TRIP_SECONDS
-from flagfall.learning.features import Category, Features, code, zone
-from flagfall.learning.holdout import ridge_penalty
+from flagfall.learning.features import Category, Features, code, log_band, zone
+from flagfall.learning.holdout import fit_and_store, ridge_penalty
 
 STANDARD_RATE = 1
 # Higher fares count as this much in training, so that one mistyped amount cannot tilt the model.
@@ -36,24 +37,19 @@ class Regression:
     prior_weight: float
     logarithmic: bool = False
 
-    def training_rows(self, trips: DataFrame) -> DataFrame:
+    def training_cells(self, trips: DataFrame) -> DataFrame:
         amount = F.least(self.actual.cast("double"), F.lit(self.ceiling))
         label = F.log1p(amount) if self.logarithmic else amount
-        return trips.where(is_finite(self.actual)).select(
-            *self.features.columns(),
-            self.actual.alias("actual"),
-            label.alias("label"),
-            self.weight.alias("weight"),
-        )
+        return self.features.cells(trips.where(is_finite(self.actual)), label, self.weight)
 
-    def train(self, rows: DataFrame, total_weight: float, location: str) -> None:
+    def train(self, cells: DataFrame, total_weight: float, location: str) -> None:
         regression = LinearRegression(
             solver="normal",
             weightCol="weight",
             regParam=ridge_penalty(self.prior_weight, total_weight),
             standardization=False,
         )
-        regression.fit(self.features.vectorize(rows)).save(location)
+        fit_and_store(regression, self.features.vectorize(cells), location)
 
     def score(self, trips: DataFrame, location: str | None) -> DataFrame:
         known = [*NATURAL_KEY, self.actual.alias(self.actual_name)]
@@ -62,25 +58,23 @@ class Regression:
         vectors = self.features.vectorize(trips.select(*known, *self.features.columns()))
         amount = F.expm1("prediction") if self.logarithmic else F.col("prediction")
         in_range = F.least(F.greatest(amount, F.lit(0.0)), F.lit(self.ceiling))
-        scored = LinearRegressionModel.load(location).transform(vectors)
+        scored = PipelineModel.load(location).transform(vectors)
         return scored.select(*NATURAL_KEY, self.actual_name, in_range.alias(self.predicted_name))
 
-    def quality(self, rows: DataFrame, scored: DataFrame) -> Mapping[str, float | None]:
+    def quality(self, scored: DataFrame) -> Mapping[str, float | None]:
         actual = F.col(self.actual_name)
-        errors = (
-            scored.where(is_finite(actual))
-            .withColumn("median", rows.agg(F.percentile_approx("actual", 0.5)).scalar())
-            .agg(
-                F.avg(F.abs(actual - F.col(self.predicted_name))).alias("mean_absolute_error"),
-                F.avg(F.abs(actual - F.col("median"))).alias("error_of_training_median"),
-            )
+        judged = scored.where(is_finite(actual))
+        median = judged.agg(F.percentile_approx(actual, 0.5, accuracy=1000)).scalar()
+        errors = judged.withColumn("median", median).agg(
+            F.avg(F.abs(actual - F.col(self.predicted_name))).alias("mean_absolute_error"),
+            F.avg(F.abs(actual - F.col("median"))).alias("error_of_best_constant"),
         )
         return errors.first().asDict()
 
 
 def fare_regression() -> Regression:
     """The fare as a base price plus prices per mile and per minute, for each rate code."""
-    miles = F.col("trip_distance")
+    miles, minutes = F.col("trip_distance"), trip_seconds() / 60
     return Regression(
         name="fare_model",
         actual=F.col("fare_amount"),
@@ -88,19 +82,21 @@ def fare_regression() -> Regression:
         predicted_name="predicted_fare",
         ceiling=MAX_PLAUSIBLE_FARE,
         features=Features(
-            numbers={"miles": miles, "minutes": trip_seconds() / 60},
+            numbers={"miles": miles, "minutes": minutes},
             categories={"rate": code("rate_code_id", usual=STANDARD_RATE)},
+            bands=[log_band(amount, per_doubling=4, bands=36) for amount in (miles, minutes)],
             slopes_by="rate",
         ),
         # Errors grow with the length of a trip; without weights the few long ones would dominate.
-        weight=1 / (1 + miles + trip_seconds() / 600),
+        weight=1 / (1 + miles + minutes / 10),
         prior_weight=0.01,
     )
 
 
 def duration_regression() -> Regression:
-    """The duration as a curve over distance, times factors for the zones, the day and the hour."""
+    """The duration as a curve over distance, times factors for both zones and for the hour."""
     log_miles = F.log1p("trip_distance")
+    # Weekends have hours of their own.
     hour = F.col("pickup_hour") + is_weekend("pickup_date").cast("int") * HOURS_PER_DAY
     return Regression(
         name="duration_model",
@@ -113,9 +109,9 @@ def duration_regression() -> Regression:
             categories={
                 "origin": zone("pickup_location_id"),
                 "destination": zone("dropoff_location_id"),
-                "weekday": Category(F.weekday("pickup_date"), 7),
                 "hour": Category(hour, 2 * HOURS_PER_DAY),
             },
+            bands=[log_band("trip_distance", per_doubling=1, bands=7)],
         ),
         weight=F.lit(1.0),
         prior_weight=2.0,

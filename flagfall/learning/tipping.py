@@ -2,8 +2,9 @@
 
 from collections.abc import Mapping
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,19 +12,17 @@ from flagfall.functions.clock import HOURS_PER_DAY
 from flagfall.functions.identity import NATURAL_KEY
 from flagfall.functions.numbers import is_finite
 from flagfall.learning.features import Category, Features, code, log_band, zone
-from flagfall.learning.holdout import ridge_penalty
+from flagfall.learning.holdout import fit_and_store, ridge_penalty
 from flagfall.operators.marts import CARD_PAYMENT
 
 _PRIOR_WEIGHT = 15.0
+# Further Newton steps only move the effects of categories with a handful of trips.
+_SOLVER_STEPS = 5
 _PROBABILITY_DIGITS = 4
 
 
 class TipClassifier:
-    """A `TripModel`: logistic regression on pickup zone, hour, vendor and fare band.
-
-    All inputs are categories, so trips collapse into weighted combinations before training, and
-    the solver's passes cost the same however many trips there are.
-    """
+    """A `TripModel`: logistic regression on pickup zone, hour, vendor and fare band."""
 
     name = "tip_model"
 
@@ -43,35 +42,33 @@ class TipClassifier:
         """Cash tips are not recorded, so only card payments tell anything."""
         fare, tip = F.col("fare_amount"), F.col("tip_amount")
         by_card = F.col("payment_type_id") == CARD_PAYMENT
-        return trips.where(by_card & is_finite(fare) & (fare > 0) & is_finite(tip)).select(
-            *NATURAL_KEY, (tip * 5 >= fare).alias("generous"), *self.features.columns()
-        )
+        usable = trips.where(by_card & is_finite(fare) & (fare > 0) & is_finite(tip))
+        return usable.withColumn("generous", tip * 5 >= fare)
 
-    def training_rows(self, trips: DataFrame) -> DataFrame:
-        label = F.col("generous").cast("double").alias("label")
-        combinations = self._card_trips(trips).groupBy(*self.features.names(), label)
-        return combinations.agg(F.count("*").cast("double").alias("weight"))
+    def training_cells(self, trips: DataFrame) -> DataFrame:
+        label = F.col("generous").cast("double")
+        return self.features.cells(self._card_trips(trips), label, weight=F.lit(1.0))
 
-    def train(self, rows: DataFrame, total_weight: float, location: str) -> None:
+    def train(self, cells: DataFrame, total_weight: float, location: str) -> None:
         regression = GeneralizedLinearRegression(
             family="binomial",
             weightCol="weight",
             predictionCol="probability",
             regParam=ridge_penalty(_PRIOR_WEIGHT, total_weight),
+            maxIter=_SOLVER_STEPS,
             tol=0.01,
         )
-        regression.fit(self.features.vectorize(rows)).save(location)
+        fit_and_store(regression, self.features.vectorize(cells), location)
 
     def score(self, trips: DataFrame, location: str | None) -> DataFrame:
-        rows = self._card_trips(trips)
+        rows = self._card_trips(trips).select(*NATURAL_KEY, "generous", *self.features.columns())
         if location is None:
             rows = rows.where(F.lit(False)).withColumn("probability", F.lit(0.0))
         else:
-            model = GeneralizedLinearRegressionModel.load(location)
-            rows = model.transform(self.features.vectorize(rows))
+            rows = PipelineModel.load(location).transform(self.features.vectorize(rows))
         return rows.select(*NATURAL_KEY, "generous", "probability")
 
-    def quality(self, rows: DataFrame, scored: DataFrame) -> Mapping[str, float | None]:
+    def quality(self, scored: DataFrame) -> Mapping[str, float | None]:
         if scored.isEmpty():
             return {"area_under_roc": None}
         histogram = scored.groupBy(

@@ -25,7 +25,7 @@ from flagfall.analytics import (
     trends,
 )
 from flagfall.learning import anomalies, forecast, regressions, tipping, zone_profiles
-from flagfall.learning.holdout import train_and_score
+from flagfall.learning.holdout import TripModel, split_at, train_and_score
 from flagfall.operators import audits, cleaning, dimensions, profiling
 from flagfall.operators.dimensions import DIMENSION_KEYS
 from flagfall.operators.staging import stage_trips
@@ -87,16 +87,23 @@ REPORTS = {
 }
 
 
+def _trip_model(
+    make_model: Callable[[], TripModel], warehouse: Warehouse, fact: DataFrame, cutoff: date
+) -> DataFrame:
+    return train_and_score(warehouse, make_model(), *split_at(fact, cutoff), cutoff)
+
+
 def _zone_types(warehouse: Warehouse, fact: DataFrame, cutoff: date) -> DataFrame:
-    clusters = zone_profiles.cluster_zones(warehouse, fact.where(fact["pickup_date"] < cutoff))
+    earlier, _ = split_at(fact, cutoff)
+    clusters = zone_profiles.cluster_zones(warehouse, earlier)
     return warehouse.store(ANALYTICS, "zone_profile_clusters", clusters)
 
 
 # Each learns from the trips before a day, and stores what it learned along with its results.
 LEARNERS: dict[str, Callable[[Warehouse, DataFrame, date], DataFrame]] = {
-    "fare_model": partial(train_and_score, make_model=regressions.fare_regression),
-    "duration_model": partial(train_and_score, make_model=regressions.duration_regression),
-    "tip_model": partial(train_and_score, make_model=tipping.TipClassifier),
+    "fare_model": partial(_trip_model, regressions.fare_regression),
+    "duration_model": partial(_trip_model, regressions.duration_regression),
+    "tip_model": partial(_trip_model, tipping.TipClassifier),
     "zone_demand_forecast": forecast.backtest_demand,
     "zone_profile_clusters": _zone_types,
 }

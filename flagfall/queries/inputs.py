@@ -1,9 +1,13 @@
 """What most queries start from."""
 
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from flagfall.functions.clock import wall_clock
+from flagfall.functions.periods import from_period, period_of, through_period
 from flagfall.operators.cleaning import trip_fact
 from flagfall.operators.staging import stage_trips, stage_zones
 from flagfall.plans.fact_loads import load_incrementally
@@ -34,6 +38,17 @@ def trips(spark: SparkSession, data_dir: str, *details: str) -> DataFrame:
     return trip_fact(staged_trips(spark, data_dir), details)
 
 
+def trips_split_at(
+    spark: SparkSession, data_dir: str, day: date, *details: str
+) -> tuple[DataFrame, DataFrame]:
+    """The `trips` before a day, and the others. Each part reads only the partitions it needs."""
+    raw, period = raw_trips(spark, data_dir), period_of(day)
+    is_earlier = F.col("tpep_pickup_datetime") < wall_clock(day)
+    earlier = raw.where(through_period(period)).where(is_earlier)
+    later = raw.where(from_period(period)).where(~is_earlier)
+    return trip_fact(stage_trips(earlier), details), trip_fact(stage_trips(later), details)
+
+
 def zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zone dimension."""
     return stage_zones(read_source(spark, data_dir, "taxi_zones"))

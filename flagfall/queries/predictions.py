@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.learning import anomalies, forecast, regressions, tipping, zone_profiles
 from flagfall.learning.holdout import train_and_score
-from flagfall.queries.inputs import new_warehouse, trips
+from flagfall.queries.inputs import new_warehouse, trips, trips_split_at
 
 HOLDOUT_FROM = date(2024, 10, 1)
 
@@ -17,18 +17,18 @@ def fare_model(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_FROM)
     A tariff per rate code is fitted to distance and time on the trips before `cutoff` and stored.
     Every later trip comes back with its actual and its `predicted_fare`.
     """
-    fact = trips(spark, data_dir, "trip_distance", "rate_code_id", "fare_amount")
-    return train_and_score(new_warehouse(spark), fact, cutoff, regressions.fare_regression)
+    parts = trips_split_at(spark, data_dir, cutoff, "trip_distance", "rate_code_id", "fare_amount")
+    return train_and_score(new_warehouse(spark), regressions.fare_regression(), *parts, cutoff)
 
 
 def duration_model(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_FROM) -> DataFrame:
     """Predict how long a trip takes from what is known at its start.
 
-    The model sees route, distance, weekday and hour of the trips before `cutoff`. Every later trip
-    comes back with its actual and its `predicted_seconds`.
+    The model learns from the route, distance and starting hour of the trips before `cutoff`. Every
+    later trip comes back with its actual and its `predicted_seconds`.
     """
-    fact = trips(spark, data_dir, "trip_distance")
-    return train_and_score(new_warehouse(spark), fact, cutoff, regressions.duration_regression)
+    parts = trips_split_at(spark, data_dir, cutoff, "trip_distance")
+    return train_and_score(new_warehouse(spark), regressions.duration_regression(), *parts, cutoff)
 
 
 def tip_model(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_FROM) -> DataFrame:
@@ -37,8 +37,8 @@ def tip_model(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_FROM) -
     Trained on the card trips before `cutoff`. Every later one comes back with its `probability`,
     and with whether the rider really was `generous`.
     """
-    fact = trips(spark, data_dir, "payment_type_id", "fare_amount", "tip_amount")
-    return train_and_score(new_warehouse(spark), fact, cutoff, tipping.TipClassifier)
+    parts = trips_split_at(spark, data_dir, cutoff, "payment_type_id", "fare_amount", "tip_amount")
+    return train_and_score(new_warehouse(spark), tipping.TipClassifier(), *parts, cutoff)
 
 
 def zone_demand_forecast(

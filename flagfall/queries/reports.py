@@ -3,12 +3,10 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from flagfall.analytics import geography, hours, rate_policy, revenue, routes, trends
-from flagfall.functions.clock import wall_clock
 from flagfall.operators.dimensions import calendar
-from flagfall.queries.inputs import new_warehouse, staged_trips, trips, zones
+from flagfall.queries.inputs import new_warehouse, staged_trips, trips, trips_split_at, zones
 from flagfall.sources.dataset import read_source
 from flagfall.sources.warehouse import ANALYTICS
 
@@ -67,11 +65,9 @@ def rate_policy_history(
     trips can be judged by the policy of their time. It is built from the days before
     `first_run_until`, then updated with the rest, which gives the same as a single pass.
     """
-    fact = trips(spark, data_dir, *rate_policy.POLICY)
     history = new_warehouse(spark).table(ANALYTICS, "rate_policy_history")
-    in_first_run = F.col("pickup_at") < wall_clock(first_run_until)
-    for days in (in_first_run, ~in_first_run):
-        rate_policy.update_history(history, fact.where(days))
+    for fact in trips_split_at(spark, data_dir, first_run_until, *rate_policy.POLICY):
+        rate_policy.update_history(history, fact)
     return history.read().drop("last_seen")
 
 

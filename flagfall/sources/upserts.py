@@ -6,7 +6,7 @@ Keys are never null. In a table that is split by month, a row's key must determi
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.identity import nulls_last
@@ -66,6 +66,30 @@ def upsert(
     return Merge(incoming, losers.select(*key))
 
 
+def accumulate(table: Table, rows: DataFrame, totals: Sequence[str], stamp: str) -> None:
+    """Add the `totals` of some rows to those stored in a small table that is split by month.
+
+    The column `stamp` tells this batch of rows from all others, and the remaining columns are the
+    key. A stored row keeps the stamp of its last addition, so repeating that adds nothing.
+    """
+    rows, stored = materialize(rows, "additions"), table.state()
+    if not (months := table.months_of(rows)) and stored.version:
+        return
+    key = [name for name in rows.columns if name not in (*totals, stamp)]
+    stale = stored.folders_in(months)
+    held = table.read_folders(stale, dict(rows.dtypes))
+    is_due = ~F.col(f"new.{stamp}").eqNullSafe(F.col(f"old.{stamp}"))
+
+    def total(name: str) -> Column:
+        addition = F.when(is_due, F.col(f"new.{name}"))
+        return (F.zeroifnull(f"old.{name}") + F.zeroifnull(addition)).alias(name)
+
+    both = held.alias("old").join(rows.alias("new"), key, "full")
+    last_stamp = F.coalesce(f"new.{stamp}", f"old.{stamp}").alias(stamp)
+    updated = both.select(*key, *map(total, totals), last_stamp)
+    table.commit(table.draft(updated), dropping=stale, onto=stored)
+
+
 def with_merge_actions(table: Table, merge: Merge) -> DataFrame:
     """The table right after an upsert without a tie-break, with each row's `merge_action`."""
     state, written = table.state(), set(merge.incoming.folders)

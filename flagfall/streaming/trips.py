@@ -1,8 +1,5 @@
 """Streams of raw Bronze rows that keep the fact, the daily mart and live figures current."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,7 +13,7 @@ from flagfall.operators.staging import stage_trips
 from flagfall.plans.fact_loads import merge_best_copies
 from flagfall.plans.refresh import refresh_daily_kpis
 from flagfall.sources.tables import Table
-from flagfall.sources.upserts import upsert
+from flagfall.sources.upserts import accumulate
 from flagfall.sources.warehouse import AUDIT, MARTS, Warehouse
 from flagfall.streaming.runner import Progress, start
 
@@ -65,26 +62,15 @@ def maintain_hourly_demand(raw: DataFrame, board: Table, progress: Progress) ->
     Months must arrive in order. Only valid rows move the watermark, so a wrong clock cannot close
     hours early, and state is dropped a month after its hour.
     """
-    # A watermark needs an instant. Counting wall-clock seconds gives one that no time zone shifts.
-    event_time = F.timestamp_seconds(second_number("pickup_at"))
-    # The state store would tell -0.0 from 0.0.
-    keys = keep_valid(stage_trips(raw)).withColumn("total_amount", F.abs("total_amount"))
-    hours = (
-        _without_nearby_repeats(keys.select(*NATURAL_KEY))
-        .withColumn("event_time", event_time)
-        .withWatermark("event_time", _LATENESS)
-        .dropDuplicates()
-        .groupBy(
-            "pickup_location_id",
-            hour_start("pickup_at").alias("window_start"),
-            F.window("event_time", "1 hour"),
-        )
-        .agg(*trips_and_revenue())
-        .withColumn("window_end", F.col("window_start") + F.expr("INTERVAL 1 HOUR"))
-        .select("pickup_location_id", "window_start", "window_end", "trips", "revenue")
-    )
-    key = ["pickup_location_id", "window_start"]
-    return start(hours, lambda changed: upsert(board, changed, key), progress, mode="update")
+    hour = hour_start("pickup_at")
+    key = {"window_start": hour, "window_end": hour + F.expr("INTERVAL 1 HOUR")}
+
+    def store(trips: DataFrame) -> None:
+        hours = trips.withColumns(key).groupBy("pickup_location_id", *key)
+        added = hours.agg(*trips_and_revenue(), F.max("seen_at").alias("updated_at"))
+        accumulate(board, added, totals=["trips", "revenue"], stamp="updated_at")
+
+    return start(_first_sightings(raw), store, progress, mode="update")
 
 
 def monitor_quality(raw: DataFrame, figures: Table, progress: Progress) -> StreamingQuery:
@@ -92,15 +78,19 @@ def monitor_quality(raw: DataFrame, figures: Table, progress: Progress) -> Strea
     return start(vendor_quality(raw), figures.replace, progress, mode="complete")
 
 
-def _without_nearby_repeats(rows: DataFrame) -> DataFrame:
-    """Drop repeats within each task's batches of rows.
+def _first_sightings(raw: DataFrame) -> DataFrame:
+    """The keys of each batch's valid trips that no earlier batch had, for output mode "update".
 
-    In a stream, `dropDuplicates` shuffles every copy, so a flood of one trip would hit one task.
+    In a stream, `dropDuplicates` shuffles every copy, so a flood of one trip would hit one task. An
+    aggregation collapses copies first. `seen_at` is the batch's time, which a replay keeps.
     """
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.table(batch).group_by(batch.column_names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return rows.mapInArrow(thinned, rows.schema)
+    # A watermark needs an instant. Counting wall-clock seconds gives one that no time zone shifts.
+    event_time = F.timestamp_seconds(second_number("pickup_at"))
+    return (
+        keep_valid(stage_trips(raw))
+        .withColumns({"event_time": event_time, "seen_at": F.current_timestamp()})
+        .withWatermark("event_time", _LATENESS)
+        .groupBy(*NATURAL_KEY, "event_time")
+        .agg(F.min("seen_at").alias("seen_at"), F.max("seen_at").alias("last_seen_at"))
+        .where("seen_at = last_seen_at")
+    )

@@ -9,7 +9,7 @@ import pytest
 
 from flagfall.learning.anomalies import anomaly_scores
 from flagfall.learning.forecast import backtest_demand
-from flagfall.learning.holdout import quality_log, train_and_score
+from flagfall.learning.holdout import quality_log, split_at, train_and_score
 from flagfall.learning.regressions import duration_regression, fare_regression
 from flagfall.learning.tipping import TipClassifier
 from flagfall.learning.zone_profiles import cluster_zones
@@ -69,7 +69,8 @@ def test_odd_trips_are_scored_and_their_outcomes_do_not_leak(spark, warehouse, m
 
     def predict(**outcome):
         later = [trip("2024-10-01", **outcome), trip("2024-11-01", **odd, **outcome)]
-        scored = train_and_score(warehouse, fact_of(spark, training + later), CUTOFF, model)
+        parts = split_at(fact_of(spark, training + later), CUTOFF)
+        scored = train_and_score(warehouse, model(), *parts, CUTOFF)
         return [value for _, value in values(scored, "pickup_at", scored.columns[-1])]
 
     first = predict()
@@ -81,7 +82,7 @@ def test_odd_trips_are_scored_and_their_outcomes_do_not_leak(spark, warehouse, m
 @pytest.mark.parametrize("model", [fare_regression, TipClassifier])
 def test_a_single_training_trip_is_enough(spark, warehouse, model):
     fact = fact_of(spark, [trip(), trip("2024-12-01")])
-    [row] = rows_of(train_and_score(warehouse, fact, CUTOFF, model))
+    [row] = rows_of(train_and_score(warehouse, model(), *split_at(fact, CUTOFF), CUTOFF))
     assert row[-1] == pytest.approx(float(row[-2]), abs=0.01)
 
 

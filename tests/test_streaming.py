@@ -83,7 +83,21 @@ def test_hourly_demand_drops_no_valid_trip_and_forgets_old_months(warehouse, fee
         (datetime(2024, 1, 31, 23), 2, 16.0),
         (datetime(2024, 3, 10, 2), 1, 16.0),
     ]
-    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1, 1]
+    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1]
+
+
+def test_a_batch_that_is_replayed_adds_no_demand_twice(spark, warehouse, feed):
+    class StopsAfterCommit(Table):
+        register = unavailable
+
+    board = trips.demand_board(warehouse)
+    stopping = StopsAfterCommit(spark, board.location, board.month_of, board.name)
+    feed([trip()], BRONZE, trips.maintain_hourly_demand, board)
+    with pytest.raises(StreamingQueryException):
+        feed([trip(), trip(vendorid=2)], BRONZE, trips.maintain_hourly_demand, stopping)
+    assert values(board.read(), "trips") == [2]
+    feed([trip(vendorid=2), trip(vendorid=3)], BRONZE, trips.maintain_hourly_demand, board)
+    assert values(board.read(), "trips", "revenue") == [(3, 48.0)]
 
 
 def test_running_quality_equals_the_batch_figures(spark, warehouse, feed):
