@@ -32,6 +32,7 @@ def flow_rank(fact: DataFrame) -> DataFrame:
     """PageRank over trips: the share of time that a cab following riders spends in each zone."""
     origin, destination = map(F.col, ROUTE)
     trips, zone = F.col("count"), F.col("zone_id")
+    # A zone has at most 265 of these.
     inbound = F.struct(origin.alias("origin"), "share")
     zones = (
         fact.groupBy(*ROUTE)

@@ -49,7 +49,10 @@ def service_areas(fact: DataFrame, zones: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("trips"))
         .selectExpr("stack(2, low, high, high, low) AS (zone_id, neighbour)", "trips")
     )
-    with cached(materialize(links, "zone-links")) as links:
+    links = materialize(links, "zone-links")
+    # An empty link to itself gives a zone a pull from its own area even without a trip into it.
+    loops = links.selectExpr("zone_id", "zone_id AS neighbour", "0L AS trips").distinct()
+    with cached(materialize(links.union(loops), "zone-links")) as links:
         ends = links.groupBy("zone_id").agg(F.sum("trips").alias("trip_ends"))
         listed = ends.join(zones, "zone_id", "left").select("zone_id", "trip_ends", "borough")
         found = sorted(listed.collect())
@@ -103,43 +106,46 @@ def _apply(areas: Areas, units: Areas, moves: Sequence[_Move]) -> Areas:
 
 
 def _assess(links: DataFrame, trip_ends: Mapping[int, int], areas: Areas) -> _Division:
-    """A division's modularity and its improving moves, from one job."""
+    """A division's modularity and its improving moves, best first, from one job."""
+    pulls = _pulls(links, trip_ends, areas).collect()
+
+    def improving_moves(of_areas: bool) -> list[_Move]:
+        # A zone that moves gives up the pull of its area; an area takes its own trips along.
+        moves = (
+            _Move(away["pull"] - (0.0 if is_area else home), unit, away["area"])
+            for is_area, unit, home, away in pulls
+            if is_area == of_areas and away
+        )
+        return sorted((move for move in moves if move.gain > _MIN_GAIN), reverse=True)
+
+    modularity = sum(row["home"] for row in pulls if row["is_area"]) / 2
+    return _Division(areas, modularity, improving_moves(False), improving_moves(True))
+
+
+def _pulls(links: DataFrame, trip_ends: Mapping[int, int], areas: Areas) -> DataFrame:
+    """For each zone and each area: the pull of its `home`, and the strongest pull `away`.
+
+    A pull is the share of all trips that run between the unit and an area, beyond what chance
+    would give.
+    """
     all_ends, area_ends = sum(trip_ends.values()), Counter()
     for zone, area in areas.items():
         area_ends[area] += trip_ends[zone]
 
-    is_area, unit, area = F.col("is_area"), F.col("unit"), F.col("area")
-    at_home = area == by_zone(areas, unit, "int")
+    is_area, unit, area, at_home = map(F.col, ("is_area", "unit", "area", "at_home"))
     unit_ends = F.when(is_area, by_zone(area_ends, unit)).otherwise(by_zone(trip_ends, unit))
     other_ends = by_zone(area_ends, area) - F.when(at_home & ~is_area, unit_ends).otherwise(0)
-    # The share of all trips that run between a unit and an area, beyond what chance would give.
     pull = (F.col("trips") - unit_ends * other_ends / all_ends) * 2 / all_ends
-    weighed = (
+    own_unit = F.when(is_area, by_zone(areas, "zone_id", "int")).otherwise(F.col("zone_id"))
+    return (
         links.withColumn("is_area", F.explode(F.lit([False, True])))
-        .groupBy(
-            is_area,
-            F.when(is_area, by_zone(areas, "zone_id", "int"))
-            .otherwise(F.col("zone_id"))
-            .alias("unit"),
-            by_zone(areas, "neighbour", "int").alias("area"),
-        )
+        .groupBy(is_area, own_unit.alias("unit"), by_zone(areas, "neighbour", "int").alias("area"))
         .agg(F.sum("trips").alias("trips"))
-        .select(is_area, unit, area, at_home.alias("at_home"), pull.alias("pull"))
+        .withColumn("at_home", area == by_zone(areas, unit, "int"))
+        .withColumn("pull", pull)
         .groupBy(is_area, unit)
         .agg(
-            F.sum(F.when(F.col("at_home"), F.col("pull")).otherwise(0.0)),
-            F.max(F.when(~F.col("at_home"), F.struct("pull", area))),
+            F.sum(F.when(at_home, F.col("pull"))).alias("home"),
+            F.max(F.when(~at_home, F.struct("pull", area))).alias("away"),
         )
     )
-
-    division = _Division(areas, 0.0, [], [])
-    modularity = 0.0
-    for whole_area, unit_id, home_pull, away in weighed.collect():
-        modularity += home_pull / 2 if whole_area else 0.0
-        gain = away["pull"] - (0.0 if whole_area else home_pull) if away else 0.0
-        if gain > _MIN_GAIN:
-            moves = division.area_moves if whole_area else division.zone_moves
-            moves.append(_Move(gain, unit_id, away["area"]))
-    division.zone_moves.sort(reverse=True)
-    division.area_moves.sort(reverse=True)
-    return division._replace(modularity=modularity)

@@ -13,9 +13,15 @@ from flagfall.operators.checks import PASS
 from flagfall.operators.conform import conform
 from flagfall.plans import admission, fact_loads, models, refresh, reports
 from flagfall.plans.backfill import backfill as backfill_months
-from flagfall.plans.build import BuildReport, build_warehouse, ingest_and_build, model_results
+from flagfall.plans.build import (
+    BuildReport,
+    build_warehouse,
+    check_warehouse,
+    ingest_and_build,
+    model_results,
+)
 from flagfall.plans.ingest import ingest_landing, ingest_log
-from flagfall.plans.quality import CHECKS, check_model, verdict
+from flagfall.plans.quality import verdict
 from flagfall.queries import named_queries
 from flagfall.session import size_shuffles
 from flagfall.sources.bronze import Bronze, stored_bytes
@@ -64,7 +70,8 @@ def admit(spark: SparkSession, options: Namespace) -> None:
     progress = _progress(warehouse, "admissions")
     uploads.count_admissions(messages, objects, decisions, counts, progress).awaitTermination()
     if decisions.exists():
-        admission.register_partitions(admission.partition_catalog(warehouse), decisions.read())
+        catalog = admission.partition_catalog(warehouse)
+        admission.register_partitions(catalog, decisions.read(), objects)
 
 
 def seed(spark: SparkSession, options: Namespace) -> None:
@@ -90,16 +97,11 @@ def run(spark: SparkSession, options: Namespace) -> int:
 
 def check(spark: SparkSession, options: Namespace) -> int:
     """Check the stored models, and keep the rows that each check objects to as an audit table."""
-    warehouse, bronze = _open(spark, options)
-    stored = models.stored_models(warehouse, bronze)
-    outcomes = [check_model(name, stored) for name in models.checkable(stored)]
+    outcomes = check_warehouse(*_open(spark, options))
     for outcome in outcomes:
-        for rule, result in zip(CHECKS[outcome.model], outcome.results, strict=True):
-            name = f"{outcome.model}_{rule.column}_{rule.name}"
-            table = warehouse.table(AUDIT, name)
-            if result.violations or table.exists():
-                table.replace(rule.violations(stored[outcome.model], stored))
-            print(f"{result.status:4} {result.violations:12} {name}")
+        print(f"{outcome.model}: {outcome.status}")
+        for result in outcome.results:
+            print(f"  {result.check_name} on {result.column_name}: {result.violations} violations")
     return int(verdict(outcomes) != PASS)
 
 

@@ -7,8 +7,8 @@ from flagfall.functions.flags import first_that_holds
 
 # Where monthly files arrive, what they are called, and where they go within a bucket.
 LANDING_PREFIX = "landing/"
-MONTHLY_FILE = rf"\A{LANDING_PREFIX}yellow_tripdata_([0-9]{{4}})-([0-9]{{2}})\.parquet\z"
-BRONZE_FOLDER = "bronze/yellow_taxi/year=%s/month=%s/"
+MONTHLY_FILE = rf"\A{LANDING_PREFIX}yellow_tripdata_[0-9]{{4}}-[0-9]{{2}}\.parquet\z"
+BRONZE_PREFIX = "bronze/yellow_taxi/"
 
 # The outcomes that the logs record.
 INVALID_KEY = "skip_invalid_key"
@@ -23,7 +23,8 @@ def decode_key(encoded: Column) -> Column:
     """Undo URL encoding once. Malformed escapes stay, and invalid UTF-8 becomes U+FFFD."""
     well_formed = F.regexp_replace(encoded, "%(?![0-9A-Fa-f]{2})", "%25")
     # The JVM replaces an encoded surrogate as a whole; Unicode asks for one U+FFFD per byte.
-    return F.url_decode(F.regexp_replace(well_formed, "(?i)%ED(?=%[AB])", "%FF"))
+    decoded = F.url_decode(F.regexp_replace(well_formed, "(?i)%ED(?=%[AB])", "%FF"))
+    return F.when(encoded.contains("%") | encoded.contains("+"), decoded).otherwise(encoded)
 
 
 def is_monthly_file(key: Column) -> Column:
@@ -32,16 +33,17 @@ def is_monthly_file(key: Column) -> Column:
 
 
 def file_period(key: Column) -> dict[str, Column]:
-    """The `year` and `month` in a monthly file's key, as text."""
+    """The `year` and `month`, as text, in a key that is known to be a monthly file's."""
     return {
-        "year": F.regexp_extract(key, MONTHLY_FILE, 1),
-        "month": F.regexp_extract(key, MONTHLY_FILE, 2),
+        "year": F.substring(key, -len("YYYY-MM.parquet"), 4),
+        "month": F.substring(key, -len("MM.parquet"), 2),
     }
 
 
 def bronze_folder(key: Column) -> Column:
     """The Bronze partition that a monthly file belongs in, relative to its bucket."""
-    return F.format_string(BRONZE_FOLDER, *file_period(key).values())
+    year, month = file_period(key).values()
+    return F.concat(F.lit(f"{BRONZE_PREFIX}year="), year, F.lit("/month="), month, F.lit("/"))
 
 
 def admission_outcome(key: Column, size_bytes: Column) -> Column:

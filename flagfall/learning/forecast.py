@@ -1,9 +1,9 @@
-"""Daily pickups per zone: a smoothed level, times a weekday pattern.
+"""Daily pickups per zone: a smoothed level, times a weekday pattern, times the season.
 
-A zone with few trips borrows its weekday pattern from the whole city.
+A zone with few trips borrows its weekday pattern from the whole city, and all share its season.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,37 +17,65 @@ WEEK = 7
 WEEKLY_DECAY = 0.9
 # The weighted trips at which a zone's own weekday pattern counts as much as the city's.
 _PATTERN_TRIPS = 500
+# The trips at which last year's seasonal step is half believed, and the largest that is repeated.
+_SEASON_TRIPS = 1000
+_MAX_SEASON_STEP = 1.25
 
 
 def forecast_demand(daily: DataFrame, start: date, days: int) -> DataFrame:
-    """`predicted_trips` for `days` from `start`, using only the earlier rows of `daily`."""
-    age, weighted = F.datediff(F.lit(start), "day") - 1, F.col("weighted")
-    zone, weekday = Window.partitionBy("zone_id"), Window.partitionBy("weekday")
-    weight = F.pow(F.lit(WEEKLY_DECAY), F.floor(age / WEEK))
-    on_weekday = (F.weekday("day") == F.col("weekday")).cast("int")
+    """`predicted_trips` per zone for `days` from `start`, from its `trips` on earlier days."""
+    known = daily.where(F.col("day") < start)
+    in_season = F.col("predicted_trips") * _season(known, start, days)
+    return _smoothed(known, start, days).withColumn("predicted_trips", in_season)
+
+
+def _season(daily: DataFrame, start: date, days: int) -> Column:
+    """By what factor the city exceeded the smoothed forecast of 52 weeks ago; 1 if unknown."""
+    then = start - timedelta(weeks=52)
+    expected = _smoothed(daily, then, days).agg(F.sum("predicted_trips")).scalar()
+    same_days = daily.where(F.datediff("day", F.lit(then)).between(0, days - 1))
+    happened = same_days.agg(F.sum("trips")).scalar()
+    step = F.coalesce((happened + _SEASON_TRIPS) / (expected + _SEASON_TRIPS), F.lit(1.0))
+    return F.greatest(F.least(step, F.lit(_MAX_SEASON_STEP)), F.lit(1 / _MAX_SEASON_STEP))
 
-    zone_total, observed = F.col("zone_total"), F.max("observed_days").over(weekday)
-    weeks = F.pow(F.lit(WEEKLY_DECAY), F.floor(observed / WEEK))
-    weight_of_all_days = WEEK * (1 - weeks) / (1 - WEEKLY_DECAY) + (observed % WEEK) * weeks
-    city_share = F.try_divide(F.sum(weighted).over(weekday), F.sum(zone_total).over(weekday))
+
+def _smoothed(daily: DataFrame, start: date, days: int) -> DataFrame:
+    """Each zone's level and weekday pattern before `start`, continued for some days."""
+    weighted, zone_total = F.col("weighted"), F.col("zone_total")
+    city = Window.partitionBy("weekday")
+    trips_per_week = WEEK * zone_total / _weight_of_days(F.max("observed_days").over(city))
+    city_share = F.try_divide(F.sum(weighted).over(city), F.sum(zone_total).over(city))
     share = (weighted + F.zeroifnull(city_share) * _PATTERN_TRIPS) / (zone_total + _PATTERN_TRIPS)
     horizon = F.sequence(F.lit(start), F.date_add(F.lit(start), days - 1))
     return (
-        daily.where(age >= 0)
-        .withColumn("weekday", F.explode(F.lit(list(range(WEEK)))))
-        .groupBy("zone_id", "weekday")
-        .agg(
-            F.sum(F.col("trips") * weight * on_weekday).alias("weighted"),
-            F.max(age + 1).alias("observed_days"),
-        )
-        .withColumn("zone_total", F.sum(weighted).over(zone))
-        .withColumn("predicted_trips", zone_total / weight_of_all_days * WEEK * share)
+        _weighted_weekdays(daily, start)
+        .withColumn("zone_total", F.sum(weighted).over(Window.partitionBy("zone_id")))
+        .withColumn("predicted_trips", trips_per_week * share)
         .withColumn("forecast_date", F.explode(horizon))
         .where(F.weekday("forecast_date") == F.col("weekday"))
         .select("zone_id", "forecast_date", "predicted_trips")
     )
 
 
+def _weighted_weekdays(daily: DataFrame, start: date) -> DataFrame:
+    """Seven rows per zone: its trips on each weekday before `start`, `weighted` by their age."""
+    age = F.datediff(F.lit(start), "day") - 1
+    weight = F.pow(F.lit(WEEKLY_DECAY), F.floor(age / WEEK))
+    trips = F.when(F.weekday("day") == F.col("weekday"), F.col("trips")).otherwise(0)
+    return (
+        daily.where(age >= 0)
+        .withColumn("weekday", F.explode(F.lit(list(range(WEEK)))))
+        .groupBy("zone_id", "weekday")
+        .agg(F.sum(trips * weight).alias("weighted"), F.max(age + 1).alias("observed_days"))
+    )
+
+
+def _weight_of_days(days: Column) -> Column:
+    """The summed weights of so many latest days, with or without trips: a geometric series."""
+    last_weight = F.pow(F.lit(WEEKLY_DECAY), F.floor(days / WEEK))
+    return WEEK * (1 - last_weight) / (1 - WEEKLY_DECAY) + (days % WEEK) * last_weight
+
+
 def backtest_demand(
     warehouse: Warehouse, fact: DataFrame, start: date, days: int = 2 * WEEK
 ) -> DataFrame:

@@ -49,14 +49,13 @@ def cluster_zones(warehouse: Warehouse, fact: DataFrame, types: int = ZONE_TYPES
 
 def _assign_groups(profiles: DataFrame, types: int) -> DataFrame:
     """Run k-means to convergence from several starts, and keep the tightest full grouping."""
-    groups = min(types, profiles.select("profile").distinct().count())
-    if groups < 2:
-        return profiles.withColumn("group", F.lit(0))
+    if profiles.select("profile").distinct().count() <= types:
+        return profiles.withColumn("group", F.xxhash64("profile"))
 
     points = profiles.withColumn("features", array_to_vector("profile"))
 
     def fit(seed: int) -> KMeansModel:
-        settings = {"k": groups, "seed": seed, "initSteps": groups, "maxIter": 300, "tol": 1e-9}
+        settings = {"k": types, "seed": seed, "initSteps": types, "maxIter": 300, "tol": 1e-9}
         return KMeans(predictionCol="group", **settings).fit(points)
 
     models = concurrently(profiles.sparkSession, fit, range(_STARTS))

@@ -60,7 +60,7 @@ def feed_completeness(listing: DataFrame, objects: DataFrame) -> DataFrame:
     return (
         held.union(published)
         .withColumn("month", first_day)
-        .where(month.isNotNull())
+        .where(keys.is_monthly_file(key) & month.isNotNull())
         .groupBy("bucket_name")
         .agg(
             F.min(F.when(is_held, month)).alias("first_month"),

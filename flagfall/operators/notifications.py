@@ -40,7 +40,8 @@ def announced_files(messages: DataFrame) -> DataFrame:
     records = F.coalesce(F.transform(_record_texts(), numbered), unreadable)
     return (
         messages.select("message_id", "sent_at", F.inline(records))
-        .withColumn("file", F.from_json("record", _RECORD)["s3"])
+        # Behind a generator, the record is parsed once, and not again for every later filter.
+        .withColumn("file", F.explode_outer(F.array(F.from_json("record", _RECORD)["s3"])))
         .select(
             "message_id",
             "sent_at",
@@ -54,7 +55,8 @@ def announced_files(messages: DataFrame) -> DataFrame:
 def admission_decisions(messages: DataFrame, objects: DataFrame) -> DataFrame:
     """Judge every announced file by its name and by its size in the inventory `objects`.
 
-    A redelivered message counts once. Admitted files get their `target_key` in Bronze.
+    A redelivered message counts once. Admitted files get their `target_key` in Bronze. Nothing
+    after the join relies on its partitioning, so adaptive execution can split a hot file.
     """
     key, outcome = F.col("object_key"), F.col("outcome")
     # Records without a path to look up would all meet in one task; their id spreads them out and,
@@ -79,19 +81,24 @@ def admission_decisions(messages: DataFrame, objects: DataFrame) -> DataFrame:
     )
 
 
-def announced_partitions(decisions: DataFrame) -> DataFrame:
-    """One row per bucket and month with an admitted file, and the message that came first."""
-    key = F.col("object_key")
+def announced_partitions(announced: DataFrame, objects: DataFrame) -> DataFrame:
+    """One row per bucket and month with an admitted file, and the message that came first.
+
+    The `announced` files are reduced to one row each before their size is looked up.
+    """
+    key, path = F.col("object_key"), F.col("object_path")
+    first = F.min(F.struct("sent_at", "message_id", "bucket_name"))
     return (
-        decisions.where(F.col("outcome") == keys.ADMITTED)
-        .groupBy("bucket_name", "object_key")
-        .agg(F.min(F.struct("sent_at", "message_id")).alias("first"))
-        .withColumns(keys.file_period(key))
+        announced.where(keys.is_monthly_file(key))
+        .groupBy(F.concat("bucket_name", F.lit("/"), key).alias("object_path"))
+        .agg(first.alias("first"))
+        .join(objects.where(F.col("size_bytes") > 0), "object_path")
+        .withColumns(keys.file_period(path))
         .select(
-            "bucket_name",
+            "first.bucket_name",
             "year",
             "month",
-            F.concat("bucket_name", F.lit("/"), keys.bronze_folder(key)).alias("location"),
+            F.concat("first.bucket_name", F.lit("/"), keys.bronze_folder(path)).alias("location"),
             F.col("first.sent_at").alias("registered_at"),
             "first.message_id",
         )

@@ -41,6 +41,7 @@ def record_admissions(messages: DataFrame, objects: DataFrame, log: Table, count
     refresh_days(counts, log, days, daily_outcomes)
 
 
-def register_partitions(catalog: Table, decisions: DataFrame) -> None:
-    """Add each bucket's newly admitted months to the catalog; known entries stay as they are."""
-    insert_absent(catalog, announced_partitions(decisions), ["bucket_name", "year", "month"])
+def register_partitions(catalog: Table, announced: DataFrame, objects: DataFrame) -> None:
+    """Add the months of the sound `announced` files to the catalog; known ones stay as they are."""
+    partitions = announced_partitions(announced, objects)
+    insert_absent(catalog, partitions, ["bucket_name", "year", "month"])

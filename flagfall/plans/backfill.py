@@ -124,8 +124,10 @@ def load_upload_by_upload(uploads: DataFrame, bronze: Bronze, fact: Table, log:
     entry, held = _last_entry(log), _extent(fact.read()) if fact.exists() else _Extent()
     with JobPool(spark, STEPS_AHEAD) as pool, JobPool(spark, 1) as promoter:
         for upload_id, period, raw, clean in filter(None, pool.map_ahead(prepare, pending)):
-            is_empty = not clean.trips and raw.isEmpty()
-            promotion = promoter.submit(bronze.replace_month, period, raw, is_empty)
+            if clean.trips or not raw.isEmpty():
+                promotion = promoter.submit(bronze.promote, raw)
+            else:
+                promotion = promoter.submit(bronze.promote_empty_month, period)
             if clean.trips and (held.latest is None or clean.latest > held.latest):
                 merge = merge_delivery(fact, after_mark(raw, held.latest) if fact.exists() else raw)
                 # The next mark lies in what was just stored, so the rest is not read again.

@@ -10,11 +10,11 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.concurrency import JobPool
+from flagfall.concurrency import JobPool, concurrently
 from flagfall.operators.dimensions import FIRST_DAY, LAST_DAY
 from flagfall.plans.ingest import ingest_landing, ingest_log
-from flagfall.plans.models import MODELS, BuildInputs, Model
-from flagfall.plans.quality import SKIPPED, ModelReport, check_model, verdict
+from flagfall.plans.models import MODELS, BuildInputs, Model, attach
+from flagfall.plans.quality import CHECKS, SKIPPED, ModelReport, check_model, verdict
 from flagfall.sources.bronze import Bronze, RawTable
 from flagfall.sources.tables import Table
 from flagfall.sources.warehouse import AUDIT, Warehouse
@@ -114,6 +114,29 @@ def ingest_and_build(
     return build_warehouse(warehouse, bronze, lookups, **options)
 
 
+def check_warehouse(warehouse: Warehouse, bronze: RawTable) -> list[ModelReport]:
+    """Check the models as they are stored, skipping those that are absent.
+
+    What a check objects to is kept as the audit table `<model>_<column>_<check>`, which a later
+    pass empties.
+    """
+    attach(warehouse, bronze)
+    found = {name: warehouse.find(model.layer, name) for name, model in MODELS.items()}
+    stored = {name: rows for name, rows in found.items() if rows is not None}
+
+    def check(model: Model) -> ModelReport:
+        if not stored.keys() >= {model.name, *model.checked_against}:
+            return _skip(warehouse, model)
+        report = check_model(model.name, stored)
+        for rule, result in zip(CHECKS[model.name], report.results, strict=True):
+            table = warehouse.table(AUDIT, f"{model.name}_{rule.column}_{rule.name}")
+            if result.violations or table.exists():
+                table.replace(rule.violations(stored[model.name], stored))
+        return report
+
+    return concurrently(warehouse.spark, check, MODELS.values())
+
+
 def _skip(warehouse: Warehouse, model: Model) -> ModelReport:
     held = warehouse.find(model.layer, model.name)
     return ModelReport(model.name, SKIPPED, None if held is None else held.count())

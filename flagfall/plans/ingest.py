@@ -1,12 +1,15 @@
 """Promote uploads from the landing folder to Bronze, and log what became of each."""
 
-from typing import NamedTuple
+from collections.abc import Iterable, Iterator, Mapping
+from functools import reduce
+from itertools import batched
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.concurrency import concurrently
 from flagfall.functions import object_keys as keys
+from flagfall.functions.periods import filed_under
 from flagfall.operators.profiling import partition_summary
 from flagfall.schemas import PARTITION
 from flagfall.session import local_rows
@@ -18,10 +21,8 @@ from flagfall.sources.warehouse import AUDIT, Warehouse
 
 UPLOAD_ORDER = ("uploaded_at", "upload_id")
 
-
-class _Content(NamedTuple):
-    rows: DataFrame
-    row_count: int
+# Each file is scanned in its own schema, so this bounds the size of a job's plan.
+_FILES_PER_JOB = 48
 
 
 def ingest_log(warehouse: Warehouse) -> Table:
@@ -43,16 +44,10 @@ def ingest(uploads: DataFrame, bronze: Bronze, log: Table) -> DataFrame:
     """
     pending = absent_from(log, uploads, ["upload_id"])
     contents = _open_admissible(pending, bronze)
-    draft = log.draft(_log_entries(pending, contents, log))
+    draft = log.draft(_log_entries(pending, _row_counts(contents), log))
     entries = log.read_draft(draft)
-
-    def promote(winner: Row) -> None:
-        rows, row_count = contents[winner["upload_id"]]
-        bronze.replace_month((winner["year"], winner["month"]), rows, is_empty=not row_count)
-
     if contents:
-        winners = entries.where("promoted").select("upload_id", *PARTITION)
-        concurrently(bronze.spark, promote, winners.collect())
+        _promote(entries.where("promoted"), contents, bronze)
     log.commit(draft)
     return entries
 
@@ -75,32 +70,67 @@ def ingested_months(bronze: Bronze, log: Table) -> DataFrame:
     )
 
 
-def _open_admissible(pending: DataFrame, bronze: Bronze) -> dict[int, _Content]:
-    """Each readable upload by id. Every file has a schema of its own; only footers are read."""
+def _open_admissible(pending: DataFrame, bronze: Bronze) -> dict[int, DataFrame]:
+    """The rows of each admissible upload that is readable, by id."""
     spark, columns = bronze.spark, bronze.columns()
+    paths = dict(admissible(pending).select("upload_id", "path").collect())
+    opened = concurrently(spark, lambda path: read_upload(spark, path, columns), paths.values())
+    return {key: rows for key, rows in zip(paths, opened, strict=True) if rows is not None}
 
-    def content_of(path: str) -> _Content | None:
-        rows = read_upload(spark, path, columns)
-        return None if rows is None else _Content(rows, rows.count())
 
-    paths = dict(admissible(pending).select("upload_id", "path").collect())
-    opened = zip(paths, concurrently(spark, content_of, paths.values()), strict=True)
-    return {upload_id: content for upload_id, content in opened if content}
+def _in_jobs(files: Iterable[DataFrame]) -> Iterator[DataFrame]:
+    """The rows of all files, a job's worth at a time."""
+    return (reduce(DataFrame.union, group) for group in batched(files, _FILES_PER_JOB))
 
 
-def _log_entries(pending: DataFrame, contents: dict[int, _Content], log: Table) -> DataFrame:
+def _row_counts(contents: Mapping[int, DataFrame]) -> dict[int, int]:
+    """The size of each upload, for which only footers are read."""
+    counts = dict.fromkeys(contents, 0)
+    for ids in _in_jobs(rows.selectExpr(f"{key}L AS id") for key, rows in contents.items()):
+        counts.update(ids.groupBy("id").count().collect())
+    return counts
+
+
+def _promote(winners: DataFrame, contents: Mapping[int, DataFrame], bronze: Bronze) -> None:
+    """Make the uploads of some log entries, one per month, the content of their months."""
+    editions = []
+    for winner in winners.collect():
+        period = (winner["year"], winner["month"])
+        if winner["row_count"]:
+            editions.append(filed_under(contents[winner["upload_id"]], period))
+        else:
+            bronze.promote_empty_month(period)
+    for delivery in _in_jobs(editions):
+        bronze.promote(delivery)
+
+
+def _log_entries(pending: DataFrame, row_counts: Mapping[int, int], log: Table) -> DataFrame:
     """The log rows of this run. An upload is `promoted` unless its month has a later one."""
-    state, key = log.state(), F.col("object_key")
-    run_no = state.version + 1
+    run_no, admitted = log.state().version + 1, F.col("outcome") == keys.ADMITTED
+    entries = _judged(pending, row_counts, run_no)
+    if log.exists():
+        entries = entries.unionByName(log.read().where(admitted).select(*entries.columns))
+    # A skipped upload belongs to no month and forms a group of its own.
+    group = (*PARTITION, F.when(~admitted, F.col("upload_id")))
+    in_order = Window.partitionBy(*group).orderBy(*UPLOAD_ORDER)
+    succession = {
+        "replaced_upload_id": F.lag("upload_id").over(in_order),
+        "promoted": admitted & F.lead("upload_id").over(in_order).isNull(),
+    }
+    return entries.withColumns(succession).where(F.col("run_no") == run_no)
+
+
+def _judged(pending: DataFrame, row_counts: Mapping[int, int], run_no: int) -> DataFrame:
+    """Each upload with its `outcome`. Only those that could be read have a month and a size."""
     counts = local_rows(
         pending.sparkSession,
-        [{"upload_id": upload_id, "row_count": size} for upload_id, (_, size) in contents.items()],
+        [{"upload_id": upload_id, "row_count": size} for upload_id, size in row_counts.items()],
         {"upload_id": "bigint", "row_count": "bigint"},
     )
-    admitted, outcome = F.isnotnull("row_count"), keys.admission_outcome(key, F.col("size_bytes"))
-    unreadable = (outcome == keys.ADMITTED) & ~admitted
-    period = (F.when(admitted, text).alias(name) for name, text in keys.file_period(key).items())
-    entries = (
+    key, was_read = F.col("object_key"), F.isnotnull("row_count")
+    outcome = keys.admission_outcome(key, F.col("size_bytes"))
+    outcome = F.when((outcome == keys.ADMITTED) & ~was_read, keys.UNREADABLE).otherwise(outcome)
+    return (
         pending.distinct()
         .join(counts, "upload_id", "left")
         .select(
@@ -108,19 +138,8 @@ def _log_entries(pending: DataFrame, contents: dict[int, _Content], log: Table)
             "object_key",
             "uploaded_at",
             F.lit(run_no).alias("run_no"),
-            F.when(unreadable, keys.UNREADABLE).otherwise(outcome).alias("outcome"),
-            *period,
+            outcome.alias("outcome"),
+            *(F.when(was_read, text).alias(name) for name, text in keys.file_period(key).items()),
             "row_count",
         )
     )
-    if state.version:
-        entries = entries.unionByName(log.read().where(admitted).select(*entries.columns))
-    # A skipped upload belongs to no month and forms a group of its own.
-    group = (*PARTITION, F.when(~admitted, F.col("upload_id")))
-    in_order = Window.partitionBy(*group).orderBy(*UPLOAD_ORDER)
-    return entries.withColumns(
-        {
-            "replaced_upload_id": F.lag("upload_id").over(in_order),
-            "promoted": admitted & F.lead("upload_id").over(in_order).isNull(),
-        }
-    ).where(F.col("run_no") == run_no)

@@ -50,7 +50,7 @@ def partition_registration(
     messages, objects = _messages(spark, data_dir), _objects(spark, data_dir)
     catalog = partition_catalog(new_warehouse(spark))
     for seen in (messages.where(F.col("sent_at") < wall_clock(first_run_until)), messages):
-        register_partitions(catalog, notifications.admission_decisions(seen, objects))
+        register_partitions(catalog, notifications.announced_files(seen), objects)
     return catalog.read()
 
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall import schemas
-from flagfall.functions.periods import Period, filed_under, from_period, in_periods, periods_in
+from flagfall.functions.periods import Period, from_period, in_periods, periods_in
 from flagfall.operators.joins import estimated_bytes
 from flagfall.sources import catalog, files
 
@@ -68,45 +68,31 @@ class Bronze(RawTable):
         self.spark.catalog.recoverPartitions(self.name)
 
     def promote(self, delivery: DataFrame) -> None:
-        """Replace or add the partitions that occur in `delivery`; no other file is touched."""
-        self._overwrite_partitions(delivery)
-        self.register_partitions()
+        """Replace or add the partitions that occur in `delivery`; no other file is touched.
 
-    def replace_month(self, period: Period, edition: DataFrame, is_empty: bool) -> None:
-        """Replace or add one partition. Different months may be replaced at the same time."""
-        partition = dict(zip(schemas.PARTITION, period, strict=True))
-        if is_empty:
-            # A dynamic overwrite only replaces partitions for which it gets a row.
-            edition.sparkSession.sql(
-                f"INSERT OVERWRITE {self.name} {catalog.partition_clause(partition)} "
-                "SELECT * FROM {edition}",
-                edition=edition.selectExpr(*self._declared(edition)),
-            )
-        else:
-            self._overwrite_partitions(filed_under(edition, period))
-            catalog.add_partitions(self.spark, self.name, [partition])
-        self.spark.catalog.refreshTable(self.name)
-
-    def _overwrite_partitions(self, rows: DataFrame) -> None:
-        """A partition is swapped only once all rows are written, so a failed job loses none.
-
-        Deliveries come month by month, so their rows need no shuffle.
+        Undeclared columns are left out, and missing ones are null. A partition is swapped only
+        once all rows are written, so a failed job loses none. Deliveries come month by month, so
+        their rows need no shuffle.
         """
+        present = {name.lower() for name in delivery.columns}
+        declared = (
+            ("" if name in present else f"CAST(NULL AS {kind}) AS ") + schemas.quoted(name)
+            for name, kind in self.columns().items()
+        )
         (
-            rows.selectExpr(*self._declared(rows), *schemas.PARTITION)
+            delivery.selectExpr(*declared, *schemas.PARTITION)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*schemas.PARTITION)
             .parquet(self.location)
         )
+        self.register_partitions()
 
-    def _declared(self, rows: DataFrame) -> list[str]:
-        """SQL for the declared columns of `rows`: others are left out, and missing ones null."""
-        present = {name.lower() for name in rows.columns}
-        return [
-            ("" if name in present else f"CAST(NULL AS {kind}) AS ") + schemas.quoted(name)
-            for name, kind in self.columns().items()
-        ]
+    def promote_empty_month(self, period: Period) -> None:
+        """Replace or add a partition whose edition has no rows, which `promote` would not see."""
+        partition = catalog.partition_clause(dict(zip(schemas.PARTITION, period, strict=True)))
+        nulls = ", ".join("NULL" for _ in self.columns())
+        self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE FALSE")
 
 
 def declare_export(spark: SparkSession, name: str, location: str) -> RawTable:

@@ -47,14 +47,21 @@ def child_names(spark: SparkSession, folder: str, prefix: str = "") -> list[str]
 
 
 def walk(spark: SparkSession, folder: str, parent: str = "") -> Iterator[FileInfo]:
-    """Every file below a folder, including the empty ones that Spark's own listing hides."""
+    """Every file below a folder, including the empty ones that Spark's own listing hides.
+
+    A folder named `*.parquet` counts as one file, with the size of all its parts.
+    """
     system, path = _locate(spark, folder)
     for status in system.listStatus(path):
-        location, name = status.getPath().toString(), parent + status.getPath().getName()
-        if status.isDirectory():
-            yield from walk(spark, location, f"{name}/")
+        child = status.getPath()
+        name = parent + child.getName()
+        if status.isFile():
+            yield FileInfo(child.toString(), name, status.getLen(), status.getModificationTime())
+        elif name.endswith(".parquet"):
+            size = system.getContentSummary(child).getLength()
+            yield FileInfo(child.toString(), name, size, status.getModificationTime())
         else:
-            yield FileInfo(location, name, status.getLen(), status.getModificationTime())
+            yield from walk(spark, child.toString(), f"{name}/")
 
 
 def publish(spark: SparkSession, draft: str, location: str) -> None:

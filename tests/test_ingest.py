@@ -61,6 +61,25 @@ def test_a_reupload_replaces_its_own_month_only(tmp_path, run_ingest):
     ]
 
 
+def test_many_months_with_and_without_rows_arrive_at_once(tmp_path, run_ingest, monkeypatch):
+    monkeypatch.setattr("flagfall.plans.ingest._FILES_PER_JOB", 3)
+    sizes = {f"{month:02d}": month % 3 for month in range(1, 10)}
+    for month, size in sizes.items():
+        upload(tmp_path, f"2024-{month}", trip_file([trip()] * size))
+    bronze, log = run_ingest()
+    assert values(bronze, "month") == [month for month, size in sizes.items() for _ in range(size)]
+    assert dict(values(log, "month", "row_count")) == sizes
+
+
+def test_a_month_in_parts_is_taken_again_once_another_part_has_arrived(tmp_path, run_ingest):
+    folder = tmp_path / "yellow_tripdata_2024-01.parquet"
+    folder.mkdir()
+    for part in (1, 2):
+        pq.write_table(trip_file([trip(vendorid=part)]), folder / f"part-{part}.parquet")
+        bronze, log = run_ingest()
+    assert values(bronze, "vendorid") == values(log, "row_count") == [1, 2]
+
+
 def test_drifted_files_are_converted_and_never_rounded(tmp_path, run_ingest):
     cases = [(1, 2.0, "3"), (2**31, 1.5, "3.5"), (3, math.nan, "x"), (4, 2.0**63, "4.0")]
     rows = [trip(vendorid=v, passenger_count=p, payment_type=t) for v, p, t in cases]

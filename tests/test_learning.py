@@ -8,12 +8,13 @@ import pandas as pd
 import pytest
 
 from flagfall.learning.anomalies import anomaly_scores
-from flagfall.learning.forecast import backtest_demand
+from flagfall.learning.forecast import backtest_demand, forecast_demand
 from flagfall.learning.holdout import quality_log, split_at, train_and_score
 from flagfall.learning.regressions import duration_regression, fare_regression
 from flagfall.learning.tipping import TipClassifier
 from flagfall.learning.zone_profiles import cluster_zones
 from flagfall.queries import predictions, sql
+from flagfall.session import local_rows
 from flagfall.sources.warehouse import ANALYTICS
 from tests.builders import fact_of, route_trips, trip, values
 from tests.compare import rows_of, run_sql
@@ -110,6 +111,15 @@ def test_a_steady_weekly_pattern_is_continued_whatever_comes_later(spark, wareho
     assert predicted == pytest.approx({day: day.weekday() for day in predicted})
 
 
+def test_last_years_seasonal_step_is_expected_again(spark):
+    start = date(2024, 12, 1)
+    trips = {age: 90_000 if 350 < age <= 364 else 100_000 for age in range(1, 400)}
+    rows = [{"zone_id": 1, "day": start - timedelta(age), "trips": trips[age]} for age in trips]
+    daily = local_rows(spark, rows, {"zone_id": "int", "day": "date", "trips": "bigint"})
+    predicted = values(forecast_demand(daily, start, 14), "predicted_trips")
+    assert predicted == pytest.approx([90_000] * 14, rel=0.001)
+
+
 def test_every_zone_is_nearest_to_its_own_centre(spark, data_dirs, city):
     found = frame_of(predictions.zone_profile_clusters(spark, data_dirs["medium"]))
     found = found.set_index("zone_id").sort_index()

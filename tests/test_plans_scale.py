@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether the jobs hold up on a large feed."""
 
+import json
 import re
 
 import pytest
@@ -7,9 +8,11 @@ from pyspark.sql import functions as F
 
 from flagfall.operators.cleaning import trip_fact
 from flagfall.operators.joins import broadcast_if_small
+from flagfall.operators.notifications import admission_decisions
 from flagfall.operators.staging import stage_trips
 from flagfall.plans import fact_loads
 from flagfall.queries.inputs import trips
+from flagfall.schemas import NOTIFICATIONS
 from flagfall.session import size_shuffles
 from flagfall.sources.scratch import CHECKPOINT_SETTING, materialize
 from tests.builders import raw, trip, values
@@ -51,6 +54,21 @@ def test_an_incremental_load_opens_no_earlier_month(spark, warehouse, tmp_path):
         trip_fact(stage_trips(bronze.read())).count()
 
 
+def test_a_file_that_most_messages_announce_is_joined_in_several_tasks(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    for size in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "1k")
+    # A made-up notification, sent over and over under new ids.
+    key = "landing/yellow_tripdata_2024-01.parquet"
+    body = json.dumps({"Records": [{"s3": {"bucket": {"name": "0"}, "object": {"key": key}}}]})
+    messages = session.range(5000).select("id", F.localtimestamp(), F.lit(body))
+    objects = session.range(9).selectExpr(f"id || '/{key}' AS object_path", "id AS size_bytes")
+    decisions = admission_decisions(messages.toDF(*NOTIFICATIONS), objects)
+    assert len(decisions.collect()) == 5000
+    assert "skew=true" in plan_of(decisions)
+
+
 def test_only_a_side_of_known_small_size_is_broadcast(spark, plan_of):
     def is_hinted(rows):
         return "strategy=broadcast" in plan_of(broadcast_if_small(rows), "extended")

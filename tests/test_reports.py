@@ -4,11 +4,14 @@ from datetime import date
 
 import pytest
 
+from flagfall.analytics.rate_policy import update_history
 from flagfall.plans.build import build_warehouse
 from flagfall.plans.reports import LEARNERS, REPORTS, publish_report, train_model
 from flagfall.queries import named_queries, sql
 from flagfall.queries.inputs import new_warehouse, stored_bronze
 from flagfall.sources.dataset import read_lookups
+from flagfall.sources.warehouse import ANALYTICS
+from tests.builders import fact_of, trip, values
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -37,3 +40,22 @@ def test_a_forecast_from_the_stored_fact_equals_its_query(spark, data_dirs, buil
     stored = train_model(built[0], "zone_demand_forecast", date(2024, 12, 1))
     derived = named_queries()["zone_demand_forecast"](spark, data_dirs["small"])
     assert_same_rows(rows_of(stored), rows_of(derived))
+
+
+def test_publishing_again_replaces_the_report(built):
+    first, second = (rows_of(publish_report(*built, "rejected_trips_quarantine")) for _ in range(2))
+    assert first
+    assert_same_rows(second, first)
+
+
+def test_the_policy_history_is_extended_closed_and_reopened_but_only_once(spark, warehouse):
+    taxes = {1: 0.5, 2: 0.5, 4: 0.5, 5: 0.75, 6: 0.5}
+    rows = [trip(f"2024-01-0{day}", mta_tax=tax) for day, tax in taxes.items()]
+    history = warehouse.table(ANALYTICS, "rate_policy_history")
+    for days in (rows[:2], rows[2:], rows[2:]):
+        update_history(history, fact_of(spark, days))
+    assert values(history.read(), "valid_from", "valid_to", "mta_tax", "trips") == [
+        (date(2024, 1, 1), date(2024, 1, 5), 0.5, 3),
+        (date(2024, 1, 5), date(2024, 1, 6), 0.75, 1),
+        (date(2024, 1, 6), None, 0.5, 1),
+    ]
