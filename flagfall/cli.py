@@ -70,6 +70,7 @@ def _parser() -> ArgumentParser:
 
     command(commands.run, "--landing", *_BUILD)
     command(commands.ingest, "--landing", *_WITH_BRONZE)
+    command(commands.load, "--landing", *_WITH_BRONZE)
     command(commands.seed, "--seeds", *_WAREHOUSE)
     command(commands.build, *_BUILD)
     command(commands.check, *_WITH_BRONZE)

@@ -12,7 +12,7 @@ from flagfall.functions.periods import in_periods
 from flagfall.operators.checks import PASS
 from flagfall.operators.conform import conform
 from flagfall.plans import admission, fact_loads, models, refresh, reports
-from flagfall.plans.backfill import backfill as backfill_months
+from flagfall.plans.backfill import backfill_months, load_upload_by_upload
 from flagfall.plans.build import (
     BuildReport,
     build_warehouse,
@@ -25,7 +25,7 @@ from flagfall.plans.quality import verdict
 from flagfall.queries import named_queries
 from flagfall.session import size_shuffles
 from flagfall.sources.bronze import Bronze, stored_bytes
-from flagfall.sources.landing import journal_location
+from flagfall.sources.landing import journal_location, list_uploads
 from flagfall.sources.seeds import read_seeds
 from flagfall.sources.warehouse import AUDIT, MARTS, Warehouse
 from flagfall.streaming import trips, uploads
@@ -50,14 +50,21 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     entries.groupBy("outcome").count().show(truncate=False)
 
 
+def load(spark: SparkSession, options: Namespace) -> None:
+    """Promote new uploads one at a time, load the fact after each, and log what each added."""
+    warehouse, bronze = _open(spark, options)
+    arrived, log = list_uploads(spark, options.landing), warehouse.table(AUDIT, "upload_load_log")
+    _show_loads(load_upload_by_upload(arrived, bronze, warehouse.fact(), log))
+
+
 def promote(spark: SparkSession, options: Namespace) -> None:
     """Replace or add the Bronze months of a delivery that has year and month as text columns."""
     _, bronze = _open(spark, options)
     delivery = spark.read.parquet(options.delivery)
+    if not set(delivery.dtypes) >= schemas.PARTITION.items():
+        raise ValueError(f"{options.delivery} must have year and month as text columns")
     if options.add_columns:
         bronze.add_columns(dict(delivery.dtypes))
-    if not dict(delivery.dtypes).items() >= schemas.PARTITION.items():
-        raise ValueError(f"{options.delivery} must have year and month as text columns")
     bronze.promote(conform(delivery, bronze.columns() | schemas.PARTITION))
 
 
@@ -109,8 +116,7 @@ def backfill(spark: SparkSession, options: Namespace) -> None:
     """Load the fact month by month, skipping the months that an earlier attempt finished."""
     warehouse, bronze = _open(spark, options)
     log = warehouse.table(AUDIT, "backfill_log")
-    loads = backfill_months(bronze.read(), warehouse.fact(), log, options.first, options.last)
-    loads.orderBy("load_no", ascending=False).show(truncate=False)
+    _show_loads(backfill_months(bronze.read(), warehouse.fact(), log, options.first, options.last))
 
 
 def reload(spark: SparkSession, options: Namespace) -> None:
@@ -198,6 +204,10 @@ def _show_build(warehouse: Warehouse, outcome: BuildReport) -> int:
     return int(outcome.verdict != PASS)
 
 
+def _show_loads(log: DataFrame) -> None:
+    log.orderBy("load_no", ascending=False).show(truncate=False)
+
+
 def _deliver(result: DataFrame, folder: str | None) -> None:
     if folder:
         result.write.parquet(folder)

@@ -63,7 +63,7 @@ class _Extent(NamedTuple):
         return {"fact_rows": self.trips, "high_water_mark": self.latest}
 
 
-def backfill(
+def backfill_months(
     raw: DataFrame,
     fact: Table,
     log: Table,

@@ -26,7 +26,7 @@ def refresh_days(
     """
     [day] = days.columns
     days = broadcast_if_small(days)
-    held = table.read(table.months_of(days.toDF(table.month_of)))
+    held = table.read_alongside(days.toDF(table.month_of))
     rows = summarise(held.join(days, F.col(table.month_of).cast("date") == F.col(day), "left_semi"))
     if summary.exists():
         rows = rows.unionByName(summary.read().join(days, day, "left_anti"))

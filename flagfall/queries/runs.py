@@ -5,7 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.plans.backfill import backfill
+from flagfall.plans.backfill import backfill_months
 from flagfall.plans.build import build_warehouse, check_results, model_results
 from flagfall.plans.quality import SKIPPED
 from flagfall.queries.inputs import (
@@ -117,5 +117,5 @@ def fct_trips_backfill(spark: SparkSession, data_dir: str, stop_at_load: int = 3
             raise DrillStop
 
     with suppress(DrillStop):
-        backfill(bronze, fact, log, on_loaded=stop)
-    return backfill(bronze, fact, log)
+        backfill_months(bronze, fact, log, on_loaded=stop)
+    return backfill_months(bronze, fact, log)

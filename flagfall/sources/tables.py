@@ -18,6 +18,7 @@ from secrets import randbits
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from flagfall.concurrency import concurrently
 from flagfall.functions.clock import month_number
@@ -66,6 +67,13 @@ class Commit(Draft):
     month_of: str | None = None
 
 
+class Span(NamedTuple):
+    """The part of a table that some rows fall in: its `months`, and SQL for the `days` in them."""
+
+    months: list[int] | None = None
+    days: str = "TRUE"
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table, split by the month of column `month_of` and known to SQL as `name`."""
@@ -85,12 +93,15 @@ class Table:
         """Whether the table was ever written, even without rows."""
         return self.state().version > 0
 
-    def months_of(self, rows: DataFrame) -> list[int] | None:
-        """The months that `rows` would go to, or None if the table is not split by month."""
+    def span_of(self, rows: DataFrame) -> Span:
+        """From the first to the last day of `rows` in each month; all of a table without months."""
         if self.month_of is None:
-            return None
-        months = rows.select(month_number(self.month_of)).distinct()
-        return [month for (month,) in months.collect()]
+            return Span()
+        day = f"date({self.month_of})"
+        ends = (F.expr(f"string({end}({day}))") for end in ("min", "max"))
+        found = rows.groupBy(month_number(self.month_of)).agg(*ends).collect()
+        days = (f"{day} >= DATE'{first}' AND {day} <= DATE'{last}'" for _, first, last in found)
+        return Span([month for month, _, _ in found], " OR ".join(days) or "FALSE")
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The table's rows. With `months`, no other month is even listed."""
@@ -100,6 +111,11 @@ class Table:
         folders = state.folders if months is None else state.folders_in(months)
         return self.read_folders(folders, state.columns)
 
+    def read_alongside(self, rows: DataFrame) -> DataFrame:
+        """The stored rows within the span of `rows`. Parquet statistics skip the other days."""
+        span = self.span_of(rows)
+        return self.read(span.months).where(span.days)
+
     def read_draft(self, draft: Draft) -> DataFrame:
         """The rows of a draft, as they were written."""
         return self.read_folders(draft.folders, draft.columns)

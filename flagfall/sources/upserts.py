@@ -1,6 +1,6 @@
 """Keyed writes to a stored table.
 
-Keys are never null. In a table that is split by month, a row's key must determine its month.
+Keys are never null. In a table that is split by month, a row's key must determine its day.
 """
 
 from collections.abc import Sequence
@@ -24,11 +24,10 @@ class Merge:
 
 
 def absent_from(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key the table lacks. Only the months that they fall in are read."""
+    """The rows whose key the table lacks. Only the days that they span are read."""
     if not table.exists():
         return rows
-    stored = table.read(table.months_of(rows))
-    return rows.join(stored, list(key), "left_anti").select(*rows.columns)
+    return rows.join(table.read_alongside(rows), list(key), "left_anti").select(*rows.columns)
 
 
 def insert_absent(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -46,9 +45,9 @@ def upsert(
     `rows` holds each key once. With `tie_break`, a row replaces the stored one only if it is lower
     in those columns, nulls last.
 
-    The rows are written first. Then their keys are compared with the stored keys of the same
-    months, and only the folders that hold a losing row are written again without it. So inserts
-    rewrite nothing, and no month is read that the rows do not touch.
+    The rows are written first. Then their keys are compared with the stored keys of the days that
+    they span, and only the folders that hold a losing row are written again without it. So inserts
+    rewrite nothing, and no month is opened that the rows do not touch.
     """
     stored, incoming = table.state(), table.draft(rows)
     if stored.months().isdisjoint(incoming.months()):
@@ -73,7 +72,7 @@ def accumulate(table: Table, rows: DataFrame, totals: Sequence[str], stamp: str)
     key. A stored row keeps the stamp of its last addition, so repeating that adds nothing.
     """
     rows, stored = materialize(rows, "additions"), table.state()
-    if not (months := table.months_of(rows)) and stored.version:
+    if not (months := table.span_of(rows).months) and stored.version:
         return
     key = [name for name in rows.columns if name not in (*totals, stamp)]
     stale = stored.folders_in(months)
@@ -106,9 +105,9 @@ def _losing_rows(
 ) -> DataFrame:
     """For each key on both sides, the key and the folder of the row that has to go."""
     months = stored.months() & incoming.months()
-    columns = {name: incoming.columns[name] for name in (*key, *tie_break)} | FOLDER_COLUMNS
-    old = table.read_folders(stored.folders_in(months), columns)
+    columns = incoming.columns | FOLDER_COLUMNS
     new = table.read_folders(incoming.folders_in(months), columns)
+    old = table.read_folders(stored.folders_in(months), columns).where(table.span_of(new).days)
     loser = F.col("old.load_id")
     if tie_break:
         old, new = (side.withColumn("rank", nulls_last(tie_break)) for side in (old, new))

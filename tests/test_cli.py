@@ -100,6 +100,13 @@ def test_notifications_are_admitted_once(spark, shell, tmp_path):
     assert shell.select("month", "audit.bucket_partitions") == ["01"]
 
 
+def test_uploads_are_loaded_in_the_order_of_their_arrival(shell):
+    for month in ("2024-02", "2024-01"):
+        upload(shell.landing, month, trip_file([trip(f"{month}-15")]))
+        shell("load", shell.arrivals)
+    assert shell.select("array(load_no, inserted)", "audit.upload_load_log") == [[1, 1], [2, 0]]
+
+
 def test_lookups_are_published_on_their_own(shell):
     shell("seed", shell.seeds)
     assert shell.select("zone_id", "marts.dim_zone") == [1, 2]

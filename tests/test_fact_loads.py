@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 
 from flagfall.plans import fact_loads
-from flagfall.plans.backfill import backfill, load_upload_by_upload
+from flagfall.plans.backfill import backfill_months, load_upload_by_upload
 from flagfall.schemas import BRONZE, UPLOADS
 from flagfall.session import local_rows
 from flagfall.sources import files
@@ -118,8 +118,8 @@ def test_late_trips_are_recovered_once_and_wrong_clocks_never(spark, fact):
 def test_backfill_takes_a_range_and_skips_logged_months(spark, warehouse):
     bronze = raw(spark, [trip(day) for day in ("2023-11-05", "2023-12-05", "2024-01-05")])
     fact, log = warehouse.fact(), warehouse.table(AUDIT, "backfill_log")
-    backfill(bronze, fact, log, first=("2023", "12"), last=("2023", "12"))
-    loads = backfill(bronze, fact, log, first=("2023", "12"))
+    backfill_months(bronze, fact, log, first=("2023", "12"), last=("2023", "12"))
+    loads = backfill_months(bronze, fact, log, first=("2023", "12"))
     assert values(loads, "load_no", "month", "fact_rows") == [(1, "12", 1), (2, "01", 2)]
     assert fact.state().version == 2
 

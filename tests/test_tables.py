@@ -90,6 +90,14 @@ def test_ranked_upsert_keeps_the_lower_row_and_skips_replays(spark, table):
     assert table.state().folders_in([202401, 202402]) == untouched
 
 
+def test_only_the_days_that_some_rows_span_are_read_alongside_them(spark, table):
+    table.replace(days(spark, *((month, day, day) for month in (1, 2, 3) for day in (1, 2, 3, 4))))
+    found = table.read_alongside(days(spark, (1, 4, 0), (3, 1, 0), (3, 3, 0)))
+    assert values(found, "day") == [date(2024, 1, 4), *(date(2024, 3, day) for day in (1, 2, 3))]
+    assert not any("year_month=202402" in path for path in found.inputFiles())
+    assert table.read_alongside(days(spark)).isEmpty()
+
+
 def test_insert_absent_leaves_stored_rows_alone(spark, table):
     insert_absent(table, days(spark, (1, 1, 1)), ["day"])
     insert_absent(table, days(spark, (1, 1, 9), (1, 2, 2)), ["day"])
