@@ -9,8 +9,8 @@ from flagfall.functions.validity import MAX_ZONE_ID
 
 FARE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
-# Quantiles are off by at most 1 in 2,000 ranks.
-_QUANTILE_ACCURACY = 2000
+# Quantiles are off by at most 1 in 1,000 ranks.
+_QUANTILE_ACCURACY = 1000
 # 2^14 registers give a standard error of 0.8 percent.
 _SKETCH_LOG2_REGISTERS = 14
 

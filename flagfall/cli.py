@@ -9,17 +9,24 @@ from datetime import date
 from flagfall import commands
 from flagfall.functions.periods import Period
 from flagfall.operators.dimensions import FIRST_DAY, LAST_DAY
+from flagfall.plans.quality import CheckFailure
 from flagfall.plans.reports import LEARNERS, REPORTS
 from flagfall.queries import named_queries
 from flagfall.session import create_session
 
+log = logging.getLogger(__name__)
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the verdict of its checks is not a pass."""
+    """Run one command. The exit status is 1 if a check fails, and 2 if a location is unusable."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("flagfall").setLevel(logging.INFO)
-    return options.command(create_session(), options) or 0
+    try:
+        return options.command(create_session(), options) or 0
+    except (CheckFailure, FileNotFoundError, FileExistsError) as problem:
+        log.error("%s", problem)
+        return 1 if isinstance(problem, CheckFailure) else 2
 
 
 def _period(text: str) -> Period:
@@ -97,6 +104,7 @@ def _parser() -> ArgumentParser:
     own.add_argument("--source", required=True, help="folder to follow")
     own.add_argument("--every", help='keep running, with a batch every "1 minute" or so')
     own.add_argument("--batch-bytes", type=int, help="take a backlog in batches of about this size")
+    own.add_argument("--state-partitions", type=int, help="parts of its state; fixed once started")
 
     command(commands.report, *_WITH_BRONZE).add_argument("names", nargs="+", **_one_of(REPORTS))
 

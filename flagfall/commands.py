@@ -13,13 +13,7 @@ from flagfall.operators.checks import PASS
 from flagfall.operators.conform import conform
 from flagfall.plans import admission, fact_loads, models, refresh, reports
 from flagfall.plans.backfill import backfill_months, load_upload_by_upload
-from flagfall.plans.build import (
-    BuildReport,
-    build_warehouse,
-    check_warehouse,
-    ingest_and_build,
-    model_results,
-)
+from flagfall.plans.build import build_warehouse, check_warehouse, model_results
 from flagfall.plans.ingest import ingest_landing, ingest_log
 from flagfall.plans.quality import verdict
 from flagfall.queries import named_queries
@@ -74,7 +68,7 @@ def admit(spark: SparkSession, options: Namespace) -> None:
     objects = spark.read.schema(schemas.ddl(schemas.BUCKET_OBJECTS)).parquet(options.objects)
     messages = read_folder(spark, options.messages, schemas.NOTIFICATIONS)
     decisions, counts = admission.decision_log(warehouse), admission.daily_counts(warehouse)
-    progress = _progress(warehouse, "admissions")
+    progress = Progress(_checkpoint(warehouse, "admissions"))
     uploads.count_admissions(messages, objects, decisions, counts, progress).awaitTermination()
     if decisions.exists():
         catalog = admission.partition_catalog(warehouse)
@@ -90,16 +84,22 @@ def seed(spark: SparkSession, options: Namespace) -> None:
 def build(spark: SparkSession, options: Namespace) -> int:
     """Build or update staging, dimensions, fact and aggregates, checking each."""
     warehouse, bronze = _open(spark, options)
-    lookups = read_seeds(spark, options.seeds)
-    return _show_build(warehouse, build_warehouse(warehouse, bronze, lookups, **_how(options)))
+    outcome = build_warehouse(
+        warehouse,
+        bronze,
+        read_seeds(spark, options.seeds),
+        full_refresh=options.full_refresh,
+        keep_going=options.keep_going,
+        calendar_days=tuple(options.calendar),
+    )
+    model_results(warehouse, outcome.run_no).show(truncate=False)
+    return int(outcome.verdict != PASS)
 
 
 def run(spark: SparkSession, options: Namespace) -> int:
     """Ingest, then build."""
-    warehouse, bronze = _open(spark, options)
-    lookups = read_seeds(spark, options.seeds)
-    outcome = ingest_and_build(options.landing, warehouse, lookups, bronze, **_how(options))
-    return _show_build(warehouse, outcome)
+    ingest(spark, options)
+    return build(spark, options)
 
 
 def check(spark: SparkSession, options: Namespace) -> int:
@@ -134,7 +134,8 @@ def reload(spark: SparkSession, options: Namespace) -> None:
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Follow a journalled landing folder, or a folder of raw trips, as a stream."""
     warehouse = Warehouse(spark, options.warehouse, options.target)
-    progress = _progress(warehouse, options.name, options.every)
+    checkpoint = _checkpoint(warehouse, options.name)
+    progress = Progress(checkpoint, options.every, options.state_partitions)
     if options.name == "uploads":
         journal = read_folder(spark, journal_location(options.source), schemas.UPLOADS)
         bronze, log = warehouse.bronze(options.bronze), ingest_log(warehouse)
@@ -186,22 +187,8 @@ def _open(spark: SparkSession, options: Namespace) -> tuple[Warehouse, Bronze]:
     return warehouse, bronze
 
 
-def _how(options: Namespace) -> dict[str, object]:
-    """The options of a build."""
-    return {
-        "full_refresh": options.full_refresh,
-        "keep_going": options.keep_going,
-        "calendar_days": tuple(options.calendar),
-    }
-
-
-def _progress(warehouse: Warehouse, stream_name: str, every: str | None = None) -> Progress:
-    return Progress(warehouse.folder(AUDIT, f"streams/{stream_name}"), every)
-
-
-def _show_build(warehouse: Warehouse, outcome: BuildReport) -> int:
-    model_results(warehouse, outcome.run_no).show(truncate=False)
-    return int(outcome.verdict != PASS)
+def _checkpoint(warehouse: Warehouse, stream_name: str) -> str:
+    return warehouse.folder(AUDIT, f"streams/{stream_name}")
 
 
 def _show_loads(log: DataFrame) -> None:

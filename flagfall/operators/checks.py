@@ -1,4 +1,4 @@
-"""Data checks. Each can list its violations, and all checks of a model are counted in one query."""
+"""Data checks. Each can list its violations as rows, and a model's checks are counted together."""
 
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.concurrency import JobPool
 from flagfall.operators.joins import broadcast_if_small
 
 PASS, WARN, FAIL = "pass", "warn", "fail"
@@ -112,20 +113,26 @@ def run_checks(
     rows: DataFrame, checks: Sequence[Check], models: Models
 ) -> tuple[int, list[CheckResult]]:
     """A model's row count and the result of each check. All row checks share one scan."""
-    names = [f"check_{index}" for index in range(len(checks))]
-    flags, queries = {}, {}
-    for name, check in zip(names, checks, strict=True):
-        if isinstance(check, RowCheck):
-            flags[name] = check.is_violated(models)
-        else:
-            queries[name] = check.violations(rows, models).agg(F.count("*")).scalar()
-    [counts] = (
-        rows.withColumns(flags)
-        .agg(F.count("*").alias("row_count"), *(F.count_if(name).alias(name) for name in flags))
-        .withColumns(queries)
-        .collect()
-    )
-    return counts["row_count"], [
-        CheckResult(check.column, check.name, found, check.severity if found else PASS)
-        for check, found in zip(checks, (counts[name] for name in names), strict=True)
-    ]
+
+    def count(check: GroupCheck) -> int:
+        return check.violations(rows, models).count()
+
+    with JobPool(rows.sparkSession) as pool:
+        queries = {c: pool.submit(count, c) for c in checks if isinstance(c, GroupCheck)}
+        row_count, found = _scan(rows, [c for c in checks if c not in queries], models)
+        found |= {check: query.result() for check, query in queries.items()}
+    return row_count, [_result(check, found[check]) for check in checks]
+
+
+def _scan(
+    rows: DataFrame, checks: Sequence[RowCheck], models: Models
+) -> tuple[int, dict[Check, int]]:
+    """Count all rows, and those that violate each check."""
+    flags = {f"check_{n}": check.is_violated(models) for n, check in enumerate(checks)}
+    counts = rows.withColumns(flags).selectExpr("count(*)", *(f"count_if({f})" for f in flags))
+    [(row_count, *violations)] = counts.collect()
+    return row_count, dict(zip(checks, violations, strict=True))
+
+
+def _result(check: Check, violations: int) -> CheckResult:
+    return CheckResult(check.column, check.name, violations, check.severity if violations else PASS)

@@ -36,16 +36,17 @@ def numeric_profile(bronze: DataFrame) -> DataFrame:
     One scan builds a histogram of all columns, which shrinks before the shuffle because values
     repeat. Integers keep a slot of their own: a double cannot tell large ones apart.
     """
-    cells = [f"'{name}', bigint({name}), double(NULL)" for name in INTEGER_COLUMNS]
-    cells += [f"'{name}', bigint(NULL), {name}" for name in DOUBLE_COLUMNS]
-    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, whole, real)"
+    slots = {name: f"bigint({name}), double(NULL)" for name in INTEGER_COLUMNS}
+    slots |= {name: f"bigint(NULL), {name}" for name in DOUBLE_COLUMNS}
+    cells = ", ".join(f"{number}, {slot}" for number, slot in enumerate(slots.values()))
+    stacked = f"stack({len(slots)}, {cells}) AS (column_no, whole, real)"
     value = F.coalesce(F.col("whole").cast("double"), F.when(is_finite("real"), F.col("real")))
     rows = F.col("count")
     return (
         bronze.selectExpr(*PARTITION, stacked)
-        .groupBy(*PARTITION, "column_name", "whole", "real")
+        .groupBy(*PARTITION, "column_no", "whole", "real")
         .count()
-        .groupBy(*PARTITION, "column_name")
+        .groupBy(*PARTITION, F.get(F.lit(list(slots)), "column_no").alias("column_name"))
         .agg(
             F.sum(rows).alias("row_count"),
             F.sum(F.when(value.isNull(), rows).otherwise(0)).alias("missing_count"),

@@ -10,7 +10,7 @@ from flagfall.sources.warehouse import ANALYTICS
 def approx_fare_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of fares in every pickup zone.
 
-    The row with a null zone is the whole city. An estimate is off by at most 0.05 percent in rank.
+    The row with a null zone is the whole city. An estimate is off by at most 0.1 percent in rank.
     """
     return sketches.fare_quantiles(trips(spark, data_dir, "fare_amount"))
 

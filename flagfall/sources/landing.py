@@ -34,6 +34,8 @@ def list_uploads(spark: SparkSession, landing: str) -> DataFrame:
     journal = journal_location(landing)
     if files.exists(spark, journal):
         return spark.read.schema(ddl(UPLOADS)).parquet(journal, recursiveFileLookup=True)
+    if not files.exists(spark, landing):
+        raise FileNotFoundError(f"there is no landing folder at {landing}")
     return local_rows(spark, [_as_upload(file) for file in files.walk(spark, landing)], UPLOADS)
 
 

@@ -1,13 +1,18 @@
 """Reading a folder as a stream, and running a stream into stored tables."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from flagfall.schemas import ddl
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -15,10 +20,14 @@ class Progress:
 
     Without `every`, the stream works off what has arrived and stops. Started again with the same
     `checkpoint`, it goes on where it was.
+
+    Spark splits a stream's state once, at its first start, and every batch pays for each part.
+    `state_partitions` sets their number in place of the session's shuffle partitions.
     """
 
     checkpoint: str
     every: str | None = None
+    state_partitions: int | None = None
 
 
 def read_folder(
@@ -36,10 +45,23 @@ def start(
 ) -> StreamingQuery:
     """Pass each batch to `store`, which must tolerate getting the last batch again after a stop."""
     trigger = {"processingTime": progress.every} if progress.every else {"availableNow": True}
-    return (
+    writer = (
         stream.writeStream.outputMode(mode)
         .foreachBatch(lambda batch, _: store(batch))
         .option("checkpointLocation", progress.checkpoint)
         .trigger(**trigger)
-        .start()
     )
+    with _shuffle_partitions(stream.sparkSession, progress.state_partitions):
+        return writer.start()
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Change the setting just long enough for a stream to start, which takes a copy of it."""
+    with _STARTING:
+        usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, partitions or usual)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, usual)

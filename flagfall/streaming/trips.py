@@ -1,5 +1,7 @@
 """Streams of raw Bronze rows that keep the fact, the daily mart and live figures current."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +23,9 @@ from flagfall.streaming.runner import Progress, start
 # than a month behind the latest one seen.
 _LATENESS = "32 days"
 
+# The quality figures are one row per month and vendor, however many trips there are.
+_QUALITY_PARTITIONS = 4
+
 
 def demand_board(warehouse: Warehouse) -> Table:
     """One row per pickup zone and clock hour that has trips."""
@@ -75,6 +80,7 @@ def maintain_hourly_demand(raw: DataFrame, board: Table, progress: Progress) ->
 
 def monitor_quality(raw: DataFrame, figures: Table, progress: Progress) -> StreamingQuery:
     """Keep each vendor's running reject and mismatch rates per partition, ahead of any build."""
+    progress = replace(progress, state_partitions=progress.state_partitions or _QUALITY_PARTITIONS)
     return start(vendor_quality(raw), figures.replace, progress, mode="complete")
 
 

@@ -107,6 +107,11 @@ def test_uploads_are_loaded_in_the_order_of_their_arrival(shell):
     assert shell.select("array(load_no, inserted)", "audit.upload_load_log") == [[1, 1], [2, 0]]
 
 
+def test_a_missing_location_is_reported_plainly(shell, caplog):
+    assert shell("ingest", shell.arrivals) == shell("report", "route_statistics") == 2
+    assert "no landing folder" in caplog.text and "no table is stored" in caplog.text
+
+
 def test_lookups_are_published_on_their_own(shell):
     shell("seed", shell.seeds)
     assert shell.select("zone_id", "marts.dim_zone") == [1, 2]

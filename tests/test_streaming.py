@@ -107,7 +107,9 @@ def test_running_quality_equals_the_batch_figures(spark, warehouse, feed):
     ]
     figures = warehouse.table(AUDIT, "vendor_quality")
     for batch in batches:
-        feed(batch, BRONZE, trips.monitor_quality, figures)
+        query = feed(batch, BRONZE, trips.monitor_quality, figures)
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 4
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     everything = raw(spark, batches[0] + batches[1])
     assert_same_rows(rows_of(figures.read()), rows_of(vendor_quality(everything)))
 
