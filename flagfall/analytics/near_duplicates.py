@@ -1,45 +1,50 @@
 """Trips that were resent with a slipping clock, which the exact key takes for different trips.
 
-Two trips of one vendor and route are linked if both their times differ by at most the tolerance.
-No pairs of trips are formed: trips fall into a grid over pickup and dropoff time whose cells are
-one tolerance wide. All trips of a cell are linked, and any other link joins adjacent cells.
+Two trips of one vendor and route, a lane, are linked if both their times differ by at most the
+tolerance. No pairs of trips are formed: each lane is a grid over pickup and dropoff time whose
+cells are one tolerance wide. All trips of a cell are linked, and other links join adjacent cells.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import MICROS_PER_SECOND, micro_number, second_number
-from flagfall.functions.identity import NATURAL_KEY, ROUTE
+from flagfall.functions.identity import NATURAL_KEY
 from flagfall.functions.numbers import whole_quotient
+from flagfall.functions.validity import MAX_TRIP_SECONDS, MAX_ZONE_ID
 from flagfall.operators.components import connected_components
 from flagfall.sources.scratch import materialize
 
-_LANE = ("vendor_id", *ROUTE)
 _LEAD_ORDER = ("pickup_at", "dropoff_at", "total_amount")
 
-# Steps in (pickup, dropoff) cells to half of a cell's neighbours; the other half step to it.
+# Steps in (pickup, dropoff) slots to half of a cell's neighbours; the other half step to it.
 _STEPS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
+# Stands for a missing vendor; no int has this value.
+_NO_VENDOR = 2**31
+
 
 def resend_clusters(fact: DataFrame, tolerance_seconds: int = 5) -> DataFrame:
     """Every trip that is linked to another, with the size and the lead trip of its cluster."""
-    crowded = _with_close_pickups(fact.select(*NATURAL_KEY), tolerance_seconds)
+    trips = fact.select(*NATURAL_KEY, _lane().alias("lane"))
+    crowded = _with_close_pickups(trips, tolerance_seconds)
     trips = materialize(_on_grid(crowded, tolerance_seconds), "crowded-trips")
+    components = connected_components(_linked_cells(trips), within=["lane"])
     cells = (
-        trips.groupBy("cell")
+        trips.groupBy("cell", "lane")
         .agg(F.count("*").alias("trips"), F.min(F.struct(*_LEAD_ORDER)).alias("first"))
-        .join(connected_components(_linked_cells(trips)).toDF("cell", "component"), "cell", "left")
+        .join(components.withColumnRenamed("node", "cell"), ["cell", "lane"], "left")
         .withColumn("cluster", F.coalesce("component", "cell"))
     )
     cells = materialize(cells, "cells")
     clusters = (
-        cells.groupBy("cluster")
+        cells.groupBy("cluster", "lane")
         .agg(F.sum("trips").alias("cluster_size"), F.min("first").alias("lead"))
         .where(F.col("cluster_size") > 1)
     )
     # Adaptive execution splits a hot join key only if neither side ends in an aggregation.
-    members = cells.join(materialize(clusters, "clusters"), "cluster")
-    return trips.join(members, "cell").select(
+    members = cells.join(materialize(clusters, "clusters"), ["cluster", "lane"])
+    return trips.join(members, ["cell", "lane"]).select(
         *NATURAL_KEY,
         "cluster_size",
         *(F.col(f"lead.{name}").alias(f"lead_{name}") for name in _LEAD_ORDER),
@@ -47,13 +52,24 @@ def resend_clusters(fact: DataFrame, tolerance_seconds: int = 5) -> DataFrame:
     )
 
 
+def _lane() -> Column:
+    """Vendor and route as one number."""
+    vendor, zones = F.coalesce("vendor_id", F.lit(_NO_VENDOR)), MAX_ZONE_ID + 1
+    return (vendor * zones + F.col("pickup_location_id")) * zones + F.col("dropoff_location_id")
+
+
+def _cell_number[Slot: (Column, int)](pickup_slot: Slot, dropoff_slot: Slot) -> Slot:
+    """A cell, or a step between cells, as one number; the factor exceeds any trip's length."""
+    return pickup_slot * 2 * MAX_TRIP_SECONDS + dropoff_slot
+
+
 def _with_close_pickups(trips: DataFrame, tolerance_seconds: int) -> DataFrame:
     """Set aside the many trips that have no other of their lane in the same or an adjacent slot.
 
     Lane and slot are folded into one number. A collision only lets another trip through.
     """
-    lane = F.shiftright(F.xxhash64(*_LANE), 1)
-    slot = lane + whole_quotient(second_number("pickup_at"), tolerance_seconds)
+    slot = whole_quotient(second_number("pickup_at"), tolerance_seconds)
+    slot += F.shiftright(F.xxhash64("lane"), 1)
     border = F.col("border")
     crowded_slots = (
         trips.select(F.explode(F.array(slot, slot + 1)).alias("border"))
@@ -71,14 +87,10 @@ def _on_grid(trips: DataFrame, tolerance_seconds: int) -> DataFrame:
     """Each trip with its `cell`, and its offsets from the cell's corner in microseconds."""
     width = tolerance_seconds * MICROS_PER_SECOND
     pickup, dropoff = micro_number("pickup_at"), micro_number("dropoff_at")
-    cell = F.struct(
-        *_LANE,
-        whole_quotient(pickup, width).alias("pickup"),
-        whole_quotient(dropoff, width).alias("dropoff"),
-    )
     return trips.select(
         *NATURAL_KEY,
-        cell.alias("cell"),
+        "lane",
+        _cell_number(whole_quotient(pickup, width), whole_quotient(dropoff, width)).alias("cell"),
         (pickup % width).alias("pickup_offset"),
         (dropoff % width).alias("dropoff_offset"),
     )
@@ -90,30 +102,26 @@ def _linked_cells(trips: DataFrame) -> DataFrame:
     With offsets measured along the step from `a` to `b`, a trip of `b` is within the tolerance of
     a trip of `a` exactly if neither of its offsets is greater. A running minimum finds such trips.
     """
-
-    def moved(steps: Column | int, cell: str) -> Column:
-        return F.struct(
-            *(F.col(f"{cell}.{name}") for name in _LANE),
-            (F.col(f"{cell}.pickup") + F.col("step")[0] * steps).alias("pickup"),
-            (F.col(f"{cell}.dropoff") + F.col("step")[1] * steps).alias("dropoff"),
-        )
-
-    in_b = F.col("in_b")
-    along_pickup = F.col("pickup_offset") * F.col("step")[0]
-    along_dropoff = F.col("dropoff_offset") * F.col("step")[1]
-    so_far = Window.partitionBy("a", "step").orderBy("along_pickup")
+    roles = [f"{_cell_number(p, d)}, {p}, {d}, {in_b}" for p, d in _STEPS for in_b in (False, True)]
+    every_role = f"stack({len(roles)}, {', '.join(roles)}) AS (step, by_pickup, by_dropoff, in_b)"
+    so_far = Window.partitionBy("a", "b", "lane").orderBy("along_pickup")
     return (
-        trips.withColumn("step", F.explode(F.lit([list(step) for step in _STEPS])))
-        .withColumn("in_b", F.explode(F.lit([False, True])))
-        .withColumn("a", moved(-in_b.cast("int"), "cell"))
-        .groupBy("a", "step", along_pickup.alias("along_pickup"))
+        trips.selectExpr("*", every_role)
+        .selectExpr(
+            "if(in_b, cell - step, cell) AS a",
+            "if(in_b, cell, cell + step) AS b",
+            "lane",
+            "in_b",
+            "pickup_offset * by_pickup AS along_pickup",
+            "dropoff_offset * by_dropoff AS along_dropoff",
+        )
+        .groupBy("a", "b", "lane", "along_pickup")
         .agg(
-            F.max(F.when(~in_b, along_dropoff)).alias("highest_in_a"),
-            F.min(F.when(in_b, along_dropoff)).alias("lowest_in_b"),
+            F.expr("max(along_dropoff) FILTER (WHERE NOT in_b) AS highest_in_a"),
+            F.expr("min(along_dropoff) FILTER (WHERE in_b) AS lowest_in_b"),
         )
         .withColumn("linked", F.min("lowest_in_b").over(so_far) <= F.col("highest_in_a"))
         .where("linked")
-        .select("a", "step")
+        .select("a", "b", "lane")
         .distinct()
-        .select("a", moved(1, "a").alias("b"))
     )

@@ -1,9 +1,6 @@
 """The city as a network of zones. Trips are reduced to routes once; iterations see only those."""
 
-import json
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.analytics.routes import route_medians
@@ -11,6 +8,7 @@ from flagfall.functions.clock import trip_seconds
 from flagfall.functions.identity import ROUTE
 from flagfall.functions.numbers import whole_quotient
 from flagfall.functions.validity import MAX_ZONE_ID
+from flagfall.functions.zones import by_zone
 from flagfall.session import cached
 from flagfall.sources.scratch import materialize
 
@@ -22,12 +20,6 @@ MIN_LEG_TRIPS = 3
 _LEG_RADIX = 2 * MAX_ZONE_ID
 
 
-def by_zone(values: Mapping[int, float], zone: Column | str, kind: str = "double") -> Column:
-    """Look a zone up in a vector of at most 265 numbers, sent along as one literal."""
-    vector = json.dumps([values.get(zone_id) for zone_id in range(MAX_ZONE_ID + 1)])
-    return F.get(F.from_json(F.lit(vector), f"array<{kind}>"), zone)
-
-
 def flow_rank(fact: DataFrame) -> DataFrame:
     """PageRank over trips: the share of time that a cab following riders spends in each zone."""
     origin, destination = map(F.col, ROUTE)

@@ -1,15 +1,15 @@
 """A repeatable sample of exact size from every pickup zone."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flagfall.functions.identity import NATURAL_KEY
+from flagfall.functions.zones import by_zone
 from flagfall.operators.order_statistics import (
     band_holding,
     percentile_position,
     with_running_counts,
 )
-from flagfall.sources.scratch import materialize
 
 MEASURES = ("trip_distance", "fare_amount")
 SEED = 42
@@ -37,17 +37,16 @@ def stratified_sample(fact: DataFrame, seed: int, percent: int = 1) -> DataFrame
     )
     quota = percentile_position(percent, F.col("size"))
     bands = with_running_counts(tickets.groupBy(zone, "band").count(), [zone])
-    cut_offs = band_holding(bands, quota).select(zone, band, "position", F.col("size") / quota)
-    cut_offs = cut_offs.toDF("cut_zone", "cut_band", "position", "weight")
-    # One row per zone.
-    cut_offs = F.broadcast(materialize(cut_offs, "cut-offs"))
-    in_zone = F.col(zone) == F.col("cut_zone")
+    cut_offs = band_holding(bands, quota).withColumn("weight", F.col("size") / quota).collect()
+
+    def of_zone(name: str, kind: str = "bigint") -> Column:
+        return by_zone({row[zone]: row[name] for row in cut_offs}, zone, kind)
+
     place = F.row_number().over(Window.partitionBy(zone, band).orderBy("ticket", *NATURAL_KEY))
     return (
-        # Unlike the inner join, a semi-join is pushed below the de-duplication of a derived fact.
-        tickets.join(cut_offs, in_zone & (band <= F.col("cut_band")), "left_semi")
-        .join(cut_offs, in_zone)
+        # Unlike a join, a filter is pushed below the de-duplication of a derived fact.
+        tickets.where(band <= of_zone("band"))
         .withColumn("place", place)
-        .where((band < F.col("cut_band")) | (F.col("place") <= F.col("position")))
-        .select(*fact.columns, "weight")
+        .where((band < of_zone("band")) | (F.col("place") <= of_zone("position")))
+        .select(*fact.columns, of_zone("weight", "double").alias("weight"))
     )

@@ -11,8 +11,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.analytics.network import by_zone
 from flagfall.functions.identity import ROUTE
+from flagfall.functions.zones import by_zone
 from flagfall.session import cached
 from flagfall.sources.scratch import materialize
 

@@ -16,7 +16,7 @@ from flagfall.learning.holdout import fit_and_store, ridge_penalty
 from flagfall.operators.marts import CARD_PAYMENT
 
 _PRIOR_WEIGHT = 15.0
-# Further Newton steps only move the effects of categories with a handful of trips.
+# The most passes that the solver makes over the cells.
 _SOLVER_STEPS = 5
 _PROBABILITY_DIGITS = 4
 

@@ -1,51 +1,59 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.sources.scratch import materialize
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Each `node` of the edges (`a`, `b`) with its `component`, which is named by a member.
 
+    Nodes are integers. Each value of the columns `within` has a graph of its own.
+
     In every step each node merges into whichever of itself and its neighbours hashes lowest. That
     shrinks the graph by a constant factor, so even a long chain takes logarithmically many steps.
     """
     steps = []
-    edges = materialize(edges, "edges")
+    edges = materialize(edges.select("a", "b", *within), "edges")
     while not edges.isEmpty():
-        steps.append(materialize(_representatives(edges, salt=len(steps)), "representatives"))
-        edges = materialize(_contract(edges, steps[-1]), "edges")
+        steps.append(materialize(_representatives(edges, within, salt=len(steps)), "merges"))
+        edges = materialize(_contract(edges, steps[-1], within), "edges")
 
     # Going backwards, each join is only as large as the graph was at that step.
-    labels = steps.pop() if steps else edges.toDF("node", "component")
+    labels = steps.pop() if steps else edges.toDF("node", "component", *within)
     for step in reversed(steps):
-        labels = step.join(labels.toDF("component", "final"), "component", "left").select(
-            "node", F.coalesce("final", "component").alias("component")
+        later = labels.toDF("component", "final", *within)
+        labels = step.join(later, ["component", *within], "left").select(
+            "node", F.coalesce("final", "component").alias("component"), *within
         )
     return labels
 
 
-def _representatives(edges: DataFrame, salt: int) -> DataFrame:
-    lower_end = F.least(
-        *(
-            F.struct(F.xxhash64(F.lit(salt), end).alias("hash"), F.col(end).alias("end"))
-            for end in ("a", "b")
-        )
-    )
+def _representatives(edges: DataFrame, within: Sequence[str], salt: int) -> DataFrame:
+    """Each `node` with the `component` that it merges into in this step."""
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(F.lit(salt), node)
+
+    lower_end = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     return (
-        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("lower_end"))
-        .groupBy("node")
-        .agg(F.min("lower_end")["end"].alias("component"))
+        edges.withColumn("lower_end", lower_end)
+        .withColumn("node", F.explode(F.array("a", "b")))
+        .groupBy("node", *within)
+        .agg(F.min_by("lower_end", rank("lower_end")).alias("component"))
+        .select("node", "component", *within)
     )
 
 
-def _contract(edges: DataFrame, representatives: DataFrame) -> DataFrame:
+def _contract(edges: DataFrame, representatives: DataFrame, within: Sequence[str]) -> DataFrame:
+    """The edges that are left between the representatives."""
     return (
-        edges.join(representatives.toDF("a", "new_a"), "a")
-        .join(representatives.toDF("b", "new_b"), "b")
-        .where(F.col("new_a") != F.col("new_b"))
-        .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b"))
+        edges.join(representatives.toDF("a", "new_a", *within), ["a", *within])
+        .join(representatives.toDF("b", "new_b", *within), ["b", *within])
+        .where("new_a <> new_b")
+        .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b", *within)
         .distinct()
     )

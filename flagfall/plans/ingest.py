@@ -42,13 +42,13 @@ def ingest(uploads: DataFrame, bronze: Bronze, log: Table) -> DataFrame:
     is logged and replaces nothing. The log is committed last: after a stop the same uploads are
     promoted again, which changes nothing.
     """
-    pending = absent_from(log, uploads, ["upload_id"])
+    logged, pending = log.state(), absent_from(log, uploads, ["upload_id"])
     contents = _open_admissible(pending, bronze)
     draft = log.draft(_log_entries(pending, _row_counts(contents), log))
     entries = log.read_draft(draft)
     if contents:
         _promote(entries.where("promoted"), contents, bronze)
-    log.commit(draft)
+    log.commit(draft, onto=logged)
     return entries
 
 

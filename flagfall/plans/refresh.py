@@ -22,15 +22,17 @@ def refresh_days(
     """Recompute some days of a daily `summary` from all that `table` holds for them.
 
     `days` has one column, named like the summary's date. Other days keep their rows, and the
-    table's other months are not read.
+    table's other months are not read. A summary that does not exist yet is built whole.
     """
+    if not summary.exists():
+        summary.replace(summarise(table.read()))
+        return
     [day] = days.columns
     days = broadcast_if_small(days)
     held = table.read_alongside(days.toDF(table.month_of))
-    rows = summarise(held.join(days, F.col(table.month_of).cast("date") == F.col(day), "left_semi"))
-    if summary.exists():
-        rows = rows.unionByName(summary.read().join(days, day, "left_anti"))
-    summary.replace(summary.rebalanced(rows))
+    touched = held.join(days, F.col(table.month_of).cast("date") == F.col(day), "left_semi")
+    others = summary.read().join(days, day, "left_anti")
+    summary.replace(summary.rebalanced(summarise(touched).unionByName(others)))
 
 
 def refresh_daily_kpis(mart: Table, fact: Table, merge: Merge) -> DataFrame:

@@ -180,7 +180,7 @@ class Table:
         per_month = Counter(folder.year_month for folder in state.folders)
         if scattered := [folder for folder in state.folders if per_month[folder.year_month] > 1]:
             rows = self.rebalanced(self.read_folders(scattered, state.columns))
-            self.commit(self.draft(rows), dropping=scattered)
+            self.commit(self.draft(rows), dropping=scattered, onto=state)
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, for the storage's retention rules to expire."""

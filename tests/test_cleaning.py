@@ -6,7 +6,8 @@ from datetime import date
 from flagfall.functions.identity import NATURAL_KEY
 from flagfall.operators.cleaning import keep_valid, rejected_rows, trip_fact
 from flagfall.operators.marts import daily_kpis
-from tests.builders import fact_of, staged, trip, values
+from flagfall.operators.staging import stage_trips
+from tests.builders import fact_of, raw, staged, trip, values
 
 RULE_CASES = [
     ({}, ""),
@@ -48,6 +49,13 @@ def test_each_row_is_either_valid_or_rejected_with_its_rules(spark):
     assert [rules for _, rules in sorted(found)] == [rules for _, rules in RULE_CASES]
 
 
+def test_only_two_ascii_digits_make_a_month(spark):
+    texts = [chr(first) + chr(second) for first in range(128) for second in range(128)]
+    rows = raw(spark, [{"month": text} for text in [*texts, "", "1", "001", "٣", "１２"]])
+    numbered = stage_trips(rows, "month").where("partition_month IS NOT NULL")
+    assert values(numbered, "month", "partition_month") == [(f"{n:02d}", n) for n in range(100)]
+
+
 def test_one_whole_copy_survives_with_nan_and_then_null_last(spark):
     copies = [
         trip(payment_type=None, tip_amount=0.0),

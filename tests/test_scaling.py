@@ -6,6 +6,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from flagfall.analytics.sampling import trip_sample
 from flagfall.operators.cleaning import trip_fact
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.notifications import admission_decisions
@@ -41,6 +42,12 @@ def test_a_narrow_report_reads_few_columns_and_filters_in_the_scan(spark, data_d
     assert "LessThanOrEqual(trip_distance,100.0)" in filters and "md5" not in plan
 
 
+def test_a_sample_is_drawn_before_its_trips_are_shuffled(spark, data_dirs, plan_of):
+    plan = plan_of(trip_sample(trips(spark, data_dirs["small"], "fare_amount")), "formatted")
+    first_filter, *_ = re.findall("Condition : .*", plan)
+    assert "xxhash64" in first_filter
+
+
 def test_an_incremental_load_opens_no_earlier_month(spark, warehouse, tmp_path):
     bronze, fact = warehouse.bronze(str(tmp_path)), warehouse.fact()
     bronze.promote(raw(spark, [trip("2023-12-01"), trip("2024-01-15")]))

@@ -67,6 +67,13 @@ def test_the_daily_mart_catches_up_after_a_stop_inside_a_batch(spark, warehouse,
     ]
 
 
+def test_a_new_daily_mart_covers_the_trips_that_were_already_stored(spark, warehouse, feed):
+    fact, mart = warehouse.fact(), warehouse.table(MARTS, "agg_daily_kpis")
+    fact.replace(fact_of(spark, [trip("2023-05-01")]))
+    feed([trip()], BRONZE, trips.maintain_daily_kpis, fact, mart)
+    assert values(mart.read(), "trip_date") == [date(2023, 5, 1), date(2024, 1, 15)]
+
+
 def test_hourly_demand_drops_no_valid_trip_and_forgets_old_months(warehouse, feed):
     wrong_clock = trip("2031-01-01", year="2024")
     batches = [
