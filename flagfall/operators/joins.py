@@ -1,9 +1,10 @@
-"""Broadcasting behind a check of size."""
+"""Joins that broadcast only what is known to be small."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_LIMIT_BYTES = 8 << 20
+_HOT_KEYS = 1000
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -17,3 +18,14 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     A larger one is joined by shuffle, where adaptive execution splits the hot codes.
     """
     return F.broadcast(lookup) if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES else lookup
+
+
+def join_spreading_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, count: str) -> DataFrame:
+    """Give each row the other columns of its key's one row in `lookup`, but not `count`.
+
+    `count` says how many rows have that key. The thousand most frequent keys are broadcast, and
+    their rows take no part in the shuffle, where no key can then have over a thousandth of all rows.
+    """
+    hot = F.broadcast(lookup.orderBy(F.desc(count), key).limit(_HOT_KEYS).drop(count))
+    others = rows.join(hot, key, "left_anti").join(lookup.drop(count), key)
+    return rows.join(hot, key).unionByName(others)

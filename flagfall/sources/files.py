@@ -64,6 +64,13 @@ def walk(spark: SparkSession, folder: str, parent: str = "") -> Iterator[FileInf
             yield from walk(spark, child.toString(), f"{name}/")
 
 
+def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
+    """Write a small new file."""
+    system, path = _locate(spark, location)
+    with closing(system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def publish(spark: SparkSession, draft: str, location: str) -> None:
     """Give a finished file or folder its final name in one step, unless that name is taken."""
     system, target = _locate(spark, location)
@@ -86,7 +93,5 @@ def read_latest(spark: SparkSession, folder: str) -> tuple[int, dict]:
 def write_version(spark: SparkSession, folder: str, version: int, content: dict) -> None:
     """Add a version of a small document, which appears whole or not at all."""
     draft = f"{folder}/draft-{uuid4().hex}"
-    system, path = _locate(spark, draft)
-    with closing(system.create(path, False)) as stream:
-        stream.write(json.dumps(content).encode())
+    write_bytes(spark, draft, json.dumps(content).encode())
     publish(spark, draft, f"{folder}/{version:012d}.json")
