@@ -4,10 +4,10 @@ The method is that of Afrati et al., "Anchor-Points Algorithms for Hamming and E
 MapReduce" (2014). The anchors are the words of a Hamming code, whose covering radius is 1.
 
 One code over all 64 bits would send a fingerprint to some ten thousand anchors at distance 3. So a
-fingerprint is cut into just enough blocks that any two linked ones differ by at most one bit in some
-block, and each block is covered separately. A block's home is the anchor within 1 of it, and it is
-sent to every anchor within 1 + 1, among which is the home of each neighbour. At distance 3 there are
-two blocks of 31 bits with 2**26 anchors each, and 32 copies of a fingerprint.
+fingerprint is cut into just enough blocks that any two linked ones differ by at most one bit in
+some block, and each block is covered separately. A block's home is the anchor within 1 of it, and
+it is sent to every anchor within 1 + 1, among which is the home of each neighbour. At distance 3
+there are two blocks of 31 bits with 2**26 anchors each, and 32 copies of a fingerprint.
 """
 
 from collections.abc import Iterator

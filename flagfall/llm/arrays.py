@@ -19,6 +19,11 @@ def constant(value: object, spark_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), spark_type)
 
 
+def greater(a: Column, b: Column) -> Column:
+    """`greatest` with exactly the two parameters that higher-order functions ask for."""
+    return F.greatest(a, b)
+
+
 def running(values: Column, zero: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """For each value the combination of all before it, and at the end that of all.
 

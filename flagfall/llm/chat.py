@@ -26,8 +26,8 @@ _SLICE_BYTES = 2 << 20
 class ChatTemplate:
     """A turn is `role_start`, the role, `role_end`, the text and `turn_end`.
 
-    No role or text may imitate a marker, of this template or (`reserved`) of another. So a backslash
-    is put after the first character of each, and every backslash is doubled.
+    No role or text may imitate a marker, of this template or (`reserved`) of another. So a
+    backslash is put after the first character of each, and every backslash is doubled.
     """
 
     role_start: str = "<|im_start|>"
@@ -76,13 +76,13 @@ def format_conversations(
     """Format rows of (`conv_id`, `turn`, `role`, `text`); every row is a turn, also a repeated one.
 
     A conversation is one output row unless its turn numbers cross a multiple of `part_turns` or its
-    bytes one of `part_bytes`. It then comes in several, to be read in the order of `part`, so no row
-    or task holds all of a huge conversation. `loss_spans` are the code points of `text`, with the
-    end excluded, that hold what the `loss_roles` said.
+    bytes one of `part_bytes`. It then comes in several, to be read in the order of `part`, so no
+    row or task holds all of a huge conversation. `loss_spans` are the code points of `text`, with
+    the end excluded, that hold what the `loss_roles` said.
 
-    A null role or text is empty, and no text is ever cut. Turns with one number are ordered by role,
-    then text; those without a number come last. Rows without `conv_id` are one conversation. Other
-    columns are ignored, and an empty table gives no rows.
+    A null role or text is empty, and no text is ever cut. Turns with one number are ordered by
+    role, then text; those without a number come last. Rows without `conv_id` are one conversation.
+    Other columns are ignored, and an empty table gives no rows.
     """
     ship_package(turns.sparkSession)
     escaped_roles = [template.escape(F.lit(role)) for role in loss_roles]

@@ -1,8 +1,8 @@
 """Hand-written signatures of licenses, from the public texts of the licenses and their SPDX ids.
 
-A line has a label, the keywords that must all be among a text's words, and a regular expression over
-its lower-case words, which are joined by single spaces: "GPL-3.0" reads `gpl 3 0`. `{v}` stands for
-an optional "version" before a number, and `{gap}` for up to twelve words of any kind.
+A line has a label, the keywords that must all be among a text's words, and a regular expression
+over its lower-case words, which are joined by single spaces: "GPL-3.0" reads `gpl 3 0`. `{v}`
+stands for an optional "version" before a number, and `{gap}` for up to twelve words of any kind.
 """
 
 from enum import IntEnum
@@ -244,16 +244,16 @@ gfdl; invariant; with no invariant sections (?:with )?no front cover texts
 fsfap; royalty; with or without modification are permitted in any medium without royalty
 classpath-exception; classpath; subject to the classpath exception
 apache-2.0; asf; licensed to the apache software foundation asf under one or more contributor
-mit; hereby obtaining; permission is hereby granted free of charge to any person obtaining a copy of this
+mit; hereby; permission is hereby granted free of charge to any person obtaining a copy of this
 mit; substantial portions; shall be included in all copies or substantial portions of the software
-bsl-1.0; obtaining organization; free of charge to any person or organization obtaining a copy of the software
+bsl-1.0; obtaining organization; to any person or organization obtaining a copy of the software
 ofl; obtaining font; free of charge to any person obtaining a copy of the font software
 isc; hereby fee; distribute this software for any purpose with or without fee is hereby granted
 hpnd; hereby fee; its documentation for any purpose and without fee is hereby granted
 postgresql; hereby agreement; without fee and without a written agreement is hereby granted
-bsd; redistribution binary; redistribution and use in source and binary forms with or without modification
+bsd; binary; redistribution and use in source and binary forms with or without modification
 bsd-3-clause; endorse promote; be used to endorse or promote products derived from this software
-bsd-4-clause; advertising mentioning; all advertising materials mentioning features or use of this software
+bsd-4-clause; mentioning; all advertising materials mentioning features or use of this software
 zlib; misrepresented; the origin of this software must not be misrepresented
 mpl-2.0; mpl; if a copy of the mpl was not distributed with this file
 mpl-2.0; incompatible secondary; source code form is incompatible with secondary licenses
@@ -266,7 +266,7 @@ cc0; waived neighboring; has waived all copyright and related or neighboring rig
 json; evil; the software shall be used for good not evil
 beerware; beer stuff; you think this stuff is worth it you can buy me a beer in return
 blessing; blessing; in place of a legal notice here is a blessing
-proprietary; unauthorized prohibited; unauthorized (?:copying|reproduction) {gap}is (?:strictly )?prohibited
+proprietary; unauthorized; unauthorized (?:copying|reproduction) {gap}is (?:strictly )?prohibited
 proprietary; reproduced; no part of this (?:publication|book|document|work) may be reproduced
 """
 

@@ -9,7 +9,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.llm.arrays import bind, constant, match_spans, running
+from flagfall.llm.arrays import bind, constant, greater, match_spans, running
 from flagfall.llm.corpus import whole_text
 from flagfall.llm.license_signatures import CONFIDENCE, SIGNATURES, Priority, Signature
 
@@ -43,9 +43,8 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
         found = F.coalesce(detections, F.array()).alias("detections")
         return F.array(F.struct(F.size(words).cast("bigint").alias("n_words"), found))
 
-    named = F.filter(
-        "detections", lambda found: ~found["suppressed"] | (found["priority"] == Priority.BASE.value)
-    )
+    base = Priority.BASE.value
+    named = F.filter("detections", lambda found: ~found["suppressed"] | (found["priority"] == base))
     confidences = F.array(*(F.lit(CONFIDENCE[priority]) for priority in Priority))
     confidence = F.get(confidences, F.array_max("detections.priority"))
     return docs.select(
@@ -100,11 +99,11 @@ def _suppress(found: Column) -> Column:
 
     def greatest_before(values: Column) -> Column:
         nothing = F.array_repeat(F.lit(None).cast("int"), len(Priority) + 1)
-        swept = running(values, nothing, lambda a, b: F.zip_with(a, b, lambda x, y: F.greatest(x, y)))
+        swept = running(values, nothing, lambda a, b: F.zip_with(a, b, greater))
         return F.slice(swept, 1, F.size(found))
 
-    ends = F.transform(found, lambda detection: from_each_priority(detection, detection["end"]))
-    starts = F.transform(found, lambda detection: from_each_priority(detection, -detection["start"]))
+    ends = F.transform(found, lambda own: from_each_priority(own, own["end"]))
+    starts = F.transform(found, lambda own: from_each_priority(own, -own["start"]))
     with_neighbours = F.arrays_zip(
         found.alias("own"),
         greatest_before(ends).alias("earlier_end"),

@@ -15,8 +15,8 @@ from flagfall.llm.corpus import whole_text
 from flagfall.llm.text_measures import MEASURES, measure_texts
 from flagfall.llm.workers import over_texts
 
-# What fails each rule. The limits lean on those published for Gopher, C4 and FineWeb. A rule's place
-# is its bit in stored ledgers, so a changed rule is added at the end under a new name.
+# What fails each rule. The limits lean on those published for Gopher, C4 and FineWeb. A rule's
+# place is its bit in stored ledgers, so a changed rule is added at the end under a new name.
 RULES = {
     "too_few_words": lambda m: m.n_words < 50,
     "repeated_phrases": lambda m: 100 * m.n_repeat_words > 50 * m.n_words,
@@ -72,8 +72,8 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
     """One row per input row: `doc_id`, all `MEASURES` and `failure_bits`; meant to be stored.
 
     A null or empty text has no words, so it fails `too_few_words`. Texts of any length are measured
-    whole, and a null or repeated `doc_id` is passed through. Other columns are ignored, and an empty
-    table gives no rows.
+    whole, and a null or repeated `doc_id` is passed through. Other columns are ignored, and an
+    empty table gives no rows.
     """
     measured = docs.select("doc_id", _measures(docs).alias("measures"))
     bits = _failure_bits(F.col("measures")).alias("failure_bits")

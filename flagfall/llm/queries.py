@@ -33,7 +33,7 @@ def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's secrets as `kind:start:end`, with the counts and a digest of the base kinds."""
+    """Each document's secrets as `kind:start:end`, with counts and a digest of the base kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))

@@ -66,7 +66,7 @@ def drop_near_duplicates(
 
 
 def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Each row's `doc_id`, `text_hash` and `fingerprint`, and the row that is `first` in its group."""
+    """Each row's `doc_id`, `text_hash` and `fingerprint`, and the `first` row of its group."""
     fingerprint = over_texts(
         docs.sparkSession, partial(_fingerprints, length=shingle_words), "bigint", whole_text()
     )
@@ -75,8 +75,10 @@ def _with_first_of_group(docs: DataFrame, shingle_words: int, max_distance: int)
     )
     # Copies collapse before anything is compared, however many there are.
     rank = F.struct(F.col("doc_id").isNull().alias("has_no_id"), "doc_id", "text_hash")
-    classes = rows.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("rows"))
-    classes = materialize(classes, "fingerprint-classes")
+    classes = materialize(
+        rows.groupBy("fingerprint").agg(F.min(rank).alias("first"), F.count("*").alias("rows")),
+        "fingerprint-classes",
+    )
 
     labels = connected_components(link_fingerprints(classes, max_distance).distinct())
     linked = materialize(

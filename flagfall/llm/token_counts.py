@@ -1,8 +1,8 @@
 """Token counts that follow edits without encoding whole texts again.
 
 Each document keeps a segment tree. A leaf is a run of whole pre-tokens, and a node holds the
-characters and the tokens below it, so the root has the count. An edit finds its leaves by descending
-on characters; only those are encoded again, and only their ancestors change.
+characters and the tokens below it, so the root has the count. An edit finds its leaves by
+descending on characters; only those are encoded again, and only their ancestors change.
 """
 
 from dataclasses import dataclass, field
@@ -42,15 +42,15 @@ def count_tokens(
     """One row per input row: `doc_id`, the edited `text`, its `tree`, and the counts.
 
     `edits` is an array of (`start`, `end`, `replacement`), in code points of the text as given and
-    with the end excluded. `tree` is that column of an earlier result; a row that has none is encoded
-    whole first. The counts are `n_tokens_before` the edits, `n_tokens` and `n_chars` after them, and
-    the `reencoded_chars` that the edits cost.
+    with the end excluded. `tree` is that column of an earlier result; a row that has none is
+    encoded whole first. The counts are `n_tokens_before` the edits, `n_tokens` and `n_chars` after
+    them, and the `reencoded_chars` that the edits cost.
 
     Edits apply in the order of start, then end, then as listed. Each is clipped to the text and to
     what earlier ones left. One without a start is ignored, one without an end inserts, and a null
     replacement deletes. A null text is empty and has no tokens, texts of any length are counted
-    whole, and a null or repeated `doc_id` is passed through. Other columns are ignored, and an empty
-    table gives no rows.
+    whole, and a null or repeated `doc_id` is passed through. Other columns are ignored, and an
+    empty table gives no rows.
     """
     spark = docs.sparkSession
     vocabulary = shared_vocabulary(spark, tokenizer_path or vocabulary_path(DEFAULT_VOCABULARY))
@@ -99,7 +99,7 @@ class _Tree:
         return node // 2, start
 
     def update(self, changes: list[tuple[range, _Leaves]]) -> Self:
-        """Put new leaves in the place of some nodes. Only if they do not fit is all laid out anew."""
+        """Put new leaves in the place of some nodes. If they do not fit, lay all out anew."""
         if any(len(leaves) > len(nodes) for nodes, leaves in changes):
             entries = list(zip(self.chars, self.tokens, strict=True))
             for nodes, leaves in reversed(changes):
@@ -156,7 +156,7 @@ def _count(tokenizer: ByteBpe, texts: pa.Array, stored: pa.Array, edit_lists: pa
 
 
 def _leaves(tokenizer: ByteBpe, texts: pa.Array, room: np.ndarray | int = 0) -> list[_Leaves]:
-    """Encode texts, and deal each evenly over `room` leaves, or over more if those would overflow."""
+    """Encode texts, and deal each evenly over `room` leaves, or more if those would overflow."""
     data, offsets = flat_bytes(texts)
     encoded = tokenizer.encode(data, offsets)
     chunks = np.diff(encoded.text_chunks)
@@ -192,7 +192,8 @@ def _touched(tree: _Tree, edits: list[_Edit]) -> list[_Region]:
         if not regions or first not in regions[-1].nodes:
             regions.append(_Region(range(first, first), start, start))
         region = regions[-1]
-        region.nodes, region.end = range(region.nodes.start, last + 1), last_start + tree.chars[last]
+        region.nodes = range(region.nodes.start, last + 1)
+        region.end = last_start + tree.chars[last]
         region.edits.append(edit)
     return regions
 

@@ -1,8 +1,9 @@
 """An inverted index from trigrams to documents, in Spark functions alone.
 
-A posting list is stored in pieces: one 64-bit map per `block` of 64 consecutive document ids. No row
-grows with the corpus, however common its trigram, and lists are intersected by bitwise operations.
-Rows that share an id, or have none, share a bit, which can only make more of them candidates.
+A posting list is stored in pieces: one 64-bit map per `block` of 64 consecutive document ids. No
+row grows with the corpus, however common its trigram, and lists are intersected by bitwise
+operations. Rows that share an id, or have none, share a bit, which can only make more of them
+candidates.
 """
 
 from collections.abc import Collection, Sequence

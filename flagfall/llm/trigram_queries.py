@@ -52,10 +52,8 @@ def _combine(needs_all: bool, queries: Iterable[Query]) -> Query:
 def _as_query(known: _Knowledge) -> Query:
     if isinstance(known, Query):
         return known
-    return _combine(
-        False,
-        (Query(True, frozenset(text[at : at + 3] for at in range(len(text) - 2))) for text in known),
-    )
+    trigrams = (frozenset(text[at : at + 3] for at in range(len(text) - 2)) for text in known)
+    return _combine(False, (Query(True, own) for own in trigrams))
 
 
 def _sequence(items: Iterable[tuple]) -> _Knowledge:

@@ -33,7 +33,7 @@ def frame(spark, turns):
 
 
 def expected_digests(turns):
-    filled = [(conv, turn is None, turn or 0, role or "", text or "") for conv, turn, role, text in turns]
+    filled = [(conv, n is None, n or 0, role or "", text or "") for conv, n, role, text in turns]
     digests = {}
     for conv, own in groupby(sorted(filled, key=lambda t: (str(t[0]), t[1:])), lambda t: t[0]):
         said = [turn[3:] for turn in own]

@@ -32,7 +32,9 @@ def overlap_starts(text, item):
 
 
 def expected_rows(documents, items):
-    starts = [set().union(*(overlap_starts(text, item) for _, item in items)) for _, text in documents]
+    starts = [
+        set().union(*(overlap_starts(text, item) for _, item in items)) for _, text in documents
+    ]
     return Counter(
         (doc_id, bool(found), len(found), min(found, default=None))
         for (doc_id, _), found in zip(documents, starts, strict=True)

@@ -59,7 +59,9 @@ def all_detections(text):
     def beats(other, own):
         if other[3].priority != own[3].priority:
             return other[3].priority > own[3].priority and other[0] < own[1] and own[0] < other[1]
-        return other[2] < own[2] if other[:2] == own[:2] else other[0] <= own[0] < own[1] <= other[1]
+        if other[:2] == own[:2]:
+            return other[2] < own[2]
+        return other[0] <= own[0] < own[1] <= other[1]
 
     return sorted(
         (*own[:2], own[3].label, own[3].priority, any(beats(other, own) for other in found))
@@ -81,7 +83,7 @@ def test_notices_get_their_most_specific_label(spark):
 
 def test_gates_and_sweeps_equal_trying_everything(spark):
     chance = random.Random(1)
-    plain = [signature.pattern for signature in SIGNATURES if not set("([|") & set(signature.pattern)]
+    plain = [rule.pattern for rule in SIGNATURES if not set("([|") & set(rule.pattern)]
     fragments = [*NOTICES, *BASE, "under the", "gnu", "gpl", "v3", "2.0", "sa", "license", "lesser"]
     texts = [*plain, *(" ".join(chance.choices(fragments, k=k)) for k in [8] * 60 + [700])]
     for row in scan_licenses(frame(spark, enumerate(texts))).collect():

@@ -41,7 +41,8 @@ def unigram_model(scores):
         return bytes([tag, len(body)]) + body
 
     def piece(text, score, kind):
-        return field(0x0A, field(0x0A, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+        numbers = struct.pack("<BfBB", 0x15, score, 0x18, kind)
+        return field(0x0A, field(0x0A, text.encode()) + numbers)
 
     pieces = [piece("<unk>", 0, 2), *(piece(text, score, 1) for text, score in scores.items())]
     return b"".join(pieces) + field(0x12, b"\x18\x01") + field(0x1A, field(0x0A, b"identity"))
@@ -54,13 +55,15 @@ def test_ids_are_those_of_the_library_and_decode_back(spark, corpus, library):
     assert found == Counter(
         (i, tuple(ids), len(ids), library.decode(ids) == text) for i, text, ids in every
     )
-    assert counted(decode_pieces(result)) == Counter((i, library.decode(ids)) for i, _, ids in every)
+    decoded = counted(decode_pieces(result))
+    assert decoded == Counter((i, library.decode(ids)) for i, _, ids in every)
 
 
 @settings(max_examples=300, deadline=None, database=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join)))
 def test_any_text_encodes_as_in_the_library(library, codec, texts):
-    assert codec.encode(pa.array(texts, pa.string())).to_pylist() == list(map(library.encode, texts))
+    encoded = codec.encode(pa.array(texts, pa.string()))
+    assert encoded.to_pylist() == list(map(library.encode, texts))
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -78,7 +81,8 @@ def test_runs_of_one_character_break_ties_as_in_the_library(library, codec):
 def test_a_unigram_model_gets_its_best_path():
     chance = random.Random(2)
     pieces = ["".join(letters) for n in (1, 2, 3, 4) for letters in product("▁abc", repeat=n)]
-    scores = {p: -chance.randint(64, 640) / 64 for p in pieces if len(p) < 2 or chance.random() < 0.4}
+    pieces = [piece for piece in pieces if len(piece) == 1 or chance.random() < 0.4]
+    scores = {piece: -chance.randint(64, 640) / 64 for piece in pieces}
     content = unigram_model(scores)
     texts = ["".join(chance.choices("aabbcc ?", k=length)) for length in range(200)]
     codec, library = PieceCodec(content), SentencePieceProcessor(model_proto=content)

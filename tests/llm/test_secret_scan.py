@@ -45,7 +45,8 @@ PLANTED = [
 BASE = (
     (
         "assign",
-        r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        "(?ai)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         2,
         6,
     ),
@@ -96,7 +97,8 @@ def test_every_kind_is_found_by_either_join(spark, tmp_path, monkeypatch, broadc
 
 @pytest.mark.parametrize(
     "pattern",
-    [*(rule.pattern for rule in RULES), "ab(cd)?ef", "(abc|x)+yz", "a[bc]{2,}d*e", "[^abc]de(fgh)*"],
+    [rule.pattern for rule in RULES]
+    + ["ab(cd)?ef", "(abc|x)+yz", "a[bc]{2,}d*e", "[^abc]de(fgh)*"],
 )
 @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck), database=None)
 @given(data=st.data())

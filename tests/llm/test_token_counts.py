@@ -56,12 +56,14 @@ def test_stored_trees_follow_many_generations_of_edits(spark, count):
         for row in trees.collect():
             assert (row.text, row.n_tokens) == (texts[row.doc_id], count(texts[row.doc_id]))
             for sums in row.tree:
-                assert all(sums[n] == sum(sums[2 * n : 2 * n + 2]) for n in range(1, len(sums) // 2))
+                inner = range(1, len(sums) // 2)
+                assert all(sums[node] == sums[2 * node] + sums[2 * node + 1] for node in inner)
 
 
 def test_a_small_edit_of_a_long_text_costs_little(spark, count):
     text = prose(1, 50_000)
-    (row,) = edited(spark, count_tokens(frame(spark, [(1, text)])), {1: [(9000, 9003, "x")]}).collect()
+    trees = count_tokens(frame(spark, [(1, text)]))
+    (row,) = edited(spark, trees, {1: [(9000, 9003, "x")]}).collect()
     assert (row.n_tokens_before, row.n_tokens) == (count(text), count(row.text))
     assert 0 < row.reencoded_chars < 400
 
