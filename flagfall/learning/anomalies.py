@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from flagfall.functions.clock import trip_seconds
 from flagfall.functions.flags import first_that_holds
 from flagfall.functions.identity import NATURAL_KEY, ROUTE
-from flagfall.functions.numbers import is_finite, whole_quotient
-from flagfall.learning.features import Category, code, log_band, zone
+from flagfall.functions.numbers import is_finite
+from flagfall.learning.features import log_band
+from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.order_statistics import exact_percentiles
 from flagfall.sources.scratch import materialize
 
 MIN_PEERS = 5
-# The deviation of a value that cannot be a real amount, and the most that any measure adds.
-MAX_DEVIATION = 50.0
+# Marks a value that cannot be a real amount. No double lies that many spreads from another.
+UNREAL_DEVIATION = 10_000.0
 
 # Measures are logarithms, so this stands for a spread of about 10 percent. Without a floor, any
 # departure from a flat fare would be infinitely unusual.
@@ -31,31 +32,29 @@ _LOW, _MEDIAN, _HIGH = 16, 50, 84
 
 _MEASURED = ("distance", "duration", "fare", "tip")
 _SHOWN = (*NATURAL_KEY, "trip_distance", "duration_seconds", "fare_amount", "tip_amount")
-# More than the values of any second trait, so that both traits fit in one number.
-_KINDS = 512
 
 
 def _with_measures(fact: DataFrame) -> DataFrame:
     """Add for each factor its measure as `<factor>_value`, and its group as `<factor>_peers`."""
-    length = log_band("trip_distance", per_doubling=4, bands=27)
-    part_of_day = Category(F.floor(F.col("pickup_hour") / 3), 8)
-    price = log_band("fare_amount", per_doubling=2, bands=20)
+    length = log_band("trip_distance", per_doubling=4, bands=27).value
+    part_of_day = F.floor(F.col("pickup_hour") / 3)
+    price = log_band("fare_amount", per_doubling=2, bands=20).value
     compared = {
-        "distance": (F.col("trip_distance"), *map(zone, ROUTE)),
+        "distance": (F.col("trip_distance"), *map(F.col, ROUTE)),
         "duration": (F.col("duration_seconds"), length, part_of_day),
-        "fare": (F.col("fare_amount"), length, code("rate_code_id")),
-        "tip": (F.zeroifnull("tip_amount"), price, code("payment_type_id")),
+        "fare": (F.col("fare_amount"), length, F.col("rate_code_id")),
+        "tip": (F.zeroifnull("tip_amount"), price, F.col("payment_type_id")),
     }
     columns = {}
     for factor, (amount, family, kind) in compared.items():
         is_real = is_finite(amount) & (amount >= 0)
         columns[f"{factor}_value"] = F.when(is_real, F.rint(F.log1p(amount) * 100) / 100)
-        columns[f"{factor}_peers"] = family.number() * _KINDS + kind.number()
+        columns[f"{factor}_peers"] = F.struct(family, kind).cast("struct<family:int, kind:bigint>")
     return fact.withColumn("duration_seconds", trip_seconds()).withColumns(columns)
 
 
 def _norms(trips: DataFrame) -> DataFrame:
-    """Per factor and group of `peers`: `size`, `median` and `spread`. Fewer than 80,000 rows."""
+    """Per factor and group of `peers`: `size`, `median` and `spread`."""
     cells = (f"{n}, {factor}_peers, {factor}_value" for n, factor in enumerate(_MEASURED))
     stacked = f"stack({len(_MEASURED)}, {', '.join(cells)}) AS (factor, peers, value)"
     values = trips.selectExpr(stacked).where(F.isnotnull("value"))
@@ -73,7 +72,7 @@ def _norms(trips: DataFrame) -> DataFrame:
 
 def _within_families(norms: DataFrame) -> DataFrame:
     """Give each group its `rarity` in its family, and thin groups the family's pooled norm."""
-    family = Window.partitionBy("factor", whole_quotient(F.col("peers"), _KINDS))
+    family = Window.partitionBy("factor", "peers.family")
     size, median, spread = F.col("size"), F.col("median"), F.col("spread")
     family_size = F.sum(size).over(family)
 
@@ -104,9 +103,10 @@ def anomaly_scores(fact: DataFrame) -> DataFrame:
     norms = materialize(_within_families(_norms(trips)), "trip-norms")
 
     for index, factor in enumerate(_MEASURED):
-        own = norms.where(F.col("factor") == index).withColumnRenamed("rarity", f"{factor}_rarity")
+        own = broadcast_if_small(norms).where(F.col("factor") == index)
+        own = own.withColumnRenamed("rarity", f"{factor}_rarity")
         trips = (
-            trips.join(F.broadcast(own), F.col(f"{factor}_peers") == F.col("peers"), "left")
+            trips.join(own, F.col(f"{factor}_peers") == F.col("peers"), "left")
             .withColumn(f"{factor}_deviation", _deviation(F.col(f"{factor}_value")))
             .drop(*norms.columns)
         )
@@ -130,7 +130,7 @@ def _deviation(value: Column) -> Column:
     """How far a value lies from the norm that is joined to it."""
     spreads = (value - F.col("median")) / F.col("spread")
     return (
-        F.when(value.isNull(), MAX_DEVIATION)
+        F.when(value.isNull(), UNREAL_DEVIATION)
         .when(F.col("size") < MIN_PEERS, 0.0)
-        .otherwise(F.greatest(F.least(spreads, F.lit(MAX_DEVIATION)), F.lit(-MAX_DEVIATION)))
+        .otherwise(spreads)
     )

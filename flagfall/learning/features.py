@@ -1,16 +1,17 @@
-"""Feature vectors from columns. Encodings are fixed in advance, so they cost no pass over data."""
+"""Feature vectors from columns. No encoding needs a pass over the trips."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
-from pyspark.ml.feature import Interaction, OneHotEncoder, VectorAssembler
+from pyspark.ml import Estimator, Transformer
+from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.validity import MAX_ZONE_ID
 
-_CODES = 100
+_MISSING = "missing"
 
 
 class Category(NamedTuple):
@@ -29,11 +30,24 @@ def zone(column: str) -> Category:
     return Category(F.col(column), MAX_ZONE_ID + 1)
 
 
-def code(column: str, usual: int = -1) -> Category:
-    """A lookup code of up to two digits, or a missing one. Any other counts as the `usual` code."""
-    value = F.col(column)
-    distinct = value.between(0, _CODES - 1) & (value != usual)
-    return Category(F.when(value.isNull(), _CODES).when(distinct, value), _CODES + 1)
+class Code(NamedTuple):
+    """A column of lookup codes. Each that occurs in training gets its own indicator, as does null.
+
+    Any other counts as the `usual` code.
+    """
+
+    column: str
+    usual: int | None = None
+
+    def label(self) -> Column:
+        """The code as text."""
+        return F.coalesce(F.col(self.column).cast("string"), F.lit(_MISSING))
+
+    def indexer(self, cells: DataFrame, name: str) -> StringIndexerModel:
+        """Numbers the labels in the column `name` of some cells; all others come last."""
+        found = {label for (label,) in cells.select(name).distinct().collect()}
+        labels = sorted(found - {str(self.usual)} | {_MISSING})
+        return StringIndexerModel.from_labels(labels, name, f"{name}_number", "keep")
 
 
 def log_band(amount: Column | str, per_doubling: int, bands: int) -> Category:
@@ -46,12 +60,13 @@ def log_band(amount: Column | str, per_doubling: int, bands: int) -> Category:
 class Features:
     """A linear model's inputs.
 
-    Each value of the category `slopes_by` gets its own slope for every number. `bands` divide the
+    Each value of the input `slopes_by` gets its own slope for every number. `bands` divide the
     numbers for `cells`, and must be fine enough to show those slopes.
     """
 
     numbers: Mapping[str, Column]
-    categories: Mapping[str, Category]
+    categories: Mapping[str, Category] = field(default_factory=dict)
+    codes: Mapping[str, Code] = field(default_factory=dict)
     bands: Sequence[Category] = ()
     slopes_by: str | None = None
 
@@ -63,8 +78,8 @@ class Features:
     def cells(self, trips: DataFrame, label: Column, weight: Column) -> DataFrame:
         """Trips collapsed by category and band into mean inputs, a mean `label` and a `weight`.
 
-        A linear model learns nearly the same from these as from the trips. Their number is
-        bounded, so the solver's passes cost no more however many trips there are.
+        A linear model learns nearly the same from these as from the trips. Their number depends
+        on the inputs' values, so the solver's passes cost no more however many trips share them.
         """
         bands = (band.number().alias(f"band_{n}") for n, band in enumerate(self.bands))
         means = (
@@ -77,20 +92,30 @@ class Features:
             .agg(*means, F.sum("weight").alias("weight"))
         )
 
-    def vectorize(self, rows: DataFrame) -> DataFrame:
-        """Add the sparse vector `features` to cells, or to rows that have the `columns`."""
+    def nominal(self, rows: DataFrame) -> DataFrame:
+        """Declare the sizes of the categories to MLlib, so that it need not look for them."""
         for name, category in self.categories.items():
-            nominal = {"type": "nominal", "num_vals": category.size + 1}
-            rows = rows.withMetadata(name, {"ml_attr": nominal})
-        parts = [f"{name}_indicators" for name in self.categories]
-        encoder = OneHotEncoder(inputCols=list(self.categories), outputCols=list(parts))
-        rows = encoder.fit(rows).transform(rows)
-        for name in self.numbers if self.slopes_by else ():
-            parts.append(f"{name}_by_{self.slopes_by}")
-            factors = [f"{self.slopes_by}_indicators", name]
-            rows = Interaction(inputCols=factors, outputCol=parts[-1]).transform(rows)
-        assembler = VectorAssembler(inputCols=[*self.numbers, *parts], outputCol="features")
-        return assembler.transform(rows)
+            sized = {"type": "nominal", "num_vals": category.size + 1}
+            rows = rows.withMetadata(name, {"ml_attr": sized})
+        return rows
+
+    def stages(self, cells: DataFrame) -> list[Estimator | Transformer]:
+        """The steps that make the sparse vector `features` from `nominal` cells or columns."""
+        indexers = [code.indexer(cells, name) for name, code in self.codes.items()]
+        inputs = [*self.categories, *(indexer.getOutputCol() for indexer in indexers)]
+        parts = [f"{name}_indicators" for name in (*self.categories, *self.codes)]
+        slopes = [
+            Interaction(inputCols=[f"{self.slopes_by}_indicators", name], outputCol=f"{name}_slope")
+            for name in (self.numbers if self.slopes_by else ())
+        ]
+        assembled = [*self.numbers, *parts, *(slope.getOutputCol() for slope in slopes)]
+        return [
+            *indexers,
+            OneHotEncoder(inputCols=inputs, outputCols=parts),
+            *slopes,
+            VectorAssembler(inputCols=assembled, outputCol="features"),
+        ]
 
     def _category_columns(self) -> list[Column]:
-        return [category.number().alias(name) for name, category in self.categories.items()]
+        numbers = [category.number().alias(name) for name, category in self.categories.items()]
+        return [*numbers, *(code.label().alias(name) for name, code in self.codes.items())]

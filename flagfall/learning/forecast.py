@@ -17,9 +17,8 @@ WEEK = 7
 WEEKLY_DECAY = 0.9
 # The weighted trips at which a zone's own weekday pattern counts as much as the city's.
 _PATTERN_TRIPS = 500
-# The trips at which last year's seasonal step is half believed, and the largest that is repeated.
+# The trips at which last year's seasonal step is half believed.
 _SEASON_TRIPS = 1000
-_MAX_SEASON_STEP = 1.25
 
 
 def forecast_demand(daily: DataFrame, start: date, days: int) -> DataFrame:
@@ -35,8 +34,7 @@ def _season(daily: DataFrame, start: date, days: int) -> Column:
     expected = _smoothed(daily, then, days).agg(F.sum("predicted_trips")).scalar()
     same_days = daily.where(F.datediff("day", F.lit(then)).between(0, days - 1))
     happened = same_days.agg(F.sum("trips")).scalar()
-    step = F.coalesce((happened + _SEASON_TRIPS) / (expected + _SEASON_TRIPS), F.lit(1.0))
-    return F.greatest(F.least(step, F.lit(_MAX_SEASON_STEP)), F.lit(1 / _MAX_SEASON_STEP))
+    return F.coalesce((happened + _SEASON_TRIPS) / (expected + _SEASON_TRIPS), F.lit(1.0))
 
 
 def _smoothed(daily: DataFrame, start: date, days: int) -> DataFrame:

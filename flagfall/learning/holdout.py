@@ -6,11 +6,11 @@ from datetime import date
 from typing import Protocol
 from uuid import uuid4
 
-from pyspark.ml import Estimator, Pipeline
-from pyspark.ml.feature import VarianceThresholdSelector
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.learning.features import Features
 from flagfall.session import cached
 from flagfall.sources.scratch import materialize
 from flagfall.sources.tables import Table
@@ -56,15 +56,15 @@ def ridge_penalty(prior_weight: float, total_weight: float) -> float:
     return max(prior_weight / total_weight, 1e-7)
 
 
-def fit_and_store(estimator: Estimator, vectors: DataFrame, location: str) -> None:
-    """Fit an estimator to those `features` that vary, and store it as a `PipelineModel`.
+def fit_and_store(features: Features, cells: DataFrame, location: str, *stages: Estimator) -> None:
+    """Fit some stages to the features of cells, and store them together with the encoding."""
+    with cached(features.nominal(cells)) as rows:
+        Pipeline(stages=[*features.stages(rows), *stages]).fit(rows).save(location)
 
-    The indicators of values that never occur would make the equations singular.
-    """
-    varying = VarianceThresholdSelector(featuresCol="features", outputCol="varying_features")
-    pipeline = Pipeline(stages=[varying, estimator.setFeaturesCol(varying.getOutputCol())])
-    with cached(vectors.select("features", "label", "weight")) as rows:
-        pipeline.fit(rows).save(location)
+
+def apply_stored(location: str, features: Features, rows: DataFrame) -> DataFrame:
+    """Add a stored model's predictions to rows that have the columns of its features."""
+    return PipelineModel.load(location).transform(features.nominal(rows))
 
 
 def quality_log(warehouse: Warehouse) -> Table:

@@ -1,9 +1,10 @@
 """Fare and duration as ridge regressions, which the normal equations fit in one pass."""
 
-from collections.abc import Mapping
+import sys
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VarianceThresholdSelector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,53 +13,63 @@ from flagfall.functions.clock import HOURS_PER_DAY, is_weekend, trip_seconds
 from flagfall.functions.identity import NATURAL_KEY
 from flagfall.functions.numbers import is_finite
 from flagfall.functions.validity import MAX_TRIP_SECONDS
-from flagfall.learning.features import Category, Features, code, log_band, zone
-from flagfall.learning.holdout import fit_and_store, ridge_penalty
+from flagfall.learning.features import Category, Code, Features, log_band, zone
+from flagfall.learning.holdout import apply_stored, fit_and_store, ridge_penalty
+from flagfall.sources.scratch import materialize
 
 STANDARD_RATE = 1
-# Higher fares count as this much in training, so that one mistyped amount cannot tilt the model.
-MAX_PLAUSIBLE_FARE = 1000.0
+
+# A fare loses weight once it is this many times what its tariff usually asks for such a trip.
+_SURPRISING_FACTOR = 4.0
+# A tariff with fewer cells than this cannot show by itself what is usual.
+_MIN_TARIFF_CELLS = 3
+_ALL_DOUBLINGS = 1025
 
 
 @dataclass(frozen=True)
 class Regression:
-    """A `TripModel` for an amount from 0 to `ceiling`.
+    """A `TripModel` for an amount that the validity rules hold between 0 and `largest_valid`.
 
     `prior_weight` is the weight of evidence at which a rare zone or code gets half its own effect.
+    `reweigh` may change the weights of the training cells.
     """
 
     name: str
     actual: Column
     actual_name: str
     predicted_name: str
-    ceiling: float
     features: Features
     weight: Column
     prior_weight: float
     logarithmic: bool = False
+    largest_valid: float = sys.float_info.max
+    reweigh: Callable[[DataFrame], DataFrame] | None = None
 
     def training_cells(self, trips: DataFrame) -> DataFrame:
-        amount = F.least(self.actual.cast("double"), F.lit(self.ceiling))
+        amount = self.actual.cast("double")
         label = F.log1p(amount) if self.logarithmic else amount
-        return self.features.cells(trips.where(is_finite(self.actual)), label, self.weight)
+        cells = self.features.cells(trips.where(is_finite(self.actual)), label, self.weight)
+        return self.reweigh(cells) if self.reweigh else cells
 
     def train(self, cells: DataFrame, total_weight: float, location: str) -> None:
+        # The indicators of values that never occur would make the equations singular.
+        varying = VarianceThresholdSelector(featuresCol="features", outputCol="varying_features")
         regression = LinearRegression(
-            solver="normal",
+            featuresCol=varying.getOutputCol(),
             weightCol="weight",
             regParam=ridge_penalty(self.prior_weight, total_weight),
             standardization=False,
         )
-        fit_and_store(regression, self.features.vectorize(cells), location)
+        fit_and_store(self.features, cells, location, varying, regression)
 
     def score(self, trips: DataFrame, location: str | None) -> DataFrame:
         known = [*NATURAL_KEY, self.actual.alias(self.actual_name)]
         if location is None:
             return trips.where(F.lit(False)).select(*known, F.lit(0.0).alias(self.predicted_name))
-        vectors = self.features.vectorize(trips.select(*known, *self.features.columns()))
+        inputs = trips.select(*known, *self.features.columns())
         amount = F.expm1("prediction") if self.logarithmic else F.col("prediction")
-        in_range = F.least(F.greatest(amount, F.lit(0.0)), F.lit(self.ceiling))
-        scored = PipelineModel.load(location).transform(vectors)
+        in_range = F.least(F.greatest(amount, F.lit(0.0)), F.lit(self.largest_valid))
+        scored = apply_stored(location, self.features, inputs)
         return scored.select(*NATURAL_KEY, self.actual_name, in_range.alias(self.predicted_name))
 
     def quality(self, scored: DataFrame) -> Mapping[str, float | None]:
@@ -80,19 +91,44 @@ def fare_regression() -> Regression:
         actual=F.col("fare_amount"),
         actual_name="fare_amount",
         predicted_name="predicted_fare",
-        ceiling=MAX_PLAUSIBLE_FARE,
         features=Features(
             numbers={"miles": miles, "minutes": minutes},
-            categories={"rate": code("rate_code_id", usual=STANDARD_RATE)},
-            bands=[log_band(amount, per_doubling=4, bands=36) for amount in (miles, minutes)],
+            codes={"rate": Code("rate_code_id", usual=STANDARD_RATE)},
+            bands=[
+                *(log_band(amount, per_doubling=4, bands=36) for amount in (miles, minutes)),
+                # A mistyped fare gets a cell of its own, instead of spoiling the mean of others.
+                log_band("fare_amount", per_doubling=1, bands=_ALL_DOUBLINGS),
+            ],
             slopes_by="rate",
         ),
         # Errors grow with the length of a trip; without weights the few long ones would dominate.
-        weight=1 / (1 + miles + minutes / 10),
+        weight=1 / _trip_size(miles, minutes),
         prior_weight=0.01,
+        reweigh=_doubt_surprising_fares,
     )
 
 
+def _trip_size(miles: Column, minutes: Column) -> Column:
+    return 1 + miles + minutes / 10
+
+
+def _doubt_surprising_fares(cells: DataFrame) -> DataFrame:
+    """Lower the weight of fares far above their tariff's median price for a trip of that size.
+
+    The weight falls with the square of the excess, so the pull of a mistyped amount fades as the
+    amount grows. Only ratios count: a tariff may be as high as it likes.
+    """
+    price = (F.col("label") + 1) / _trip_size(F.col("miles"), F.col("minutes"))
+    cells = materialize(cells.where(is_finite(F.col("label"))), "fare-cells")
+    median = F.percentile_approx(price, 0.5)
+    own_median = F.when(F.count("*") >= _MIN_TARIFF_CELLS, median)
+    tariffs = cells.groupBy("rate").agg(own_median.alias("usual"))
+    usual = F.coalesce("usual", cells.agg(median).scalar())
+    trust = F.least(_SURPRISING_FACTOR * usual / price, F.lit(1.0)) ** 2
+    weighed = cells.join(tariffs, "rate").withColumn("weight", F.col("weight") * trust)
+    return weighed.where(F.col("weight") > 0).drop("usual")
+
+
 def duration_regression() -> Regression:
     """The duration as a curve over distance, times factors for both zones and for the hour."""
     log_miles = F.log1p("trip_distance")
@@ -103,7 +139,7 @@ def duration_regression() -> Regression:
         actual=trip_seconds(),
         actual_name="duration_seconds",
         predicted_name="predicted_seconds",
-        ceiling=float(MAX_TRIP_SECONDS),
+        largest_valid=float(MAX_TRIP_SECONDS),
         features=Features(
             numbers={f"log_miles_{power}": log_miles**power for power in (1, 2, 3)},
             categories={

@@ -2,22 +2,23 @@
 
 from collections.abc import Mapping
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import HOURS_PER_DAY
 from flagfall.functions.identity import NATURAL_KEY
 from flagfall.functions.numbers import is_finite
-from flagfall.learning.features import Category, Features, code, log_band, zone
-from flagfall.learning.holdout import fit_and_store, ridge_penalty
+from flagfall.learning.features import Category, Code, Features, log_band, zone
+from flagfall.learning.holdout import apply_stored, fit_and_store, ridge_penalty
 from flagfall.operators.marts import CARD_PAYMENT
 
 _PRIOR_WEIGHT = 15.0
-# The most passes that the solver makes over the cells.
-_SOLVER_STEPS = 5
+# The penalty makes the loss strictly convex, so the solver always reaches its tolerance.
+_TOLERANCE = 1e-6
+_UNTIL_CONVERGED = 2**31 - 1
 _PROBABILITY_DIGITS = 4
 
 
@@ -33,9 +34,9 @@ class TipClassifier:
             categories={
                 "origin": zone("pickup_location_id"),
                 "hour": Category(F.col("pickup_hour"), HOURS_PER_DAY),
-                "vendor": code("vendor_id"),
                 "fare_band": fare_band,
             },
+            codes={"vendor": Code("vendor_id")},
         )
 
     def _card_trips(self, trips: DataFrame) -> DataFrame:
@@ -50,22 +51,25 @@ class TipClassifier:
         return self.features.cells(self._card_trips(trips), label, weight=F.lit(1.0))
 
     def train(self, cells: DataFrame, total_weight: float, location: str) -> None:
-        regression = GeneralizedLinearRegression(
-            family="binomial",
+        regression = LogisticRegression(
             weightCol="weight",
-            predictionCol="probability",
             regParam=ridge_penalty(_PRIOR_WEIGHT, total_weight),
-            maxIter=_SOLVER_STEPS,
-            tol=0.01,
+            standardization=False,
+            maxIter=_UNTIL_CONVERGED,
+            tol=_TOLERANCE,
         )
-        fit_and_store(regression, self.features.vectorize(cells), location)
+        # A cell's label is its share of generous trips, so it stands for one row of each outcome.
+        outcomes = "stack(2, 1D, weight * label, 0D, weight * (1 - label)) AS (label, weight)"
+        inputs = cells.selectExpr("* EXCEPT (label, weight)", outcomes).where("weight > 0")
+        fit_and_store(self.features, inputs, location, regression)
 
     def score(self, trips: DataFrame, location: str | None) -> DataFrame:
         rows = self._card_trips(trips).select(*NATURAL_KEY, "generous", *self.features.columns())
         if location is None:
             rows = rows.where(F.lit(False)).withColumn("probability", F.lit(0.0))
         else:
-            rows = PipelineModel.load(location).transform(self.features.vectorize(rows))
+            rows = apply_stored(location, self.features, rows)
+            rows = rows.withColumn("probability", vector_to_array(F.col("probability"))[1])
         return rows.select(*NATURAL_KEY, "generous", "probability")
 
     def quality(self, scored: DataFrame) -> Mapping[str, float | None]:

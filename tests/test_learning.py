@@ -80,6 +80,38 @@ def test_odd_trips_are_scored_and_their_outcomes_do_not_leak(spark, warehouse, m
     assert quality_log(warehouse).read().select("location").distinct().count() == 2
 
 
+@pytest.mark.parametrize("scale", [1, 100])
+def test_any_tariff_is_learned_despite_mistyped_fares(spark, warehouse, scale):
+    def priced(day):
+        tariffs = {1: (3, 2.5), 500: (40, 9.0), -7: (70, 0.0)}
+        return [
+            trip(day, 60 * n + code, ratecodeid=code, trip_distance=n, fare_amount=fare * scale)
+            for code, (base, per_mile) in tariffs.items()
+            for n in range(1, 91)
+            for fare in [base + per_mile * n]
+        ]
+
+    mistyped = [trip(vendorid=power, fare_amount=10.0**power) for power in (7, 9, 30, 308)]
+    fact = fact_of(spark, priced("2024-01-01") + mistyped + priced("2024-11-01"))
+    parts = split_at(fact, CUTOFF)
+    scored = frame_of(train_and_score(warehouse, fare_regression(), *parts, CUTOFF))
+    baseline = (scored.fare_amount - scored.fare_amount.median()).abs().mean()
+    assert (scored.fare_amount - scored.predicted_fare).abs().mean() < 0.02 * baseline
+
+
+def test_vendors_with_long_codes_are_told_apart(spark, warehouse):
+    rows = [
+        trip(day, seconds, vendorid=vendor, tip_amount=tip)
+        for day in ("2024-01-01", "2024-11-01")
+        for vendor, tip in ((700, 0.0), (800, 5.0))
+        for seconds in range(1, 400)
+    ]
+    parts = split_at(fact_of(spark, rows), CUTOFF)
+    scored = train_and_score(warehouse, TipClassifier(), *parts, CUTOFF)
+    chances = dict(values(scored, "vendor_id", "probability"))
+    assert chances[700] < 0.1 and chances[800] > 0.9
+
+
 @pytest.mark.parametrize("model", [fare_regression, TipClassifier])
 def test_a_single_training_trip_is_enough(spark, warehouse, model):
     fact = fact_of(spark, [trip(), trip("2024-12-01")])
@@ -111,13 +143,14 @@ def test_a_steady_weekly_pattern_is_continued_whatever_comes_later(spark, wareho
     assert predicted == pytest.approx({day: day.weekday() for day in predicted})
 
 
-def test_last_years_seasonal_step_is_expected_again(spark):
+@pytest.mark.parametrize("in_season, slack", [(90_000, 0.001), (30_000, 0.005), (250_000, 0.005)])
+def test_last_years_seasonal_step_is_expected_again(spark, in_season, slack):
     start = date(2024, 12, 1)
-    trips = {age: 90_000 if 350 < age <= 364 else 100_000 for age in range(1, 400)}
+    trips = {age: in_season if 350 < age <= 364 else 100_000 for age in range(1, 400)}
     rows = [{"zone_id": 1, "day": start - timedelta(age), "trips": trips[age]} for age in trips]
     daily = local_rows(spark, rows, {"zone_id": "int", "day": "date", "trips": "bigint"})
     predicted = values(forecast_demand(daily, start, 14), "predicted_trips")
-    assert predicted == pytest.approx([90_000] * 14, rel=0.001)
+    assert predicted == pytest.approx([in_season] * 14, rel=slack)
 
 
 def test_every_zone_is_nearest_to_its_own_centre(spark, data_dirs, city):
@@ -163,6 +196,14 @@ def test_planted_faults_get_the_highest_anomaly_scores(spark):
     assert list(top.main_factor) == list(faults)
 
 
+def test_the_worse_of_two_gross_faults_scores_higher(spark):
+    fares = [1e6, 1e12, 1e300, math.inf]
+    planted = [trip(vendorid=100 + n, fare_amount=fare) for n, fare in enumerate(fares)]
+    scores = anomaly_scores(fact_of(spark, route_trips({(1, 2): 200}) + planted))
+    ranked = values(scores.where("vendor_id >= 100"), "anomaly_score", "fare_amount")
+    assert list(dict(ranked).values()) == fares
+
+
 def test_every_trip_gets_a_finite_anomaly_score(spark, data_dirs):
     scores = frame_of(predictions.trip_anomaly_scores(spark, data_dirs["awkward"]))
     assert len(scores) == len(run_sql(sql.statement("fct_trips"), data_dirs["awkward"])[1])
