@@ -65,7 +65,8 @@ def side_by_side(spark: SparkSession) -> Iterator[Callable]:
 @pytest.fixture(scope="session")
 def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, str]:
     """Data folders by name: two given ones, and two that the tests derive from the smaller."""
-    root = os.environ["TEST_DATA_DIR"]
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     small = f"{root}/sf0.001"
     return {
         "small": small,
