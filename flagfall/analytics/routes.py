@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from flagfall.functions.clock import trip_seconds
 from flagfall.functions.flags import first_that_holds
 from flagfall.functions.identity import NATURAL_KEY, ROUTE
+from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.order_statistics import exact_percentiles
+from flagfall.sources.scratch import materialize
 
 MEDIAN, SLOW = 50, 90
 
@@ -55,8 +57,9 @@ def fare_outliers(fact: DataFrame) -> DataFrame:
     direction = first_that_holds(
         {"high": fare > median * OUTLIER_FACTOR, "low": fare < median / OUTLIER_FACTOR}
     )
+    medians = materialize(route_medians(fact, fare, MIN_ROUTE_TRIPS), "route-medians")
     return (
-        fact.join(F.broadcast(route_medians(fact, fare, MIN_ROUTE_TRIPS)), list(ROUTE))
+        fact.join(broadcast_if_small(medians), list(ROUTE))
         .withColumn("direction", direction)
         .where(F.isnotnull("direction"))
         .select(*NATURAL_KEY, fare, median.alias("median_fare"), "route_trips", "direction")

@@ -97,7 +97,8 @@ def _parser() -> ArgumentParser:
     own = command(commands.reload, *_WITH_BRONZE)
     own.add_argument("months", nargs="+", **_MONTH)
     own.add_argument("--keep-withdrawn", action="store_true", help="merge by key; delete nothing")
-    own.add_argument("--months-late", type=int, help="also load rows filed up to so much too late")
+    own.add_argument("--late", action="store_true", help="also load rows of earlier months")
+    own.add_argument("--months-late", type=int, help="as --late, but at most so many months back")
 
     own = command(commands.stream, *_WITH_BRONZE)
     own.add_argument("name", **_one_of(["uploads", *commands.TRIP_STREAMS]))

@@ -19,6 +19,7 @@ from flagfall.plans.quality import verdict
 from flagfall.queries import named_queries
 from flagfall.session import size_shuffles
 from flagfall.sources.bronze import Bronze, stored_bytes
+from flagfall.sources.files import total_bytes
 from flagfall.sources.landing import journal_location, list_uploads
 from flagfall.sources.seeds import read_seeds
 from flagfall.sources.warehouse import AUDIT, MARTS, Warehouse
@@ -32,7 +33,10 @@ TRIP_STREAMS = {
         trips.maintain_daily_kpis,
         lambda warehouse: [warehouse.fact(), warehouse.table(MARTS, "agg_daily_kpis")],
     ),
-    "demand": (trips.maintain_hourly_demand, lambda warehouse: [trips.demand_board(warehouse)]),
+    "demand": (
+        trips.maintain_hourly_demand,
+        lambda warehouse: [warehouse.fact(), trips.demand_board(warehouse)],
+    ),
     "quality": (trips.monitor_quality, lambda warehouse: [trips.quality_figures(warehouse)]),
 }
 
@@ -65,6 +69,7 @@ def promote(spark: SparkSession, options: Namespace) -> None:
 def admit(spark: SparkSession, options: Namespace) -> None:
     """Judge upload notifications, and register the months that they announce."""
     warehouse = Warehouse(spark, options.warehouse, options.target)
+    size_shuffles(spark, sum(total_bytes(spark, at) for at in (options.messages, options.objects)))
     objects = spark.read.schema(schemas.ddl(schemas.BUCKET_OBJECTS)).parquet(options.objects)
     messages = read_folder(spark, options.messages, schemas.NOTIFICATIONS)
     decisions, counts = admission.decision_log(warehouse), admission.daily_counts(warehouse)
@@ -127,13 +132,14 @@ def reload(spark: SparkSession, options: Namespace) -> None:
         fact_loads.merge_delivery(warehouse.fact(), raw)
     else:
         fact_loads.restate_months(warehouse.fact(), raw, options.months)
-    if options.months_late:
+    if options.late or options.months_late:
         fact_loads.recover_late_trips(warehouse.fact(), raw, options.months_late)
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
     """Follow a journalled landing folder, or a folder of raw trips, as a stream."""
     warehouse = Warehouse(spark, options.warehouse, options.target)
+    size_shuffles(spark, total_bytes(spark, options.source))
     checkpoint = _checkpoint(warehouse, options.name)
     progress = Progress(checkpoint, options.every, options.state_partitions)
     if options.name == "uploads":
@@ -167,6 +173,7 @@ def sql(spark: SparkSession, options: Namespace) -> None:
 
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a named query over a data folder."""
+    size_shuffles(spark, total_bytes(spark, options.data))
     _deliver(named_queries()[options.name](spark, options.data), options.out)
 
 

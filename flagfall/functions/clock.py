@@ -4,11 +4,15 @@
 which moves times that fall into a daylight-saving gap. Nothing here does.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A day as Spark prints it. Python's dates end with the year 9999, which a wrong clock may pass.
+type Day = str
+
 HOURS_PER_DAY = 24
 SECONDS_PER_HOUR = 3600
 MICROS_PER_SECOND = 1_000_000
@@ -77,3 +81,9 @@ def hour_start(moment: str) -> Column:
     """The start of a timestamp's clock hour."""
     midnight = F.col(moment).cast("date").cast("timestamp_ntz")
     return midnight + F.make_dt_interval(hours=F.hour(moment))
+
+
+def is_on_days(moment: str, days: Iterable[Day]) -> Column:
+    """Whether a date or timestamp falls on one of some days."""
+    listed = ", ".join(f"DATE'{day}'" for day in days)
+    return F.expr(f"date({moment}) IN ({listed})" if listed else "FALSE")

@@ -53,16 +53,13 @@ def rejected_rows(staged: DataFrame) -> DataFrame:
     return staged.where(~is_valid()).withColumn("failed_rules", all_that_hold(rule_failures()))
 
 
-def refile_late_rows(staged: DataFrame, months_late: int) -> DataFrame:
-    """The rows filed up to so many months after their pickup, moved to their own month.
-
-    Rows that lie further back, or ahead of their file, more likely show a wrong clock.
-    """
+def refile_late_rows(staged: DataFrame) -> DataFrame:
+    """The rows filed after the month of their pickup, moved to that month, with `months_late`."""
     own = {"partition_year": F.year("pickup_at"), "partition_month": F.month("pickup_at")}
-    years, months = (F.col(name) - value for name, value in own.items())
-    is_real_month = F.col("partition_month").between(1, 12)
-    is_late = is_real_month & (years * 12 + months).between(1, months_late)
-    return staged.where(is_late).withColumns(own)
+    years, months = (F.col(name).cast("bigint") - value for name, value in own.items())
+    lateness = years * 12 + months
+    is_late = F.col("partition_month").between(1, 12) & (lateness > 0)
+    return staged.where(is_late).withColumns({"months_late": lateness, **own})
 
 
 def deduplicate(valid: DataFrame, tie_break: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from flagfall.functions.clock import month_start
 from flagfall.functions.flags import all_that_hold, first_that_holds
 from flagfall.functions.identity import DETAILS, NATURAL_KEY, SORT_KEY, nulls_last
 from flagfall.operators.cleaning import as_fact, deduplicate, keep_valid, tie_break_columns
+from flagfall.operators.joins import broadcast_if_small
 from flagfall.sources.scratch import materialize
 
 
@@ -65,6 +66,6 @@ def missed_by_mark(new: DataFrame, loaded: DataFrame) -> DataFrame:
     return (
         new.withColumn("mark", months.agg(F.max("last_pickup")).scalar())
         .where(~(pickup > mark).eqNullSafe(True))
-        .join(F.broadcast(months), month == F.col("month"), "left")
+        .join(broadcast_if_small(months), month == F.col("month"), "left")
         .select(*NATURAL_KEY, first_that_holds(reasons, otherwise="late").alias("reason"))
     )

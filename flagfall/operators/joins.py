@@ -20,11 +20,22 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup) if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES else lookup
 
 
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep only the rows with one of some keys if those are few enough to broadcast, else all.
+
+    Ahead of a join with a small batch, this spares a large table the shuffle.
+    """
+    if estimated_bytes(keys) > BROADCAST_LIMIT_BYTES:
+        return rows
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+
+
 def join_spreading_hot_keys(rows: DataFrame, lookup: DataFrame, key: str, count: str) -> DataFrame:
     """Give each row the other columns of its key's one row in `lookup`, but not `count`.
 
     `count` says how many rows have that key. The thousand most frequent keys are broadcast, and
-    their rows take no part in the shuffle, where no key can then have over a thousandth of all rows.
+    their rows take no part in the shuffle, where no key can then have over a thousandth of all
+    rows.
     """
     hot = F.broadcast(lookup.orderBy(F.desc(count), key).limit(_HOT_KEYS).drop(count))
     others = rows.join(hot, key, "left_anti").join(lookup.drop(count), key)

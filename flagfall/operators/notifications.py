@@ -12,10 +12,14 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def _records_as(element_type: str) -> Column:
     """The list of records in a body, or null if the body is not JSON with such a list."""
     # The parser ignores whatever follows the first value. Inside an array it has to read on, and
-    # only a body that is one complete value leaves the array with two elements.
-    wrapped = F.concat(F.lit("["), "body", F.lit(",{}]"))
-    parsed = F.from_json(wrapped, f"array<struct<Records: array<{element_type}>>>", _STRICT_JSON)
-    complete = F.filter(F.array(parsed), lambda values: F.array_size(values) == 2)
+    # only a body that is one complete value is followed by the marker, which no body can forge.
+    marker = F.sha2("body", 256)
+    wrapped = F.concat(F.lit("["), "body", F.lit(',{"end":"'), marker, F.lit('"}]'))
+    layout = f"array<struct<Records: array<{element_type}>, end: string>>"
+    complete = F.filter(
+        F.array(F.from_json(wrapped, layout, _STRICT_JSON)),
+        lambda values: F.get(values, 1)["end"] == marker,
+    )
     return F.get(F.flatten(complete), 0)["Records"]
 
 
@@ -55,25 +59,35 @@ def announced_files(messages: DataFrame) -> DataFrame:
 def admission_decisions(messages: DataFrame, objects: DataFrame) -> DataFrame:
     """Judge every announced file by its name and by its size in the inventory `objects`.
 
-    A redelivered message counts once. Admitted files get their `target_key` in Bronze. Nothing
-    after the join relies on its partitioning, so adaptive execution can split a hot file.
+    A redelivered message counts once.
     """
-    key, outcome = F.col("object_key"), F.col("outcome")
+    return judge_files(announced_files(messages).distinct(), objects)
+
+
+def inventory_path() -> Column:
+    """The `object_path` under which an announced file is looked up."""
+    key = F.col("object_key")
     # Records without a path to look up would all meet in one task; their id spreads them out and,
     # having no slash, matches no object.
-    lookup_path = F.coalesce(
+    return F.coalesce(
         F.when(keys.is_monthly_file(key), F.concat("bucket_name", F.lit("/"), key)),
         F.col("message_id").cast("string"),
-    )
+    ).alias("object_path")
+
+
+def judge_files(announced: DataFrame, objects: DataFrame) -> DataFrame:
+    """Give announced files their size and `outcome`, and admitted ones a `target_key` in Bronze.
+
+    Nothing after the join relies on its partitioning, so adaptive execution can split a hot file.
+    """
+    key, outcome = F.col("object_key"), F.col("outcome")
     landed = objects.where(F.col("object_path").contains(f"/{keys.LANDING_PREFIX}"))
     verdict = F.when(F.col("record_no") == 0, keys.BAD_MESSAGE).otherwise(
         keys.admission_outcome(key, F.col("size_bytes"))
     )
     target = F.concat(keys.bronze_folder(key), F.substring_index(key, "/", -1))
     return (
-        announced_files(messages)
-        .distinct()
-        .withColumn("object_path", lookup_path)
+        announced.select("*", inventory_path())
         .join(landed.select("object_path", "size_bytes"), "object_path", "left")
         .withColumn("outcome", verdict)
         .withColumn("target_key", F.when(outcome == keys.ADMITTED, target))

@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame
 
+from flagfall.operators.joins import narrowed_to
 from flagfall.operators.notifications import (
-    admission_decisions,
+    announced_files,
     announced_partitions,
     daily_outcomes,
+    inventory_path,
+    judge_files,
 )
 from flagfall.plans.refresh import refresh_days
-from flagfall.sources.scratch import materialize
+from flagfall.session import cached
 from flagfall.sources.tables import Table
-from flagfall.sources.upserts import absent_from, insert_absent
+from flagfall.sources.upserts import insert_absent
 from flagfall.sources.warehouse import AUDIT, Warehouse
 
 
@@ -32,12 +35,18 @@ def partition_catalog(warehouse: Warehouse) -> Table:
 def record_admissions(messages: DataFrame, objects: DataFrame, log: Table, counts: Table) -> None:
     """Judge the messages that the log does not know, and recount the days of all `messages`.
 
-    Copies of a message share their time of sending, which limits the months to look in. Days are
-    recounted even if all their messages are known, in case the last call stopped before that.
+    Copies of a message collapse first. They share their time of sending, which limits the days to
+    look in, and a small batch shuffles neither the log nor the inventory. Days are recounted even
+    if all their messages are known, in case the last call stopped before that.
     """
-    unseen = absent_from(log, messages, ["message_id"])
-    log.append(log.rebalanced(admission_decisions(unseen, objects)))
-    days = materialize(messages.selectExpr("date(sent_at) AS sent_date").distinct(), "days")
+    with cached(announced_files(messages).distinct()) as announced:
+        days = log.days_of(announced)
+        inventory = narrowed_to(objects, announced.select(inventory_path()))
+        unseen = announced
+        if log.exists():
+            known = narrowed_to(log.read_days(days), announced.select("message_id"))
+            unseen = announced.join(known, "message_id", "left_anti")
+        log.append(judge_files(unseen, inventory))
     refresh_days(counts, log, days, daily_outcomes)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flagfall.concurrency import JobPool
 from flagfall.functions.clock import month_number
-from flagfall.functions.object_keys import file_period
+from flagfall.functions.object_keys import ADMITTED, UNREADABLE, file_period
 from flagfall.functions.periods import (
     Period,
     filed_under,
@@ -25,7 +25,7 @@ from flagfall.plans.ingest import UPLOAD_ORDER, admissible
 from flagfall.schemas import PARTITION
 from flagfall.session import local_rows
 from flagfall.sources.bronze import Bronze
-from flagfall.sources.landing import read_upload
+from flagfall.sources.landing import Content, read_upload
 from flagfall.sources.tables import Draft, Table
 from flagfall.sources.upserts import absent_from
 
@@ -46,6 +46,7 @@ _UPLOAD_LOG = {
     "clean_trips": "bigint",
     "inserted": "bigint",
     **_FACT_STATE,
+    "outcome": "string",
 }
 
 
@@ -106,35 +107,37 @@ def load_upload_by_upload(uploads: DataFrame, bronze: Bronze, fact: Table, log:
     """Promote each new admitted upload in turn, load the fact behind its mark, and return the log.
 
     This is how the feed runs day to day, and the log shows what that costs: a repeated upload, or
-    a month that arrives after a later one, has `clean_trips` but none `inserted`.
+    a month that arrives after a later one, has `clean_trips` but none `inserted`. An upload that
+    turns out to be damaged changes nothing, and is logged with that `outcome`.
     """
     spark, columns = bronze.spark, bronze.columns()
     pending = absent_from(log, admissible(uploads), ["upload_id"])
     pending = pending.withColumns(file_period(F.col("object_key"))).collect()
     pending.sort(key=lambda upload: [upload[name] for name in UPLOAD_ORDER])
 
-    def prepare(upload: Row) -> tuple[int, Period, DataFrame, _Extent] | None:
-        if (rows := read_upload(spark, upload["path"], columns)) is None:
-            return None
-        period = (upload["year"], upload["month"])
-        raw = filed_under(rows, period)
-        trips = deduplicate(keep_valid(stage_trips(raw)), tie_break=())
-        return upload["upload_id"], period, raw, _extent(trips)
+    def prepare(upload: Row) -> tuple[int, Period, Content | None, _Extent]:
+        period, clean = (upload["year"], upload["month"]), _Extent()
+        content = read_upload(spark, upload["path"], columns)
+        if content and content.row_count:
+            valid = keep_valid(stage_trips(filed_under(content.rows, period)))
+            clean = _extent(deduplicate(valid, tie_break=()))
+        return upload["upload_id"], period, content, clean
 
     entry, held = _last_entry(log), _extent(fact.read()) if fact.exists() else _Extent()
-    with JobPool(spark, STEPS_AHEAD) as pool, JobPool(spark, 1) as promoter:
-        for upload_id, period, raw, clean in filter(None, pool.map_ahead(prepare, pending)):
-            if clean.trips or not raw.isEmpty():
-                promotion = promoter.submit(bronze.promote, raw)
-            else:
-                promotion = promoter.submit(bronze.promote_empty_month, period)
+    with JobPool(spark, STEPS_AHEAD) as pool:
+        for upload_id, period, content, clean in pool.map_ahead(prepare, pending):
+            if content and content.row_count:
+                bronze.promote(filed_under(content.rows, period))
+            elif content:
+                bronze.promote_empty_month(period)
             if clean.trips and (held.latest is None or clean.latest > held.latest):
+                raw = bronze.read().where(in_periods([period]))
                 merge = merge_delivery(fact, after_mark(raw, held.latest) if fact.exists() else raw)
                 # The next mark lies in what was just stored, so the rest is not read again.
-                held += _extent(fact.read_draft(merge.incoming))
-            promotion.result()
+                held += _extent(fact.read_draft(merge.written))
             entry = {
                 "upload_id": upload_id,
+                "outcome": ADMITTED if content else UNREADABLE,
                 "load_no": entry["load_no"] + 1,
                 "clean_trips": clean.trips,
                 # Measured against the log, this is right even if the load ran before a stop.

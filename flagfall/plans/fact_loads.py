@@ -7,32 +7,23 @@ reads and writes only those that its rows cover.
 
 from collections.abc import Collection
 from datetime import datetime
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flagfall.concurrency import concurrently
 from flagfall.functions.clock import wall_clock
-from flagfall.functions.periods import (
-    Period,
-    from_period,
-    in_periods,
-    period_number,
-    period_of,
-    periods_in,
-)
-from flagfall.operators.cleaning import refile_late_rows, tie_break_columns, trip_fact
+from flagfall.functions.identity import TRIP_KEY
+from flagfall.functions.periods import Period, from_period, in_periods, period_number, period_of
+from flagfall.operators.cleaning import keep_valid, refile_late_rows, tie_break_columns, trip_fact
 from flagfall.operators.staging import stage_trips
-from flagfall.sources.bronze import stored_bytes
 from flagfall.sources.scratch import materialize
 from flagfall.sources.tables import Table
 from flagfall.sources.upserts import Merge, insert_absent, upsert
 
 KEY = ("trip_key",)
 
-# How much of Bronze one shuffle takes, unless a single month is larger.
-PASS_BYTES = 4 << 30
+# A trip that is filed more months late than this more likely shows a wrong clock.
+PLAUSIBLE_MONTHS_LATE = 12
 
 
 def high_water_mark(fact: Table) -> datetime | None:
@@ -49,23 +40,9 @@ def after_mark(raw: DataFrame, mark: datetime | None) -> DataFrame:
     return raw.where(from_period(period_of(mark))).where(is_later)
 
 
-def fact_in_passes(raw: DataFrame, pass_bytes: int = PASS_BYTES) -> list[DataFrame]:
-    """The fact of some raw rows, in parts of whole months.
-
-    Trips are written straight from the shuffle that de-duplicates them, where each task holds some
-    of every month. Taking a large input a few months at a time keeps the files large without a
-    second shuffle.
-    """
-    parts = [raw]
-    if (size := stored_bytes(raw)) > pass_bytes and (periods := periods_in(raw)):
-        months_per_pass = max(1, len(periods) * pass_bytes // size)
-        parts = [raw.where(in_periods(group)) for group in batched(periods, months_per_pass)]
-    return [trip_fact(stage_trips(part)) for part in parts]
-
-
 def rebuild(fact: Table, raw: DataFrame) -> None:
     """Build the fact from scratch."""
-    fact.replace(*fact_in_passes(raw))
+    fact.replace(trip_fact(stage_trips(raw)))
 
 
 def load_incrementally(fact: Table, raw: DataFrame) -> None:
@@ -93,15 +70,25 @@ def merge_best_copies(fact: Table, raw: DataFrame) -> Merge:
 
 def restate_months(fact: Table, raw: DataFrame, periods: Collection[Period]) -> None:
     """Replace the trips of some partitions by those in `raw`, even if none remains."""
-    drafts = concurrently(fact.spark, fact.draft, fact_in_passes(raw.where(in_periods(periods))))
+    draft = fact.draft(trip_fact(stage_trips(raw.where(in_periods(periods)))))
     state = fact.state()
-    fact.commit(*drafts, dropping=state.folders_in(set(map(period_number, periods))), onto=state)
+    fact.commit(draft, dropping=state.folders_in(set(map(period_number, periods))), onto=state)
 
 
-def recover_late_trips(fact: Table, raw: DataFrame, months_late: int) -> DataFrame:
+def recover_late_trips(fact: Table, raw: DataFrame, months_late: int | None = None) -> DataFrame:
     """Insert the sound trips that came in a later month's file, and return those that were new.
 
-    A trip that its own month delivered keeps the values that it has there.
+    Each comes back with the `months_late` of its first copy, and with whether that makes it a
+    `suspected_wrong_clock`. None is too late unless the argument says so. A trip that its own month
+    delivered keeps the values that it has there.
     """
-    late = materialize(trip_fact(refile_late_rows(stage_trips(raw), months_late)), "late-trips")
-    return insert_absent(fact, late, KEY)
+    refiled = refile_late_rows(stage_trips(raw))
+    if months_late is not None:
+        refiled = refiled.where(F.col("months_late") <= months_late)
+    late = materialize(keep_valid(refiled), "late-rows")
+    added = insert_absent(fact, trip_fact(late.drop("months_late")), KEY)
+    lateness = late.groupBy(F.expr(f"{TRIP_KEY} AS trip_key")).agg(
+        F.min("months_late").alias("months_late"),
+        (F.min("months_late") > PLAUSIBLE_MONTHS_LATE).alias("suspected_wrong_clock"),
+    )
+    return added.join(lateness, list(KEY))

@@ -1,6 +1,6 @@
 """Promote uploads from the landing folder to Bronze, and log what became of each."""
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping
 from functools import reduce
 from itertools import batched
 
@@ -14,7 +14,7 @@ from flagfall.operators.profiling import partition_summary
 from flagfall.schemas import PARTITION
 from flagfall.session import local_rows
 from flagfall.sources.bronze import Bronze
-from flagfall.sources.landing import list_uploads, read_upload
+from flagfall.sources.landing import Content, list_uploads, read_upload
 from flagfall.sources.tables import Table
 from flagfall.sources.upserts import absent_from
 from flagfall.sources.warehouse import AUDIT, Warehouse
@@ -44,7 +44,8 @@ def ingest(uploads: DataFrame, bronze: Bronze, log: Table) -> DataFrame:
     """
     logged, pending = log.state(), absent_from(log, uploads, ["upload_id"])
     contents = _open_admissible(pending, bronze)
-    draft = log.draft(_log_entries(pending, _row_counts(contents), log))
+    row_counts = {upload_id: content.row_count for upload_id, content in contents.items()}
+    draft = log.draft(_log_entries(pending, row_counts, log))
     entries = log.read_draft(draft)
     if contents:
         _promote(entries.where("promoted"), contents, bronze)
@@ -70,38 +71,25 @@ def ingested_months(bronze: Bronze, log: Table) -> DataFrame:
     )
 
 
-def _open_admissible(pending: DataFrame, bronze: Bronze) -> dict[int, DataFrame]:
-    """The rows of each admissible upload that is readable, by id."""
+def _open_admissible(pending: DataFrame, bronze: Bronze) -> dict[int, Content]:
+    """The rows of each admissible upload that is readable throughout, by id."""
     spark, columns = bronze.spark, bronze.columns()
     paths = dict(admissible(pending).select("upload_id", "path").collect())
     opened = concurrently(spark, lambda path: read_upload(spark, path, columns), paths.values())
     return {key: rows for key, rows in zip(paths, opened, strict=True) if rows is not None}
 
 
-def _in_jobs(files: Iterable[DataFrame]) -> Iterator[DataFrame]:
-    """The rows of all files, a job's worth at a time."""
-    return (reduce(DataFrame.union, group) for group in batched(files, _FILES_PER_JOB))
-
-
-def _row_counts(contents: Mapping[int, DataFrame]) -> dict[int, int]:
-    """The size of each upload, for which only footers are read."""
-    counts = dict.fromkeys(contents, 0)
-    for ids in _in_jobs(rows.selectExpr(f"{key}L AS id") for key, rows in contents.items()):
-        counts.update(ids.groupBy("id").count().collect())
-    return counts
-
-
-def _promote(winners: DataFrame, contents: Mapping[int, DataFrame], bronze: Bronze) -> None:
+def _promote(winners: DataFrame, contents: Mapping[int, Content], bronze: Bronze) -> None:
     """Make the uploads of some log entries, one per month, the content of their months."""
     editions = []
     for winner in winners.collect():
         period = (winner["year"], winner["month"])
         if winner["row_count"]:
-            editions.append(filed_under(contents[winner["upload_id"]], period))
+            editions.append(filed_under(contents[winner["upload_id"]].rows, period))
         else:
             bronze.promote_empty_month(period)
-    for delivery in _in_jobs(editions):
-        bronze.promote(delivery)
+    for delivery in batched(editions, _FILES_PER_JOB):
+        bronze.promote(reduce(DataFrame.union, delivery))
 
 
 def _log_entries(pending: DataFrame, row_counts: Mapping[int, int], log: Table) -> DataFrame:

@@ -1,46 +1,35 @@
 """Keep smaller stored tables current without rebuilding them."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flagfall.concurrency import concurrently
+from flagfall.functions.clock import Day, is_on_days
 from flagfall.operators.dimensions import all_dimensions
-from flagfall.operators.joins import broadcast_if_small
-from flagfall.operators.marts import daily_kpis
 from flagfall.plans.quality import check_model
-from flagfall.sources.scratch import materialize
 from flagfall.sources.tables import Table
-from flagfall.sources.upserts import Merge
 from flagfall.sources.warehouse import MARTS, Warehouse
 
 
 def refresh_days(
-    summary: Table, table: Table, days: DataFrame, summarise: Callable[[DataFrame], DataFrame]
+    summary: Table,
+    table: Table,
+    days: Collection[Day],
+    summarise: Callable[[DataFrame], DataFrame],
 ) -> None:
     """Recompute some days of a daily `summary` from all that `table` holds for them.
 
-    `days` has one column, named like the summary's date. Other days keep their rows, and the
-    table's other months are not read. A summary that does not exist yet is built whole.
+    The summary's first column is its date. Other days keep their rows, and the table's other months
+    are not read. A summary that does not exist yet is built whole.
     """
     if not summary.exists():
         summary.replace(summarise(table.read()))
         return
-    [day] = days.columns
-    days = broadcast_if_small(days)
-    held = table.read_alongside(days.toDF(table.month_of))
-    touched = held.join(days, F.col(table.month_of).cast("date") == F.col(day), "left_semi")
-    others = summary.read().join(days, day, "left_anti")
-    summary.replace(summary.rebalanced(summarise(touched).unionByName(others)))
-
-
-def refresh_daily_kpis(mart: Table, fact: Table, merge: Merge) -> DataFrame:
-    """Recompute the days on which a merge into the fact brought a trip, and return those days."""
-    trips = fact.read_draft(merge.incoming)
-    days = materialize(trips.select(F.col("pickup_date").alias("trip_date")).distinct(), "days")
-    refresh_days(mart, fact, days, daily_kpis)
-    return days
+    held = summary.read()
+    others = held.where(~is_on_days(held.columns[0], days))
+    summary.replace(summarise(table.read_days(days)).unionByName(others).hint("rebalance"))
 
 
 def publish_aggregate(

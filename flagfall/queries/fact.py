@@ -59,7 +59,7 @@ def fct_trips_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     fact = stored_fact(new_warehouse(spark), data_dir)
     merge = fact_loads.merge_delivery(fact, delivery(spark, data_dir))
     # A key determines its month, so only the merged months can have gained a duplicate.
-    merged = fact.read(merge.incoming.months())
+    merged = fact.read(fact.span(merge.days).months)
     check_model("fct_trips", {"fct_trips": merged}, only=["unique"]).require_sound()
     return with_merge_actions(fact, merge)
 
@@ -75,14 +75,15 @@ def fct_trips_restate_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact.read()
 
 
-def fct_trips_late_recovery(spark: SparkSession, data_dir: str, months_late: int = 3) -> DataFrame:
+def fct_trips_late_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to the stored fact the sound trips that came in a later month's file, and list them.
 
-    Cleaning drops such rows along with those from wrong clocks. Here they count for their own
-    month if they are at most `months_late` behind, unless that month delivered the trip too.
+    Cleaning drops such rows. Here they count for their own month however late they are, unless
+    that month delivered the trip too. Each has its `months_late`, and those over a year late are
+    marked as a `suspected_wrong_clock`.
     """
     fact = stored_fact(new_warehouse(spark), data_dir)
-    return fact_loads.recover_late_trips(fact, raw_trips(spark, data_dir), months_late)
+    return fact_loads.recover_late_trips(fact, raw_trips(spark, data_dir))
 
 
 def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,17 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from flagfall.functions.clock import is_on_days
 from flagfall.operators import dimensions, marts
 from flagfall.plans.fact_loads import merge_delivery
 from flagfall.plans.models import publish_staged_zones
 from flagfall.plans.quality import check_model
-from flagfall.plans.refresh import publish_aggregate, refresh_daily_kpis
+from flagfall.plans.refresh import publish_aggregate, refresh_days
 from flagfall.queries.inputs import delivery, new_warehouse, stored_fact, trips, zones
 from flagfall.sources.dataset import read_lookups, read_source
+from flagfall.sources.exports import export
+from flagfall.sources.scratch import scratch_folder
 from flagfall.sources.warehouse import MARTS
 
 
@@ -78,20 +80,20 @@ def daily_kpis_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     mart.replace(marts.daily_kpis(fact.read()))
 
     merge = merge_delivery(fact, delivery(spark, data_dir))
-    touched = refresh_daily_kpis(mart, fact, merge).withColumn("refreshed", F.lit(True))
+    refresh_days(mart, fact, merge.days, marts.daily_kpis)
     days = mart.read()
     stored = {"agg_daily_kpis": days, "fct_trips": fact.read()}
     check_model("agg_daily_kpis", stored).require_sound()
-    return days.join(touched, "trip_date", "left").fillna({"refreshed": False})
+    return days.withColumn("refreshed", is_on_days("trip_date", merge.days))
 
 
-def trip_star_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_star_export(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Export the trips with the labels of all their dimensions, for tools that cannot join.
 
-    One wide row per trip, replacing any earlier export. A code or date that its dimension lacks
-    gives null labels and never costs the trip.
+    One wide row per trip, as plain Parquet that replaces any earlier export in `folder`, or in a
+    new folder. A code or date that its dimension lacks gives null labels and never costs the trip.
     """
     labels = dimensions.all_dimensions(spark, read_lookups(spark, data_dir))
     fact = trips(spark, data_dir, "payment_type_id", "rate_code_id", *dimensions.EXPORTED_MEASURES)
     wide = dimensions.labelled_trips(fact, labels)
-    return new_warehouse(spark).store(MARTS, "trip_star_export", wide)
+    return export(wide, folder or scratch_folder(spark, "trip-star-export"))

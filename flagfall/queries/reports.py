@@ -5,9 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from flagfall.analytics import geography, hours, rate_policy, revenue, routes, trends
+from flagfall.functions.identity import NATURAL_KEY
 from flagfall.operators.dimensions import calendar
 from flagfall.queries.inputs import new_warehouse, staged_trips, trips, trips_split_at, zones
 from flagfall.sources.dataset import read_source
+from flagfall.sources.scratch import materialize
 from flagfall.sources.warehouse import ANALYTICS
 
 
@@ -159,4 +161,5 @@ def route_fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     A fare is `high` above twice the route's median and `low` below half of it. Routes with fewer
     than five trips are not judged.
     """
-    return routes.fare_outliers(trips(spark, data_dir, "fare_amount"))
+    fares = trips(spark, data_dir, "fare_amount").select(*NATURAL_KEY, "fare_amount")
+    return routes.fare_outliers(materialize(fares, "trip-fares"))

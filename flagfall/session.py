@@ -15,10 +15,6 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The demand board remembers a month of trips, which need not fit on the executors' heaps.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 _INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"

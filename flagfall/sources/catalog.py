@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Mapping, Sequence
-from uuid import uuid4
+from hashlib import blake2b
 
 from pyspark.sql import SparkSession
 
@@ -33,9 +33,25 @@ def declare_table(
         raise ValueError(f"{name} is already declared at {declared_at}")
 
 
+def declare_files(
+    spark: SparkSession,
+    view: str,
+    location: str,
+    columns: Mapping[str, str],
+    partitioned_by: Mapping[str, str],
+) -> str:
+    """Declare the table behind a view, and return its name, which changes with its definition."""
+    definition = json.dumps([location, columns, partitioned_by]).encode()
+    name = f"{view}__files_{blake2b(definition, digest_size=6).hexdigest()}"
+    _create_table(spark, name, location, columns, partitioned_by)
+    return name
+
+
 def define_view(spark: SparkSession, name: str, query: str) -> None:
-    """Create a view, or replace the one of that name."""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    """Create a view, or change the one of that name without its being absent for a moment."""
+    # CREATE OR REPLACE would drop the view first.
+    verb = "ALTER" if spark.catalog.tableExists(name) else "CREATE"
+    spark.sql(f"{verb} VIEW {name} AS {query}")
 
 
 def add_partitions(
@@ -47,30 +63,6 @@ def add_partitions(
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
 
 
-def repoint_table(
-    spark: SparkSession,
-    name: str,
-    location: str,
-    columns: Mapping[str, str],
-    partitioned_by: Mapping[str, str],
-    partitions: Sequence[Mapping[str, str | int]],
-) -> None:
-    """Make a name stand for other folders, such that nobody sees it half registered.
-
-    Dropping an external table leaves its files alone.
-    """
-    is_taken = spark.catalog.tableExists(name)
-    if not is_taken and not partitions:
-        _create_table(spark, name, location, columns, partitioned_by)
-        return
-    draft = f"{name}__draft_{uuid4().hex[:8]}"
-    _create_table(spark, draft, location, columns, partitioned_by)
-    add_partitions(spark, draft, partitions)
-    if is_taken:
-        spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
-
-
 def _create_table(
     spark: SparkSession,
     name: str,

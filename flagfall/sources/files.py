@@ -1,6 +1,7 @@
 """File metadata through Hadoop, so that every location Spark can read works. Nothing is deleted."""
 
 import json
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import closing
 from typing import NamedTuple
@@ -34,6 +35,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def total_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files below a folder; 0 if there is neither."""
+    system, path = _locate(spark, location)
+    return system.getContentSummary(path).getLength() if system.exists(path) else 0
+
+
 def make_folder(spark: SparkSession, location: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, path = _locate(spark, location)
@@ -80,18 +87,31 @@ def publish(spark: SparkSession, draft: str, location: str) -> None:
 
 
 def read_latest(spark: SparkSession, folder: str) -> tuple[int, dict]:
-    """The number and content of the latest version of a small document; 0 if there is none."""
-    system, pattern = _locate(spark, f"{folder}/[0-9]*.json")
-    versions = system.globStatus(pattern)
-    if not versions:
+    """The number and content of the latest version of a small document; 0 if there is none.
+
+    Versions have no gaps, so a binary search finds the last without listing them all.
+    """
+    system, parent = _locate(spark, folder)
+
+    def is_missing(version: int) -> bool:
+        return not system.exists(parent.suffix(_version_file(version)))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    if beyond == 1:
         return 0, {}
-    path = versions[len(versions) - 1].getPath()
-    with closing(system.open(path)) as stream:
-        return int(path.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
+    latest = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+    with closing(system.open(parent.suffix(_version_file(latest)))) as stream:
+        return latest, json.loads(stream.readAllBytes())
 
 
 def write_version(spark: SparkSession, folder: str, version: int, content: dict) -> None:
     """Add a version of a small document, which appears whole or not at all."""
     draft = f"{folder}/draft-{uuid4().hex}"
     write_bytes(spark, draft, json.dumps(content).encode())
-    publish(spark, draft, f"{folder}/{version:012d}.json")
+    publish(spark, draft, folder + _version_file(version))
+
+
+def _version_file(version: int) -> str:
+    return f"/{version:012d}.json"

@@ -8,6 +8,7 @@ import hashlib
 import logging
 from collections.abc import Mapping
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
@@ -22,6 +23,18 @@ from flagfall.sources import files
 log = logging.getLogger(__name__)
 
 _EPOCH = datetime(1970, 1, 1)
+# The Java packages that turn the bytes of a Parquet file into rows.
+_DECODERS = (
+    "org.apache.parquet.",
+    "shaded.parquet.",
+    "org.apache.spark.sql.execution.datasources.parquet.",
+    "org.apache.spark.sql.execution.vectorized.",
+    "org.apache.hadoop.io.compress.",
+    "org.xerial.snappy.",
+    "com.github.luben.zstd.",
+    "io.airlift.compress.",
+    "net.jpountz.",
+)
 
 
 def journal_location(landing: str) -> str:
@@ -51,13 +64,24 @@ def _as_upload(file: files.FileInfo) -> dict[str, object]:
     }
 
 
-def read_upload(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame | None:
-    """An upload's rows in the declared `columns`, or None if it is gone or is no usable Parquet.
+class Content(NamedTuple):
+    """An upload's rows, all of which are known to decode."""
 
-    Trouble with the storage itself is raised, so that the next run tries the upload again.
+    rows: DataFrame
+    row_count: int
+
+
+def read_upload(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Content | None:
+    """An upload's rows in the declared `columns`, or None if it is gone or damaged anywhere.
+
+    Every page is decoded, because a sound footer says nothing about them. Trouble with the storage
+    or the cluster is raised, so that the next run tries the upload again.
     """
     try:
-        return conform(spark.read.parquet(path), columns)
+        reader = spark.read.option("parquet.page.verify-checksum.enabled", True)
+        rows = conform(reader.parquet(path), columns)
+        [(row_count, _)] = rows.selectExpr("count(*)", "max(hash(*))").collect()
+        return Content(rows, row_count)
     except AnalysisException as error:
         log.warning("cannot use %s: %s", path, error.getCondition())
     except Py4JJavaError as error:
@@ -68,10 +92,14 @@ def read_upload(spark: SparkSession, path: str, columns: Mapping[str, str]) -> D
 
 
 def _is_about_content(error: Py4JJavaError) -> bool:
-    """Whether a failure began in the Parquet decoder, and not in the file system or in Spark."""
+    """Whether a failure began in a decoder, and not in the file system, the JVM or the cluster."""
     cause = error.java_exception
     while cause.getCause() is not None:
         cause = cause.getCause()
+    kind = cause.getClass().getName()
+    if kind == "java.lang.OutOfMemoryError":
+        return False
     classes = (frame.getClassName() for frame in cause.getStackTrace())
-    origin = next((name for name in classes if not name.startswith(("java.", "jdk."))), "")
-    return origin.startswith(("org.apache.parquet.", "shaded.parquet."))
+    # The JVM leaves out the trace of an exception that compiled code throws again and again.
+    origin = next((name for name in classes if not name.startswith(("java.", "jdk."))), kind)
+    return origin.startswith(_DECODERS) or origin.endswith("IndexOutOfBoundsException")

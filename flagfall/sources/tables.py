@@ -6,6 +6,7 @@ and then one small file names the folders that make up the table:
     <location>/load_id=<id>/[year_month=YYYYMM/]part-*.parquet
     <location>/_commits/<version>.json
 
+A file whose rows were written again is named there too, as retired, until its whole folder goes.
 A job that stops before that file exists has changed nothing, and a DataFrame that was read earlier
 stays valid. A table takes one writer at a time; a write whose version is already taken is refused.
 Spark reads and writes all the data. Nothing is ever deleted here: see `Table.unused_folders`.
@@ -13,20 +14,24 @@ Spark reads and writes all the data. Nothing is ever deleted here: see `Table.un
 
 from collections import Counter
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
+from posixpath import dirname
 from secrets import randbits
-from typing import Any, NamedTuple
+from typing import Any, NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flagfall.concurrency import concurrently
-from flagfall.functions.clock import month_number
-from flagfall.schemas import ddl
+from flagfall.functions.clock import Day, is_on_days, month_number
+from flagfall.schemas import ddl, quoted, sql_text
 from flagfall.session import local_rows
 from flagfall.sources import catalog, files
 
 FOLDER_COLUMNS = {"load_id": "bigint", "year_month": "int"}
+FILE = "stored_file"
+
+# The most rows that replacing one of them can cause to be written again.
+_ROWS_PER_FILE = 2_000_000
 
 
 class Folder(NamedTuple):
@@ -49,6 +54,7 @@ class Draft:
 
     columns: dict[str, str]
     folders: list[Folder]
+    retired: list[str] = field(default_factory=list)
 
     def months(self) -> set[int | None]:
         """The months that hold its rows."""
@@ -58,6 +64,10 @@ class Draft:
         """Its folders of some months."""
         return [folder for folder in self.folders if folder.year_month in months]
 
+    def within(self, months: Collection[int] | None) -> Self:
+        """Its part that lies in some months; all of it for None."""
+        return self if months is None else replace(self, folders=self.folders_in(months))
+
 
 @dataclass(frozen=True)
 class Commit(Draft):
@@ -73,77 +83,115 @@ class Span(NamedTuple):
     months: list[int] | None = None
     days: str = "TRUE"
 
+    @classmethod
+    def of_days(cls, column: str, days: Iterable[Day]) -> Self:
+        """From the first to the last of some days in each month."""
+        months: dict[int, list[Day]] = {}
+        for day in days:
+            year, month, _ = day.rsplit("-", 2)
+            months.setdefault(int(year) * 100 + int(month), []).append(day)
+        ranges = (
+            f"date({column}) >= DATE'{min(own)}' AND date({column}) <= DATE'{max(own)}'"
+            for own in months.values()
+        )
+        return cls(sorted(months), " OR ".join(ranges) or "FALSE")
+
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table, split by the month of column `month_of` and known to SQL as `name`."""
+    """A stored table, split by the month of column `month_of` and known to SQL as `name`.
+
+    Such a table's files are clustered by that column, or by `order` if that refines it.
+    """
 
     spark: SparkSession
     location: str
     month_of: str | None = None
     name: str | None = None
+    order: Sequence[str] = ()
 
     def state(self) -> Commit:
         """The latest commit; version 0 if nothing was ever written."""
-        version, stored = files.read_latest(self.spark, f"{self.location}/_commits")
+        _, stored = files.read_latest(self.spark, f"{self.location}/_commits")
         folders = [Folder(*folder) for folder in stored.get("folders", ())]
-        return Commit(stored.get("columns", {}), folders, version, stored.get("month_of"))
+        return Commit(**{"columns": {}, **stored, "folders": folders})
 
     def exists(self) -> bool:
         """Whether the table was ever written, even without rows."""
         return self.state().version > 0
 
-    def span_of(self, rows: DataFrame) -> Span:
-        """From the first to the last day of `rows` in each month; all of a table without months."""
+    def days_of(self, rows: DataFrame) -> list[Day]:
+        """The days on which some rows fall, if the table is split by month."""
         if self.month_of is None:
-            return Span()
-        day = f"date({self.month_of})"
-        ends = (F.expr(f"string({end}({day}))") for end in ("min", "max"))
-        found = rows.groupBy(month_number(self.month_of)).agg(*ends).collect()
-        days = (f"{day} >= DATE'{first}' AND {day} <= DATE'{last}'" for _, first, last in found)
-        return Span([month for month, _, _ in found], " OR ".join(days) or "FALSE")
+            return []
+        days = rows.select(F.to_date(self.month_of).alias("day")).distinct()
+        return sorted(day for (day,) in days.selectExpr("string(day)").collect())
+
+    def span(self, days: Iterable[Day]) -> Span:
+        """Where the rows of some days lie; anywhere in a table without months."""
+        return Span.of_days(self.month_of, days) if self.month_of else Span()
 
     def read(self, months: Collection[int] | None = None) -> DataFrame:
         """The table's rows. With `months`, no other month is even listed."""
         state = self.state()
         if not state.version:
             raise FileNotFoundError(f"no table is stored at {self.location}")
-        folders = state.folders if months is None else state.folders_in(months)
-        return self.read_folders(folders, state.columns)
+        return self.read_draft(state.within(months))
+
+    def read_days(self, days: Collection[Day]) -> DataFrame:
+        """The stored rows of exactly these days."""
+        span = self.span(days)
+        return self.read(span.months).where(span.days).where(is_on_days(self.month_of, days))
 
     def read_alongside(self, rows: DataFrame) -> DataFrame:
         """The stored rows within the span of `rows`. Parquet statistics skip the other days."""
-        span = self.span_of(rows)
+        span = self.span(self.days_of(rows))
         return self.read(span.months).where(span.days)
 
-    def read_draft(self, draft: Draft) -> DataFrame:
-        """The rows of a draft, as they were written."""
-        return self.read_folders(draft.folders, draft.columns)
-
-    def read_folders(self, folders: Iterable[Folder], columns: Mapping[str, str]) -> DataFrame:
-        """Some columns of some folders, committed or not. They may include `FOLDER_COLUMNS`."""
-        paths = [f"{self.location}/{folder}" for folder in folders]
-        if not paths:
-            return local_rows(self.spark, [], columns)
+    def read_draft(self, draft: Draft, with_file: bool = False) -> DataFrame:
+        """The rows of a draft or a commit, and if wanted the `FILE` that holds each."""
+        if not draft.folders:
+            added = {FILE: "string"} if with_file else {}
+            return local_rows(self.spark, [], draft.columns | added)
+        rows = self.read_paths(draft.folders, draft.columns)
+        if draft.retired:
+            rows = rows.where(self._is_live(draft))
+        return rows.selectExpr("*", f"{self._file()} AS {FILE}") if with_file else rows
+
+    def read_paths(self, paths: Iterable[Folder | str], columns: Mapping[str, str]) -> DataFrame:
+        """All rows of some of the table's folders or files."""
         reader = self.spark.read.schema(ddl(columns))
-        if FOLDER_COLUMNS.keys() <= columns.keys():
-            reader = reader.option("basePath", self.location)
-        return reader.parquet(*paths)
+        return reader.parquet(*(f"{self.location}/{path}" for path in paths))
 
     def draft(self, rows: DataFrame) -> Draft:
-        """Write rows as they are partitioned: each task makes one file per month that it holds."""
+        """Write rows to a new folder.
+
+        In a table with months, each task takes one stretch of time. So there are about as many
+        files as tasks and months together, and a filter on days skips most of them.
+        """
         load, columns = Folder(randbits(63)), dict(rows.dtypes)
         if self.month_of is None:
             rows.write.parquet(f"{self.location}/{load}")
             return Draft(columns, [load])
-        by_month = rows.withColumn("year_month", month_number(self.month_of))
-        by_month.write.partitionBy("year_month").parquet(f"{self.location}/{load}")
+        order = self.order or [self.month_of]
+        (
+            rows.repartitionByRange(*order)
+            .withColumn("year_month", month_number(self.month_of))
+            .sortWithinPartitions("year_month", *order)
+            .write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+            .partitionBy("year_month")
+            .parquet(f"{self.location}/{load}")
+        )
         return Draft(columns, self._month_folders(load))
 
     def commit(
-        self, *drafts: Draft, dropping: Collection[Folder] = (), onto: Commit | None = None
+        self,
+        *drafts: Draft,
+        dropping: Collection[Folder] = (),
+        retiring: Collection[str] = (),
+        onto: Commit | None = None,
     ) -> None:
-        """Add drafts and drop folders in one step.
+        """Add drafts, drop folders and retire single files in one step.
 
         Columns that the table lacks are appended to its schema, and read as null in older rows. A
         change that was worked out from the table's content names that commit in `onto`, and fails
@@ -152,12 +200,15 @@ class Table:
         state = onto or self.state()
         if state.version and state.month_of != self.month_of:
             raise ValueError(f"{self.location} is split by {state.month_of}, not {self.month_of}")
-        self._publish(state.version + 1, [state, *drafts], set(dropping))
+        state = replace(state, retired=[*state.retired, *retiring])
+        touched = set(map(dirname, retiring))
+        emptied = (f for f in state.folders if str(f) in touched and self._is_emptied(f, state))
+        self._publish(state.version + 1, [state, *drafts], {*dropping, *emptied})
 
-    def replace(self, *parts: DataFrame) -> None:
-        """Make the rows of all `parts`, with their schema, the whole table."""
-        drafts = concurrently(self.spark, self.draft, parts)
-        self._publish(self.state().version + 1, drafts)
+    def replace(self, rows: DataFrame) -> None:
+        """Make some rows, with their schema, the whole table."""
+        draft = self.draft(rows)
+        self._publish(self.state().version + 1, [draft])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""
@@ -167,19 +218,12 @@ class Table:
         """Add a job's few log entries as one file."""
         self.append(local_rows(self.spark, entries, columns).coalesce(1))
 
-    def rebalanced(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that a small month becomes one file and a large one many even files."""
-        if self.month_of is None:
-            return rows.hint("rebalance")
-        by_month = rows.withColumn("year_month", month_number(self.month_of))
-        return by_month.hint("rebalance", "year_month").drop("year_month")
-
     def compact(self) -> None:
         """Rewrite each month that lies in several folders, as streams leave them, into one."""
         state = self.state()
         per_month = Counter(folder.year_month for folder in state.folders)
         if scattered := [folder for folder in state.folders if per_month[folder.year_month] > 1]:
-            rows = self.rebalanced(self.read_folders(scattered, state.columns))
+            rows = self.read_draft(replace(state, folders=scattered))
             self.commit(self.draft(rows), dropping=scattered, onto=state)
 
     def unused_folders(self) -> list[str]:
@@ -191,16 +235,23 @@ class Table:
         return sorted(f"{self.location}/{folder}" for folder in unused)
 
     def register(self, state: Commit) -> None:
-        """Point the table's SQL name at a commit."""
+        """Point the table's SQL name at a commit, in a single statement.
+
+        The name is a view of that commit's folders, over an external table that only ever gains
+        partitions. So a stop at any point leaves the name on the old rows or on the new.
+        """
+        levels = FOLDER_COLUMNS if self.month_of else {"load_id": FOLDER_COLUMNS["load_id"]}
         location = files.qualified(self.spark, self.location)
         partitions = [folder.partition() for folder in state.folders]
-        if self.month_of:
-            levels = FOLDER_COLUMNS
-        elif len(state.folders) == 1:
-            location, levels, partitions = f"{location}/{state.folders[0]}", {}, []
-        else:
-            levels = {"load_id": FOLDER_COLUMNS["load_id"]}
-        catalog.repoint_table(self.spark, self.name, location, state.columns, levels, partitions)
+        stored = catalog.declare_files(self.spark, self.name, location, state.columns, levels)
+        catalog.add_partitions(self.spark, stored, partitions)
+
+        wanted = ", ".join(f"'{'/'.join(map(str, own.values()))}'" for own in partitions)
+        conditions = [f"concat_ws('/', {', '.join(levels)}) IN ({wanted or 'NULL'})"]
+        conditions += [self._is_live(state)] if state.retired else []
+        shown = ", ".join(map(quoted, [*state.columns, *list(levels)[1:]]))
+        rows = f"SELECT {shown} FROM {stored} WHERE {' AND '.join(conditions)}"
+        catalog.define_view(self.spark, self.name, rows)
 
     def _publish(
         self, version: int, drafts: Sequence[Draft], dropping: Collection[Folder] = ()
@@ -210,11 +261,25 @@ class Table:
             if columns.setdefault(name, kind) != kind:
                 raise ValueError(f"{name} is stored as {columns[name]}, not as {kind}")
         folders = [folder for draft in drafts for folder in draft.folders if folder not in dropping]
-        state = Commit(columns, folders, version, self.month_of)
+        used = set(map(str, folders))
+        retired = [file for draft in drafts for file in draft.retired if dirname(file) in used]
+        state = Commit(columns, folders, retired, version, self.month_of)
         files.write_version(self.spark, f"{self.location}/_commits", version, asdict(state))
         if self.name:
             self.register(state)
 
+    def _file(self) -> str:
+        """SQL for the path of a row's file, relative to the table."""
+        return f"substring_index(_metadata.file_path, '/', {-3 if self.month_of else -2})"
+
+    def _is_live(self, draft: Draft) -> str:
+        """SQL that leaves retired files out while Spark lists them."""
+        return f"{self._file()} NOT IN ({', '.join(map(sql_text, draft.retired))})"
+
+    def _is_emptied(self, folder: Folder, state: Commit) -> bool:
+        names = files.child_names(self.spark, f"{self.location}/{folder}", "part-")
+        return {f"{folder}/{name}" for name in names} <= set(state.retired)
+
     def _month_folders(self, load: Folder) -> list[Folder]:
         months = self._partition_values(f"{self.location}/{load}", "year_month")
         return [Folder(load.load_id, month) for month in months]

@@ -4,23 +4,27 @@ Keys are never null. In a table that is split by month, a row's key must determi
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.functions.clock import Day
 from flagfall.functions.identity import nulls_last
-from flagfall.operators.joins import broadcast_if_small
-from flagfall.sources.scratch import materialize
-from flagfall.sources.tables import FOLDER_COLUMNS, Draft, Folder, Table
+from flagfall.operators.joins import broadcast_if_small, narrowed_to
+from flagfall.schemas import quoted
+from flagfall.session import cached
+from flagfall.sources.tables import FILE, Commit, Draft, Table
 
 
 @dataclass(frozen=True)
 class Merge:
-    """What an upsert was given, and the keys among it that were `matched` by a stored row."""
+    """The `keys` that an upsert was given and their `days`, what it found, and what it wrote."""
 
-    incoming: Draft
-    matched: DataFrame
+    keys: DataFrame
+    days: list[Day]
+    before: Commit
+    written: Draft
 
 
 def absent_from(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -45,72 +49,60 @@ def upsert(
     `rows` holds each key once. With `tie_break`, a row replaces the stored one only if it is lower
     in those columns, nulls last.
 
-    The rows are written first. Then their keys are compared with the stored keys of the days that
-    they span, and only the folders that hold a losing row are written again without it. So inserts
-    rewrite nothing, and no month is opened that the rows do not touch.
+    Rows are compared with those of the days that they span before anything is written. So a row
+    that loses, or that is stored already, costs no write, and a real replacement costs its one
+    file.
     """
-    stored, incoming = table.state(), table.draft(rows)
-    if stored.months().isdisjoint(incoming.months()):
-        table.commit(incoming, onto=stored)
-        return Merge(incoming, rows.select(*key).where(F.lit(False)))
-
-    losers = materialize(_losing_rows(table, stored, incoming, key, tie_break), "replaced-rows")
-    stale = [Folder(*found) for found in losers.select(*FOLDER_COLUMNS).distinct().collect()]
-    drafts = [incoming]
-    if stale:
-        held = table.read_folders(stale, stored.columns | incoming.columns | FOLDER_COLUMNS)
-        kept = held.join(broadcast_if_small(losers), [*key, "load_id"], "left_anti")
-        drafts.append(table.draft(kept.drop(*FOLDER_COLUMNS)))
-    table.commit(*drafts, dropping=stale, onto=stored)
-    return Merge(incoming, losers.select(*key))
-
-
-def accumulate(table: Table, rows: DataFrame, totals: Sequence[str], stamp: str) -> None:
-    """Add the `totals` of some rows to those stored in a small table that is split by month.
-
-    The column `stamp` tells this batch of rows from all others, and the remaining columns are the
-    key. A stored row keeps the stamp of its last addition, so repeating that adds nothing.
-    """
-    rows, stored = materialize(rows, "additions"), table.state()
-    if not (months := table.span_of(rows).months) and stored.version:
-        return
-    key = [name for name in rows.columns if name not in (*totals, stamp)]
-    stale = stored.folders_in(months)
-    held = table.read_folders(stale, dict(rows.dtypes))
-    is_due = ~F.col(f"new.{stamp}").eqNullSafe(F.col(f"old.{stamp}"))
-
-    def total(name: str) -> Column:
-        addition = F.when(is_due, F.col(f"new.{name}"))
-        return (F.zeroifnull(f"old.{name}") + F.zeroifnull(addition)).alias(name)
-
-    both = held.alias("old").join(rows.alias("new"), key, "full")
-    last_stamp = F.coalesce(f"new.{stamp}", f"old.{stamp}").alias(stamp)
-    updated = both.select(*key, *map(total, totals), last_stamp)
-    table.commit(table.draft(updated), dropping=stale, onto=stored)
+    stored, stale = table.state(), []
+    with cached(rows):
+        days = table.days_of(rows)
+        span = table.span(days)
+        nearby = replace(stored.within(span.months), columns=stored.columns | dict(rows.dtypes))
+        if nearby.folders:
+            held = table.read_draft(nearby, with_file=True).where(span.days)
+            written, stale = _write_changes(table, _changes(rows, held, key, tie_break), key)
+        else:
+            written = Draft(dict(rows.dtypes), []) if span.months == [] else table.draft(rows)
+    table.commit(written, retiring=stale, onto=stored)
+    return Merge(rows.select(*key), days, stored, written)
 
 
 def with_merge_actions(table: Table, merge: Merge) -> DataFrame:
     """The table right after an upsert without a tie-break, with each row's `merge_action`."""
-    state, written = table.state(), set(merge.incoming.folders)
-    kept = table.read_folders(set(state.folders) - written, state.columns)
-    incoming = table.read_folders(written, state.columns)
-    updated = broadcast_if_small(merge.matched).withColumn("merge_action", F.lit("updated"))
-    return kept.withColumn("merge_action", F.lit("kept")).unionByName(
-        incoming.join(updated, merge.matched.columns, "left").fillna({"merge_action": "inserted"})
+    key, span, state = merge.keys.columns, table.span(merge.days), table.state()
+    known = table.read_draft(merge.before.within(span.months)).where(span.days).select(*key)
+    action = F.when(F.isnull("given"), "kept").when(F.col("known"), "updated").otherwise("inserted")
+    merged = state.within(span.months)
+    others = replace(state, folders=sorted(set(state.folders) - set(merged.folders)))
+    return (
+        table.read_draft(merged)
+        .join(merge.keys.withColumn("given", F.lit(True)), key, "left")
+        .join(known.withColumn("known", F.lit(True)), key, "left")
+        .withColumn("merge_action", action)
+        .drop("given", "known")
+        .unionByName(table.read_draft(others).withColumn("merge_action", F.lit("kept")))
     )
 
 
-def _losing_rows(
-    table: Table, stored: Draft, incoming: Draft, key: Sequence[str], tie_break: Sequence[str]
+def _changes(
+    rows: DataFrame, held: DataFrame, key: Sequence[str], tie_break: Sequence[str]
 ) -> DataFrame:
-    """For each key on both sides, the key and the folder of the row that has to go."""
-    months = stored.months() & incoming.months()
-    columns = incoming.columns | FOLDER_COLUMNS
-    new = table.read_folders(incoming.folders_in(months), columns)
-    old = table.read_folders(stored.folders_in(months), columns).where(table.span_of(new).days)
-    loser = F.col("old.load_id")
-    if tie_break:
-        old, new = (side.withColumn("rank", nulls_last(tie_break)) for side in (old, new))
-        loser = F.when(F.col("new.rank") < F.col("old.rank"), loser).otherwise(F.col("new.load_id"))
-    pairs = old.alias("old").join(new.alias("new"), list(key))
-    return pairs.select(*key, loser.alias("load_id"), "old.year_month")
+    """The rows that insert or replace something, the latter with the `FILE` of the old row."""
+    compared = nulls_last(tie_break or held.drop(FILE).columns)
+    old = narrowed_to(held, rows.select(*key)).select(*key, FILE, compared.alias("stored_values"))
+    new = rows.unionByName(held.drop(FILE).limit(0), allowMissingColumns=True)
+    wins = compared < F.col("stored_values") if tie_break else compared != F.col("stored_values")
+    changed = new.join(old, list(key), "left").where(F.isnull(FILE) | wins)
+    return changed.select(*map(quoted, held.columns))
+
+
+def _write_changes(table: Table, changes: DataFrame, key: Sequence[str]) -> tuple[Draft, list[str]]:
+    """Write changed rows with the rest of the files that they make stale, and name those files."""
+    with cached(changes):
+        found = [file for (file,) in changes.select(FILE).distinct().collect()]
+        rows, stale = changes.drop(FILE), sorted(filter(None, found))
+        if stale:
+            keys = broadcast_if_small(changes.select(*key))
+            kept = table.read_paths(stale, dict(rows.dtypes)).join(keys, list(key), "left_anti")
+            rows = rows.unionByName(kept)
+        return table.draft(rows) if found else Draft(dict(rows.dtypes), []), stale

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,8 +76,9 @@ class Warehouse:
         ]
 
     def fact(self) -> Table:
-        """The trip fact, split by pickup month."""
-        return self.table(MARTS, "fct_trips", month_of="pickup_date")
+        """The trip fact, split by pickup month. Its key spreads the trips of one instant."""
+        table = self.table(MARTS, "fct_trips", month_of="pickup_date")
+        return replace(table, order=("pickup_at", "trip_key"))
 
     def bronze(self, location: str | None = None) -> Bronze:
         """Bronze, inside the warehouse unless it is kept at another `location`."""

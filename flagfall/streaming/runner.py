@@ -5,12 +5,14 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flagfall.schemas import ddl
+from flagfall.schemas import PARTITION, ddl
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _STARTING = Lock()
 
 
@@ -33,11 +35,23 @@ class Progress:
 def read_folder(
     spark: SparkSession, folder: str, columns: Mapping[str, str], batch_bytes: int | None = None
 ) -> DataFrame:
-    """The Parquet files that appear below a folder, oldest first, in a declared schema."""
+    """The Parquet files that appear below a folder, oldest first, in a declared schema.
+
+    A declared `year` or `month` may stand in the files or, as in Bronze, in the names of their
+    folders. A row that has it in neither fails the stream, since every rule would reject it.
+    """
     reader = spark.readStream.schema(ddl(columns)).option("recursiveFileLookup", True)
     if batch_bytes:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(folder)
+    filled = {name: _partition_value(name) for name in PARTITION if name in columns}
+    return reader.parquet(folder).withColumns(filled)
+
+
+def _partition_value(name: str) -> Column:
+    path = F.col("_metadata.file_path")
+    in_path = F.regexp_extract(path, f".*/{name}=(?!{_NULL_FOLDER})([^/]+)/", 1)
+    failure = F.raise_error(F.concat(F.lit(f"a row has no {name} in "), path))
+    return F.coalesce(name, F.nullif(in_path, F.lit("")), failure)
 
 
 def start(

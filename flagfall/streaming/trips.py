@@ -6,23 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from flagfall.functions.clock import hour_start, second_number
-from flagfall.functions.identity import NATURAL_KEY
+from flagfall.functions.clock import hour_start
 from flagfall.operators.audits import vendor_quality
-from flagfall.operators.cleaning import keep_valid
-from flagfall.operators.marts import trips_and_revenue
-from flagfall.operators.staging import stage_trips
+from flagfall.operators.marts import daily_kpis, trips_and_revenue
 from flagfall.plans.fact_loads import merge_best_copies
-from flagfall.plans.refresh import refresh_daily_kpis
+from flagfall.plans.refresh import refresh_days
 from flagfall.sources.tables import Table
-from flagfall.sources.upserts import accumulate
+from flagfall.sources.upserts import upsert
 from flagfall.sources.warehouse import AUDIT, MARTS, Warehouse
 from flagfall.streaming.runner import Progress, start
 
-# Partitions arrive in order, and a valid trip lies in its partition's month. So none is ever more
-# than a month behind the latest one seen.
-_LATENESS = "32 days"
-
 # The quality figures are one row per month and vendor, however many trips there are.
 _QUALITY_PARTITIONS = 4
 
@@ -56,47 +49,32 @@ def maintain_daily_kpis(
     """
 
     def store(batch: DataFrame) -> None:
-        refresh_daily_kpis(mart, fact, merge_best_copies(fact, batch))
+        refresh_days(mart, fact, merge_best_copies(fact, batch).days, daily_kpis)
 
     return start(raw, store, progress)
 
 
-def maintain_hourly_demand(raw: DataFrame, board: Table, progress: Progress) -> StreamingQuery:
-    """Keep trips and revenue per pickup zone and clock hour, counting each trip once.
+def maintain_hourly_demand(
+    raw: DataFrame, fact: Table, board: Table, progress: Progress
+) -> StreamingQuery:
+    """Keep the fact current, and with it the trips and revenue per pickup zone and clock hour.
 
-    Months must arrive in order. Only valid rows move the watermark, so a wrong clock cannot close
-    hours early, and state is dropped a month after its hour.
+    The stored fact remembers which trips were counted, so the stream has no state and no row is too
+    late. The hours of the days that a batch touches are recomputed from it.
     """
     hour = hour_start("pickup_at")
-    key = {"window_start": hour, "window_end": hour + F.expr("INTERVAL 1 HOUR")}
+    window = {"window_start": hour, "window_end": hour + F.expr("INTERVAL 1 HOUR")}
 
-    def store(trips: DataFrame) -> None:
-        hours = trips.withColumns(key).groupBy("pickup_location_id", *key)
-        added = hours.agg(*trips_and_revenue(), F.max("seen_at").alias("updated_at"))
-        accumulate(board, added, totals=["trips", "revenue"], stamp="updated_at")
+    def store(batch: DataFrame) -> None:
+        days = merge_best_copies(fact, batch).days
+        trips = fact.read_days(days) if board.exists() else fact.read()
+        hours = trips.withColumns(window).groupBy("pickup_location_id", *window)
+        upsert(board, hours.agg(*trips_and_revenue()), ["pickup_location_id", "window_start"])
 
-    return start(_first_sightings(raw), store, progress, mode="update")
+    return start(raw, store, progress)
 
 
 def monitor_quality(raw: DataFrame, figures: Table, progress: Progress) -> StreamingQuery:
     """Keep each vendor's running reject and mismatch rates per partition, ahead of any build."""
     progress = replace(progress, state_partitions=progress.state_partitions or _QUALITY_PARTITIONS)
     return start(vendor_quality(raw), figures.replace, progress, mode="complete")
-
-
-def _first_sightings(raw: DataFrame) -> DataFrame:
-    """The keys of each batch's valid trips that no earlier batch had, for output mode "update".
-
-    In a stream, `dropDuplicates` shuffles every copy, so a flood of one trip would hit one task. An
-    aggregation collapses copies first. `seen_at` is the batch's time, which a replay keeps.
-    """
-    # A watermark needs an instant. Counting wall-clock seconds gives one that no time zone shifts.
-    event_time = F.timestamp_seconds(second_number("pickup_at"))
-    return (
-        keep_valid(stage_trips(raw))
-        .withColumns({"event_time": event_time, "seen_at": F.current_timestamp()})
-        .withWatermark("event_time", _LATENESS)
-        .groupBy(*NATURAL_KEY, "event_time")
-        .agg(F.min("seen_at").alias("seen_at"), F.max("seen_at").alias("last_seen_at"))
-        .where("seen_at = last_seen_at")
-    )

@@ -96,6 +96,35 @@ def upload(landing: Path, month: str, content: pa.Table) -> Path:
     return path
 
 
+def damaged_upload(landing: Path, month: str, compression: str = "snappy") -> Path:
+    """Put in a file whose footer is sound, and whose pages are corrupted on purpose."""
+    path = upload(landing, month, trip_file([]))
+    rows = [trip(f"{month}-01", vendorid=n, total_amount=n / 7) for n in range(500)]
+    pq.write_table(trip_file(rows), path, compression=compression, write_page_checksum=True)
+    column = pq.read_metadata(path).row_group(0).column(list(TRIP_FILE).index("total_amount"))
+    content, middle = bytearray(path.read_bytes()), column.dictionary_page_offset + 100
+    content[middle : middle + 200] = bytes(range(200))
+    path.write_bytes(content)
+    return path
+
+
+def journal_entry(number: int, month: str, path: Path) -> dict:
+    """A line of a landing folder's journal. Higher numbers are uploaded later."""
+    return {
+        "upload_id": number,
+        "object_key": f"landing/yellow_tripdata_{month}.parquet",
+        "uploaded_at": datetime(2024, 5, number),
+        "size_bytes": 1,
+        "path": str(path),
+    }
+
+
+def rows_on_disk(location: str) -> int:
+    """How many rows were ever written to a table, whether or not they are still part of it."""
+    parts = Path(location.removeprefix("file:")).rglob("part-*.parquet")
+    return sum(pq.read_metadata(part).num_rows for part in parts)
+
+
 def unavailable(*_: object, **__: object) -> None:
     """Stands in for a storage operation, to stop a job at that point."""
     raise OSError("the storage is unavailable")

@@ -1,17 +1,31 @@
 """The ways to load the stored fact."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from flagfall.plans import fact_loads
 from flagfall.plans.backfill import backfill_months, load_upload_by_upload
+from flagfall.queries.inputs import new_warehouse
 from flagfall.schemas import BRONZE, UPLOADS
 from flagfall.session import local_rows
 from flagfall.sources import files
 from flagfall.sources.warehouse import AUDIT
-from tests.builders import raw, trip, trip_file, unavailable, upload, values
+from tests.builders import (
+    damaged_upload,
+    fact_of,
+    journal_entry,
+    raw,
+    rows_on_disk,
+    trip,
+    trip_file,
+    unavailable,
+    upload,
+    values,
+)
 from tests.compare import assert_same_rows, rows_of
 
 MARK = "2024-02-10 12:00"
@@ -24,6 +38,19 @@ def fact(spark, warehouse):
     return table
 
 
+@pytest.fixture
+def spread_out(spark):
+    """A fact of fourteen months that 32 tasks wrote, and its raw rows."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [trip(datetime(2023, 1, 1) + timedelta(hours=5 * n)) for n in range(2000)]
+    table = new_warehouse(session).fact()
+    fact_loads.rebuild(table, raw(session, rows))
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", True)
+    return table, rows
+
+
 def test_only_trips_strictly_after_the_mark_are_loaded_and_only_once(spark, fact):
     late = [trip("2023-12-01", vendorid=3), trip(MARK, vendorid=4)]
     delivery = raw(spark, [*late, trip(f"{MARK}:00.000001", vendorid=5)])
@@ -87,17 +114,38 @@ def test_a_load_that_stops_leaves_the_old_fact_and_can_be_repeated(spark, fact,
     assert values(fact.read(), "vendor_id").count(1) == 2
 
 
-def test_a_large_bronze_is_built_a_few_months_at_a_time(spark, warehouse):
-    bronze, fact = warehouse.bronze(), warehouse.fact()
-    bronze.promote(raw(spark, [trip(), trip(), trip(MARK), trip(month="13"), trip(year="")]))
-    [whole] = fact_loads.fact_in_passes(bronze.read())
-    passes = fact_loads.fact_in_passes(bronze.read(), pass_bytes=1)
-    fact.replace(*passes)
-    assert len(passes) == 4 and fact.state().version == 1
-    assert_same_rows(rows_of(fact.read()), rows_of(whole))
+def test_files_are_few_and_each_covers_its_own_stretch_of_time(spread_out):
+    fact, _ = spread_out
+    by_file = fact.read().groupBy(F.input_file_name()).agg(F.min("pickup_at"), F.max("pickup_at"))
+    stretches = sorted(row[1:] for row in by_file.collect())
+    assert 32 <= len(stretches) < 32 + 14
+    assert all(earlier[1] < later[0] for earlier, later in pairwise(stretches))
+
 
+@pytest.mark.parametrize("merge", [fact_loads.merge_delivery, fact_loads.merge_best_copies])
+def test_a_replay_writes_nothing_and_a_correction_only_its_file(spread_out, merge):
+    fact, rows = spread_out
+    merge(fact, raw(fact.spark, rows))
+    assert rows_on_disk(fact.location) == len(rows)
+    for place in (500, 501, 900):
+        rows[place] |= {"payment_type": 0}
+        written = rows_on_disk(fact.location)
+        merge(fact, raw(fact.spark, [rows[place]]))
+        assert 0 < rows_on_disk(fact.location) - written < 2 * len(rows) / 32
+    expected = rows_of(fact_of(fact.spark, rows))
+    assert_same_rows(rows_of(fact.read()), expected)
+    assert_same_rows(rows_of(fact.spark.table(fact.name).drop("year_month")), expected)
 
-def test_late_trips_are_recovered_once_and_wrong_clocks_never(spark, fact):
+
+def test_no_trip_is_too_late_unless_a_limit_is_asked_for(spark, fact):
+    rows = [trip(at, year="2024", month="03") for at in ("2023-07-31", "2009-01-01")]
+    rows.append(trip("2023-07-31", year="2024", month="09"))
+    recovered = fact_loads.recover_late_trips(fact, raw(spark, rows))
+    assert values(recovered, "months_late", "suspected_wrong_clock") == [(8, False), (182, True)]
+    assert fact.read().count() == 4 and "months_late" not in fact.read().columns
+
+
+def test_late_trips_are_recovered_once_and_within_a_given_limit(spark, fact):
     filed_in_march = {
         "2024-01-15 08:00": 1,
         "2023-12-01": 3,
@@ -147,3 +195,30 @@ def test_a_month_that_arrives_after_its_successor_inserts_nothing(spark, warehou
         (3, 1, 0, 1, mark),
     ]
     assert bronze.read().count() == 4
+
+
+def test_a_damaged_upload_is_logged_once_and_replaces_nothing(spark, warehouse, tmp_path):
+    journal = [
+        journal_entry(1, "2024-01", upload(tmp_path / "first", "2024-01", trip_file([trip()]))),
+        journal_entry(2, "2024-01", damaged_upload(tmp_path, "2024-01")),
+        journal_entry(3, "2024-02", upload(tmp_path, "2024-02", trip_file([trip(MARK)]))),
+    ]
+    bronze, log = warehouse.bronze(), warehouse.table(AUDIT, "upload_load_log")
+    for _ in range(2):
+        uploads = local_rows(spark, journal, UPLOADS)
+        loads = load_upload_by_upload(uploads, bronze, warehouse.fact(), log)
+    assert values(loads, "load_no", "outcome", "inserted") == [
+        (1, "partition_registered", 1),
+        (2, "skip_unreadable_file", 0),
+        (3, "partition_registered", 1),
+    ]
+    assert values(bronze.read(), "month") == ["01", "02"]
+
+
+def test_a_failed_promotion_leaves_the_fact_untouched(spark, warehouse, tmp_path):
+    entry = journal_entry(1, "2024-01", upload(tmp_path, "2024-01", trip_file([trip()])))
+    bronze, log = warehouse.bronze(), warehouse.table(AUDIT, "upload_load_log")
+    bronze.promote = unavailable
+    with pytest.raises(OSError):
+        load_upload_by_upload(local_rows(spark, [entry], UPLOADS), bronze, warehouse.fact(), log)
+    assert not warehouse.fact().exists() and not log.exists()

@@ -1,16 +1,29 @@
 """From files in a landing folder to Bronze."""
 
 import math
+import random
 from datetime import datetime
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from flagfall.plans.build import ingest_and_build
 from flagfall.plans.ingest import ingest_landing, ingest_log
 from flagfall.queries.bronze import bronze_preview
 from flagfall.queries.inputs import new_warehouse, raw_trips
-from tests.builders import raw, trip, trip_file, upload, values
+from flagfall.sources.tables import Table
+from flagfall.sources.warehouse import MARTS
+from tests.builders import (
+    damaged_upload,
+    lookups,
+    raw,
+    trip,
+    trip_file,
+    unavailable,
+    upload,
+    values,
+)
 
 
 @pytest.fixture
@@ -45,6 +58,56 @@ def test_bad_uploads_are_logged_once_and_skipped(tmp_path, run_ingest):
     ]
 
 
+@pytest.mark.parametrize("compression", ["snappy", "zstd", "gzip", "none"])
+def test_damaged_pages_cost_only_their_own_upload(tmp_path, run_ingest, compression):
+    upload(tmp_path, "2024-02", trip_file([trip(vendorid=7)]))
+    run_ingest()
+    damaged_upload(tmp_path, "2024-02", compression)
+    upload(tmp_path, "2024-01", trip_file([trip()]))
+    run_ingest()
+    bronze, log = run_ingest()
+    assert values(bronze, "month", "vendorid") == [("01", 1), ("02", 7)]
+    assert values(log, "run_no", "outcome") == [
+        (1, "partition_registered"),
+        (2, "partition_registered"),
+        (2, "skip_unreadable_file"),
+    ]
+
+
+def test_no_damage_to_a_file_without_checksums_fails_the_run(tmp_path, run_ingest):
+    chance, rows = random.Random(1), [trip(vendorid=n, total_amount=n / 7) for n in range(300)]
+    for number, compression in enumerate(["snappy", "zstd", "gzip", "lz4", "none"] * 8):
+        path = tmp_path / f"yellow_tripdata_2024-{number:02d}.parquet"
+        pq.write_table(trip_file(rows), path, compression=compression)
+        # Corrupted on purpose, anywhere before the footer.
+        content = bytearray(path.read_bytes())
+        at = chance.randrange(4, len(content) - pq.read_metadata(path).serialized_size - 48)
+        content[at : at + 40] = chance.randbytes(40)
+        path.write_bytes(content)
+    bronze, log = run_ingest()
+    loaded = log.where("promoted").count()
+    assert log.count() == 40 > loaded and bronze.count() == 300 * loaded
+
+
+def test_an_ingest_that_stops_before_its_log_is_done_again(tmp_path, run_ingest, monkeypatch):
+    upload(tmp_path, "2024-01", trip_file([trip()] * 2))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Table, "commit", unavailable)
+        run_ingest()
+    upload(tmp_path, "2024-02", trip_file([trip()]))
+    bronze, log = run_ingest()
+    assert values(bronze, "month") == ["01", "01", "02"]
+    assert values(log, "month", "run_no", "row_count") == [("01", 1, 2), ("02", 1, 1)]
+
+
+def test_uploads_reach_the_marts_in_one_call(spark, warehouse, tmp_path):
+    for days, day in enumerate(("2024-01-31 23:59", "2024-02-01 00:00"), start=1):
+        upload(tmp_path, day[:7], trip_file([trip(day), trip(day), trip(day, seconds=0)]))
+        assert ingest_and_build(str(tmp_path), warehouse, lookups(spark)).verdict == "pass"
+        mart = warehouse.find(MARTS, "agg_daily_kpis")
+        assert values(mart, "trips", "total_revenue") == [(1, 16.0)] * days
+
+
 def test_a_reupload_replaces_its_own_month_only(tmp_path, run_ingest):
     for month in ("2024-01", "2024-02", "2024-13"):
         upload(tmp_path, month, trip_file([trip()] * 2))

@@ -39,3 +39,10 @@ def test_a_malformed_record_does_not_hide_its_neighbours(spark):
     body = '{"Records": [{"a": 1, "a": "\\n"}, {"s3": []}, {"s3": {"object": {"key": "a+b"}}}]}'
     found = announced_files(messages(spark, [body, '{"Records": []}']))
     assert values(found, "record_no", "object_key") == [(1, None), (2, None), (3, "a b")]
+
+
+def test_a_body_cannot_close_the_wrapper_itself(spark):
+    body = json.dumps({"Records": [{"s3": {"bucket": {"name": "b"}, "object": {"key": "k"}}}]})
+    endings = [",null] junk", ",{}]", "]", ',{"end":""}]', f",{body}", " junk"]
+    found = announced_files(messages(spark, [body + ending for ending in endings]))
+    assert values(found, "record_no") == [0] * len(endings)

@@ -11,11 +11,13 @@ from flagfall.operators.cleaning import trip_fact
 from flagfall.operators.joins import broadcast_if_small
 from flagfall.operators.notifications import admission_decisions
 from flagfall.operators.staging import stage_trips
-from flagfall.plans import fact_loads
+from flagfall.plans import admission, fact_loads
 from flagfall.queries.inputs import trips
+from flagfall.queries.reports import route_fare_outliers
 from flagfall.schemas import NOTIFICATIONS
 from flagfall.session import size_shuffles
 from flagfall.sources.scratch import CHECKPOINT_SETTING, materialize
+from flagfall.sources.tables import Table
 from tests.builders import raw, trip, values
 
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -76,6 +78,24 @@ def test_a_file_that_most_messages_announce_is_joined_in_several_tasks(spark, pl
     assert "skew=true" in plan_of(decisions)
 
 
+def test_a_small_batch_of_messages_narrows_the_inventory_before_any_shuffle(
+    spark, warehouse, plan_of, monkeypatch
+):
+    plans = []
+    monkeypatch.setattr(admission, "refresh_days", lambda *_: None)
+    monkeypatch.setattr(Table, "append", lambda _, rows: plans.append(plan_of(rows)))
+    messages = spark.range(3).select("id", F.localtimestamp(), F.lit("")).toDF(*NOTIFICATIONS)
+    objects = spark.range(10**9).selectExpr("string(id) AS object_path", "id AS size_bytes")
+    admission.record_admissions(messages, objects, admission.decision_log(warehouse), None)
+    above_inventory = plans[0].split("Range (0, 1000000000")[0]
+    assert re.search("BroadcastHashJoin.*LeftSemi", above_inventory.rsplit("Exchange", 1)[1])
+
+
+def test_fare_outliers_are_found_without_reading_bronze_again(spark, data_dirs):
+    inputs = route_fare_outliers(spark, data_dirs["small"]).inputFiles()
+    assert not any("bronze_trips" in path for path in inputs)
+
+
 def test_only_a_side_of_known_small_size_is_broadcast(spark, plan_of):
     def is_hinted(rows):
         return "strategy=broadcast" in plan_of(broadcast_if_small(rows), "extended")

@@ -15,7 +15,17 @@ from flagfall.sources.tables import Table
 from flagfall.sources.warehouse import AUDIT, MARTS
 from flagfall.streaming import trips, uploads
 from flagfall.streaming.runner import Progress, read_folder
-from tests.builders import fact_of, raw, trip, trip_file, unavailable, upload, values
+from tests.builders import (
+    damaged_upload,
+    fact_of,
+    journal_entry,
+    raw,
+    trip,
+    trip_file,
+    unavailable,
+    upload,
+    values,
+)
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -74,39 +84,64 @@ def test_a_new_daily_mart_covers_the_trips_that_were_already_stored(spark, wareh
     assert values(mart.read(), "trip_date") == [date(2023, 5, 1), date(2024, 1, 15)]
 
 
-def test_hourly_demand_drops_no_valid_trip_and_forgets_old_months(warehouse, feed):
+def test_hourly_demand_drops_no_valid_trip_however_late(warehouse, feed):
     wrong_clock = trip("2031-01-01", year="2024")
     batches = [
-        [trip("1969-12-31 23:10"), trip("2024-01-31 23:59", total_amount=0.0), wrong_clock],
+        [trip("2024-03-10 02:30"), trip("2024-01-31 23:59", total_amount=0.0), wrong_clock],
         [trip("2024-01-01 00:00"), trip("2024-01-31 23:59", total_amount=-0.0)],
-        [trip("2024-01-31 23:01"), trip("2024-03-10 02:30")],
+        [trip("2024-01-31 23:01"), trip("1969-12-31 23:10")],
     ]
-    board = warehouse.table(MARTS, "zone_hour_demand", month_of="window_start")
+    board = trips.demand_board(warehouse)
     for batch in batches:
-        query = feed(batch, BRONZE, trips.maintain_hourly_demand, board)
+        query = feed(batch, BRONZE, trips.maintain_hourly_demand, warehouse.fact(), board)
     assert values(board.read(), "window_start", "trips", "revenue") == [
         (datetime(1969, 12, 31, 23), 1, 16.0),
         (datetime(2024, 1, 1, 0), 1, 16.0),
         (datetime(2024, 1, 31, 23), 2, 16.0),
         (datetime(2024, 3, 10, 2), 1, 16.0),
     ]
-    assert [state.numRowsTotal for state in query.lastProgress.stateOperators] == [1]
+    assert not query.lastProgress.stateOperators
 
 
-def test_a_batch_that_is_replayed_adds_no_demand_twice(spark, warehouse, feed):
+@pytest.mark.parametrize("stopping", [0, 1], ids=["fact", "board"])
+def test_a_batch_that_is_replayed_adds_no_demand_twice(warehouse, feed, stopping):
     class StopsAfterCommit(Table):
         register = unavailable
 
-    board = trips.demand_board(warehouse)
-    stopping = StopsAfterCommit(spark, board.location, board.month_of, board.name)
-    feed([trip()], BRONZE, trips.maintain_hourly_demand, board)
+    tables = [warehouse.fact(), board := trips.demand_board(warehouse)]
+    failing = [StopsAfterCommit(**vars(t)) if n == stopping else t for n, t in enumerate(tables)]
+    feed([trip()], BRONZE, trips.maintain_hourly_demand, *tables)
     with pytest.raises(StreamingQueryException):
-        feed([trip(), trip(vendorid=2)], BRONZE, trips.maintain_hourly_demand, stopping)
-    assert values(board.read(), "trips") == [2]
-    feed([trip(vendorid=2), trip(vendorid=3)], BRONZE, trips.maintain_hourly_demand, board)
+        feed([trip(), trip(vendorid=2)], BRONZE, trips.maintain_hourly_demand, *failing)
+    assert values(board.read(), "trips") == [1 + stopping]
+    feed([trip(vendorid=2), trip(vendorid=3)], BRONZE, trips.maintain_hourly_demand, *tables)
     assert values(board.read(), "trips", "revenue") == [(3, 48.0)]
 
 
+def test_a_stream_over_stored_bronze_gives_the_whole_fact(spark, warehouse, feed, tmp_path):
+    rows = [trip(), trip(payment_type=0), trip("2023-12-31"), trip("2023-11-30", month="12")]
+    warehouse.bronze(str(tmp_path / "inbox")).promote(raw(spark, rows))
+    feed([], BRONZE, trips.maintain_fact, warehouse.fact())
+    assert_same_rows(rows_of(warehouse.fact().read()), rows_of(fact_of(spark, rows)))
+    assert warehouse.fact().read().count() == 2
+
+
+def test_a_row_without_a_month_fails_the_stream(warehouse, feed):
+    with pytest.raises(StreamingQueryException, match="a row has no month"):
+        feed([trip(), trip(month=None)], BRONZE, trips.maintain_fact, warehouse.fact())
+
+
+def test_a_damaged_upload_does_not_stop_the_stream(warehouse, feed, tmp_path):
+    bronze, log = warehouse.bronze(), ingest_log(warehouse)
+    sound = upload(tmp_path / "sound", "2024-01", trip_file([trip()]))
+    damaged = journal_entry(2, "2024-01", damaged_upload(tmp_path / "damaged", "2024-01"))
+    first, last = journal_entry(1, "2024-01", sound), journal_entry(3, "2024-02", sound)
+    for batch in ([first], [damaged, last]):
+        feed(batch, UPLOADS, uploads.ingest_uploads, bronze, log)
+    assert values(ingested_months(bronze, log), "upload_id", "row_count") == [(1, 1), (3, 1)]
+    assert values(log.read().where("upload_id = 2"), "outcome") == ["skip_unreadable_file"]
+
+
 def test_running_quality_equals_the_batch_figures(spark, warehouse, feed):
     batches = [
         [trip(), trip(vendorid=None, seconds=0)],

@@ -2,12 +2,14 @@
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from flagfall.session import local_rows
 from flagfall.sources import files
+from flagfall.sources.exports import export
 from flagfall.sources.upserts import insert_absent, upsert, with_merge_actions
 from flagfall.sources.warehouse import MARTS, layer_namespace
 from tests.builders import unavailable, values
@@ -42,6 +44,35 @@ def test_rows_written_but_not_committed_are_never_read(spark, table, monkeypatch
     assert len(table.unused_folders()) == 1
 
 
+@pytest.mark.parametrize("statement", ["CREATE TABLE", "ALTER TABLE", "ALTER VIEW"])
+def test_a_stop_at_any_catalog_statement_leaves_the_name_readable(
+    spark, table, monkeypatch, statement
+):
+    table.replace(days(spark, (1, 1, 1)))
+    run = spark.sql
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(spark, "sql", lambda text: unavailable() if statement in text else run(text))
+        table.replace(days(spark, (2, 1, 2)).withColumn("note", F.lit("new")))
+    assert values(spark.table(table.name), "value") == [1]
+    table.append(days(spark, (3, 1, 3)))
+    assert values(spark.table(table.name), "value", "note") == [(2, "new"), (3, None)]
+
+
+def test_the_latest_of_any_number_of_versions_is_found(spark, tmp_path):
+    assert files.read_latest(spark, str(tmp_path)) == (0, {})
+    for version in range(1, 19):
+        files.write_version(spark, str(tmp_path), version, {"n": version})
+        assert files.read_latest(spark, str(tmp_path)) == (version, {"n": version})
+
+
+def test_a_plain_reader_sees_only_the_latest_export(spark, tmp_path):
+    for value in (1, 2):
+        export(days(spark, (1, 1, value), (1, 2, value)), f"{tmp_path}/days")
+    assert pq.read_table(tmp_path / "days")["value"].to_pylist() == [2, 2]
+    with pytest.raises(FileExistsError, match="other than an earlier export"):
+        export(days(spark), str(tmp_path))
+
+
 def test_a_second_writer_of_a_version_is_refused(spark, tmp_path):
     files.write_version(spark, str(tmp_path), 1, {"by": "first"})
     with pytest.raises(FileExistsError):
