@@ -42,6 +42,7 @@ RULES = (
     SecretRule("bearer", r"\bBearer ([A-Za-z0-9._~+/-]{24,}=*)"),
     SecretRule("url-password", r"://[^\s:/@]{1,64}:([^\s/@\[]{3,128})(?=@)"),
     SecretRule(
-        "private-key", r"(-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[^-]+-----END [A-Z ]{1,32}-----)"
+        "private-key",
+        r"(?s)(-----BEGIN [A-Z ]{0,20}PRIVATE KEY.{16,16384}?-----END [A-Z ]{1,32}-----)",
     ),
 )

@@ -31,8 +31,14 @@ def document_bit() -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
 
 
-def build_index(docs: DataFrame, trigrams: Collection[str]) -> DataFrame:
-    """The postings (`trigram`, `block`, `documents`) of some trigrams in the lower-cased texts."""
+def build_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> DataFrame:
+    """The postings (`trigram`, `block`, `documents`) of the lower-cased texts.
+
+    An index of all ASCII trigrams is worth storing, as it serves any later query. For queries that
+    are known, an index of just their `trigrams` is far smaller.
+    """
+    trigram = F.col("trigram")
+    wanted = trigram.rlike(r"\p{ASCII}{3}") if trigrams is None else trigram.isin(sorted(trigrams))
     starts = F.sequence(F.lit(1), F.greatest(F.length("content") - 2, F.lit(1)))
     return (
         docs.select(
@@ -43,7 +49,7 @@ def build_index(docs: DataFrame, trigrams: Collection[str]) -> DataFrame:
         )
         .withColumn("start", F.explode(starts))
         .withColumn("trigram", F.substring("content", F.col("start"), 3).cast("string"))
-        .where(F.col("trigram").isin(sorted(trigrams)))
+        .where(wanted)
         .groupBy("trigram", "block")
         .agg(F.bit_or("bit").alias("documents"))
     )

@@ -5,6 +5,7 @@ import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
+from threading import Lock
 from zipfile import ZipFile
 
 import pyarrow as pa
@@ -14,11 +15,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.llm.columnar import slices
-from flagfall.sources.files import write_bytes
+from flagfall.sources.files import qualified, write_bytes
 from flagfall.sources.scratch import scratch_folder
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-sources.zip"
+_SHIPPING = Lock()
 # Text that a function sees at once. Its working arrays take some twenty times as much.
 _SLICE_BYTES = 2 << 20
 
@@ -26,16 +28,17 @@ _SLICE_BYTES = 2 << 20
 def ship_package(spark: SparkSession) -> None:
     """Make the library importable on executors that do not have it installed."""
     context = spark.sparkContext
-    # A package that is not a folder came in an archive, which Spark hands out by itself.
-    if not _PACKAGE.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
-    content = io.BytesIO()
-    with ZipFile(content, "w") as archive:
-        for path in _PACKAGE.rglob("*.py"):
-            archive.write(path, path.relative_to(_PACKAGE.parent))
-    location = f"{scratch_folder(spark, 'code')}/{_ARCHIVE}"
-    write_bytes(spark, location, content.getvalue())
-    context.addPyFile(location)
+    with _SHIPPING:
+        # A package that is not a folder came in an archive, which Spark hands out by itself.
+        if not _PACKAGE.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
+            return
+        content = io.BytesIO()
+        with ZipFile(content, "w") as archive:
+            for path in _PACKAGE.rglob("*.py"):
+                archive.writestr(str(path.relative_to(_PACKAGE.parent)), path.read_bytes())
+        location = qualified(spark, f"{scratch_folder(spark, 'code')}/{_ARCHIVE}")
+        write_bytes(spark, location, content.getvalue())
+        context.addPyFile(location)
 
 
 def vocabulary_path(file_name: str) -> str:

@@ -13,6 +13,7 @@ from flagfall.llm.secret_rules import RULES, SecretRule
 from flagfall.llm.secret_scan import redact_secrets, scan_secrets
 from flagfall.llm.trigram_index import build_index, search_index
 from flagfall.llm.trigram_queries import ANY_TEXT, trigram_query
+from flagfall.sources.scratch import materialize
 from tests.llm.corpus import ODD_DOCUMENTS, counted, frame, write_documents
 
 EXAMPLES = {
@@ -118,6 +119,14 @@ def test_the_index_offers_only_documents_with_all_trigrams(spark):
     assert dict(found.collect()) == {0: [0b101], 1: [1]}
 
 
+def test_a_stored_index_of_all_trigrams_serves_rules_written_later(spark):
+    docs = frame(spark, [*PLANTED, *ODD_DOCUMENTS[:5]])
+    index = materialize(build_index(docs), "trigrams")
+    found = scan_secrets(docs, index=index).selectExpr("doc_id", "size(secrets)")
+    documents = docs.select("doc_id", "text").collect()
+    assert counted(found) == Counter((i, len(spans_of(text, EVERY_RULE))) for i, text in documents)
+
+
 def test_rules_need_not_be_indexable(spark):
     (row,) = scan_secrets(frame(spark, [(1, "a 1234")]), [SecretRule("pin", r"(\d{4})")]).collect()
     assert list(map(tuple, row.secrets)) == [(2, 6, "pin")]
