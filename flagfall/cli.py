@@ -81,6 +81,7 @@ def _parser() -> ArgumentParser:
     command(commands.seed, "--seeds", *_WAREHOUSE)
     command(commands.build, *_BUILD)
     command(commands.check, *_WITH_BRONZE)
+    command(commands.repair, *_WITH_BRONZE)
 
     own = command(commands.promote, *_WITH_BRONZE)
     own.add_argument("delivery", help="Parquet file or folder")
@@ -101,7 +102,7 @@ def _parser() -> ArgumentParser:
     own.add_argument("--months-late", type=int, help="as --late, but at most so many months back")
 
     own = command(commands.stream, *_WITH_BRONZE)
-    own.add_argument("name", **_one_of(["uploads", *commands.TRIP_STREAMS]))
+    own.add_argument("name", **_one_of(["uploads", "marts", *commands.TRIP_STREAMS]))
     own.add_argument("--source", required=True, help="folder to follow")
     own.add_argument("--every", help='keep running, with a batch every "1 minute" or so')
     own.add_argument("--batch-bytes", type=int, help="take a backlog in batches of about this size")

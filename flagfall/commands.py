@@ -16,6 +16,7 @@ from flagfall.plans.backfill import backfill_months, load_upload_by_upload
 from flagfall.plans.build import build_warehouse, check_warehouse, model_results
 from flagfall.plans.ingest import ingest_landing, ingest_log
 from flagfall.plans.quality import verdict
+from flagfall.plans.repair import repair_dimensions
 from flagfall.queries import named_queries
 from flagfall.session import size_shuffles
 from flagfall.sources.bronze import Bronze, stored_bytes
@@ -117,6 +118,13 @@ def check(spark: SparkSession, options: Namespace) -> int:
     return int(verdict(outcomes) != PASS)
 
 
+def repair(spark: SparkSession, options: Namespace) -> None:
+    """Add placeholders for the fact's unknown codes, and rebuild the aggregates if that helps."""
+    warehouse, _ = _open(spark, options)
+    repair_dimensions(warehouse)
+    refresh.check_log(warehouse).read().orderBy("entry_no", ascending=False).show(truncate=False)
+
+
 def backfill(spark: SparkSession, options: Namespace) -> None:
     """Load the fact month by month, skipping the months that an earlier attempt finished."""
     warehouse, bronze = _open(spark, options)
@@ -137,7 +145,7 @@ def reload(spark: SparkSession, options: Namespace) -> None:
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
-    """Follow a journalled landing folder, or a folder of raw trips, as a stream."""
+    """Follow a journalled landing folder, Bronze, or a folder of raw trips, as a stream."""
     warehouse = Warehouse(spark, options.warehouse, options.target)
     size_shuffles(spark, total_bytes(spark, options.source))
     checkpoint = _checkpoint(warehouse, options.name)
@@ -146,6 +154,9 @@ def stream(spark: SparkSession, options: Namespace) -> None:
         journal = read_folder(spark, journal_location(options.source), schemas.UPLOADS)
         bronze, log = warehouse.bronze(options.bronze), ingest_log(warehouse)
         uploads.ingest_uploads(journal, bronze, log, progress).awaitTermination()
+    elif options.name == "marts":
+        bronze = warehouse.bronze(options.source)
+        trips.follow_bronze(bronze, warehouse, progress).awaitTermination()
     else:
         start, tables = TRIP_STREAMS[options.name]
         raw = read_folder(spark, options.source, schemas.BRONZE, options.batch_bytes)

@@ -27,6 +27,11 @@ def period_number(period: Period) -> int | None:
     return int("".join(period)) if re.fullmatch("[0-9]{4}/[0-9]{2}", "/".join(period)) else None
 
 
+def period_from_number(month: int) -> Period:
+    """The partition of a month that is given as the integer YYYYMM."""
+    return f"{month // 100:04d}", f"{month % 100:02d}"
+
+
 def periods_in(raw: DataFrame) -> list[Period]:
     """The partitions that raw rows belong to, one per monthly file, in ascending text order."""
     return sorted(map(tuple, raw.select(*PARTITION).distinct().collect()))

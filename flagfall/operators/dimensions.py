@@ -30,6 +30,8 @@ CODE_LOOKUPS = {
     "dim_rate_code": "rate_codes",
 }
 
+CODED_DIMENSIONS = ("dim_zone", *CODE_LOOKUPS)
+
 # The fact's columns that point to a dimension.
 FOREIGN_KEYS = {
     "pickup_date": "dim_date",
@@ -66,6 +68,24 @@ def calendar_coverage(fact: DataFrame, days: DataFrame) -> DataFrame:
     return listed.join(daily, "date_key", "full").fillna({"in_calendar": False, "trips": 0})
 
 
+def code_usage(fact: DataFrame) -> DataFrame:
+    """Each `dimension` and `code` that trips refer to, with their number and `first_pickup`."""
+    references = (
+        F.struct(F.lit(dimension).alias("dimension"), F.col(key).cast("bigint").alias("code"))
+        for key, dimension in FOREIGN_KEYS.items()
+        if dimension in CODED_DIMENSIONS
+    )
+    # A trip within one zone refers to it once.
+    other_zone = F.nullif(F.col("dropoff_location_id"), F.col("pickup_location_id"))
+    return (
+        fact.withColumn("dropoff_location_id", other_zone)
+        .select("pickup_at", F.inline(F.array(*references)))
+        .where(F.isnotnull("code"))
+        .groupBy("dimension", "code")
+        .agg(F.count("*").alias("trips"), F.min("pickup_at").alias("first_pickup"))
+    )
+
+
 def all_dimensions(spark: SparkSession, lookups: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The five dimensions by name."""
     return {

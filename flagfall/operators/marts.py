@@ -26,7 +26,11 @@ def daily_kpis(fact: DataFrame) -> DataFrame:
 
 def pickups_by_zone(fact: DataFrame, zones: DataFrame) -> DataFrame:
     """Trips and revenue per listed pickup zone. Names are joined to the totals, not to trips."""
-    totals = fact.groupBy("pickup_location_id").agg(*trips_and_revenue())
+    return named_zones(fact.groupBy("pickup_location_id").agg(*trips_and_revenue()), zones)
+
+
+def named_zones(totals: DataFrame, zones: DataFrame) -> DataFrame:
+    """The trips and revenue of those pickup zones that are listed, with their names."""
     named = totals.join(zones, F.col("pickup_location_id") == F.col("zone_id"))
     return named.select("zone_id", "borough", "zone_name", "trips", "revenue")
 

@@ -1,16 +1,27 @@
 """Keep smaller stored tables current without rebuilding them."""
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from flagfall.concurrency import concurrently
-from flagfall.functions.clock import Day, is_on_days
+from flagfall.functions.clock import Day, is_on_days, month_number, month_start
 from flagfall.operators.dimensions import all_dimensions
-from flagfall.plans.quality import check_model
+from flagfall.operators.marts import daily_kpis, named_zones, trips_and_revenue
+from flagfall.plans.quality import ModelReport, check_model
 from flagfall.sources.tables import Table
-from flagfall.sources.warehouse import MARTS, Warehouse
+from flagfall.sources.warehouse import AUDIT, MARTS, Warehouse
+
+_CHECK_LOG = {
+    "entry_no": "int",
+    "occasion": "string",
+    "model": "string",
+    "column_name": "string",
+    "check_name": "string",
+    "violations": "bigint",
+    "status": "string",
+}
 
 
 def refresh_days(
@@ -32,6 +43,61 @@ def refresh_days(
     summary.replace(summarise(table.read_days(days)).unionByName(others).hint("rebalance"))
 
 
+def refresh_aggregates(warehouse: Warehouse, months: Collection[int]) -> list[ModelReport]:
+    """Bring all three aggregates up to date with some changed months of the fact, and check them.
+
+    No other month's trips are read: zones and hours are summed from totals that are kept by month.
+    """
+    fact, daily = warehouse.fact(), warehouse.table(MARTS, "agg_daily_kpis")
+    subtotals = warehouse.table(MARTS, "monthly_pickups", month_of="pickup_month")
+    is_first = not (daily.exists() and subtotals.exists())
+    trips, held = fact.read(None if is_first else months), subtotals.state()
+    days = daily_kpis(trips)
+    if not is_first:
+        days = days.unionByName(daily.read().where(~month_number("trip_date").isin(*months)))
+
+    zone, hour = "pickup_location_id", ("pickup_hour", "pickup_dow")
+    cells = trips.groupBy(month_start("pickup_date").alias("pickup_month"), zone, *hour)
+    stale = held.folders if is_first else held.folders_in(months)
+    subtotals.commit(subtotals.draft(cells.agg(*trips_and_revenue())), dropping=stale, onto=held)
+    count, revenue = (F.sum(name).alias(name) for name in ("trips", "revenue"))
+    totals, zones = subtotals.read(), warehouse.table(MARTS, "dim_zone").read()
+    aggregates = {
+        "agg_daily_kpis": days.hint("rebalance"),
+        "agg_pickup_zone": named_zones(totals.groupBy(zone).agg(count, revenue), zones),
+        "agg_hour_of_day": totals.groupBy(*hour).agg(count),
+    }
+    return publish_checked(warehouse, aggregates)
+
+
+def publish_checked(warehouse: Warehouse, aggregates: Mapping[str, DataFrame]) -> list[ModelReport]:
+    """Replace some aggregates, and check each against the stored fact."""
+    fact = warehouse.fact().read()
+
+    def publish(name: str) -> ModelReport:
+        stored = warehouse.store(MARTS, name, aggregates[name])
+        return check_model(name, {name: stored, "fct_trips": fact})
+
+    return concurrently(warehouse.spark, publish, aggregates)
+
+
+def check_log(warehouse: Warehouse) -> Table:
+    """One row per check that was made outside a build."""
+    return warehouse.table(AUDIT, "check_log")
+
+
+def record_checks(warehouse: Warehouse, occasion: str, reports: Iterable[ModelReport]) -> None:
+    """Add the results of some checks to the log."""
+    log = check_log(warehouse)
+    about = {"entry_no": log.state().version + 1, "occasion": occasion}
+    entries = [
+        {**about, "model": report.model, **result._asdict()}
+        for report in reports
+        for result in report.results
+    ]
+    log.record(entries, _CHECK_LOG)
+
+
 def publish_aggregate(
     warehouse: Warehouse, name: str, fact: DataFrame, aggregate: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

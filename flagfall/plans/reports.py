@@ -12,6 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from flagfall.analytics import (
+    chains,
     geography,
     hours,
     near_duplicates,
@@ -82,6 +83,7 @@ REPORTS = {
     "approx_frequent_route_hours": Report(ANALYTICS, sketches.frequent_route_hours),
     "stratified_trip_sample": Report(ANALYTICS, sampling.trip_sample),
     "zone_flow_rank": Report(ANALYTICS, network.flow_rank),
+    "cab_trip_chains": Report(ANALYTICS, chains.trip_chains),
     "zone_travel_times": Report(ANALYTICS, network.travel_times),
     "zone_service_areas": Report(ANALYTICS, service_areas.service_areas, (FACT, ZONES)),
 }

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flagfall.analytics import near_duplicates, network, service_areas
+from flagfall.analytics import chains, near_duplicates, network, service_areas
 from flagfall.queries.inputs import trips, zones
 
 
@@ -41,3 +41,12 @@ def near_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     of its cluster and the earliest trip in it, the lead.
     """
     return near_duplicates.resend_clusters(trips(spark, data_dir))
+
+
+def cab_trip_chains(spark: SparkSession, data_dir: str, wait_seconds: int = 1800) -> DataFrame:
+    """Chain trips into runs that one cab could have driven, to estimate fares per run and idling.
+
+    A cab waits for up to `wait_seconds` where it dropped off. Each trip takes the longest-waiting
+    cab of its vendor in its pickup zone, or else starts a new chain.
+    """
+    return chains.trip_chains(trips(spark, data_dir), wait_seconds)

@@ -1,23 +1,29 @@
 """Whole runs of the warehouse, and drills that stop one halfway to prove that it recovers."""
 
 from contextlib import suppress
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flagfall.operators.dimensions import CODED_DIMENSIONS, DIMENSION_KEYS, calendar
 from flagfall.plans.backfill import backfill_months
 from flagfall.plans.build import build_warehouse, check_results, model_results
+from flagfall.plans.fact_loads import load_incrementally
 from flagfall.plans.quality import SKIPPED
+from flagfall.plans.refresh import publish_lookups
+from flagfall.plans.repair import repair_dimensions
 from flagfall.queries.inputs import (
     declared_source,
     delivery,
     new_warehouse,
     raw_trips,
     stored_bronze,
+    stored_fact,
 )
-from flagfall.sources.bronze import declare_preview
+from flagfall.sources.bronze import after_delivery, declare_preview
 from flagfall.sources.dataset import read_lookups
-from flagfall.sources.warehouse import AUDIT, RAW
+from flagfall.sources.warehouse import AUDIT, MARTS, RAW
 
 
 class DrillStop(Exception):
@@ -119,3 +125,26 @@ def fct_trips_backfill(spark: SparkSession, data_dir: str, stop_at_load: int = 3
     with suppress(DrillStop):
         backfill_months(bronze, fact, log, on_loaded=stop)
     return backfill_months(bronze, fact, log)
+
+
+def dimension_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a delivery with unknown codes, and add placeholder members so that the build can go on.
+
+    One row per member of the four coded dimensions, with whether it is `inferred`, how many `trips`
+    refer to it and their `first_pickup`. That shows which codes most need a proper label.
+    """
+    warehouse = new_warehouse(spark)
+    publish_lookups(warehouse, read_lookups(spark, data_dir))
+    warehouse.store(MARTS, "dim_date", calendar(spark))
+    bronze = after_delivery(raw_trips(spark, data_dir), delivery(spark, data_dir))
+    load_incrementally(stored_fact(warehouse, data_dir), bronze)
+    usage = repair_dimensions(warehouse)
+
+    def members(name: str) -> DataFrame:
+        key = DIMENSION_KEYS[name]
+        columns = (F.lit(name), key, key.replace("_id", "_name"), "inferred")
+        return warehouse.table(MARTS, name).read().select(*columns)
+
+    listed = reduce(DataFrame.union, map(members, CODED_DIMENSIONS))
+    listed = listed.toDF("dimension", "code", "label", "inferred")
+    return listed.join(usage, ["dimension", "code"], "left").fillna({"trips": 0})

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from flagfall import schemas
 from flagfall.functions.periods import Period, from_period, in_periods, periods_in
 from flagfall.operators.joins import estimated_bytes
+from flagfall.session import local_rows
 from flagfall.sources import catalog, files
 
 # Holds the declared columns once Bronze has gained some, so that they outlive the catalog.
@@ -48,6 +49,12 @@ class Bronze(RawTable):
         # A folder name cannot hold empty text, which therefore reads back as null.
         return super().read().fillna("", [*schemas.PARTITION])
 
+    def read_stream(self) -> DataFrame:
+        """The rows of each file that appears, unless a newer edition has already replaced it."""
+        reader = self.spark.readStream.schema(schemas.ddl(self.columns() | schemas.PARTITION))
+        rows = reader.option("ignoreMissingFiles", True).parquet(self.location)
+        return rows.fillna("", [*schemas.PARTITION])
+
     def columns(self) -> dict[str, str]:
         """The declared columns and their types, without the partition columns."""
         _, widened = files.read_latest(self.spark, f"{self.location}/{_SCHEMAS}")
@@ -93,6 +100,9 @@ class Bronze(RawTable):
         partition = catalog.partition_clause(dict(zip(schemas.PARTITION, period, strict=True)))
         nulls = ", ".join("NULL" for _ in self.columns())
         self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE FALSE")
+        # That leaves no file, and a stream over Bronze wakes up only for a new one.
+        folder = "{}/year={}/month={}".format(self.location, *period)
+        local_rows(self.spark, [], self.columns()).write.mode("append").parquet(folder)
 
 
 def declare_export(spark: SparkSession, name: str, location: str) -> RawTable:

@@ -1,16 +1,19 @@
 """Streams of raw Bronze rows that keep the fact, the daily mart and live figures current."""
 
 from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from flagfall.functions.clock import hour_start
+from flagfall.functions.periods import in_periods, period_from_number, period_number, periods_in
 from flagfall.operators.audits import vendor_quality
 from flagfall.operators.marts import daily_kpis, trips_and_revenue
-from flagfall.plans.fact_loads import merge_best_copies
-from flagfall.plans.refresh import refresh_days
+from flagfall.plans.fact_loads import merge_best_copies, restate_months
+from flagfall.plans.refresh import record_checks, refresh_aggregates, refresh_days
+from flagfall.sources.bronze import Bronze
 from flagfall.sources.tables import Table
 from flagfall.sources.upserts import upsert
 from flagfall.sources.warehouse import AUDIT, MARTS, Warehouse
@@ -74,6 +77,28 @@ def maintain_hourly_demand(
     return start(raw, store, progress)
 
 
+def follow_bronze(bronze: Bronze, warehouse: Warehouse, progress: Progress) -> StreamingQuery:
+    """Keep the fact and all three aggregates equal to a full build from Bronze as it stands.
+
+    New files tell which months have changed, and those are restated from Bronze, so trips that a
+    new edition lacks are withdrawn. The warehouse must have its zone dimension.
+    """
+    fact = warehouse.fact()
+
+    def store(batch: DataFrame) -> None:
+        bronze.register_partitions()
+        raw, changed = bronze.read(), set(periods_in(batch))
+        # An edition without rows shows in no batch. One row is enough to rule that out.
+        others = {period_from_number(month) for month in fact.state().months()} - changed
+        firsts = [raw.where(in_periods([period])).limit(1) for period in others]
+        changed |= others - set(periods_in(reduce(DataFrame.union, firsts, raw.limit(0))))
+        restate_months(fact, raw, changed)
+        months = set(map(period_number, changed)) - {None}
+        record_checks(warehouse, "bronze_changed", refresh_aggregates(warehouse, months))
+
+    return start(bronze.read_stream(), store, progress)
+
+
 def monitor_quality(raw: DataFrame, figures: Table, progress: Progress) -> StreamingQuery:
     """Keep each vendor's running reject and mismatch rates per partition, ahead of any build."""
     progress = replace(progress, state_partitions=progress.state_partitions or _QUALITY_PARTITIONS)

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from flagfall.operators.audits import vendor_quality
 from flagfall.plans.ingest import ingest_log, ingested_months
+from flagfall.plans.refresh import check_log, publish_lookups
 from flagfall.schemas import BRONZE, BUCKET_OBJECTS, NOTIFICATIONS, UPLOADS
 from flagfall.session import local_rows
 from flagfall.sources.tables import Table
@@ -19,6 +20,7 @@ from tests.builders import (
     damaged_upload,
     fact_of,
     journal_entry,
+    lookups,
     raw,
     trip,
     trip_file,
@@ -126,6 +128,34 @@ def test_a_stream_over_stored_bronze_gives_the_whole_fact(spark, warehouse, feed
     assert warehouse.fact().read().count() == 2
 
 
+@pytest.mark.parametrize("keeps_running", [False, True])
+def test_marts_follow_bronze_through_new_and_emptied_editions(
+    spark, warehouse, tmp_path, keeps_running
+):
+    bronze = warehouse.bronze()
+    publish_lookups(warehouse, lookups(spark))
+    progress = Progress(str(tmp_path), "0 seconds" if keeps_running else None)
+    query = trips.follow_bronze(bronze, warehouse, progress) if keeps_running else None
+
+    def caught_up():
+        if query:
+            query.processAllAvailable()
+        else:
+            trips.follow_bronze(bronze, warehouse, progress).awaitTermination()
+        marts = ("agg_daily_kpis", "agg_pickup_zone", "agg_hour_of_day")
+        return [values(warehouse.find(MARTS, name), "trips") for name in marts]
+
+    bronze.promote(raw(spark, [trip(), trip(vendorid=2), trip("2024-02-01"), trip("2020-03-01")]))
+    assert caught_up() == [[1, 1, 2], [4], [1, 1, 2]]
+    bronze.promote(raw(spark, [trip(pulocationid=2), trip("2024-02-01", seconds=0)]))
+    assert caught_up() == [[1, 1]] * 3
+    bronze.promote_empty_month(("2020", "03"))
+    assert caught_up() == [[1]] * 3
+    if query:
+        query.stop()
+    assert set(values(check_log(warehouse).read(), "status")) == {"pass"}
+
+
 def test_a_row_without_a_month_fails_the_stream(warehouse, feed):
     with pytest.raises(StreamingQueryException, match="a row has no month"):
         feed([trip(), trip(month=None)], BRONZE, trips.maintain_fact, warehouse.fact())
