@@ -9,8 +9,6 @@ import pyarrow as pa
 
 from flagfall.llm.columnar import binaries, flat_bytes
 
-# Together these hold a worker's cache near 100 MB, whatever the corpus.
-_CACHED_CHUNKS = 650_000
 _LONGEST_CACHED_CHUNK = 32
 
 
@@ -28,11 +26,14 @@ class Encoded(NamedTuple):
 
 
 class ChunkCache(dict[bytes, bytes]):
-    """The packed ids of the chunks met so far; `encode_chunk` supplies those of a new one."""
+    """The packed ids of the chunks met so far; `encode_chunk` supplies those of a new one.
 
-    def __init__(self, encode_chunk: Callable[[bytes], Iterable[int]]) -> None:
+    Between batches it keeps `capacity` chunks, at some 170 bytes each, whatever the corpus.
+    """
+
+    def __init__(self, encode_chunk: Callable[[bytes], Iterable[int]], capacity: int) -> None:
         super().__init__()
-        self._encode_chunk = encode_chunk
+        self._encode_chunk, self.capacity = encode_chunk, capacity
 
     def __missing__(self, chunk: bytes) -> bytes:
         packed = array("i", self._encode_chunk(chunk)).tobytes()
@@ -43,7 +44,7 @@ class ChunkCache(dict[bytes, bytes]):
     def encode(self, data: np.ndarray, offsets: np.ndarray, is_cut: np.ndarray) -> Encoded:
         """Encode flat texts, given for each two neighbouring bytes whether tokens end there."""
         # Frequent chunks tend to be met first, so the latest ones are given up.
-        while len(self) > _CACHED_CHUNKS:
+        while len(self) > self.capacity:
             self.popitem()
         is_start = np.zeros(len(data) + 1, bool)
         is_start[1:-1] = is_cut

@@ -2,18 +2,32 @@
 
 import math
 from collections.abc import Iterator
-from functools import lru_cache
+from dataclasses import dataclass, field
 from itertools import pairwise
+from typing import Self
 
 from sentencepiece import SentencePieceProcessor
 
+IMPOSSIBLE = -math.inf
+
 # Field numbers and values of the public model format, sentencepiece_model.proto.
 _PIECES, _TRAINER = 1, 2
 _PIECE_TYPE = _MODEL_TYPE = 3
 _UNIGRAM, _BPE = 1, 2
 _NORMAL, _USER_DEFINED, _UNUSED = 1, 4, 5
+_SPACE_MARK = "▁"
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_PAIRS = 300_000
+_REMEMBERED_STEPS = 2_000_000
+
+
+@dataclass(slots=True)
+class Prefix:
+    """A node in the trie of pieces."""
+
+    text: str
+    is_piece: bool = False
+    longer: dict[str, Self] = field(default_factory=dict)
+    scores_after: dict[str, float] = field(default_factory=dict)
 
 
 class PieceModel:
@@ -38,17 +52,34 @@ class PieceModel:
             raise ValueError("a unigram or BPE model without user-defined pieces is needed")
 
         normal = [index for index, kind in enumerate(kinds) if kind == _NORMAL]
-        self.ids = dict(zip(self.processor.id_to_piece(normal), normal, strict=True))
-        self.prefixes = {piece[:end] for piece in self.ids for end in range(1, len(piece))}
+        self.ids = {_plain(self.processor.id_to_piece(index)): index for index in normal}
         self._scores = dict(zip(self.ids, self.processor.get_score(normal), strict=True))
         self._unknown_score = min(self._scores.values()) - _UNKNOWN_PENALTY
-        self.step_score = self._unigram_step
-        if model_type == _BPE:
-            self.step_score = lru_cache(_REMEMBERED_PAIRS)(self._merge_step)
+        self._step_score = self._merge_step if model_type == _BPE else self._unigram_step
+        self._room = _REMEMBERED_STEPS
+        self.root = Prefix("")
+        for piece in self.ids:
+            prefix = self.root
+            for character in piece:
+                prefix = prefix.longer.setdefault(character, Prefix(prefix.text + character))
+            prefix.is_piece = True
+
+    def score_step(self, previous: str, piece: Prefix) -> float:
+        """The score of a piece after another, which is noted in the piece while there is room."""
+        score = self._step_score(previous, piece.text)
+        if self._room:
+            self._room -= 1
+            piece.scores_after[previous] = score
+        return score
+
+    def normalise(self, text: str) -> str:
+        """A text as the pieces spell it."""
+        return _plain(self.processor.normalize(text))
 
     def ids_of_unknown(self, character: str) -> list[int]:
         """The pieces of its bytes if the model has those, and else the unknown piece."""
-        ids = self.processor.piece_to_id([f"<0x{byte:02X}>" for byte in character.encode()])
+        content = character.replace(" ", _SPACE_MARK).encode()
+        ids = self.processor.piece_to_id([f"<0x{byte:02X}>" for byte in content])
         return ids if self.processor.is_byte(ids[0]) else [self.processor.unk_id()]
 
     def _unigram_step(self, previous: str, piece: str) -> float:
@@ -57,12 +88,17 @@ class PieceModel:
     def _merge_step(self, previous: str, piece: str) -> float:
         symbols = list(previous + piece)
         while len(symbols) > 1:
-            ranks = [self._scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
-            if (best := max(ranks)) == -math.inf:
+            ranks = [self._scores.get(a + b, IMPOSSIBLE) for a, b in pairwise(symbols)]
+            if (best := max(ranks)) == IMPOSSIBLE:
                 break
             at = ranks.index(best)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return 0.0 if symbols == ([previous, piece] if previous else [piece]) else -math.inf
+        return 0.0 if symbols == ([previous, piece] if previous else [piece]) else IMPOSSIBLE
+
+
+def _plain(text: str) -> str:
+    """Spaces as themselves: their mark starts with the byte of curly quotes, which hides cuts."""
+    return text.replace(_SPACE_MARK, " ")
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

@@ -17,6 +17,7 @@ from flagfall.llm.viterbi import best_pieces
 from flagfall.llm.workers import over_texts, shared_vocabulary, vocabulary_path
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
+_CACHED_CHUNKS = 600_000
 
 
 def encode_pieces(docs: DataFrame, model_path: str | None = None) -> DataFrame:
@@ -65,7 +66,7 @@ class PieceCodec:
     def __init__(self, content: bytes) -> None:
         self._model = PieceModel(content)
         self._processor = processor = self._model.processor
-        self._cache = ChunkCache(self._encode_chunk)
+        self._cache = ChunkCache(self._encode_chunk, _CACHED_CHUNKS)
         # All paths meet between two bytes that no piece has side by side. The stretches between
         # such points are independent of each other, so a repeated one is searched only once.
         self._parts_pieces = np.ones(1 << 16, bool)
@@ -74,13 +75,15 @@ class PieceCodec:
         self._parts_pieces.reshape(256, 256)[:, 0x80:0xC0] = False
 
         every_id = range(processor.get_piece_size())
-        self._surfaces = pa.array(map(self._surface, every_id), pa.large_binary())
+        spelled = {index: piece.encode() for piece, index in self._model.ids.items()}
+        surfaces = [spelled.get(index) or self._special_surface(index) for index in every_id]
+        self._surfaces = pa.array(surfaces, pa.large_binary())
         self._is_visible = np.zeros(len(every_id), bool)
-        self._is_visible[[n for piece, n in self._model.ids.items() if piece.strip("▁")]] = True
+        self._is_visible[[n for piece, n in self._model.ids.items() if piece.strip(" ")]] = True
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        normalised = map(self._processor.normalize, texts.to_numpy(zero_copy_only=False))
+        normalised = map(self._model.normalise, texts.to_numpy(zero_copy_only=False))
         data, offsets = columnar.flat_bytes(pa.array(normalised, pa.large_string()))
         is_cut = self._parts_pieces[data[:-1].astype(np.uint16) << 8 | data[1:]]
         encoded = self._cache.encode(data, offsets, is_cut)
@@ -114,12 +117,9 @@ class PieceCodec:
             ids += (known[piece],) if piece in known else self._model.ids_of_unknown(piece)
         return ids
 
-    def _surface(self, index: int) -> bytes:
-        piece = self._processor.id_to_piece(index)
+    def _special_surface(self, index: int) -> bytes:
         if self._processor.is_byte(index):
-            return bytes.fromhex(piece[3:5])
-        if piece in self._model.ids:
-            return piece.replace("▁", " ").encode()
+            return bytes.fromhex(self._processor.id_to_piece(index)[3:5])
         return self._processor.decode([index]).encode()
 
 

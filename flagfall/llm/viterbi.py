@@ -1,11 +1,12 @@
 """The best segmentation of a stream of characters, without holding the stream."""
 
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import Self
 
-from flagfall.llm.piece_model import PieceModel
+from flagfall.llm.piece_model import IMPOSSIBLE, PieceModel, Prefix
+
+_TRACED_PER_CHARACTER = 16
 
 
 @dataclass(slots=True)
@@ -26,33 +27,41 @@ def best_pieces(characters: Iterable[str], model: PieceModel) -> Iterator[str]:
     up to there is committed and forgotten. A character that is no piece is yielded alone, and of
     two equally good paths, the one with the longer last piece wins.
     """
-    ids, prefixes, step_score = model.ids, model.prefixes, model.step_score
-    latest = _Boundary(0, "", 0.0, None)
-    window = [(latest, "")]
+    root, latest, window, next_look = model.root, _Boundary(0, "", 0.0, None), [], 0
     for position, character in enumerate(characters, 1):
-        latest, survivors = _Boundary(position, character, -math.inf, latest), []
-        for boundary, piece in window:
-            piece += character
-            if piece in ids or len(piece) == 1:
-                score = boundary.score + step_score(boundary.piece, piece)
-                if score > latest.score:
-                    latest.piece, latest.score, latest.back = piece, score, boundary
-            if piece in prefixes:
-                survivors.append((boundary, piece))
-
-        meeting = latest
-        for boundary, _ in survivors:
-            while boundary is not meeting and meeting.back:
-                if boundary.position > meeting.position:
-                    boundary = boundary.back
-                else:
-                    meeting = meeting.back
-        if meeting.back:
-            yield from _commit(meeting)
-        window = [*survivors, (latest, "")]
+        candidates = [(start, prefix.longer.get(character)) for start, prefix in window]
+        alone = root.longer.get(character) or Prefix(character)
+        candidates.append((latest, alone))
+        latest, window = _Boundary(position, character, IMPOSSIBLE, latest), []
+        for start, prefix in candidates:
+            if prefix is None:
+                continue
+            if prefix.is_piece or prefix is alone:
+                if (step := prefix.scores_after.get(start.piece)) is None:
+                    step = model.score_step(start.piece, prefix)
+                if start.score + step > latest.score:
+                    latest.piece, latest.score, latest.back = prefix.text, start.score + step, start
+            if prefix.longer:
+                window.append((start, prefix))
+        if position >= next_look:
+            meeting = _meeting_point(latest, window)
+            if meeting.back:
+                yield from _commit(meeting)
+            # Paths that stay apart for long are traced less often, which keeps the work linear.
+            next_look = position + (position - meeting.position) // _TRACED_PER_CHARACTER
     yield from _commit(latest)
 
 
+def _meeting_point(meeting: _Boundary, others: list[tuple[_Boundary, Prefix]]) -> _Boundary:
+    for boundary, _ in others:
+        while boundary is not meeting and meeting.back:
+            if boundary.position > meeting.position:
+                boundary = boundary.back
+            else:
+                meeting = meeting.back
+    return meeting
+
+
 def _commit(end: _Boundary) -> list[str]:
     pieces, boundary = [], end
     while boundary.back:

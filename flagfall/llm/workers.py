@@ -73,6 +73,8 @@ def over_texts(
             length = pc.list_value_length if pa.types.is_list(columns[0].type) else pc.binary_length
             for rows in slices(length(columns[0]).to_numpy(), _SLICE_BYTES):
                 yield function(*(column[rows] for column in columns))
+            # Workers outlive their tasks, and would otherwise keep their largest working set.
+            pa.default_memory_pool().release_unused()
 
     arguments = (column.alias(f"_{place}") for place, column in enumerate((text, *others)))
     return F.arrow_udf(apply, result_type)(F.struct(*arguments))

@@ -91,6 +91,13 @@ def test_a_unigram_model_gets_its_best_path():
     assert codec.decode(ids) == list(map(library.decode, ids.to_pylist()))
 
 
+def test_paths_that_never_meet_still_give_the_best_one():
+    # Whether the run is cut as ab|ab|a or a|ba|ba depends on its very last character.
+    model = PieceModel(unigram_model({"a": -9, "b": -9, "ab": -1, "ba": -1, "bac": -1, "c": -20}))
+    assert list(best_pieces("ab" * 50_000, model)) == ["ab"] * 50_000
+    assert list(best_pieces("ab" * 50_000 + "ac", model)) == ["a", *["ba"] * 49_999, "bac"]
+
+
 def test_pieces_are_committed_while_the_stream_runs(content, library):
     text, read = prose(1, 500), []
     endless = (read.append(character) or character for character in cycle(library.normalize(text)))

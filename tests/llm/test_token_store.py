@@ -41,8 +41,9 @@ def test_encoding_by_chunks_gives_the_ids_of_the_library(library, chunked, texts
     assert lists_of(encoded.ids, encoded.text_ids()).to_pylist() == expected
 
 
-def test_a_full_cache_changes_no_id(library, chunked, monkeypatch):
-    monkeypatch.setattr("flagfall.llm.chunk_cache._CACHED_CHUNKS", 10)
+def test_a_full_cache_changes_no_id(library, monkeypatch):
+    monkeypatch.setattr("flagfall.llm.byte_bpe._CACHED_CHUNKS", 10)
+    chunked = ByteBpe(Path(vocabulary_path(DEFAULT_VOCABULARY)).read_bytes())
     for text in (prose(1, 200), prose(2, 200)):
         ids = chunked.encode(*flat_bytes(pa.array([text]))).ids
         assert [*ids, 0] == ended_ids(library, text)
