@@ -27,12 +27,16 @@ def spare_name(rows: DataFrame, stem: str) -> str:
     return stem
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, name: str) -> DataFrame:
+def with_findings(
+    docs: DataFrame, findings: DataFrame, name: str, hashed: Column | None = None
+) -> DataFrame:
     """Give each document its row of `findings`, or null, as the struct column `name`.
 
     `findings` is a stored table with at most one row per `doc_id` and `text_hash`. While it is
-    small enough to broadcast, no text is shuffled.
+    small enough to broadcast, no text is shuffled. Documents that come without their texts name
+    the column that has them `hashed`.
     """
     packed = broadcast_if_small(findings).select(F.struct("*").alias(name))
     same_id = F.col("doc_id").eqNullSafe(F.col(name)["doc_id"])
-    return docs.join(packed, same_id & (text_hash() == F.col(name)["text_hash"]), "left")
+    same_text = (text_hash() if hashed is None else hashed) == F.col(name)["text_hash"]
+    return docs.join(packed, same_id & same_text, "left")

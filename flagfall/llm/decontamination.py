@@ -59,8 +59,8 @@ def flag_contamination(
     Rows with a null or repeated `doc_id` are each judged by their own text. Other columns are
     ignored; no documents give no rows, and with no items all documents are clean.
     """
-    docs = docs.select("doc_id", "text")
-    return with_findings(docs, _overlaps(docs, benchmark, rule), "found").select(
+    keys, overlaps = docs.select("doc_id", text_hash()), _overlaps(docs, benchmark, rule)
+    return with_findings(keys, overlaps, "found", F.col("text_hash")).select(
         "doc_id",
         F.col("found").isNotNull().alias("contaminated"),
         F.coalesce("found.item_ids", F.array()).alias("item_ids"),
