@@ -1,5 +1,7 @@
 """Ingest decisions from object-store notifications, which may be repeated or broken."""
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,9 +14,9 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def _records_as(element_type: str) -> Column:
     """The list of records in a body, or null if the body is not JSON with such a list."""
     # The parser ignores whatever follows the first value. Inside an array it has to read on, and
-    # only a body that is one complete value is followed by the marker, which no body can forge.
-    marker = F.sha2("body", 256)
-    wrapped = F.concat(F.lit("["), "body", F.lit(',{"end":"'), marker, F.lit('"}]'))
+    # only a body that is one complete value is followed by the marker, which no body can guess.
+    marker = token_hex(16)
+    wrapped = F.concat(F.lit("["), "body", F.lit(f',{{"end":"{marker}"}}]'))
     layout = f"array<struct<Records: array<{element_type}>, end: string>>"
     complete = F.filter(
         F.array(F.from_json(wrapped, layout, _STRICT_JSON)),

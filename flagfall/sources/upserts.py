@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from flagfall.functions.clock import Day
 from flagfall.functions.identity import nulls_last
-from flagfall.operators.joins import broadcast_if_small, narrowed_to
+from flagfall.operators.joins import narrowed_to
 from flagfall.schemas import quoted
 from flagfall.session import cached
 from flagfall.sources.tables import FILE, Commit, Draft, Table
 
+_BROADCAST_KEYS = 200_000
+
 
 @dataclass(frozen=True)
 class Merge:
@@ -99,10 +101,13 @@ def _changes(
 def _write_changes(table: Table, changes: DataFrame, key: Sequence[str]) -> tuple[Draft, list[str]]:
     """Write changed rows with the rest of the files that they make stale, and name those files."""
     with cached(changes):
-        found = [file for (file,) in changes.select(FILE).distinct().collect()]
-        rows, stale = changes.drop(FILE), sorted(filter(None, found))
+        counts = dict(changes.groupBy(FILE).count().collect())
+        rows, stale = changes.drop(FILE), sorted(filter(None, counts))
         if stale:
-            keys = broadcast_if_small(changes.select(*key))
-            kept = table.read_paths(stale, dict(rows.dtypes)).join(keys, list(key), "left_anti")
-            rows = rows.unionByName(kept)
-        return table.draft(rows) if found else Draft(dict(rows.dtypes), []), stale
+            replaced = changes.where(F.isnotnull(FILE)).select(*key)
+            if sum(counts[file] for file in stale) <= _BROADCAST_KEYS:
+                replaced = F.broadcast(replaced)
+            held = table.read_paths(stale, dict(rows.dtypes))
+            rows = rows.unionByName(held.join(replaced, list(key), "left_anti"))
+        written = table.draft(rows) if counts else Draft(dict(rows.dtypes), [])
+    return written, stale
