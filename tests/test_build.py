@@ -58,8 +58,9 @@ def test_a_warning_passes_and_each_layer_is_queryable(spark, warehouse):
     assert (report.verdict, not_ok(report)) == ("pass", {"fct_trips": "warn"})
     assert check_results(warehouse, report.run_no).count() == 27
     for name, model in MODELS.items():
-        entry = spark.catalog.getTable(warehouse.sql_name(model.layer, name))
-        assert entry.tableType == ("VIEW" if model.layer == STAGING else "EXTERNAL")
+        table = warehouse.table(model.layer, name)
+        reads_own_files = all(f"/{name}/" in path for path in spark.table(table.name).inputFiles())
+        assert reads_own_files == table.exists() == (model.layer != STAGING)
     served = spark.sql(f"SELECT trips, total_revenue FROM {warehouse.target}_marts.agg_daily_kpis")
     assert served.collect() == [(2, 29.5)]
 
