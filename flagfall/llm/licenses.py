@@ -33,12 +33,20 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     passed through. Other columns are ignored, and an empty table gives no rows.
     """
     keywords = sorted({word for signature in signatures for word in signature.keywords})
-    lowered = F.translate(whole_text(), ascii_uppercase, ascii_lowercase)
+
+    def words_of(lowered: Column) -> Column:
+        return F.regexp_extract_all(lowered, F.lit(_WORD), 0)
+
+    # Folding all letters gives as many words and every keyword, at a fraction of the cost. So only
+    # the texts that pass the gate are folded in A to Z alone.
+    folded = words_of(F.lower(whole_text()))
+    exact = words_of(F.translate(whole_text(), ascii_uppercase, ascii_lowercase))
 
     def scan(words: Column) -> Column:
+        present = F.array_intersect(words, constant(keywords, "array<string>"))
         detections = bind(
-            F.array_intersect(words, constant(keywords, "array<string>")),
-            lambda present: F.when(F.size(present) > 0, _detect(words, present, signatures)),
+            bind(present, lambda found: _gated(signatures, found)),
+            lambda rules: F.when(F.size(rules) > 0, _detect(exact, rules)),
         )
         found = F.coalesce(detections, F.array()).alias("detections")
         return F.array(F.struct(F.size(words).cast("bigint").alias("n_words"), found))
@@ -47,16 +55,15 @@ def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES)
     named = F.filter("detections", lambda found: ~found["suppressed"] | (found["priority"] == base))
     confidences = F.array(*(F.lit(CONFIDENCE[priority]) for priority in Priority))
     confidence = F.get(confidences, F.array_max("detections.priority"))
-    return docs.select(
-        "doc_id", F.inline(bind(F.regexp_extract_all(lowered, F.lit(_WORD), 0), scan))
-    ).select(
+    return docs.select("doc_id", F.inline(bind(folded, scan))).select(
         "*",
         F.array_sort(F.array_distinct(named["label"])).alias("labels"),
         F.coalesce(confidence, F.lit(0.0)).alias("score"),
     )
 
 
-def _detect(words: Column, present: Column, signatures: Sequence[Signature]) -> Column:
+def _gated(signatures: Sequence[Signature], present: Column) -> Column:
+    """The rules whose keywords are all present, in their order; null if no keyword is."""
     # Every word is followed by one space, so a match of whole words takes its last space along.
     rules = [
         signature._asdict() | {"pattern": f"(?<![^ ])(?:{signature.pattern}) "}
@@ -66,7 +73,10 @@ def _detect(words: Column, present: Column, signatures: Sequence[Signature]) ->
         constant(rules, _RULES),
         lambda rule: F.forall(rule["keywords"], lambda word: F.array_contains(present, word)),
     )
+    return F.when(F.size(present) > 0, gated)
+
 
+def _detect(words: Column, rules: Column) -> Column:
     def word_count(text: Column) -> Column:
         return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
 
@@ -83,10 +93,11 @@ def _detect(words: Column, present: Column, signatures: Sequence[Signature]) ->
             ),
         )
 
-    found = bind(
-        F.concat(F.array_join(words, " "), F.lit(" ")),
-        lambda spaced: F.transform(gated, lambda rule, order: matches(spaced, rule, order)),
-    )
+    def all_matches(spaced: Column) -> Column:
+        matching = F.filter(rules, lambda rule: F.regexp_like(spaced, rule["pattern"]))
+        return F.transform(matching, lambda rule, order: matches(spaced, rule, order))
+
+    found = bind(F.concat(F.array_join(words, " "), F.lit(" ")), all_matches)
     return bind(F.sort_array(F.flatten(found)), _suppress)
 
 
