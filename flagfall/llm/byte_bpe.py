@@ -17,7 +17,7 @@ CUT_CONTEXT = 2
 _WIDE_SPACES = (0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F)
 _WIDE_SPACES += (0x205F, 0x3000)
 _WIDE_SPACE_ENDS = [int.from_bytes(chr(space).encode()[-2:]) for space in _WIDE_SPACES]
-_CACHED_CHUNKS = 650_000
+_CACHED_CHUNKS = 1_200_000
 _PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ſЀ-џ]+")
 # A byte-level vocabulary spells visible bytes as themselves, and the others from U+0100 on.
 _INVISIBLE_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)

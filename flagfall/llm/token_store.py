@@ -32,7 +32,7 @@ _BLOCKS = (
     "block binary"
 )
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 8 << 20
 # Rows are about a megabyte each, so Parquet has to check sizes after every one.
 _FILE_OPTIONS = {
     "compression": "none",
