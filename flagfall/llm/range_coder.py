@@ -1,12 +1,14 @@
 """Blocks of token ids under an adaptive context-mixing range coder.
 
 A block is cut into lanes. Each lane has its own range coder, all lanes advance together as numpy
-vectors, and all teach one model, which starts from nothing in every block. Only integers are used,
-so every machine decodes what any other encoded.
+vectors, and all teach one model, which starts from nothing in every block. All arithmetic is
+exact, so every machine decodes what any other encoded. Lanes never branch: a condition is the sign
+of a difference, shifted into a mask.
 
 A block is, in little-endian order: the magic `FFT1`; its number of ids, the vocabulary size and the
-CRC-32 of the ids; one 16-bit count of digits per lane; the 32-bit digits, lane by lane; and the
-CRC-32 of everything before.
+CRC-32 of the ids; a deflated bitmap of the ids that occur, whose ranks are what is coded; one
+16-bit count of digits per lane; the 32-bit digits, lane by lane; and the CRC-32 of everything
+before.
 """
 
 import struct
@@ -25,8 +27,11 @@ _DIGIT_BITS = 32
 _LEAST_RANGE = 1 << 30
 _LARGEST_VOCABULARY = 1 << 20
 _WEIGHT_BITS = 6
-_ORDER_2_SLOTS = 1 << 17
-_SITUATIONS = 32
+_ORDER_2_SLOTS = 1 << 16
+_SITUATIONS = 16
+_SPREAD = 40_503
+# The weights of orders 1 and 2 share a number, one byte each.
+_WEIGHT_PLACES = np.array([[0], [8]], np.int32)
 
 
 class DamagedBlockError(ValueError):
@@ -36,18 +41,18 @@ class DamagedBlockError(ValueError):
 class _Mixture:
     """A weighted sum of three predictions of each lane's next id.
 
-    Order 0 is the frequency of all ids so far. Orders 1 and 2 each name the id that has prevailed
-    after the last one or two ids, with a confidence. The weights are learned separately for each
-    situation, which is the two confidences and whether the two orders agree.
+    Order 0 is the frequency of all ids so far. Orders 1 and 2 each name the id that last followed
+    the same one or two ids, and remember which of their last two such predictions were right. The
+    weights are learned separately for each situation, which is these two records together.
     """
 
-    def __init__(self, vocabulary_size: int, lanes: int) -> None:
-        self._frequency_bits = max(12, (vocabulary_size - 1).bit_length() + 3)
+    def __init__(self, alphabet_size: int, lanes: int) -> None:
+        self._frequency_bits = max(12, (alphabet_size - 1).bit_length() + 3)
         self.total_bits = self._frequency_bits + _WEIGHT_BITS
-        self._counts = np.zeros(vocabulary_size, np.int64)
+        self._counts = np.zeros(max(1, alphabet_size), np.int64)
         self._wins = np.zeros(4 * _SITUATIONS, np.int64)
-        # Order 2, then order 1; an entry is an id and, in its two lowest bits, a confidence.
-        self._table = np.zeros(_ORDER_2_SLOTS + vocabulary_size, np.int32)
+        # Order 2, then order 1; an entry is an id and, in its two lowest bits, the record.
+        self._table = np.zeros(_ORDER_2_SLOTS + len(self._counts), np.int32)
         self._slots = np.zeros((2, lanes), np.int64)
         self._slots[0] = _ORDER_2_SLOTS
         self._steps = 0
@@ -57,30 +62,26 @@ class _Mixture:
     def locate(self, points: np.ndarray) -> np.ndarray:
         """The ids whose shares of the total hold the points."""
         if self._owners is None:
-            ids = np.arange(len(self._counts), dtype=np.min_scalar_type(len(self._counts)))
-            self._owners = ids.repeat(self._frequencies)
+            self._owners = np.arange(len(self._counts), dtype=np.int32).repeat(self._frequencies)
         # A predicted id's share begins with its bonus. Without the bonuses, order 0 is left.
-        into_bonus = points - self._scale * self._starts.take(self._guess)
-        is_swapped = self._guess[1] < self._guess[0]
-        into_bonus[0] -= self._bonus[1] * is_swapped
-        into_bonus[1] -= self._bonus[0] * ~is_swapped
-        passed = np.minimum(np.maximum(into_bonus, 0), self._bonus)
-        plain = (points - passed[0] - passed[1]) // self._scale
-        return self._owners.take(plain).astype(_ID_TYPE)
+        into_bonus = points - self._scale * _look_up(self._starts, self._guess)
+        is_swapped = (self._guess[1] - self._guess[0]) >> 31
+        into_bonus[0] -= self._bonus[1] & is_swapped
+        into_bonus[1] -= self._bonus[0] & ~is_swapped
+        passed = np.minimum(into_bonus, self._bonus) & ~(into_bonus >> 31)
+        plain = (points - passed[0] - passed[1]) / self._scale
+        return _look_up(self._owners, plain.astype(np.intp))
 
     def accept(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of each id's share of the total. The model then learns the ids."""
-        places, is_hit = ids.astype(np.intp), self._guess == ids
-        below, own = self._bonus * (self._guess < ids), self._bonus * is_hit
-        start = self._scale * self._starts.take(places) + below[0] + below[1]
-        share = self._scale * self._frequencies.take(places) + own[0] + own[1]
-
-        # A miss lowers a prediction's confidence, and only one with none left is replaced.
-        holder = self._guess + (ids - self._guess) * (self._confidence == 0)
-        confidence = np.minimum(np.maximum(self._confidence - 1 + is_hit + is_hit, 0), 3)
-        self._table[self._slots.ravel()] = (holder << 2 | confidence).ravel()
-        self._slots[1] = ((self._slots[0] * 0x9E3779B1 >> 12) + places) & (_ORDER_2_SLOTS - 1)
-        self._slots[0] = places + _ORDER_2_SLOTS
+        places, is_hit = ids.astype(np.intp), (self._guess == ids).astype(np.int32)
+        below, own = self._bonus & (self._guess - ids) >> 31, self._bonus * is_hit
+        start = self._scale * _look_up(self._starts, places) + below[0] + below[1]
+        share = self._scale * _look_up(self._frequencies, places) + own[0] + own[1]
+
+        self._table[self._slots.ravel()] = (ids << 2 | self._record << 1 & 2 | is_hit).ravel()
+        np.bitwise_and(self._slots[0] * _SPREAD + places, _ORDER_2_SLOTS - 1, out=self._slots[1])
+        np.add(places, _ORDER_2_SLOTS, out=self._slots[0])
         self._steps += 1
         if self._steps <= _LANE_IDS // 2:
             self._count(places, is_hit)
@@ -96,11 +97,10 @@ class _Mixture:
             self._rescale()
 
     def _predict(self) -> None:
-        entries = self._table.take(self._slots)
-        self._guess, self._confidence = entries >> 2, entries & 3
-        agree = self._guess[0] == self._guess[1]
-        self._situation = self._confidence[0] * 8 + self._confidence[1] * 2 + agree
-        weights = self._weights.take(self._situation, axis=1)
+        entries = _look_up(self._table, self._slots)
+        self._guess, self._record = entries >> 2, entries & 3
+        self._situation = self._record[0] << 2 | self._record[1]
+        weights = _look_up(self._weights, self._situation) >> _WEIGHT_PLACES & 0xFF
         self._scale = (1 << _WEIGHT_BITS) - weights[0] - weights[1]
         self._bonus = weights << self._frequency_bits
 
@@ -113,7 +113,8 @@ class _Mixture:
         self._owners = None
         neither, first, second, both = self._wins.reshape(-1, 4).T
         credit = np.stack([first, second + both]) << _WEIGHT_BITS
-        self._weights = (credit // (neither + first + second + both + 1)).astype(np.int32)
+        weights = credit // (neither + first + second + both + 1)
+        self._weights = (weights << _WEIGHT_PLACES).sum(axis=0, dtype=np.int32)
 
 
 def encode_block(ids: np.ndarray, vocabulary_size: int) -> bytes:
@@ -124,8 +125,10 @@ def encode_block(ids: np.ndarray, vocabulary_size: int) -> bytes:
         raise ValueError(f"ids must lie between 0 and {vocabulary_size - 1}")
     ids = np.ascontiguousarray(ids, _ID_TYPE)
     lanes, steps = _shape(len(ids))
-    by_step = np.pad(ids, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.copy()
-    model = _Mixture(vocabulary_size, lanes)
+    occurs = np.bincount(ids, minlength=vocabulary_size) > 0
+    ranks = _look_up(offsets_of(occurs).astype(np.int32), ids)
+    by_step = np.pad(ranks, (0, lanes * steps - len(ids))).reshape(lanes, steps).T.copy()
+    model = _Mixture(int(occurs.sum()), lanes)
 
     # Each cell sums what was added to a lane's lower bound while its digit was the last one.
     cells = np.zeros((steps + 1) * lanes, np.int64)
@@ -137,10 +140,10 @@ def encode_block(ids: np.ndarray, vocabulary_size: int) -> bytes:
         low += unit * start
         width = unit * share
         cells[cell] = low
-        is_narrow = (width < _LEAST_RANGE).astype(np.int64)
-        width <<= is_narrow * _DIGIT_BITS
-        cell += is_narrow * lanes
-        low &= is_narrow - 1
+        is_narrow = (width - _LEAST_RANGE) >> 63
+        width <<= is_narrow & _DIGIT_BITS
+        cell += is_narrow & lanes
+        low &= ~is_narrow
 
     lengths = cell // lanes + 1
     cells = cells.reshape(-1, lanes)[: lengths.max()]
@@ -148,7 +151,8 @@ def encode_block(ids: np.ndarray, vocabulary_size: int) -> bytes:
         cells[place - 1] += cells[place] >> _DIGIT_BITS
     digits = cells.astype("<u4").T[np.arange(len(cells)) < lengths[:, None]]
     header = _HEADER.pack(_MAGIC, len(ids), vocabulary_size, zlib.crc32(ids))
-    body = header + lengths.astype("<u2").tobytes() + digits.tobytes()
+    body = header + zlib.compress(np.packbits(occurs))
+    body += lengths.astype("<u2").tobytes() + digits.tobytes()
     return body + _checksum(body)
 
 
@@ -158,9 +162,13 @@ def decode_block(block: bytes) -> np.ndarray:
         raise DamagedBlockError("the bytes of a block do not match its checksum")
     _, count, vocabulary_size, ids_checksum = _HEADER.unpack_from(block)
     lanes, steps = _shape(count)
-    digit = offsets_of(np.frombuffer(block, "<u2", lanes, _HEADER.size))[:-1]
-    digits = np.frombuffer(block, "<u4", offset=_HEADER.size + 2 * lanes).astype(np.int64)
-    model = _Mixture(vocabulary_size, lanes)
+    inflater = zlib.decompressobj()
+    bitmap = np.frombuffer(inflater.decompress(block[_HEADER.size :]), np.uint8)
+    alphabet = np.flatnonzero(np.unpackbits(bitmap)).astype(_ID_TYPE)
+    coded = inflater.unused_data
+    digit = offsets_of(np.frombuffer(coded, "<u2", lanes))[:-1]
+    digits = np.frombuffer(coded, "<u4", offset=2 * lanes).astype(np.int64)
+    model = _Mixture(len(alphabet), lanes)
 
     by_step = np.empty((steps, lanes), _ID_TYPE)
     code, width = digits.take(digit), np.full(lanes, 1 << _DIGIT_BITS)
@@ -170,18 +178,23 @@ def decode_block(block: bytes) -> np.ndarray:
         start, share = model.accept(step_ids)
         code -= unit * start
         width = unit * share
-        is_narrow = (width < _LEAST_RANGE).astype(np.int64)
-        shift = is_narrow * _DIGIT_BITS
-        digit += is_narrow
+        is_narrow = (width - _LEAST_RANGE) >> 63
+        shift = is_narrow & _DIGIT_BITS
+        digit -= is_narrow
         width <<= shift
-        code = code << shift | digits.take(digit) * is_narrow
+        code = code << shift | _look_up(digits, digit) & is_narrow
 
-    ids = by_step.T.ravel()[:count]
+    ids = _look_up(alphabet, by_step.T.ravel()[:count])
     if zlib.crc32(ids) != ids_checksum:
         raise DamagedBlockError("the decoded ids do not match their checksum")
     return ids
 
 
+def _look_up(table: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Indexing without the cost of raising on bad places, of which there are none."""
+    return table.take(places, mode="wrap")
+
+
 def _shape(count: int) -> tuple[int, int]:
     """The number of lanes, and of ids in each."""
     lanes = max(1, -(-count // _LANE_IDS))

@@ -33,7 +33,7 @@ _BLOCKS = (
 )
 _DOCUMENTS = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 _SLICE_BYTES = 8 << 20
-# Rows are about a megabyte each, so Parquet has to check sizes after every one.
+# Rows take megabytes each, so Parquet has to check sizes after every one.
 _FILE_OPTIONS = {
     "compression": "none",
     "parquet.enable.dictionary": "false",
@@ -47,7 +47,7 @@ def write_token_ids(
     location: str,
     tokenizer_path: str | None = None,
     end_id: int = 0,
-    block_ids: int = 1 << 20,
+    block_ids: int = 2_000_000,
 ) -> None:
     """Encode every text, append `end_id`, and write the blocks to a new folder.
 
