@@ -2,12 +2,17 @@
 
 Each stage takes what the one before kept, and all but the last return the columns that they were
 given. Each result is written as Parquet under `spark.checkpoint.dir` and read again, so a lost
-executor costs at most a part of one stage.
+executor costs at most a part of one stage. As a script, it keeps them in an output folder instead,
+from which a stopped run continues.
 
 Rows are judged by their own text, also where `doc_id` is null or repeated. Texts are read whole.
 Other columns pass through whatever their names, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +21,9 @@ from flagfall.llm.pieces import encode_pieces
 from flagfall.llm.quality import keep_good_documents
 from flagfall.llm.secret_scan import DEFAULT_MASK, redact_secrets
 from flagfall.llm.simhash import drop_near_duplicates
-from flagfall.sources.dataset import read_as_delivered
+from flagfall.session import create_session, size_shuffles
+from flagfall.sources import files
+from flagfall.sources.dataset import read_as_delivered, source_location
 from flagfall.sources.scratch import materialize
 
 
@@ -64,3 +71,39 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_into(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, int]:
+    """Store each stage's result in `out_dir` under its name, and count the rows that it left.
+
+    A folder gets its name only when it is complete, and a stage that has one is not run again. So
+    a stopped run continues where it was, and other documents need another `out_dir`.
+    """
+    docs = read_as_delivered(spark, data_dir, "documents")
+    counts = {"documents": docs.count()}
+    for name, stage in STAGES:
+        location = f"{out_dir}/{name}"
+        if not files.exists(spark, location):
+            draft = f"{out_dir}/_{name}-{uuid4().hex}"
+            stage(spark, docs, data_dir).write.parquet(draft)
+            files.publish(spark, draft, location)
+        docs = spark.read.parquet(location)
+        counts[name] = docs.count()
+    return counts
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run all stages with shuffles sized for the corpus, and print the rows left after each."""
+    parser = ArgumentParser(description="Turn raw documents into training tokens.")
+    parser.add_argument("--data", required=True, help="folder with the documents and the benchmark")
+    parser.add_argument("--out", required=True, help="folder for the result of each stage")
+    options = parser.parse_args(arguments)
+
+    spark = create_session()
+    size_shuffles(spark, files.total_bytes(spark, source_location(options.data, "documents")))
+    for name, rows in run_into(spark, options.data, options.out).items():
+        print(f"{name}: {rows}")
+
+
+if __name__ == "__main__":
+    main()
