@@ -7,6 +7,7 @@ from flagfall.sources.scratch import materialize
 from tests.llm.corpus import ODD_DOCUMENTS, frame, prose
 
 PASSAGE = prose(100, 20)
+SURVIVORS = {1: prose(1, 2000), 6: f"{prose(6, 80)} password = [REDACTED]", 7: prose(7, 80)}
 
 
 @pytest.fixture(scope="module")
@@ -30,8 +31,33 @@ def folder(spark, tmp_path_factory):
 
 
 def test_every_stage_takes_effect(spark, folder):
-    texts = dict(decode_pieces(corpus_pipeline.run(spark, folder)).collect())
-    assert texts == {1: prose(1, 2000), 6: f"{prose(6, 80)} password = [REDACTED]", 7: prose(7, 80)}
+    assert dict(decode_pieces(corpus_pipeline.run(spark, folder)).collect()) == SURVIVORS
+
+
+def test_findings_too_large_to_broadcast_give_the_same_result(spark, folder, monkeypatch):
+    monkeypatch.setattr("flagfall.operators.joins.BROADCAST_LIMIT_BYTES", -1)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert dict(decode_pieces(corpus_pipeline.run(session, folder)).collect()) == SURVIVORS
+
+
+def test_a_stopped_run_continues_with_the_stage_that_failed(
+    spark, folder, tmp_path, monkeypatch, capsys
+):
+    def failing(spark, docs, data_dir):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    sound = corpus_pipeline.STAGES
+    broken = [(name, failing) for name, _ in sound]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", sound[:2] + broken[2:])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run_into(spark, folder, str(tmp_path))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + sound[2:])
+    corpus_pipeline.main(["--data", folder, "--out", str(tmp_path)])
+    assert capsys.readouterr().out.split()[1::2] == ["7", "6", "4", "3", "3", "3"]
+    encoded = spark.read.parquet(f"{tmp_path}/sentencepiece")
+    assert dict(decode_pieces(encoded).collect()) == SURVIVORS
 
 
 def test_masking_keeps_the_length_column_true(spark, folder):
