@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.llm.corpus import whole_text
-from flagfall.llm.trigram_queries import Query
+from flagfall.llm.trigram_queries import Query, trigrams_of
 
 
 def _document_number() -> Column:
@@ -56,7 +56,10 @@ def build_index(docs: DataFrame, trigrams: Collection[str] | None = None) -> Dat
 
 
 def search_index(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
-    """Each `block` that has a candidate, with `candidates`: one map of documents per query."""
+    """Each `block` that has a candidate, with `candidates`: one map of documents per query.
+
+    Only the postings of the queries' trigrams leave the scan of a stored index.
+    """
 
     def documents(term: Query | str) -> Column:
         if isinstance(term, str):
@@ -66,7 +69,8 @@ def search_index(index: DataFrame, queries: Sequence[Query]) -> DataFrame:
 
     postings = F.map_from_entries(F.collect_list(F.struct("trigram", "documents")))
     return (
-        index.groupBy("block")
+        index.where(F.col("trigram").isin(sorted(trigrams_of(queries))))
+        .groupBy("block")
         .agg(postings.alias("postings"))
         .select("block", F.array(*map(documents, queries)).alias("candidates"))
         .where(F.exists("candidates", lambda found: found != 0))

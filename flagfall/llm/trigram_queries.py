@@ -38,6 +38,11 @@ def trigram_query(pattern: str) -> Query:
     return _as_query(_sequence(_parser.parse(pattern)))
 
 
+def trigrams_of(queries: Iterable[Query]) -> set[str]:
+    """Every trigram that one of the queries names."""
+    return set().union(*(query.trigrams() for query in queries))
+
+
 def _combine(needs_all: bool, queries: Iterable[Query]) -> Query:
     queries = set(queries)
     if not needs_all and ANY_TEXT in queries:

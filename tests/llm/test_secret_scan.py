@@ -127,6 +127,15 @@ def test_a_stored_index_of_all_trigrams_serves_rules_written_later(spark):
     assert counted(found) == Counter((i, len(spans_of(text, EVERY_RULE))) for i, text in documents)
 
 
+def test_a_stored_index_is_read_for_the_wanted_trigrams_alone(spark, capsys):
+    docs = frame(spark, [(1, "token=made-up"), (2, "nothing to hide")])
+    index = materialize(build_index(docs), "trigrams")
+    search_index(index, [trigram_query("token")]).explain("formatted")
+    assert "PushedFilters: [In(trigram, [ken,oke,tok])]" in capsys.readouterr().out
+    masked = redact_secrets(docs, index=index).select("doc_id", "text")
+    assert dict(masked.collect()) == {1: "token=[REDACTED]", 2: "nothing to hide"}
+
+
 def test_rules_need_not_be_indexable(spark):
     (row,) = scan_secrets(frame(spark, [(1, "a 1234")]), [SecretRule("pin", r"(\d{4})")]).collect()
     assert list(map(tuple, row.secrets)) == [(2, 6, "pin")]
