@@ -32,7 +32,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         },
     )
     if not session.conf.get(CHECKPOINT_SETTING, None):
-        session.conf.set(CHECKPOINT_SETTING, str(folder / "checkpoints"))
+        # The setting itself cannot be changed in a running session.
+        session.sparkContext.setCheckpointDir(str(folder / "checkpoints"))
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

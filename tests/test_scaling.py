@@ -113,5 +113,6 @@ def test_shuffles_grow_with_the_input_unless_their_size_is_set(spark):
 def test_lineage_is_cut_in_the_shared_folder(spark):
     rows = materialize(spark.range(3).select(F.col("id") * 2).toDF("twice"), "doubles")
     assert values(rows, "twice") == [0, 2, 4]
-    shared = spark.conf.get(CHECKPOINT_SETTING).removeprefix("file:").strip("/")
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    shared = folder.removeprefix("file:").strip("/")
     assert all(shared in path for path in rows.inputFiles())
