@@ -58,8 +58,9 @@ def match_spans(
 ) -> Column:
     """The `start` and `end` of the leftmost non-overlapping matches, none of which may be empty.
 
-    With `last_group`, a span is that of this group, which must end the match. Positions are in the
-    unit of `measure`: the lengths of the matches and of the gaps between them are summed up.
+    With `last_group`, a span is that of this group, which must end the match; `match_start` is
+    where the whole match begins. Positions are in the unit of `measure`: the lengths of the matches
+    and of the gaps between them are summed up.
     """
     pieces = F.arrays_zip(
         F.split(text, pattern).alias("gap"),
@@ -74,7 +75,9 @@ def match_spans(
             found,
             ends,
             lambda piece, end: F.struct(
-                (end - measure(piece["group"])).alias("start"), end.alias("end")
+                (end - measure(piece["group"])).alias("start"),
+                end.alias("end"),
+                (end - measure(piece["match"])).alias("match_start"),
             ),
         )
 

@@ -7,18 +7,23 @@ class SecretRule(NamedTuple):
     """A `pattern` in the syntax that Java and Python share, whose group 1 is the secret.
 
     That group must end the match. Matches whose secret is shorter than `min_length` are dropped.
+    With `reports_match`, a scan gives the span of the whole match; only the secret is ever masked.
     """
 
     kind: str
     pattern: str
     min_length: int = 1
+    reports_match: bool = False
 
 
 _ASSIGNED = r"""["']?\x20*[:=]\x20*["']?"""
 
 BASE_RULES = (
     SecretRule(
-        "assign", rf"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)", 6
+        "assign",
+        rf"(?i:password|passwd|secret|token|api_?key){_ASSIGNED}([A-Za-z0-9+/_.=-]+)",
+        min_length=6,
+        reports_match=True,
     ),
     SecretRule("access", r"(AKIA[A-Z0-9]+)", 20),
     SecretRule("hex", r"([0-9a-f]{24,})"),

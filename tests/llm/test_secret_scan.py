@@ -57,9 +57,9 @@ BASE = (
 EVERY_RULE = [(rule.kind, f"(?a){rule.pattern}", 1, rule.min_length) for rule in RULES]
 
 
-def spans_of(text, rules):
+def spans_of(text, rules, whole=()):
     return sorted(
-        (match.start(group), order, match.end(group), kind)
+        (match.start(0 if kind in whole else group), order, match.end(group), kind)
         for order, (kind, pattern, group, least) in enumerate(rules)
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -70,10 +70,10 @@ def expected_row(doc_id, text):
     def listed(spans):
         return ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in spans)
 
-    base = spans_of(text, BASE)
+    base = spans_of(text, BASE, whole=["assign"])
     counts = (sum(span[3] == kind for span in base) for kind, *_ in BASE)
     digest = sha256(listed(base).encode()).hexdigest()
-    return doc_id, *counts, digest, listed(spans_of(text, EVERY_RULE))
+    return doc_id, *counts, digest, listed(spans_of(text, EVERY_RULE, whole=["assign"]))
 
 
 def satisfies(term, text):
@@ -136,6 +136,12 @@ def test_a_stored_index_is_read_for_the_wanted_trigrams_alone(spark, capsys):
     assert dict(masked.collect()) == {1: "token=[REDACTED]", 2: "nothing to hide"}
 
 
+def test_an_assignment_is_reported_from_its_keyword_and_judged_by_its_value(spark):
+    docs = frame(spark, [(1, f"😀 Token = '{EXAMPLES['hex']}' password=short")])
+    (row,) = scan_secrets(docs).collect()
+    assert list(map(tuple, row.secrets)) == [(2, 35, "assign"), (11, 35, "hex")]
+
+
 def test_rules_need_not_be_indexable(spark):
     (row,) = scan_secrets(frame(spark, [(1, "a 1234")]), [SecretRule("pin", r"(\d{4})")]).collect()
     assert list(map(tuple, row.secrets)) == [(2, 6, "pin")]
