@@ -2,52 +2,103 @@
 
 A vendor's cabs queue in the zone where they drop off, and give up after a while. Each pickup takes
 the cab that has waited longest. That is a sequential rule, but no queue is ever replayed in one
-task: it is solved by running counts and a parallel scan.
+task: it is solved by running counts and a parallel scan over blocks of events.
+
+Chains are then followed within slices of consecutive trips, and only those that a slice's end cuts
+are joined up across the cluster. So a trip is shuffled equally often however long its chain is.
+
+Functions that run in tasks are nested, so that executors need no copy of this package.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import MICROS_PER_SECOND, micro_number
 from flagfall.functions.identity import NATURAL_KEY
 from flagfall.functions.numbers import whole_quotient
-from flagfall.operators.joins import join_spreading_hot_keys
-from flagfall.operators.scans import with_clamped_state, with_running_totals
+from flagfall.operators.joins import broadcast_if_small, join_spreading_hot_keys
+from flagfall.operators.scans import combined_step, with_clamped_state, with_running_totals
 from flagfall.sources.scratch import materialize
 
 # At one instant, events happen in this order, which makes both ends of a wait count.
-_ARRIVES, _PICKS_UP, _GIVES_UP = range(3)
+_ARRIVES, _PICKS_UP, _GIVES_UP = _KINDS = range(3)
+
+_BLOCK_EVENTS = 2500
+_SLICE_TRIPS = 500_000
+_ROWS_PER_TASK = 1_000_000
 
 
 def trip_chains(fact: DataFrame, wait_seconds: int = 1800) -> DataFrame:
-    """Each trip's `chain_id`, its `trip_no` of `chain_trips`, and the `idle_seconds` before it."""
-    trips = materialize(_with_previous(_numbered_events(fact, wait_seconds)), "linked-trips")
-    places = _places(trips)
-    chains = places.groupBy("first").count().withColumn("chain_trips", F.col("count"))
-    arrivals = trips.select(F.col("trip").alias("previous"), F.col("dropoff_at").alias("free_at"))
+    """Each trip's `chain_id`, its `trip_no` of `chain_trips`, and the `idle_seconds` before it.
+
+    A chain is named by the number of its first arrival, which no partitioning can change.
+    """
+    trips = _numbered(fact)
+    count = trips.count()
+    blocks = _with_queue_state(_event_blocks(trips, count, wait_seconds))
+    arrivals = blocks.select("arrived_before", F.posexplode("ending")).selectExpr(
+        "col AS trip", "arrived_before + pos + 1 AS arrival"
+    )
+    pieces = _pieces(trips, _links(blocks), arrivals, count)
+
     idle = whole_quotient(micro_number("pickup_at") - micro_number("free_at"), MICROS_PER_SECOND)
-    followers = trips.select("trip", "previous").join(arrivals, "previous").drop("previous")
-    return (
-        trips.join(join_spreading_hot_keys(places, chains, "first", "count"), "trip")
-        .join(followers, "trip", "left")
-        .select(
-            *NATURAL_KEY,
-            F.col("first").cast("string").alias("chain_id"),
-            (F.col("behind") + 1).alias("trip_no"),
-            "chain_trips",
-            idle.alias("idle_seconds"),
-        )
+    whole = pieces.where("piece IS NULL").select(
+        *NATURAL_KEY, "first_arrival", "piece_no", "piece_trips", "idle_seconds"
     )
+    cut = pieces.where("piece IS NOT NULL")
+    joined = cut.join(broadcast_if_small(_joined_pieces(cut)), "piece").select(
+        *NATURAL_KEY,
+        "chain_id",
+        (F.col("behind") + F.col("piece_no")).alias("trip_no"),
+        "chain_trips",
+        F.coalesce("idle_seconds", idle).alias("idle_seconds"),
+    )
+    return joined.union(whole).withColumn("chain_id", F.col("chain_id").cast("string"))
 
 
-def _numbered_events(fact: DataFrame, wait_seconds: int) -> DataFrame:
-    """Arrivals and pickups, with how many cabs have `arrived` and `expired`, and the `pickups`.
+def _tasks(rows: DataFrame, count: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, count // _ROWS_PER_TASK)
 
-    The counts run on from one queue to the next, as every wait has ended when a queue's events do.
+
+def _numbered(fact: DataFrame) -> DataFrame:
+    """Each natural key with a number `trip` that sorts as the key does, and stands in for it."""
+    ranged = fact.select(*NATURAL_KEY).repartitionByRange(*NATURAL_KEY)
+    ordered = ranged.sortWithinPartitions(*NATURAL_KEY)
+    return materialize(ordered.withColumn("trip", F.monotonically_increasing_id()), "trips")
+
+
+def _event_blocks(trips: DataFrame, count: int, wait_seconds: int) -> DataFrame:
+    """One row per `block` of consecutive events, with the trips that are `ending` and `starting`.
+
+    Cabs leave in the order of their arrival, so a queue is described by how many are gone. A pickup
+    raises that to `expired` + 1, but not above `arrived`. Less the `pickups`, this is a plain
+    clamp, whose `lows` and `highs` count from the start of the block.
     """
 
     def event(zone: str, at: Column, kind: int) -> Column:
-        return F.struct(F.col(zone).alias("zone"), at.alias("at"), F.lit(kind).alias("kind"))
+        trip = F.lit(0).cast("bigint") if kind == _GIVES_UP else F.col("trip")
+        fields = {"zone": F.col(zone), "at": at, "kind": F.lit(kind), "trip": trip}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), _BLOCK_EVENTS):
+                place, kind, trip = (c.to_numpy() for c in batch.slice(first, _BLOCK_EVENTS))
+                arrived, pickups, expired = (np.cumsum(kind == own) for own in _KINDS)
+                is_pickup = kind == _PICKS_UP
+                lists = {
+                    "ending": trip[kind == _ARRIVES],
+                    "starting": trip[is_pickup],
+                    "lows": (expired - pickups + 1)[is_pickup],
+                    "highs": (arrived - pickups)[is_pickup],
+                }
+                totals = {"arrived": arrived[-1:], "pickups": pickups[-1:], "expired": expired[-1:]}
+                lists = {name: pa.array([own], pa.list_(pa.int64())) for name, own in lists.items()}
+                yield pa.record_batch({"block": place[:1], **totals, **lists})
 
     dropoff = micro_number("dropoff_at")
     events = F.array(
@@ -55,47 +106,161 @@ def _numbered_events(fact: DataFrame, wait_seconds: int) -> DataFrame:
         event("pickup_location_id", micro_number("pickup_at"), _PICKS_UP),
         event("dropoff_location_id", dropoff + wait_seconds * MICROS_PER_SECOND, _GIVES_UP),
     )
-    counts = {"arrived": _ARRIVES, "pickups": _PICKS_UP, "expired": _GIVES_UP}
-    numbered = with_running_totals(
-        fact.select(*NATURAL_KEY, F.inline(events)),
-        ["vendor_id", "zone", "at", "kind", *NATURAL_KEY[1:]],
-        {name: (F.col("kind") == kind).cast("bigint") for name, kind in counts.items()},
+    order = ["vendor_id", "zone", "at", "kind", "trip"]
+    blocks = (
+        trips.select("vendor_id", F.inline(events))
+        .repartitionByRange(_tasks(trips, len(_KINDS) * count), *order)
+        .sortWithinPartitions(*order)
+        .select(F.monotonically_increasing_id().alias("place"), "kind", "trip")
+        .mapInArrow(
+            pack,
+            "block bigint, arrived bigint, pickups bigint, expired bigint, ending array<bigint>,"
+            " starting array<bigint>, lows array<bigint>, highs array<bigint>",
+        )
     )
-    return materialize(numbered.where(F.col("kind") != _GIVES_UP).drop("zone", "at"), "cab-events")
+    return materialize(blocks, "cab-events")
 
 
-def _with_previous(events: DataFrame) -> DataFrame:
-    """Each `trip`, named by the number of its arrival, with that of its cab's `previous` one.
+def _with_queue_state(blocks: DataFrame) -> DataFrame:
+    """The blocks with the counts of all events before them, and the clamp's `state` at that point.
 
-    Cabs leave in the order of their arrival, so a queue is described by how many are gone. A pickup
-    raises that to `expired` + 1, but not above `arrived`. Less the pickups, this is a plain clamp.
+    The counts run on from one queue to the next, as every wait has ended when a queue's events do.
+    """
+    counts = ("arrived", "pickups", "expired")
+    amounts = {"index": F.lit(1), **{f"{name}_before": F.col(name) for name in counts}}
+    starts = with_running_totals(blocks.select("block", *counts), ["block"], amounts).select(
+        "block", *((F.col(name) - own).alias(name) for name, own in amounts.items())
+    )
+    starts = materialize(starts, "block-starts")
+    blocks = blocks.join(broadcast_if_small(starts), "block")
+
+    def step(low: Column, high: Column) -> Column:
+        return F.struct(
+            (low + F.col("expired_before") - F.col("pickups_before")).alias("low"),
+            (high + F.col("arrived_before") - F.col("pickups_before")).alias("high"),
+        )
+
+    steps = blocks.select("index", F.zip_with("lows", "highs", step).alias("steps"))
+    steps = materialize(steps.select("index", *combined_step("steps")), "block-steps")
+    states = with_clamped_state(steps, steps.count()).select("index", "state")
+    return blocks.join(broadcast_if_small(materialize(states, "block-states")), "index")
+
+
+def _links(blocks: DataFrame) -> DataFrame:
+    """Each `trip` that takes a waiting cab, with that cab's `previous` one.
+
+    A `cab` is named by the number of its arrival. Only one that waits beyond the end of its block
+    has to meet its next trip in a join.
     """
-    pickups = events.where(F.col("kind") == _PICKS_UP)
-    steps = pickups.selectExpr(
-        "pickups - 1 AS index", "expired - pickups + 1 AS low", "arrived - pickups AS high"
+
+    def rows(**columns: np.ndarray) -> pa.RecordBatch:
+        absent = pa.nulls(max(map(len, columns.values())), pa.int64())
+        return pa.record_batch(dict.fromkeys(("trip", "previous", "cab"), absent) | columns)
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (row for batch in batches for row in batch.to_pandas().itertuples()):
+            lows = block.lows + block.expired_before - block.pickups_before
+            highs = block.highs + block.arrived_before - block.pickups_before
+            states = [block.state]
+            for low, high in zip(lows.tolist(), highs.tolist(), strict=True):
+                states.append(min(max(states[-1], low), high))
+            states = np.array(states)
+            gone = states + block.pickups_before + np.arange(len(states))
+            takes = np.maximum(states[:-1], lows) <= highs
+            trips, cabs, first = block.starting[takes], gone[1:][takes], block.arrived_before + 1
+            is_near = cabs >= first
+            own = first + np.arange(len(block.ending))
+            waits = own > max(gone[-1], block.expired_before + block.expired)
+            yield rows(trip=trips[is_near], previous=block.ending[cabs[is_near] - first])
+            yield rows(trip=trips[~is_near], cab=cabs[~is_near])
+            yield rows(previous=block.ending[waits], cab=own[waits])
+
+    found = blocks.mapInArrow(match, "trip bigint, previous bigint, cab bigint")
+    found = materialize(found, "cab-links")
+    far = found.where("cab IS NOT NULL")
+    taken = far.where("trip IS NOT NULL").drop("previous")
+    waiting = far.where("trip IS NULL").drop("trip")
+    return found.where("cab IS NULL").unionByName(taken.join(waiting, "cab")).drop("cab")
+
+
+def _pieces(trips: DataFrame, links: DataFrame, arrivals: DataFrame, count: int) -> DataFrame:
+    """Each trip as `piece_no` of the `piece_trips` that its chain has within one slice.
+
+    A piece has a `first_arrival`, and no `idle_seconds` yet before its first trip. If it is not the
+    whole chain, `piece` names it by that trip, and its last trip names any `next_piece`.
+    """
+
+    def follow(rows: pa.Table, notes: pa.Table) -> pa.Table:
+        rows = rows.sort_by("trip")
+        size, base = len(rows), rows["trip"][0].as_py()
+        pairs, own = (notes.select(["trip", name]).drop_null() for name in ("previous", "arrival"))
+        later, earlier = (pairs[name].to_numpy() - base for name in ("trip", "previous"))
+        enters, leaves = earlier < 0, later >= size
+        inside = ~(enters | leaves)
+        previous, following = np.arange(size), np.full(size, -1)
+        previous[later[inside]] = earlier[inside]
+        following[earlier[leaves]] = later[leaves] + base
+
+        first, behind = previous, (previous != np.arange(size)).astype(np.int64)
+        for _ in range(size.bit_length()):
+            first, behind = first[first], behind + behind[first]
+        is_cut = np.zeros(size, bool)
+        is_cut[later[enters]] = is_cut[first[earlier[leaves]]] = True
+        pickup, dropoff = (rows[at].cast("int64").to_numpy() for at in ("pickup_at", "dropoff_at"))
+        idle = (pickup - dropoff[previous]) // MICROS_PER_SECOND
+        return pa.table(
+            {
+                **{name: rows[name] for name in NATURAL_KEY},
+                "first_arrival": own.sort_by("trip")["arrival"].take(first),
+                "piece": pa.array(first + base, mask=~is_cut[first]),
+                "piece_no": behind + 1,
+                "piece_trips": np.bincount(first)[first],
+                "idle_seconds": pa.array(idle, mask=behind == 0),
+                "next_piece": pa.array(following, mask=following < 0),
+            }
+        )
+
+    own, other = (F.expr(f"{name} DIV {_SLICE_TRIPS}") for name in ("trip", "previous"))
+    both = F.explode(F.array_distinct(F.array(own, F.coalesce(other, own))))
+    sliced_trips, sliced_notes = (
+        rows.withColumn("slice", slices).repartition(_tasks(trips, count), "slice").groupBy("slice")
+        for rows, slices in ((trips, own), (links.unionByName(arrivals, True), both))
+    )
+    pieces = sliced_trips.cogroup(sliced_notes).applyInArrow(
+        follow,
+        f"{trips.drop('trip').schema.toDDL()}, first_arrival bigint, piece bigint,"
+        " piece_no bigint, piece_trips bigint, idle_seconds bigint, next_piece bigint",
     )
-    taken = with_clamped_state(steps, steps.count()).selectExpr(
-        "index + 1 AS pickups",
-        "if(greatest(state, low) <= high, greatest(state, low) + index + 1, NULL) AS previous",
+    return materialize(pieces, "chain-pieces")
+
+
+def _joined_pieces(cut: DataFrame) -> DataFrame:
+    """Where each cut `piece` lies in its chain of `chain_trips`, and when its cab was `free_at`."""
+    before = cut.where("next_piece IS NOT NULL").selectExpr(
+        "next_piece AS piece", "piece AS previous", "piece_trips AS gap", "dropoff_at AS free_at"
     )
-    trips = events.groupBy(*NATURAL_KEY).agg(
-        F.max(F.when(F.col("kind") == _ARRIVES, F.col("arrived"))).alias("trip"),
-        F.max(F.when(F.col("kind") == _PICKS_UP, F.col("pickups"))).alias("pickups"),
+    pieces = cut.where("piece_no = 1").select("piece", "piece_trips", "first_arrival")
+    places = _places(materialize(pieces.join(before, "piece", "left"), "cut-pieces"))
+    chains = places.groupBy("first").agg(
+        F.count("*").alias("count"),
+        F.min_by("first_arrival", "behind").alias("chain_id"),
+        F.sum("piece_trips").alias("chain_trips"),
     )
-    return trips.join(taken, "pickups").drop("pickups")
+    places = places.drop("piece_trips", "first_arrival")
+    return materialize(join_spreading_hot_keys(places, chains, "first", "count"), "joined-pieces")
 
 
-def _places(trips: DataFrame) -> DataFrame:
-    """How far each `trip` is `behind` the `first` of its chain. Every step doubles the reach."""
-    places = trips.selectExpr(
-        "trip",
-        "coalesce(previous, trip) AS first",
-        "bigint(previous IS NOT NULL) AS behind",
+def _places(pieces: DataFrame) -> DataFrame:
+    """How many trips each `piece` is `behind` its chain's `first`. Every step doubles the reach."""
+    places = pieces.selectExpr(
+        "piece",
+        "coalesce(previous, piece) AS first",
+        "coalesce(gap, 0) AS behind",
         "previous IS NULL AS is_settled",
     )
     while not (unsettled := places.where("NOT is_settled")).isEmpty():
         ahead = places.toDF("first", "further", "more", "is_settled")
         jumped = unsettled.drop("is_settled").join(ahead, "first")
-        jumped = jumped.selectExpr("trip", "further", "behind + more", "is_settled")
+        jumped = jumped.selectExpr("piece", "further", "behind + more", "is_settled")
         places = materialize(places.where("is_settled").union(jumped), "chain-places")
-    return places.drop("is_settled")
+    return places.drop("is_settled").join(pieces.drop("previous", "gap"), "piece")

@@ -36,24 +36,29 @@ def with_clamped_state(steps: DataFrame, count: int) -> DataFrame:
     The state starts at 0, and a step raises it to `low`, then lowers it to `high`. A block of such
     steps acts like a single one, so blocks are reduced level by level, and then filled in.
     """
-
-    def after(state: Column, step: Column) -> Column:
-        return F.least(F.greatest(state, step["low"]), step["high"])
-
     blocks = steps.groupBy(F.expr(f"index DIV {_BLOCK_ROWS}").alias("index")).agg(
         F.sort_array(F.collect_list(F.struct("index", *steps.drop("index").columns))).alias("steps")
     )
     if count > _BLOCK_ROWS:
         blocks = materialize(blocks, "blocks")
-        low, high = (F.aggregate("steps", F.lit(bound), after) for bound in (_LOWEST, _HIGHEST))
-        reduced = blocks.select("index", low.alias("low"), high.alias("high"))
+        reduced = blocks.select("index", *combined_step("steps"))
         blocks = blocks.join(with_clamped_state(reduced, -(-count // _BLOCK_ROWS)), "index")
     else:
         blocks = blocks.withColumn("state", F.lit(0).cast("bigint"))
     states = F.aggregate(
         "steps",
         F.array("state"),
-        lambda done, step: F.array_append(done, after(F.element_at(done, -1), step)),
+        lambda done, step: F.array_append(done, _after(F.element_at(done, -1), step)),
     )
     filled = F.zip_with("steps", states, lambda step, state: step.withField("state", state))
     return blocks.select(F.inline(F.array_compact(filled)))
+
+
+def combined_step(steps: str) -> tuple[Column, Column]:
+    """The `low` and `high` of the one step that acts like an array of them."""
+    low, high = (F.aggregate(steps, F.lit(bound), _after) for bound in (_LOWEST, _HIGHEST))
+    return low.alias("low"), high.alias("high")
+
+
+def _after(state: Column, step: Column) -> Column:
+    return F.least(F.greatest(state, step["low"]), step["high"])

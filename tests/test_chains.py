@@ -9,7 +9,7 @@ import pytest
 from flagfall.analytics.chains import trip_chains
 from flagfall.queries.graphs import cab_trip_chains
 from flagfall.queries.inputs import trips
-from tests.builders import fact_of, trip
+from tests.builders import fact_of, rows_on_disk, trip
 from tests.compare import rows_of
 
 
@@ -58,3 +58,32 @@ def test_crowded_queues_with_many_ties(spark, monkeypatch, wait_seconds):
     rows = rows_of(trip_chains(fact_of(spark, made_up), wait_seconds))
     assert len(rows) == 1500 and max(row[8] for row in rows) > 8
     assert_follows_the_queues(rows, wait_seconds)
+
+
+def test_queues_and_chains_run_on_across_blocks_and_slices(spark, monkeypatch):
+    monkeypatch.setattr("flagfall.analytics.chains._BLOCK_EVENTS", 5)
+    monkeypatch.setattr("flagfall.analytics.chains._SLICE_TRIPS", 30)
+    monkeypatch.setattr("flagfall.operators.joins.BROADCAST_LIMIT_BYTES", 0)
+    chance = random.Random(1)
+    made_up = [
+        trip(
+            datetime(2024, 1, 31, 23) + timedelta(seconds=30.25 * chance.randrange(300)),
+            seconds=30.25 * chance.randint(1, 20),
+            vendorid=chance.choice([1, None]),
+            pulocationid=chance.randint(1, 2),
+            dolocationid=chance.choice([1, 1, 2]),
+            total_amount=float(number),
+        )
+        for number in range(800)
+    ]
+    rows = rows_of(trip_chains(fact_of(spark, made_up), 605))
+    assert len(rows) == 800
+    assert_follows_the_queues(rows, 605)
+
+
+def test_a_long_chain_is_not_written_again_for_each_doubling(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr("flagfall.sources.scratch._shared_folder", lambda _: str(tmp_path))
+    starts = (datetime(2024, 1, 1) + timedelta(minutes=15 * n) for n in range(2000))
+    rows = rows_of(trip_chains(fact_of(spark, [trip(at, dolocationid=1) for at in starts])))
+    assert sorted(row[7:9] for row in rows) == [(n + 1, 2000) for n in range(2000)]
+    assert rows_on_disk(str(tmp_path)) < 4 * 2000
