@@ -34,7 +34,7 @@ FACT_COLUMNS = (
 )
 
 # What the fact derives from a trip's natural key. Monday is day 1.
-_DERIVED = {
+DERIVED = {
     "trip_key": TRIP_KEY,
     "pickup_date": "date(pickup_at)",
     "pickup_hour": "hour(pickup_at)",
@@ -88,7 +88,7 @@ def tie_break_columns(staged: DataFrame, details: Collection[str] | None = None)
 def as_fact(trips: DataFrame) -> DataFrame:
     """De-duplicated trips with their key and time columns, in the fact's column order."""
     kept = {name: quoted(name) for name in trips.columns}
-    columns = kept | {name: f"{source} AS {name}" for name, source in _DERIVED.items()}
+    columns = kept | {name: f"{source} AS {name}" for name, source in DERIVED.items()}
     in_order = dict.fromkeys([*FACT_COLUMNS, *kept])
     return trips.selectExpr(*(columns[name] for name in in_order if name in columns))
 

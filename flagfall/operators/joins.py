@@ -12,12 +12,17 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether some rows are known to be within the limit for a broadcast."""
+    return estimated_bytes(rows) <= BROADCAST_LIMIT_BYTES
+
+
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Broadcast a lookup whose stored size is within the limit.
 
     A larger one is joined by shuffle, where adaptive execution splits the hot codes.
     """
-    return F.broadcast(lookup) if estimated_bytes(lookup) <= BROADCAST_LIMIT_BYTES else lookup
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -25,7 +30,7 @@ def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
 
     Ahead of a join with a small batch, this spares a large table the shuffle.
     """
-    if estimated_bytes(keys) > BROADCAST_LIMIT_BYTES:
+    if not is_small(keys):
         return rows
     return rows.join(F.broadcast(keys), keys.columns, "left_semi")
 

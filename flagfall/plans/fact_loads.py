@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 from flagfall.functions.clock import wall_clock
 from flagfall.functions.identity import TRIP_KEY
 from flagfall.functions.periods import Period, from_period, in_periods, period_number, period_of
-from flagfall.operators.cleaning import keep_valid, refile_late_rows, tie_break_columns, trip_fact
+from flagfall.operators.cleaning import (
+    DERIVED,
+    keep_valid,
+    refile_late_rows,
+    tie_break_columns,
+    trip_fact,
+)
 from flagfall.operators.staging import stage_trips
 from flagfall.sources.scratch import materialize
 from flagfall.sources.tables import Table
@@ -65,7 +71,7 @@ def merge_delivery(fact: Table, raw: DataFrame) -> Merge:
 def merge_best_copies(fact: Table, raw: DataFrame) -> Merge:
     """Merge so that the tie-break, not the order of arrival, decides which copy is stored."""
     staged = stage_trips(raw)
-    return upsert(fact, trip_fact(staged), KEY, tie_break_columns(staged))
+    return upsert(fact, trip_fact(staged), KEY, tie_break_columns(staged), DERIVED)
 
 
 def restate_months(fact: Table, raw: DataFrame, periods: Collection[Period]) -> None:

@@ -19,7 +19,7 @@ from posixpath import dirname
 from secrets import randbits
 from typing import Any, NamedTuple, Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import Day, is_on_days, month_number
@@ -33,6 +33,9 @@ FILE = "stored_file"
 # The most rows that replacing one of them can cause to be written again.
 _ROWS_PER_FILE = 2_000_000
 
+# Columns that follow from the others, each with the SQL that gives it.
+type Derived = Mapping[str, str] | None
+
 
 class Folder(NamedTuple):
     """What one write put into one month, or into a table that is not split by month."""
@@ -163,27 +166,33 @@ class Table:
         reader = self.spark.read.schema(ddl(columns))
         return reader.parquet(*(f"{self.location}/{path}" for path in paths))
 
-    def draft(self, rows: DataFrame) -> Draft:
+    def draft(self, rows: DataFrame, derived: Derived = None) -> Draft:
         """Write rows to a new folder.
 
         In a table with months, each task takes one stretch of time. So there are about as many
-        files as tasks and months together, and a filter on days skips most of them.
+        files as tasks and months together, and a filter on days skips most of them. The `derived`
+        columns stay out of that shuffle, and are computed after it.
         """
         load, columns = Folder(randbits(63)), dict(rows.dtypes)
         if self.month_of is None:
-            rows.write.parquet(f"{self.location}/{load}")
+            _writer(rows).parquet(f"{self.location}/{load}")
             return Draft(columns, [load])
         order = self.order or [self.month_of]
-        (
+        clustered = (
             rows.repartitionByRange(*order)
+            .withColumns({name: F.expr(source) for name, source in (derived or {}).items()})
             .withColumn("year_month", month_number(self.month_of))
             .sortWithinPartitions("year_month", *order)
-            .write.option("maxRecordsPerFile", _ROWS_PER_FILE)
-            .partitionBy("year_month")
-            .parquet(f"{self.location}/{load}")
         )
+        _writer(clustered).partitionBy("year_month").parquet(f"{self.location}/{load}")
         return Draft(columns, self._month_folders(load))
 
+    def draft_as_they_lie(self, rows: DataFrame, month: int | None) -> Draft:
+        """Write rows from the stored files of one month to a new folder, without a shuffle."""
+        folder = Folder(randbits(63), month)
+        _writer(rows).parquet(f"{self.location}/{folder}")
+        return Draft(dict(rows.dtypes), [folder])
+
     def commit(
         self,
         *drafts: Draft,
@@ -287,3 +296,8 @@ class Table:
     def _partition_values(self, location: str, column: str) -> list[int]:
         names = files.child_names(self.spark, location, f"{column}=")
         return [int(name.removeprefix(f"{column}=")) for name in names]
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    # Snappy cannot shorten hexadecimal keys, which would then be over half of a table.
+    return rows.write.options(compression="zstd", maxRecordsPerFile=_ROWS_PER_FILE)

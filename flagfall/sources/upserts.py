@@ -3,20 +3,32 @@
 Keys are never null. In a table that is split by month, a row's key must determine its day.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
+from posixpath import dirname
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flagfall.concurrency import concurrently
 from flagfall.functions.clock import Day
 from flagfall.functions.identity import nulls_last
-from flagfall.operators.joins import narrowed_to
-from flagfall.schemas import quoted
+from flagfall.operators.joins import is_small, narrowed_to
+from flagfall.schemas import quoted, sql_text
 from flagfall.session import cached
-from flagfall.sources.tables import FILE, Commit, Draft, Table
+from flagfall.sources.tables import FILE, Commit, Derived, Draft, Table
 
 _BROADCAST_KEYS = 200_000
+_BROADCAST_HASHES = 1_000_000
+# A file that loses at most so many rows is copied without them, unless there is little to copy.
+_FEW_REPLACED = 10_000
+
+
+class _Copy(NamedTuple):
+    month: int | None
+    files: list[str]
 
 
 @dataclass(frozen=True)
@@ -44,12 +56,16 @@ def insert_absent(table: Table, rows: DataFrame, key: Sequence[str]) -> DataFram
 
 
 def upsert(
-    table: Table, rows: DataFrame, key: Sequence[str], tie_break: Sequence[str] = ()
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    tie_break: Sequence[str] = (),
+    derived: Derived = None,
 ) -> Merge:
     """Replace stored rows by the `rows` with their key and insert the others, in one commit.
 
     `rows` holds each key once. With `tie_break`, a row replaces the stored one only if it is lower
-    in those columns, nulls last.
+    in those columns, nulls last. For `derived`, see `Table.draft`.
 
     Rows are compared with those of the days that they span before anything is written. So a row
     that loses, or that is stored already, costs no write, and a real replacement costs its one
@@ -62,9 +78,12 @@ def upsert(
         nearby = replace(stored.within(span.months), columns=stored.columns | dict(rows.dtypes))
         if nearby.folders:
             held = table.read_draft(nearby, with_file=True).where(span.days)
-            written, stale = _write_changes(table, _changes(rows, held, key, tie_break), key)
+            with _changes(rows, held, key, tie_break) as changes:
+                written, stale = _write_changes(table, stored, changes, key, derived)
+        elif span.months == []:
+            written = Draft(dict(rows.dtypes), [])
         else:
-            written = Draft(dict(rows.dtypes), []) if span.months == [] else table.draft(rows)
+            written = table.draft(rows, derived)
     table.commit(written, retiring=stale, onto=stored)
     return Merge(rows.select(*key), days, stored, written)
 
@@ -86,28 +105,78 @@ def with_merge_actions(table: Table, merge: Merge) -> DataFrame:
     )
 
 
+@contextmanager
 def _changes(
     rows: DataFrame, held: DataFrame, key: Sequence[str], tie_break: Sequence[str]
-) -> DataFrame:
-    """The rows that insert or replace something, the latter with the `FILE` of the old row."""
+) -> Iterator[DataFrame]:
+    """The rows that insert or replace something, the latter with the `FILE` of the old row.
+
+    A large batch first meets the stored rows by the hashes of their keys alone. If few of those are
+    shared, only their rows are shuffled to be compared, and all others are known to be new.
+    """
     compared = nulls_last(tie_break or held.drop(FILE).columns)
-    old = narrowed_to(held, rows.select(*key)).select(*key, FILE, compared.alias("stored_values"))
-    new = rows.unionByName(held.drop(FILE).limit(0), allowMissingColumns=True)
     wins = compared < F.col("stored_values") if tie_break else compared != F.col("stored_values")
-    changed = new.join(old, list(key), "left").where(F.isnull(FILE) | wins)
-    return changed.select(*map(quoted, held.columns))
 
+    def winners(new: DataFrame, old: DataFrame) -> DataFrame:
+        old = old.select(*key, FILE, compared.alias("stored_values"))
+        changed = new.join(old, list(key), "left").where(F.isnull(FILE) | wins)
+        return changed.select(*map(quoted, held.columns))
+
+    new, keys = rows.unionByName(held.drop(FILE).limit(0), True), rows.select(*key)
+    if is_small(keys):
+        yield winners(new, narrowed_to(held, keys))
+        return
+    hashed = F.xxhash64(*key)
+    given, known = (side.select(hashed.alias("_key_hash")) for side in (rows, held))
+    with cached(given.join(known, "_key_hash", "left_semi")) as shared:
+        if shared.count() > _BROADCAST_HASHES:
+            yield winners(new, held)
+            return
+        lookup = F.broadcast(shared), hashed == F.col("_key_hash")
+        contested = winners(new.join(*lookup, "left_semi"), held.join(*lookup, "left_semi"))
+        yield contested.unionByName(new.join(*lookup, "left_anti"), allowMissingColumns=True)
+
+
+def _write_changes(
+    table: Table, stored: Commit, changes: DataFrame, key: Sequence[str], derived: Derived
+) -> tuple[Draft, list[str]]:
+    """Write changed rows and the rest of the files that they make stale, and name those files."""
+    rows = changes.drop(FILE)
+    columns = dict(rows.dtypes)
+
+    def rest_of(files: Sequence[str]) -> DataFrame:
+        named = f"{FILE} IN ({', '.join(map(sql_text, files))})"
+        replaced = changes.where(named).select(*key)
+        if sum(counts[file] for file in files) <= _BROADCAST_KEYS:
+            replaced = F.broadcast(replaced)
+        rest = table.read_paths(files, columns).join(replaced, list(key), "left_anti")
+        return rest.select(*map(quoted, columns))
+
+    def copy(group: _Copy) -> Draft:
+        return table.draft_as_they_lie(rest_of(group.files), group.month)
 
-def _write_changes(table: Table, changes: DataFrame, key: Sequence[str]) -> tuple[Draft, list[str]]:
-    """Write changed rows with the rest of the files that they make stale, and name those files."""
     with cached(changes):
-        counts = dict(changes.groupBy(FILE).count().collect())
-        rows, stale = changes.drop(FILE), sorted(filter(None, counts))
-        if stale:
-            replaced = changes.where(F.isnotnull(FILE)).select(*key)
-            if sum(counts[file] for file in stale) <= _BROADCAST_KEYS:
-                replaced = F.broadcast(replaced)
-            held = table.read_paths(stale, dict(rows.dtypes))
-            rows = rows.unionByName(held.join(replaced, list(key), "left_anti"))
-        written = table.draft(rows) if counts else Draft(dict(rows.dtypes), [])
-    return written, stale
+        if not (counts := dict(changes.groupBy(FILE).count().collect())):
+            return Draft(columns, []), []
+        stale = sorted(filter(None, counts))
+        light = {file: counts[file] for file in stale if counts[file] <= _FEW_REPLACED}
+        if light and is_small(table.read_paths(light, columns)):
+            light = {}
+        if mixed_in := [file for file in stale if file not in light]:
+            rows = rows.unionByName(rest_of(mixed_in))
+        copies = concurrently(table.spark, copy, _copies(stored, light))
+        drafts = [table.draft(rows, derived), *copies]
+    return Draft(columns, [folder for draft in drafts for folder in draft.folders]), stale
+
+
+def _copies(stored: Commit, replaced: Mapping[str, int]) -> list[_Copy]:
+    """Group files by month, and so that the keys `replaced` in each group can be broadcast."""
+    months = {str(folder): folder.year_month for folder in stored.folders}
+    groups, keys = [], 0
+    for month, file in sorted((months[dirname(file)], file) for file in replaced):
+        keys += replaced[file]
+        if not groups or groups[-1].month != month or keys > _BROADCAST_KEYS:
+            groups.append(_Copy(month, []))
+            keys = replaced[file]
+        groups[-1].files.append(file)
+    return groups

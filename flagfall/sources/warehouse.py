@@ -6,6 +6,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flagfall.functions.identity import SORT_KEY
 from flagfall.schemas import sql_text
 from flagfall.sources import catalog, files
 from flagfall.sources.bronze import Bronze
@@ -78,7 +79,7 @@ class Warehouse:
     def fact(self) -> Table:
         """The trip fact, split by pickup month. Its key spreads the trips of one instant."""
         table = self.table(MARTS, "fct_trips", month_of="pickup_date")
-        return replace(table, order=("pickup_at", "trip_key"))
+        return replace(table, order=SORT_KEY)
 
     def bronze(self, location: str | None = None) -> Bronze:
         """Bronze, inside the warehouse unless it is kept at another `location`."""

@@ -13,6 +13,7 @@ from flagfall.queries.inputs import new_warehouse
 from flagfall.schemas import BRONZE, UPLOADS
 from flagfall.session import local_rows
 from flagfall.sources import files
+from flagfall.sources.tables import Table
 from flagfall.sources.warehouse import AUDIT
 from tests.builders import (
     damaged_upload,
@@ -137,6 +138,33 @@ def test_a_replay_writes_nothing_and_a_correction_only_its_file(spread_out, merg
     assert_same_rows(rows_of(fact.spark.table(fact.name).drop("year_month")), expected)
 
 
+@pytest.mark.parametrize("hashes", ["few", "many", "colliding"])
+def test_a_large_merge_shuffles_no_trip_that_it_only_keeps(spark, warehouse, monkeypatch, hashes):
+    rows = [trip(datetime(2024, 1, 20) + timedelta(hours=n)) for n in range(600)]
+    fact, draft, shuffled = warehouse.fact(), Table.draft, []
+    for half in (rows[::2], rows[1::2]):
+        fact.append(fact_of(spark, half))
+
+    def counting(table, written, *options):
+        shuffled.append(written.count())
+        return draft(table, written, *options)
+
+    monkeypatch.setattr(Table, "draft", counting)
+    monkeypatch.setattr("flagfall.operators.joins.BROADCAST_LIMIT_BYTES", 0)
+    monkeypatch.setattr("flagfall.sources.upserts._BROADCAST_KEYS", 2)
+    if hashes == "many":
+        monkeypatch.setattr("flagfall.sources.upserts._BROADCAST_HASHES", 0)
+    if hashes == "colliding":
+        monkeypatch.setattr(F, "xxhash64", lambda key: F.hash(key) % 2)
+    better = [rows[n] | {"payment_type": 0} for n in (0, 1, 2, 598, 599)]
+    batch = [*better, rows[7], rows[8] | {"payment_type": 2}, trip(MARK, vendorid=None)]
+    fact_loads.merge_best_copies(fact, raw(spark, batch))
+    assert shuffled == [len(better) + 1]
+    expected = rows_of(fact_of(spark, rows + batch))
+    assert_same_rows(rows_of(fact.read()), expected)
+    assert_same_rows(rows_of(spark.table(fact.name).drop("year_month")), expected)
+
+
 def test_no_trip_is_too_late_unless_a_limit_is_asked_for(spark, fact):
     rows = [trip(at, year="2024", month="03") for at in ("2023-07-31", "2009-01-01")]
     rows.append(trip("2023-07-31", year="2024", month="09"))
