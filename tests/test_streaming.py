@@ -29,6 +29,7 @@ from tests.builders import (
     values,
 )
 from tests.compare import assert_same_rows, rows_of
+from tests.metrics import shuffled_bytes
 
 
 @pytest.fixture
@@ -79,6 +80,17 @@ def test_the_daily_mart_catches_up_after_a_stop_inside_a_batch(spark, warehouse,
     ]
 
 
+def test_correcting_a_day_does_not_shuffle_its_stored_trips(spark, warehouse, feed, monkeypatch):
+    monkeypatch.setattr("flagfall.operators.joins.BROADCAST_LIMIT_BYTES", 0)
+    mart = warehouse.table(MARTS, "agg_daily_kpis")
+    stream = BRONZE, trips.maintain_daily_kpis, warehouse.fact(), mart
+    day = [trip(seconds=n + 1) for n in range(20_000)]
+    first = shuffled_bytes(spark, feed, day, *stream)
+    correction = shuffled_bytes(spark, feed, [trip(fare_amount=0.0)], *stream)
+    assert 0 < correction < first / 2
+    assert values(mart.read(), "trips", "avg_fare") == [(20_000, 9.9995)]
+
+
 def test_a_new_daily_mart_covers_the_trips_that_were_already_stored(spark, warehouse, feed):
     fact, mart = warehouse.fact(), warehouse.table(MARTS, "agg_daily_kpis")
     fact.replace(fact_of(spark, [trip("2023-05-01")]))
