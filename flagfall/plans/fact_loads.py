@@ -48,7 +48,7 @@ def after_mark(raw: DataFrame, mark: datetime | None) -> DataFrame:
 
 def rebuild(fact: Table, raw: DataFrame) -> None:
     """Build the fact from scratch."""
-    fact.replace(trip_fact(stage_trips(raw)))
+    fact.replace(trip_fact(stage_trips(raw)), DERIVED)
 
 
 def load_incrementally(fact: Table, raw: DataFrame) -> None:
@@ -65,7 +65,7 @@ def load_incrementally(fact: Table, raw: DataFrame) -> None:
 
 def merge_delivery(fact: Table, raw: DataFrame) -> Merge:
     """Replace the stored trips that a delivery repeats, and insert the others however old."""
-    return upsert(fact, trip_fact(stage_trips(raw)), KEY)
+    return upsert(fact, trip_fact(stage_trips(raw)), KEY, derived=DERIVED)
 
 
 def merge_best_copies(fact: Table, raw: DataFrame) -> Merge:
@@ -76,7 +76,7 @@ def merge_best_copies(fact: Table, raw: DataFrame) -> Merge:
 
 def restate_months(fact: Table, raw: DataFrame, periods: Collection[Period]) -> None:
     """Replace the trips of some partitions by those in `raw`, even if none remains."""
-    draft = fact.draft(trip_fact(stage_trips(raw.where(in_periods(periods)))))
+    draft = fact.draft(trip_fact(stage_trips(raw.where(in_periods(periods)))), DERIVED)
     state = fact.state()
     fact.commit(draft, dropping=state.folders_in(set(map(period_number, periods))), onto=state)
 

@@ -214,9 +214,9 @@ class Table:
         emptied = (f for f in state.folders if str(f) in touched and self._is_emptied(f, state))
         self._publish(state.version + 1, [state, *drafts], {*dropping, *emptied})
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, derived: Derived = None) -> None:
         """Make some rows, with their schema, the whole table."""
-        draft = self.draft(rows)
+        draft = self.draft(rows, derived)
         self._publish(self.state().version + 1, [draft])
 
     def append(self, rows: DataFrame) -> None:

@@ -28,6 +28,7 @@ from tests.builders import (
     values,
 )
 from tests.compare import assert_same_rows, rows_of
+from tests.metrics import shuffled_bytes
 
 MARK = "2024-02-10 12:00"
 
@@ -165,6 +166,15 @@ def test_a_large_merge_shuffles_no_trip_that_it_only_keeps(spark, warehouse, mon
     assert_same_rows(rows_of(spark.table(fact.name).drop("year_month")), expected)
 
 
+@pytest.mark.parametrize("load", [fact_loads.rebuild, fact_loads.merge_delivery])
+def test_keys_are_computed_after_the_trips_are_shuffled(spark, load):
+    rows = [trip(seconds=n + 1) for n in range(5000)]
+    plain, loaded = (new_warehouse(spark).fact() for _ in range(2))
+    with_keys = shuffled_bytes(spark, plain.replace, fact_of(spark, rows))
+    assert shuffled_bytes(spark, load, loaded, raw(spark, rows)) < with_keys - 16 * len(rows)
+    assert_same_rows(rows_of(loaded.read()), rows_of(plain.read()))
+
+
 def test_no_trip_is_too_late_unless_a_limit_is_asked_for(spark, fact):
     rows = [trip(at, year="2024", month="03") for at in ("2023-07-31", "2009-01-01")]
     rows.append(trip("2023-07-31", year="2024", month="09"))
