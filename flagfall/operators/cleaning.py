@@ -2,7 +2,7 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.amounts import COMPONENTS
@@ -62,12 +62,31 @@ def refile_late_rows(staged: DataFrame) -> DataFrame:
     return staged.where(is_late).withColumns({"months_late": lateness, **own})
 
 
-def deduplicate(valid: DataFrame, tie_break: Sequence[str]) -> DataFrame:
+def _key_hash() -> Column:
+    return F.xxhash64(F.struct(*SORT_KEY))
+
+
+def repeated_hashes(valid: DataFrame) -> DataFrame:
+    """The hashes that several rows have for their natural key. Only hashes are shuffled."""
+    counted = valid.groupBy(_key_hash().alias("_key_hash")).count()
+    return counted.where("count > 1").drop("count")
+
+
+def deduplicate(
+    valid: DataFrame, tie_break: Sequence[str], repeated: DataFrame | None = None
+) -> DataFrame:
     """One row per natural key: the key, and the `tie_break` columns of its lowest copy.
 
     As an aggregation this discards losing copies before the shuffle, so a trip that was sent a
-    billion times contributes one row per input task.
+    billion times contributes one row per input task. Given the `repeated_hashes`, which must be few
+    enough to broadcast, only their rows are sorted and shuffled: the others have no copy.
     """
+    if repeated is not None:
+        lookup = F.broadcast(repeated), _key_hash() == F.col("_key_hash")
+        single = valid.join(*lookup, "left_anti").select(*SORT_KEY, *map(quoted, tie_break))
+        # Grouping turns a key of -0.0 into 0.0, and so does adding zero.
+        single = single.withColumn("total_amount", F.col("total_amount") + 0)
+        return deduplicate(valid.join(*lookup, "left_semi"), tie_break).unionByName(single)
     if not tie_break:
         return valid.selectExpr(*SORT_KEY).distinct()
     winners = valid.groupBy(*SORT_KEY).agg(F.min(nulls_last(tie_break)).alias("best"))
@@ -93,10 +112,12 @@ def as_fact(trips: DataFrame) -> DataFrame:
     return trips.selectExpr(*(columns[name] for name in in_order if name in columns))
 
 
-def trip_fact(staged: DataFrame, details: Collection[str] | None = None) -> DataFrame:
+def trip_fact(
+    staged: DataFrame, details: Collection[str] | None = None, repeated: DataFrame | None = None
+) -> DataFrame:
     """The trip fact of some staged rows: one row per valid trip.
 
     A report that reads few of the columns in `DETAILS` can name them in `details`, so that the
-    others are neither read nor shuffled.
+    others are neither read nor shuffled. For `repeated`, see `deduplicate`.
     """
-    return as_fact(deduplicate(keep_valid(staged), tie_break_columns(staged, details)))
+    return as_fact(deduplicate(keep_valid(staged), tie_break_columns(staged, details), repeated))

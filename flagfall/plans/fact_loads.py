@@ -12,16 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flagfall.functions.clock import wall_clock
-from flagfall.functions.identity import TRIP_KEY
+from flagfall.functions.identity import NATURAL_KEY, TRIP_KEY
 from flagfall.functions.periods import Period, from_period, in_periods, period_number, period_of
 from flagfall.operators.cleaning import (
     DERIVED,
     keep_valid,
     refile_late_rows,
+    repeated_hashes,
     tie_break_columns,
     trip_fact,
 )
+from flagfall.operators.joins import is_small
 from flagfall.operators.staging import stage_trips
+from flagfall.session import cached
 from flagfall.sources.scratch import materialize
 from flagfall.sources.tables import Table
 from flagfall.sources.upserts import Merge, insert_absent, upsert
@@ -31,6 +34,8 @@ KEY = ("trip_key",)
 # A trip that is filed more months late than this more likely shows a wrong clock.
 PLAUSIBLE_MONTHS_LATE = 12
 
+_BROADCAST_REPEATS = 1_000_000
+
 
 def high_water_mark(fact: Table) -> datetime | None:
     """The latest pickup in the fact, read from its last month alone."""
@@ -69,9 +74,21 @@ def merge_delivery(fact: Table, raw: DataFrame) -> Merge:
 
 
 def merge_best_copies(fact: Table, raw: DataFrame) -> Merge:
-    """Merge so that the tie-break, not the order of arrival, decides which copy is stored."""
+    """Merge so that the tie-break, not the order of arrival, decides which copy is stored.
+
+    A large batch first finds its repeated trips by hash. While those are few, the other trips are
+    shuffled only once, to be written.
+    """
     staged = stage_trips(raw)
-    return upsert(fact, trip_fact(staged), KEY, tie_break_columns(staged), DERIVED)
+
+    def merge(repeated: DataFrame | None = None) -> Merge:
+        trips = trip_fact(staged, repeated=repeated)
+        return upsert(fact, trips, KEY, tie_break_columns(staged), DERIVED)
+
+    if is_small(staged.select(*NATURAL_KEY)):
+        return merge()
+    with cached(repeated_hashes(keep_valid(staged))) as repeated:
+        return merge(repeated if repeated.count() <= _BROADCAST_REPEATS else None)
 
 
 def restate_months(fact: Table, raw: DataFrame, periods: Collection[Period]) -> None:

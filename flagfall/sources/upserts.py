@@ -4,7 +4,7 @@ Keys are never null. In a table that is split by month, a row's key must determi
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 from posixpath import dirname
 from typing import NamedTuple
@@ -112,29 +112,32 @@ def _changes(
     """The rows that insert or replace something, the latter with the `FILE` of the old row.
 
     A large batch first meets the stored rows by the hashes of their keys alone. If few of those are
-    shared, only their rows are shuffled to be compared, and all others are known to be new.
+    shared, only their rows are shuffled to be compared, and all others are known to be new. Only
+    the outcome of the comparison is cached, since `rows` are cached already.
     """
     compared = nulls_last(tie_break or held.drop(FILE).columns)
     wins = compared < F.col("stored_values") if tie_break else compared != F.col("stored_values")
 
-    def winners(new: DataFrame, old: DataFrame) -> DataFrame:
+    def winners(new: DataFrame, old: DataFrame) -> AbstractContextManager[DataFrame]:
         old = old.select(*key, FILE, compared.alias("stored_values"))
         changed = new.join(old, list(key), "left").where(F.isnull(FILE) | wins)
-        return changed.select(*map(quoted, held.columns))
+        return cached(changed.select(*map(quoted, held.columns)))
 
     new, keys = rows.unionByName(held.drop(FILE).limit(0), True), rows.select(*key)
     if is_small(keys):
-        yield winners(new, narrowed_to(held, keys))
+        with winners(new, narrowed_to(held, keys)) as changed:
+            yield changed
         return
     hashed = F.xxhash64(*key)
     given, known = (side.select(hashed.alias("_key_hash")) for side in (rows, held))
-    with cached(given.join(known, "_key_hash", "left_semi")) as shared:
+    with cached(known.join(given, "_key_hash", "left_semi")) as shared:
         if shared.count() > _BROADCAST_HASHES:
-            yield winners(new, held)
+            with winners(new, held) as changed:
+                yield changed
             return
         lookup = F.broadcast(shared), hashed == F.col("_key_hash")
-        contested = winners(new.join(*lookup, "left_semi"), held.join(*lookup, "left_semi"))
-        yield contested.unionByName(new.join(*lookup, "left_anti"), allowMissingColumns=True)
+        with winners(new.join(*lookup, "left_semi"), held.join(*lookup, "left_semi")) as changed:
+            yield changed.unionByName(new.join(*lookup, "left_anti"), allowMissingColumns=True)
 
 
 def _write_changes(
@@ -155,17 +158,16 @@ def _write_changes(
     def copy(group: _Copy) -> Draft:
         return table.draft_as_they_lie(rest_of(group.files), group.month)
 
-    with cached(changes):
-        if not (counts := dict(changes.groupBy(FILE).count().collect())):
-            return Draft(columns, []), []
-        stale = sorted(filter(None, counts))
-        light = {file: counts[file] for file in stale if counts[file] <= _FEW_REPLACED}
-        if light and is_small(table.read_paths(light, columns)):
-            light = {}
-        if mixed_in := [file for file in stale if file not in light]:
-            rows = rows.unionByName(rest_of(mixed_in))
-        copies = concurrently(table.spark, copy, _copies(stored, light))
-        drafts = [table.draft(rows, derived), *copies]
+    if not (counts := dict(changes.groupBy(FILE).count().collect())):
+        return Draft(columns, []), []
+    stale = sorted(filter(None, counts))
+    light = {file: counts[file] for file in stale if counts[file] <= _FEW_REPLACED}
+    if light and is_small(table.read_paths(light, columns)):
+        light = {}
+    if mixed_in := [file for file in stale if file not in light]:
+        rows = rows.unionByName(rest_of(mixed_in))
+    copies = concurrently(table.spark, copy, _copies(stored, light))
+    drafts = [table.draft(rows, derived), *copies]
     return Draft(columns, [folder for draft in drafts for folder in draft.folders]), stale
 
 

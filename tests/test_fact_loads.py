@@ -175,6 +175,25 @@ def test_keys_are_computed_after_the_trips_are_shuffled(spark, load):
     assert_same_rows(rows_of(loaded.read()), rows_of(plain.read()))
 
 
+@pytest.mark.parametrize("repeats", ["few", "many"])
+def test_a_large_batch_keeps_the_best_of_its_own_copies(spark, warehouse, monkeypatch, repeats):
+    monkeypatch.setattr("flagfall.operators.joins.BROADCAST_LIMIT_BYTES", 0)
+    if repeats == "many":
+        monkeypatch.setattr(fact_loads, "_BROADCAST_REPEATS", 0)
+    rows = [
+        *(trip(vendorid=None, payment_type=code) for code in (None, 2, 1, 1)),
+        trip(total_amount=0.0, payment_type=2),
+        trip(total_amount=-0.0),
+        trip(vendorid=2, total_amount=-0.0, payment_type=None),
+        trip(vendorid=3, payment_type=2),
+        trip(vendorid=3, passenger_count=0),
+    ]
+    fact_loads.merge_best_copies(fact := warehouse.fact(), raw(spark, rows))
+    assert_same_rows(rows_of(fact.read()), rows_of(fact_of(spark, rows)))
+    totals = fact.read().selectExpr("string(total_amount) AS total")
+    assert values(totals, "total") == ["0.0", "0.0", "16.0", "16.0"]
+
+
 def test_no_trip_is_too_late_unless_a_limit_is_asked_for(spark, fact):
     rows = [trip(at, year="2024", month="03") for at in ("2023-07-31", "2009-01-01")]
     rows.append(trip("2023-07-31", year="2024", month="09"))

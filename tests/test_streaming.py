@@ -3,11 +3,14 @@
 import json
 from datetime import date, datetime
 from itertools import count
+from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from flagfall.functions.amounts import COMPONENTS
 from flagfall.operators.audits import vendor_quality
+from flagfall.plans.fact_loads import rebuild
 from flagfall.plans.ingest import ingest_log, ingested_months
 from flagfall.plans.refresh import check_log, publish_lookups
 from flagfall.schemas import BRONZE, BUCKET_OBJECTS, NOTIFICATIONS, UPLOADS
@@ -54,6 +57,12 @@ class Unavailable(Table):
     replace = unavailable
 
 
+def varied_trips(number):
+    """Different trips of one day, with random amounts that hardly compress."""
+    amount = Random(1).random
+    return [trip(seconds=n + 1, **{name: amount() for name in COMPONENTS}) for n in range(number)]
+
+
 def test_the_best_copy_wins_whenever_it_arrives(spark, warehouse, feed):
     batches = [
         [trip(payment_type=2), trip(vendorid=None, payment_type=1)],
@@ -91,6 +100,17 @@ def test_correcting_a_day_does_not_shuffle_its_stored_trips(spark, warehouse, fe
     assert values(mart.read(), "trips", "avg_fare") == [(20_000, 9.9995)]
 
 
+def test_a_trip_without_a_copy_is_shuffled_once(spark, warehouse, feed, monkeypatch):
+    monkeypatch.setattr("flagfall.operators.joins.BROADCAST_LIMIT_BYTES", 0)
+    fact, mart = warehouse.fact(), warehouse.table(MARTS, "agg_daily_kpis")
+    batch = [*varied_trips(5000), trip(payment_type=0)]
+    streamed = shuffled_bytes(spark, feed, batch, BRONZE, trips.maintain_daily_kpis, fact, mart)
+    stored = rows_of(fact.read())
+    assert streamed < 0.75 * shuffled_bytes(spark, rebuild, fact, raw(spark, batch))
+    assert_same_rows(stored, rows_of(fact.read()))
+    assert values(mart.read(), "trips") == [5000]
+
+
 def test_a_new_daily_mart_covers_the_trips_that_were_already_stored(spark, warehouse, feed):
     fact, mart = warehouse.fact(), warehouse.table(MARTS, "agg_daily_kpis")
     fact.replace(fact_of(spark, [trip("2023-05-01")]))
