@@ -17,10 +17,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 # Parquet bytes of trips that become about 250 MB of rows in a task's memory.
 _INPUT_BYTES_PER_PARTITION = 32 << 20
-_MAX_PARTITIONS = 100_000
+MAX_PARTITIONS = 100_000
 
 
 def create_session(
@@ -37,10 +37,10 @@ def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
 
     Adaptive execution merges the partitions of the shuffles that turn out small.
     """
-    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, _MAX_PARTITIONS)
-    is_unset = spark.conf.get(_INITIAL_PARTITIONS, None) is None
+    needed = min(input_bytes // _INPUT_BYTES_PER_PARTITION, MAX_PARTITIONS)
+    is_unset = spark.conf.get(INITIAL_PARTITIONS, None) is None
     if is_unset and needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
-        spark.conf.set(_INITIAL_PARTITIONS, needed)
+        spark.conf.set(INITIAL_PARTITIONS, needed)
 
 
 def local_rows(

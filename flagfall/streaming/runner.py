@@ -9,12 +9,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from flagfall.operators.joins import estimated_bytes
 from flagfall.schemas import PARTITION, ddl
+from flagfall.session import INITIAL_PARTITIONS, MAX_PARTITIONS
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _STARTING = Lock()
 
+_ADVISED_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+# Shuffled bytes of trips that take about 100 MB to sort, and the Parquet bytes that they come from.
+_TASK_BYTES = 16 << 20
+_BYTES_PER_PARTITION = 8 << 20
+# Spark estimates exabytes for a source that does not tell its size.
+_UNKNOWN_SIZE = 1 << 50
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -69,6 +78,35 @@ def start(
         return writer.start()
 
 
+def start_with_sized_shuffles(
+    stream: DataFrame, store: Callable[[DataFrame], None], progress: Progress
+) -> StreamingQuery:
+    """Like `start`, but a larger batch is shuffled to more tasks instead of larger ones.
+
+    Trips take several times their shuffled size to sort, so tasks of Spark's usual size may spill.
+    Settings that ask for still more or smaller tasks are kept.
+    """
+    spark = stream.sparkSession
+    usual = progress.state_partitions or spark.conf.get(_SHUFFLE_PARTITIONS)
+    fewest = int(spark.conf.get(INITIAL_PARTITIONS, None) or usual)
+    task_bytes = min(_byte_setting(spark, _ADVISED_BYTES), _TASK_BYTES)
+
+    def sized(batch: DataFrame) -> None:
+        size = estimated_bytes(batch)
+        needed = min(size // _BYTES_PER_PARTITION, MAX_PARTITIONS) if size < _UNKNOWN_SIZE else 0
+        # A batch belongs to the stream's own copy of the session.
+        batch.sparkSession.conf.set(INITIAL_PARTITIONS, max(fewest, needed))
+        batch.sparkSession.conf.set(_ADVISED_BYTES, task_bytes)
+        store(batch)
+
+    return start(stream, sized, progress)
+
+
+def _byte_setting(spark: SparkSession, name: str) -> int:
+    utilities = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils")
+    return utilities.byteStringAsBytes(spark.conf.get(name))
+
+
 @contextmanager
 def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Change the setting just long enough for a stream to start, which takes a copy of it."""

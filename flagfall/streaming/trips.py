@@ -17,7 +17,7 @@ from flagfall.sources.bronze import Bronze
 from flagfall.sources.tables import Table
 from flagfall.sources.upserts import upsert
 from flagfall.sources.warehouse import AUDIT, MARTS, Warehouse
-from flagfall.streaming.runner import Progress, start
+from flagfall.streaming.runner import Progress, start, start_with_sized_shuffles
 
 # The quality figures are one row per month and vendor, however many trips there are.
 _QUALITY_PARTITIONS = 4
@@ -39,7 +39,7 @@ def maintain_fact(raw: DataFrame, fact: Table, progress: Progress) -> StreamingQ
     When copies of a trip come in different batches, the tie-break decides which stays. The stored
     fact is the only memory, so no state grows in the stream.
     """
-    return start(raw, lambda batch: merge_best_copies(fact, batch), progress)
+    return start_with_sized_shuffles(raw, lambda batch: merge_best_copies(fact, batch), progress)
 
 
 def maintain_daily_kpis(
@@ -54,7 +54,7 @@ def maintain_daily_kpis(
     def store(batch: DataFrame) -> None:
         refresh_days(mart, fact, merge_best_copies(fact, batch).days, daily_kpis)
 
-    return start(raw, store, progress)
+    return start_with_sized_shuffles(raw, store, progress)
 
 
 def maintain_hourly_demand(
@@ -74,7 +74,7 @@ def maintain_hourly_demand(
         hours = trips.withColumns(window).groupBy("pickup_location_id", *window)
         upsert(board, hours.agg(*trips_and_revenue()), ["pickup_location_id", "window_start"])
 
-    return start(raw, store, progress)
+    return start_with_sized_shuffles(raw, store, progress)
 
 
 def follow_bronze(bronze: Bronze, warehouse: Warehouse, progress: Progress) -> StreamingQuery:

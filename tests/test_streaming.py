@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from flagfall.functions.amounts import COMPONENTS
 from flagfall.operators.audits import vendor_quality
@@ -137,6 +138,22 @@ def test_hourly_demand_drops_no_valid_trip_however_late(warehouse, feed):
     assert not query.lastProgress.stateOperators
 
 
+def test_a_larger_batch_is_sorted_by_more_tasks(spark, warehouse, feed, monkeypatch, request):
+    # Spark would otherwise merge partitions up to 1 MB, whatever size is advised.
+    spark.conf.set(floor := "spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    request.addfinalizer(lambda: spark.conf.unset(floor))
+    for name in ("_TASK_BYTES", "_BYTES_PER_PARTITION"):
+        monkeypatch.setattr(f"flagfall.streaming.runner.{name}", 40_000, raising=False)
+    fact, board, settings = warehouse.fact(), trips.demand_board(warehouse), spark.conf.getAll
+    rows = varied_trips(18_000)
+    for batch in (rows[:3000], rows[3000:]):
+        feed(batch, BRONZE, trips.maintain_hourly_demand, fact, board)
+        # Each task sorts its trips into one file.
+        assert max(values(fact.read().groupBy(F.input_file_name()).count(), "count")) <= 1000
+    assert values(board.read(), "trips") == [18_000]
+    assert spark.conf.getAll == settings
+
+
 @pytest.mark.parametrize("stopping", [0, 1], ids=["fact", "board"])
 def test_a_batch_that_is_replayed_adds_no_demand_twice(warehouse, feed, stopping):
     class StopsAfterCommit(Table):
